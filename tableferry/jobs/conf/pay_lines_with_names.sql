@@ -1,7 +1,24 @@
 -- Every pay line with its employee and department, where they are known.
--- A pooled account holds a large share of the lines. Both inputs of that join are plain scans,
--- the shape in which adaptive execution splits the account's partition among many tasks.
-SELECT p.*, e.last_name, e.hire_date, d.dept_name
-FROM pay_lines p
-LEFT JOIN employees e ON e.emp_no = p.emp_no
-LEFT JOIN departments d ON d.dept_no = p.dept_no;
+--
+-- Pooled accounts hold a large share of the lines, and so may lines without an employee. Such
+-- lines are spread over many tasks by a salt, and each busy employee is repeated once per salt.
+WITH busiest AS (
+    SELECT emp_no, count(*) AS sampled_lines
+    FROM pay_lines TABLESAMPLE (0.1 PERCENT) REPEATABLE (1)
+    GROUP BY emp_no
+    HAVING sampled_lines >= 20
+    ORDER BY sampled_lines DESC, emp_no
+    LIMIT 200
+), salted_lines AS (
+    SELECT /*+ BROADCAST(b) */ p.*,
+           if(p.emp_no <=> b.emp_no, spark_partition_id() % {{ salts }}, 0) AS salt
+    FROM pay_lines p LEFT JOIN busiest b ON b.emp_no = p.emp_no
+), salted_staff AS (
+    SELECT /*+ BROADCAST(b) */ e.emp_no, e.last_name, e.hire_date, salt
+    FROM employees e LEFT JOIN busiest b ON b.emp_no = e.emp_no
+    LATERAL VIEW explode(sequence(0, if(e.emp_no = b.emp_no, {{ salts }} - 1, 0))) AS salt
+)
+SELECT p.* EXCEPT (salt), e.last_name, e.hire_date, d.dept_name
+FROM salted_lines p
+LEFT JOIN departments d ON d.dept_no = p.dept_no
+LEFT JOIN salted_staff e ON e.emp_no = p.emp_no AND e.salt = p.salt;

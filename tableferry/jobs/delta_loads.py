@@ -10,9 +10,9 @@ from tableferry.jobs.workspace import Workspace, conf_file
 from tableferry.operators import delta as comparison
 from tableferry.operators.delta import Delta
 from tableferry.operators.joins import missing_rows
-from tableferry.plans.backfill import catch_up
+from tableferry.plans.backfill import catch_up, extract_dates
 from tableferry.plans.launch import run_settings
-from tableferry.plans.load import Load, Mode, high_water_mark
+from tableferry.plans.load import Load, Mode, high_water_mark, run_load
 
 
 def delta_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -261,7 +261,7 @@ def backfill_versioned_load(spark: SparkSession, data_dir: str) -> DataFrame:
         workspace.copy_of("dw_keyed_feed"),
         Mode.DELTA,
         renames={"extract_date": "load_date"},
-        delta=Delta(keys=["keycol"], order_by="load_date desc"),
+        delta=Delta(keys=["keycol"]),
     )
     catch_up(spark, load, "keyed_feed", by="load_date", through=dt.date(2024, 3, 24))
     catch_up(spark, load, "keyed_feed", by="load_date")
@@ -291,18 +291,17 @@ SELECT * EXCLUDE (run_no) FROM after_run WHERE run_no = (SELECT max(run_no) FROM
 def nested_delta_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Version the weekly profile exports, storing a profile only when its nested content changed."""
     workspace = Workspace(spark, data_dir)
-    load = Load(
-        workspace.source("employee_profiles"),
-        workspace.target("profile_versions"),
-        Mode.DELTA,
-        delta=Delta(
-            keys=["emp_no"],
-            hashed=["emp_no", "manager_no", "address", "skills", "assignments"],
-            order_by="export_date desc",
-        ),
+    profiles, target = workspace.table("employee_profiles"), workspace.target("profile_versions")
+    delta = Delta(
+        keys=["emp_no"],
+        hashed=["emp_no", "manager_no", "address", "skills", "assignments"],
+        order_by="export_date desc",
     )
-    catch_up(spark, load, "employee_profiles", by="export_date")
-    return load.target.read(spark)
+    target.create(spark, f"{profiles.schema.toDDL()}, row_hash string")
+    for export_date in extract_dates(profiles, "export_date").values():
+        export = profiles.where(profiles.export_date == export_date)
+        run_load(spark, Load(export, target, Mode.DELTA, delta=delta))
+    return target.read(spark)
 
 
 NESTED_DELTA_LOAD_SQL = """

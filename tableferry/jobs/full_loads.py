@@ -103,6 +103,7 @@ def joined_sql_load(spark: SparkSession, data_dir: str) -> DataFrame:
         "run_no=7",
         readerFormat="catalog",
         sqlFile=conf_file("pay_lines_with_names.sql"),
+        salts=4 * spark.sparkContext.defaultParallelism,
         srcToTgtColMap="emp_no=employee_id,amount=gross_amount",
         extraDWSColumns="batch_id=wide-#run_no#",
         tgtDataTypeMap="work_date=date",

@@ -41,20 +41,16 @@ SELECT * REPLACE (work_date::DATE AS work_date), 'payroll' AS source_system FROM
 def stream_delta_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append each record of the feed that the warehouse has never held, once."""
     workspace = Workspace(spark, data_dir)
-    records = workspace.table("keyed_feed").drop("extract_date")
     load = Load(
-        records,
+        workspace.table("keyed_feed"),
         workspace.copy_of("dw_keyed_feed"),
         Mode.DELTA,
         constants={"load_date": dt.date(2024, 3, 29)},
-        delta=Delta(keys=records.columns),
-    )
-    replay(
-        workspace.table("keyed_feed"),
-        _feed_deliveries(),
-        lambda feed, progress: stream_load(replace(load, source=feed.drop("extract_date")), progress),
+        delta=Delta(keys=["keycol", "src_timestamp", "src_date", "valuecol"]),
+        trim_to_target=True,
+        drop_repeats=True,
     )
-    return load.target.read(spark)
+    return _replay_load(spark, load, _feed_deliveries())
 
 
 STREAM_DELTA_LOAD_SQL = """

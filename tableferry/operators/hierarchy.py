@@ -29,10 +29,10 @@ def assign_waves(rows: DataFrame, key: str, parent: str, scratch: Scratch) -> Da
     is_placed = F.col("ancestor").isNull()
     placed: list[DataFrame] = []
     while True:
-        links, count = scratch.store(links)
+        links, newly_placed = scratch.store(links, counting="ancestor IS NULL")
         known = reduce(DataFrame.unionByName, placed, links)
         placed.append(links.where(is_placed))
-        if placed[-1].count() in (0, count):
+        if not newly_placed:
             break
         above = known.toDF("ancestor", "further_ancestor", "further_distance")
         links = lookup_join(links.where(~is_placed), above, ["ancestor"], "inner").select(

@@ -19,15 +19,21 @@ HOT_SAMPLE_ROWS = 20
 MAX_SALTED_KEYS = 200
 SALTS_PER_PARTITION = 4
 _SALT = "_tableferry_salt"
+_KNOWN = "_tableferry_known"
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``.
+    """Whether ``rows`` are within ``spark.sql.autoBroadcastJoinThreshold``.
 
-    Rows of unknown size, such as a database table, never fit.
+    Spark's estimate scales files by guessed column widths and can be many times too low, so the
+    whole files behind the rows must fit as well. Rows of unknown size, such as a database table,
+    never do.
     """
+    plan = rows._jdf.queryExecution().optimizedPlan()
+    inputs = plan.collectLeaves()
+    input_bytes = sum(_estimated_bytes(inputs.apply(n)) for n in range(inputs.size()))
     limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    return max(input_bytes, _estimated_bytes(plan)) <= limit
 
 
 def key_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -84,7 +90,10 @@ def missing_rows(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> Dat
         # The keys found on both sides are no more than those just measured.
         shared = narrow_to(known, rows, keys).distinct()
         return key_join(rows, F.broadcast(shared), keys, "left_anti")
-    return lookup_join(rows, known.distinct(), keys, "left_anti")
+    # The optimizer would push an anti join below any aggregate or window in ``rows``, and so
+    # shuffle the hot keys that these have removed. An outer join stays where it is.
+    paired = lookup_join(rows, known.distinct().withColumn(_KNOWN, F.lit(True)), keys, "left")
+    return paired.where(F.col(_KNOWN).isNull()).drop(_KNOWN)
 
 
 def _hot_fingerprints(rows: DataFrame, keys: Sequence[str]) -> list[int]:
@@ -100,5 +109,9 @@ def _hot_fingerprints(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     return [row.fingerprint for row in hottest.collect()]
 
 
+def _estimated_bytes(plan) -> int:
+    return int(str(plan.stats().sizeInBytes()))
+
+
 def _key_types(rows: DataFrame, keys: Sequence[str]) -> list[str]:
     return [kind for _, kind in rows.select(*columns(keys)).dtypes]

@@ -30,9 +30,11 @@ def winning_rows(
     Both sides of the join have one row per key, so it cannot be skewed.
     """
     rank = F.struct(*(column(name).alias(f"rank_{n}") for n, name in enumerate(version)))
-    held = stored.select(*columns([*keys, *carry]), rank.alias("_held"))
-    paired = key_join(newest_rows(batch, keys, version), narrow_to(held, batch, keys), keys, "left")
-    return paired.where(F.col("_held").isNull() | (rank > F.col("_held"))).drop("_held")
+    # Inside a struct null equals null, so the join can reuse the shuffle that ranked the batch.
+    key = F.struct(*columns(keys)).alias("_key")
+    held = narrow_to(stored, batch, keys).select(key, rank.alias("_held"), *columns(carry))
+    paired = newest_rows(batch.select("*", key), ["_key"], version).join(held, "_key", "left")
+    return paired.where(F.col("_held").isNull() | (rank > F.col("_held"))).drop("_key", "_held")
 
 
 def sync_with_snapshot(

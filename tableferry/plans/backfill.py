@@ -1,38 +1,65 @@
-"""Catch a target up on the extracts that it has missed."""
+"""Catch a versioned target up on the extracts that it has missed."""
 
 from __future__ import annotations
 
-from dataclasses import replace
-
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tableferry.errors import LoadError, SettingsError
 from tableferry.functions.names import column
-from tableferry.plans.load import Load, extract, run_load
+from tableferry.operators.delta import successive_delta_rows
+from tableferry.plans.load import Load, Mode, extract, run_load
 from tableferry.storage import Scratch
 
 
+def extract_dates(rows: DataFrame, by: str) -> dict[str, Column]:
+    """The dates or times in the column ``by``, oldest first: each as text and as a constant.
+
+    As text they reach Python and come back without meeting a time zone.
+    """
+    in_order = F.sort_array(F.collect_set(column(by))).cast("array<string>")
+    dates, undated = rows.agg(in_order, F.count_if(column(by).isNull())).first()
+    if undated:
+        raise LoadError(f"{undated} rows have no {by}; filter them out or give them one")
+    date_type = rows.select(column(by)).schema[0].dataType
+    return {date: F.lit(date).cast(date_type) for date in dates}
+
+
 def catch_up(
     spark: SparkSession, load: Load, name: str, by: str, through: object = None
 ) -> dict[str, int]:
-    """Run ``load`` once for each value of the column ``by``, oldest first.
+    """Delta-load each pending extract in turn, against every key's latest version.
 
-    Each run compares with the target as the one before left it. Runs are labelled with ``name``
-    and their value, so a later call resumes at the first unfinished one. ``by`` is the column's
-    name in the target, and ``through`` leaves later values pending. Returns the rows written for
-    each value that was pending.
+    ``by`` is the target's column that dates the extracts and so orders a key's versions;
+    ``through`` leaves later extracts pending. The deltas of all of them are worked out in one pass
+    over the target. They are appended one by one, labelled with ``name`` and their date, so a
+    later call resumes at the first unfinished one. Returns the rows written for each date.
     """
+    if load.mode is not Mode.DELTA or not load.delta.keys:
+        raise SettingsError("catching up needs a delta load with key columns")
+    target = load.target
     with Scratch(spark) as scratch:
         rows = extract(spark, load)
         if through is not None:
             rows = rows.where(column(by) <= F.lit(through))
         if load.reads_remotely:
             rows, _ = scratch.store(rows)
-        values = rows.select(column(by)).distinct().collect()
+
+        pending = {
+            date: value
+            for date, value in extract_dates(rows, by).items()
+            if not target.has_loaded(spark, f"{name}-{date}")
+        }
+        if not pending:
+            return {}
+
+        stored = None if target.schema(spark) is None else target.read(spark)
+        offered = rows.where(column(by).isin(*pending.values()))
+        deltas = successive_delta_rows(offered, stored, load.delta, by, list(load.constants))
+        deltas, _ = scratch.store(deltas.sortWithinPartitions(column(by)))
+
         written = {}
-        for value in sorted((row[0] for row in values), key=lambda v: (v is not None, v)):
-            label = f"{name}-{value}"
-            if not load.target.has_loaded(spark, label):
-                step = replace(load, source=rows.where(column(by).eqNullSafe(value)), row_filter=None, formats={}, renames={})
-                written[str(value)] = run_load(spark, step, label).rows_written
+        for date, value in pending.items():
+            step = Load(deltas.where(column(by) == value), target, trim_to_target=load.trim_to_target)
+            written[date] = run_load(spark, step, f"{name}-{date}").rows_written
         return written

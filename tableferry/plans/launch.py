@@ -62,9 +62,9 @@ def run_settings(spark: SparkSession, settings: Settings) -> JobReport:
 
 def loads_from(settings: Settings) -> dict[str, Load]:
     """One load for each dataset, under its name or, if it has none, that of its target."""
-    datasets = settings.names("sourceDataSetList") or [settings.text("dataSet") or ""]
-    loads = {dataset: load_from(settings.for_dataset(dataset)) for dataset in datasets}
-    return {dataset or load.target.address[-1]: load for dataset, load in loads.items()}
+    if datasets := settings.names("sourceDataSetList"):
+        return {dataset: load_from(settings.for_dataset(dataset)) for dataset in datasets}
+    return {settings.text("dataSet", "targetTable", "targetSfTable") or "load": load_from(settings)}
 
 
 def load_from(settings: Settings) -> Load:
@@ -82,6 +82,7 @@ def load_from(settings: Settings) -> Load:
         delta=delta_from(settings),
         version=settings.names("versionColumns"),
         trim_to_target=settings.flag("inferTargetSchema"),
+        drop_repeats=settings.flag("dropRepeats"),
     )
 
 
@@ -158,7 +159,7 @@ def target_from(settings: Settings) -> Target:
         return CatalogTarget(".".join(filter(None, [*address, table])), partition_by)
     if not path:
         raise SettingsError(f"a target of {kind} files needs targetURI or the writer option path")
-    return FileTarget(path, kind, options, partition_by)
+    return FileTarget(path, kind, options, partition_by, settings.flag("gatherFiles"))
 
 
 def _format(given: str | None, path: str | None) -> str:

@@ -60,6 +60,7 @@ class Load:
         delta: How the delta mode compares. Its keys are also those of the upsert mode.
         version: The columns by which the upsert mode ranks a key's rows, greatest first.
         trim_to_target: Drop the columns that an existing target lacks, instead of failing.
+        drop_repeats: Write identical rows of one run once.
     """
 
     source: Source | DataFrame
@@ -74,6 +75,7 @@ class Load:
     delta: Delta = field(default_factory=Delta)
     version: Sequence[str] = ()
     trim_to_target: bool = False
+    drop_repeats: bool = False
 
     def __post_init__(self):
         object.__setattr__(self, "mode", Mode.parse(self.mode))
@@ -136,6 +138,8 @@ def run_load(
             rows = delta_rows(rows, stored, load.delta, stamps=list(load.constants))
         if load.trim_to_target and schema is not None:
             rows = conform(rows, schema, fill_missing=isinstance(target, FileTarget))
+        if load.drop_repeats:
+            rows = rows.distinct()
         return LoadResult(_write(rows, load, label), rows_read)
 
 

@@ -40,6 +40,8 @@ def orphan_keys(children: DataFrame, reference: str, parents: DataFrame, key: st
     Both sides are reduced to one row per value first, so a hot value cannot skew the join.
     """
     used = children.groupBy(column(reference).alias("value")).agg(F.count("*").alias("child_rows"))
-    known = parents.select(column(key).alias("value")).distinct()
-    orphans = used.where(F.col("value").isNotNull()).join(known, "value", "left_anti")
+    known = parents.select(column(key).alias("parent")).distinct()
+    # Not an anti join, which the optimizer would move in front of the grouping.
+    paired = used.join(known, F.col("value") == F.col("parent"), "left")
+    orphans = paired.where(F.col("value").isNotNull() & F.col("parent").isNull())
     return orphans.select(F.col("value").cast("string").alias("missing_key"), "child_rows")

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tableferry.functions.names import column, columns
 from tableferry.operators.columns import cast_like
 from tableferry.operators.joins import lookup_join
+from tableferry.storage import new_work_folder, store_rows
 
 # Low enough to name one of two equally good candidates, too high to pick one of a crowd.
 MIN_CONFIDENCE = 0.4
@@ -58,12 +59,10 @@ class LinkModel:
             (paired + 1) / (unpaired + 1) / max(size, 1),
         )
 
-    def odds(self, differing: str | None) -> Column:
+    def odds(self, differing: str) -> Column:
         """The odds of a pair that agrees everywhere but in the column ``differing``."""
         agreeing = [name for name in self.stability if name != differing]
         odds = self.prior_odds * math.prod(self.stability[n] * self.variety[n] for n in agreeing)
-        if differing is None:
-            return F.lit(odds)
         penalty = (1 - self.stability[differing]) / (1 - 1 / self.variety[differing])
         # A missing value says nothing either way.
         return F.when(column(differing).isNull(), odds).otherwise(odds * penalty)
@@ -79,39 +78,44 @@ def link_records(
     row meets at most one summary per view, however many records look alike.
     """
     names = list(model.stability)
-    views = [None, *names]
-    lookalikes = (
-        cast_like(source, stored.schema)
-        .select(column(key), F.explode(F.array(*(_view(names, v) for v in views))).alias("view"))
-        .dropna()
-        .groupBy("view")
-        .agg(F.min(column(key)).alias("candidate"), F.count("*").alias("ties"))
+    source = cast_like(source, stored.schema)
+    content = columns(stored.columns)
+
+    # Most rows are unchanged. Settling them first leaves few for the costlier search.
+    whole_rows = stored.distinct().withColumn("_view", _view(names, None))
+    equals = _lookalikes(source, key, [_view(names, None)])
+    compared, _ = store_rows(
+        lookup_join(whole_rows, equals, ["_view"], "left"), new_work_folder(stored.sparkSession).uri
     )
-    probes = F.array(
-        *(
-            F.struct(
-                _view(names, view).alias("view"),
-                F.lit(view is None).alias("exact"),
-                model.odds(view).alias("odds"),
-            )
-            for view in views
-        )
+    found = F.col("_candidate").isNotNull()
+    unchanged = compared.where(found).select(
+        *content, "_candidate", (1 / F.col("_ties")).alias("_confidence")
     )
-    distinct_rows = stored.distinct()
-    probed = distinct_rows.select("*", F.inline(probes))
-    found = F.col("candidate").isNotNull()
-    best = F.max(F.when(found, F.struct("exact", "odds", -F.col("ties"), "candidate", "ties")))
-    rivals = F.sum(F.col("odds") * F.col("ties"))
-    verdicts = (
-        lookup_join(probed, lookalikes, ["view"], "left")
-        .groupBy(*columns(stored.columns))
-        .agg(best.alias("_best"), rivals.alias("_rivals"))
+
+    views = [_view(names, name) for name in names]
+    probes = [
+        F.struct(view.alias("_view"), model.odds(name).alias("_odds"))
+        for name, view in zip(names, views)
+    ]
+    probed = compared.where(~found).select(*content, F.inline(F.array(*probes)))
+    best = F.min(F.when(found, F.struct(-F.col("_odds"), "_candidate")))["_candidate"]
+    share_of_odds = F.max(F.when(found, F.col("_odds"))) / (F.sum(F.col("_odds") * F.col("_ties")) + 1)
+    changed = (
+        lookup_join(probed, _lookalikes(source, key, views), ["_view"], "left")
+        .groupBy(*content)
+        .agg(best.alias("_candidate"), share_of_odds.alias("_confidence"))
     )
-    confidence = F.when(F.col("_best.exact"), 1 / F.col("_best.ties")).otherwise(
-        F.col("_best.odds") / (F.col("_rivals") + 1)
+
+    match = F.when(F.col("_confidence") >= MIN_CONFIDENCE, F.col("_candidate"))
+    return unchanged.unionByName(changed).select(*content, match.alias(matched))
+
+
+def _lookalikes(source: DataFrame, key: str, views: Sequence[Column]) -> DataFrame:
+    """For each view that occurs in the source: how many rows share it, and their least key."""
+    seen = source.select(column(key), F.explode(F.array(*views)).alias("_view")).dropna()
+    return seen.groupBy("_view").agg(
+        F.min(column(key)).alias("_candidate"), F.count("*").alias("_ties")
     )
-    match = F.when(confidence >= MIN_CONFIDENCE, F.col("_best.candidate"))
-    return verdicts.select(*columns(stored.columns), match.alias(matched))
 
 
 def _view(names: Sequence[str], left_out: str | None) -> Column:

@@ -33,13 +33,13 @@ def is_single_process(spark: SparkSession) -> bool:
 def shared_folder(spark: SparkSession) -> str:
     """The working folder that ``spark.checkpoint.dir`` names.
 
-    Only a single-process session may go without that setting: anywhere else a temporary
+    Only a local session may go without that setting: anywhere else a temporary
     folder would be lost together with its machine.
     """
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not shared:
-        if not is_single_process(spark):
+        if not spark.sparkContext.master.startswith("local"):
             raise SettingsError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="tableferry-"))
         shared = context.getCheckpointDir()
@@ -133,15 +133,15 @@ class OwnFolder(FileSystem):
 
 
 class RowCounter:
-    """Counts the rows that a write consumes, at no extra pass.
+    """Counts the rows that a write consumes, or those that meet an SQL condition, at no extra pass.
 
     The count is taken in the write's own tasks, which Spark reports once each however often
     they are retried.
     """
 
-    def __init__(self, rows: DataFrame):
+    def __init__(self, rows: DataFrame, counting: str = "true"):
         self._observation = Observation()
-        self.rows = rows.observe(self._observation, F.expr("count(1) AS row_count"))
+        self.rows = rows.observe(self._observation, F.expr(f"count_if({counting}) AS row_count"))
 
     @property
     def count(self) -> int:
@@ -149,9 +149,9 @@ class RowCounter:
         return self._observation.get["row_count"]
 
 
-def store_rows(rows: DataFrame, uri: str) -> tuple[DataFrame, int]:
+def store_rows(rows: DataFrame, uri: str, counting: str = "true") -> tuple[DataFrame, int]:
     """Cut the lineage of ``rows`` by writing them to a new folder; return them and their count."""
-    counter = RowCounter(rows)
+    counter = RowCounter(rows, counting)
     counter.rows.write.parquet(uri)
     return rows.sparkSession.read.schema(rows.schema).parquet(uri), counter.count
 
@@ -170,8 +170,8 @@ class Scratch:
         for folder in self._folders:
             folder.remove()
 
-    def store(self, rows: DataFrame) -> tuple[DataFrame, int]:
+    def store(self, rows: DataFrame, counting: str = "true") -> tuple[DataFrame, int]:
         """Write ``rows`` to the shared folder; return them as stored, and their count."""
         folder = new_work_folder(self._spark)
         self._folders.append(folder)
-        return store_rows(rows, folder.uri)
+        return store_rows(rows, folder.uri, counting)

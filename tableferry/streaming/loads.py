@@ -36,15 +36,14 @@ WRITES_AT_ONCE = 8
 def stream_load(load: Load, checkpoint: str, every: str | None = None) -> StreamingQuery:
     """Run an append, delta or upsert load, whose source is a streaming DataFrame, on each batch.
 
-    In delta mode, repeats within a batch count once, just like repeats in later batches, so the
-    result does not depend on where the batches are cut.
+    A delta load skips a row that an earlier batch brought. Give it ``drop_repeats`` to treat
+    repeats within a batch alike, so that it does not matter where the batches are cut.
     """
     if load.mode not in STREAM_MODES:
         raise SettingsError(f"a stream cannot use the write mode {load.mode}")
 
     def load_batch(batch: DataFrame, label: str) -> None:
-        rows = batch.distinct() if load.mode is Mode.DELTA else batch
-        run_load(batch.sparkSession, replace(load, source=rows), label)
+        run_load(batch.sparkSession, replace(load, source=batch), label)
 
     return _start(load.source, load_batch, checkpoint, every)
 

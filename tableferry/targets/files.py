@@ -36,12 +36,16 @@ class FileTarget(Target):
 
     Appends and rewrites are written aside and moved in once complete. A run that stops before
     that leaves the table untouched, and one that stops while moving is finished by the next.
+
+    Every task writes a file into each folder that it has rows for, which suits rows that arrive
+    in order, such as extracts by date. For mixed rows, ``gather`` spends a shuffle on fewer files.
     """
 
     path: str
     format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     partition_by: Sequence[str] = ()
+    gather: bool = False
 
     @property
     def address(self) -> tuple[str, ...]:
@@ -158,8 +162,8 @@ class FileTarget(Target):
             files.write_text(self._uri(_SCHEMA), schema.toNullable().json())
 
     def _writer(self, rows: DataFrame) -> tuple[RowCounter, DataFrameWriter]:
-        if self.partition_by:
-            # Gathers each folder's rows into few files, yet splits a large folder among tasks.
+        if self.gather:
+            # Unlike a repartition, this splits a large folder among several tasks.
             rows = rows.hint("rebalance", *columns(self.partition_by))
         counter = RowCounter(rows)
         options = {**exact_write_options(self.format), **self.options}
