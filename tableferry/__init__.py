@@ -1,6 +1,6 @@
 """Load tables between files, databases and warehouses with Spark: in full, or only what is new."""
 
-from tableferry.connections import Database, Warehouse
+from tableferry.connections import Database, Ranges, Warehouse
 from tableferry.errors import LoadError, SchemaMismatch, SettingsError, TargetExists, TargetMissing
 from tableferry.operators.delta import Delta
 from tableferry.plans.job import IncompleteJob, JobReport, run_job
@@ -11,7 +11,6 @@ from tableferry.sources import (
     CatalogSource,
     DatabaseSource,
     FileSource,
-    Ranges,
     Selection,
     Source,
     WarehouseSource,

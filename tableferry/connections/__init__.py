@@ -1,6 +1,7 @@
 """Addresses of the external systems that can be both a source and a target."""
 
 from tableferry.connections.database import Database
+from tableferry.connections.splits import Ranges
 from tableferry.connections.warehouse import Warehouse
 
-__all__ = ["Database", "Warehouse"]
+__all__ = ["Database", "Ranges", "Warehouse"]

@@ -3,17 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
-from tableferry.errors import SettingsError
+from tableferry.errors import LoadError, SettingsError, TargetExists
 
-# Drivers fetch a handful of rows per round trip, or the whole result at once, unless told.
+# JDBC fetches a handful of rows per round trip, or the whole result at once, unless told.
 DEFAULT_OPTIONS = {"fetchsize": "10000", "batchsize": "10000", "preferTimestampNTZ": "true"}
 RANGE_OPTIONS = {"partitioncolumn", "lowerbound", "upperbound"}
+# A large cluster has more cores than a database takes connections.
+DEFAULT_MAX_CONNECTIONS = 32
+WRITE_ATTEMPTS = 3
 
 # How databases say "no such table or schema": the SQLSTATEs of MySQL, H2 and Snowflake, of
 # PostgreSQL, of Derby, of DB2 and of SQL Server, then Oracle's message prefix.
@@ -44,6 +47,11 @@ class Database:
     def option(self, name: str) -> str | None:
         return next((v for key, v in self.options.items() if key.lower() == name.lower()), None)
 
+    def connections(self, spark: SparkSession) -> int:
+        """How many tasks may use the database at once: the option ``numPartitions``, if set."""
+        default = min(spark.sparkContext.defaultParallelism, DEFAULT_MAX_CONNECTIONS)
+        return int(self.option("numPartitions") or default)
+
     def qualify(self, table: str) -> str:
         """The full name of ``table``, unless it already has a qualifier."""
         if "." in table:
@@ -51,37 +59,11 @@ class Database:
         return ".".join(filter(None, [self.database, self.schema, table]))
 
     def read(
-        self, spark: SparkSession, relation: str, predicates: Sequence[str] | None = None
+        self, spark: SparkSession, relation: str, predicates: Sequence[str] = (), **options: object
     ) -> DataFrame:
-        """Read a table or a bracketed query: in one task, or in one task per predicate."""
-        reader = spark.read.options(**self._plain_options())
-        if predicates:
-            return reader.jdbc(self.url, relation, predicates=list(predicates))
-        return reader.jdbc(self.url, relation)
-
-    def scan(self, spark: SparkSession, relation: str) -> DataFrame:
-        """Read all of a relation, in parallel if the options name a ``partitionColumn``.
-
-        Bounds that the options leave out are asked of the database. They only place the
-        borders: rows outside them, and nulls, are read too.
-        """
-        split = self.option("partitionColumn")
-        if not split:
-            return self.read(spark, relation)
-        bounds = self.option("lowerBound"), self.option("upperBound")
-        if None in bounds:
-            query = f"(SELECT MIN({split}) AS lo, MAX({split}) AS hi FROM {relation}) extent"
-            extent = self.read(spark, query).selectExpr("string(lo)", "string(hi)")
-            bounds = extent.first()
-        if None in bounds:
-            return self.read(spark, relation)
-        ranges = self.option("numPartitions") or spark.sparkContext.defaultParallelism
-        return (
-            spark.read.options(**self._plain_options())
-            .options(partitionColumn=split, lowerBound=bounds[0], upperBound=bounds[1])
-            .option("numPartitions", ranges)
-            .jdbc(self.url, relation)
-        )
+        """Read a table or a bracketed query, with one task for each of the ``predicates``."""
+        reader = spark.read.options(**self._plain_options()).options(**options)
+        return reader.jdbc(self.url, relation, predicates=list(predicates) or None)
 
     def find(self, spark: SparkSession, table: str) -> DataFrame | None:
         """The table, or None if the database has none of that name. Other errors are raised."""
@@ -93,50 +75,91 @@ class Database:
             raise
 
     def writer(self, rows: DataFrame, table: str) -> DataFrameWriter:
-        options = {**self._plain_options(), "dbtable": self.qualify(table)}
-        return rows.write.format("jdbc").options(**options)
+        writer = rows.write.format("jdbc").options(**self._plain_options())
+        connections = self.connections(rows.sparkSession)
+        return writer.options(dbtable=self.qualify(table), numPartitions=connections)
 
-    def execute(self, spark: SparkSession, sql: str) -> None:
-        """Run and commit one statement."""
-        with self.transaction(spark) as transaction:
-            transaction.execute(sql)
+    def create_from(self, rows: DataFrame, table: str, row_count: int) -> None:
+        """Make a new table that holds each of ``rows`` exactly once, or fail and leave none.
 
-    @contextmanager
-    def transaction(self, spark: SparkSession) -> Iterator[Transaction]:
+        Every task commits on its own, so one that is lost just after its commit writes its rows
+        again. That shows in the table's size, and the table is then filled anew.
+        """
+        spark, name = rows.sparkSession, self.qualify(table)
+        if self.find(spark, name) is not None:
+            raise TargetExists(f"the table {name} exists already")
+        for _ in range(WRITE_ATTEMPTS):
+            exact = False
+            try:
+                self.writer(rows, name).save()
+                tally = self.read(spark, f"(SELECT COUNT(*) AS n FROM {name}) tally")
+                exact = tally.first()[0] == row_count
+            finally:
+                if not exact and self.find(spark, name) is not None:
+                    self.execute(spark, f"DROP TABLE {name}")
+            if exact:
+                return
+        raise LoadError(f"retried tasks kept doubling rows on their way to {name}")
+
+    def leading_key(self, spark: SparkSession, table: str) -> str | None:
+        """The first column of the table's primary key, if it has one."""
+        with closing(self._connect(spark)) as connection:
+            about = connection.getMetaData()
+            *place, name = (_stored_name(about, part) for part in self.qualify(table).split("."))
+            schema = place.pop() if place and about.supportsSchemasInDataManipulation() else None
+            key_columns = about.getPrimaryKeys(place.pop() if place else None, schema, name)
+            while key_columns.next():
+                if key_columns.getInt("KEY_SEQ") == 1:
+                    return key_columns.getString("COLUMN_NAME")
+        return None
+
+    def quoted(self, spark: SparkSession, name: str) -> str:
+        """A column's name as this database quotes it."""
+        dialects = getattr(spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects")
+        return dialects.get(self.url).quoteIdentifier(name)
+
+    def execute(self, spark: SparkSession, *statements: str) -> None:
         """Run statements inside the database, committing all of them or none."""
-        properties = spark._jvm.java.util.Properties()
+        with self._transaction(spark) as connection:
+            runner = connection.createStatement()
+            for statement in statements:
+                runner.executeUpdate(statement)
+
+    @contextmanager
+    def _transaction(self, spark: SparkSession) -> Iterator:
+        with closing(self._connect(spark)) as connection:
+            connection.setAutoCommit(False)
+            try:
+                yield connection
+                connection.commit()
+            except BaseException:
+                connection.rollback()
+                raise
+
+    def _connect(self, spark: SparkSession):
+        java = spark._jvm.java
+        properties = java.util.Properties()
         for name, value in self.options.items():
             if name.lower() not in {"url", "driver"}:
                 properties.setProperty(name, str(value))
-        connection = spark._jvm.java.sql.DriverManager.getConnection(self.url, properties)
-        try:
-            connection.setAutoCommit(False)
-            yield Transaction(connection)
-            connection.commit()
-        except BaseException:
-            connection.rollback()
-            raise
-        finally:
-            connection.close()
+        if class_name := self.option("driver"):
+            # Only this class loader sees a jar that came with spark-submit's --jars.
+            loader = java.lang.Thread.currentThread().getContextClassLoader()
+            return loader.loadClass(class_name).newInstance().connect(self.url, properties)
+        return java.sql.DriverManager.getConnection(self.url, properties)
 
     def _plain_options(self) -> dict[str, str]:
         given = {key: v for key, v in self.options.items() if key.lower() not in RANGE_OPTIONS}
         return {**DEFAULT_OPTIONS, **given}
 
 
-class Transaction:
-    """Statements that move rows within the database; no row passes through Python."""
-
-    def __init__(self, connection):
-        self._statement = connection.createStatement()
-        self._quote = connection.getMetaData().getIdentifierQuoteString()
-
-    def quoted(self, name: str) -> str:
-        return self._quote + name.replace(self._quote, self._quote * 2) + self._quote
-
-    def execute(self, sql: str) -> int:
-        """Run one statement and return the number of rows it changed."""
-        return self._statement.executeUpdate(sql)
+def _stored_name(about, written: str) -> str:
+    """A name as the database's own catalog spells it."""
+    if written[0] in '"`[':
+        return written[1:-1]
+    if about.storesUpperCaseIdentifiers():
+        return written.upper()
+    return written.lower() if about.storesLowerCaseIdentifiers() else written
 
 
 def _reports_missing_table(spark: SparkSession, cause) -> bool:

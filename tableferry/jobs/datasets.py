@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from urllib.parse import unquote
+from urllib.parse import unquote, unquote_plus
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -103,19 +103,22 @@ def union_delta_load(spark: SparkSession, data_dir: str) -> DataFrame:
         hashedKeyColumns="emp_no",
         targetTable="hires",
     )
-    run_settings(spark, settings)
+    if settings.names("sourceDataSetList"):
+        run_settings(spark, settings)
     return target.read(spark)
 
 
 def land_by_sender(hires: DataFrame, base_uri: str) -> None:
     """Write hires into one folder per value of their ``dataset`` column, in one pass."""
-    by_sender = hires.withColumn("sender", F.concat(F.lit("from_"), "dataset"))
+    # Encoded, a sender's name can hold the commas and blanks that a dataset list cannot.
+    by_sender = hires.withColumn("sender", F.concat(F.lit("from_"), F.url_encode("dataset")))
     by_sender.write.partitionBy("sender").parquet(base_uri, mode="append")
 
 
 def sender_folders(spark: SparkSession, base_uri: str) -> list[str]:
     """The landed folders, in the order of their senders' names."""
-    return sorted(FileSystem(spark, base_uri).visible_names(base_uri), key=unquote)
+    folders = FileSystem(spark, base_uri).visible_names(base_uri)
+    return sorted(folders, key=lambda folder: unquote_plus(unquote(folder)))
 
 
 UNION_DELTA_LOAD_SQL = """

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,7 +12,7 @@ from tableferry.operators import delta as comparison
 from tableferry.operators.delta import Delta
 from tableferry.operators.joins import missing_rows
 from tableferry.plans.backfill import catch_up, extract_dates
-from tableferry.plans.launch import run_settings
+from tableferry.plans.launch import run_settings, target_from
 from tableferry.plans.load import Load, Mode, high_water_mark, run_load
 
 
@@ -73,15 +74,16 @@ def delta_load_all_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delta-load staff without a key, so that a change in any column adds a row."""
     workspace = Workspace(spark, data_dir)
     for dataset in ["dw_employees", "employees", "employees"]:
-        run_settings(spark, workspace.settings(dataSet=dataset, targetTable="staff", writeMode="delta"))
+        settings = workspace.settings(dataSet=dataset, writeMode="delta", targetTable="staff")
+        run_settings(spark, settings)
     return workspace.target("staff").read(spark)
 
 
 DELTA_LOAD_ALL_COLUMNS_SQL = """
 SELECT *, sha256(array_to_string(
            [coalesce(length(v) || ':' || v, 'N') FOR v IN
-            [emp_no::VARCHAR, birth_date::VARCHAR, first_name, last_name, gender, hire_date::VARCHAR]],
-           '')) AS row_hash
+            [emp_no::VARCHAR, birth_date::VARCHAR, first_name, last_name, gender,
+             hire_date::VARCHAR]], '')) AS row_hash
 FROM (SELECT * FROM dw_employees
       UNION ALL (SELECT * FROM employees EXCEPT SELECT * FROM dw_employees))
 """
@@ -253,6 +255,63 @@ WHERE updated_at > (SELECT coalesce(max(updated_at) - INTERVAL 72 HOURS, '-infin
 """
 
 
+def bucketed_delta_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add new pay lines to a catalog table that is kept in buckets of their key.
+
+    A large batch is then brought to the stored keys, which stay where they are.
+    """
+    workspace = Workspace(spark, data_dir)
+    settings = workspace.settings(
+        dataSet="pay_lines",
+        writeMode="delta",
+        hashedKeyColumns="line_id",
+        extraDWSColumns="batch_id=bucketed",
+        inferTargetSchema=True,
+        writerFormat="catalog",
+        targetTable=f"pay_lines_{uuid.uuid4().hex}",
+        targetBucketColumns="line_id",
+        targetBuckets=spark.sparkContext.defaultParallelism,
+    )
+    target = target_from(settings)
+    target.append(workspace.table("dw_pay_lines"))
+    run_settings(spark, settings)
+    return target.read(spark)
+
+
+BUCKETED_DELTA_LOAD_SQL = """
+SELECT * FROM dw_pay_lines
+UNION ALL
+SELECT line_id, extract_date, emp_no, pay_code, work_date::DATE, amount, updated_at, 'bucketed'
+FROM pay_lines ANTI JOIN dw_pay_lines USING (line_id)
+"""
+
+
+def widening_delta_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delta-load pay lines with all their columns into the narrower table, which gains them.
+
+    The stored files are not rewritten; their rows show null in the new columns.
+    """
+    workspace = Workspace(spark, data_dir)
+    target = workspace.copy_of("dw_pay_lines")
+    settings = workspace.settings(
+        dataSet="pay_lines",
+        writeMode="delta",
+        hashedKeyColumns="line_id,updated_at",
+        extraDWSColumns="batch_id=widened",
+        widenTarget=True,
+        targetTable="dw_pay_lines",
+    )
+    run_settings(spark, settings)
+    return target.read(spark)
+
+
+WIDENING_DELTA_LOAD_SQL = f"""
+SELECT * FROM dw_pay_lines
+UNION ALL BY NAME
+SELECT * REPLACE (work_date::DATE AS work_date), 'widened' AS batch_id FROM ({DELTA_ROWS_SQL})
+"""
+
+
 def backfill_versioned_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the feed's pending days into its versioned table, pausing once on the way."""
     workspace = Workspace(spark, data_dir)
@@ -289,7 +348,7 @@ SELECT * EXCLUDE (run_no) FROM after_run WHERE run_no = (SELECT max(run_no) FROM
 
 
 def nested_delta_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Version the weekly profile exports, storing a profile only when its nested content changed."""
+    """Version the weekly profile exports, storing a profile only when its content changed."""
     workspace = Workspace(spark, data_dir)
     profiles, target = workspace.table("employee_profiles"), workspace.target("profile_versions")
     delta = Delta(

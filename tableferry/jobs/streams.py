@@ -1,4 +1,4 @@
-"""Continuous loads. Each replays a table in three deliveries, stopping and restarting in between."""
+"""Continuous loads. Each replays a table in three deliveries, with a restart between them."""
 
 from __future__ import annotations
 
@@ -16,7 +16,8 @@ from tableferry.operators.delta import Delta
 from tableferry.plans.load import Load, Mode
 from tableferry.quality.arrivals import control_totals
 from tableferry.streaming import stream_lines, stream_load, stream_totals, stream_versions
-from tableferry.streaming.replay import delivery_by_hash, delivery_by_range, replay
+from tableferry.streaming.replay import delivery_by_hash, delivery_in_order, replay
+from tableferry.targets import Target
 
 DELIVERIES = 3
 
@@ -30,7 +31,7 @@ def stream_append_load(spark: SparkSession, data_dir: str) -> DataFrame:
         casts={"work_date": "date"},
         constants={"source_system": "payroll"},
     )
-    return _replay_load(spark, load, delivery_by_hash(F.col("task_id"), DELIVERIES))
+    return _replay_load(spark, load, delivery_by_hash("task_id", DELIVERIES))
 
 
 STREAM_APPEND_LOAD_SQL = """
@@ -50,7 +51,7 @@ def stream_delta_load(spark: SparkSession, data_dir: str) -> DataFrame:
         trim_to_target=True,
         drop_repeats=True,
     )
-    return _replay_load(spark, load, _feed_deliveries())
+    return _replay_load(spark, load, delivery_by_hash("extract_date", DELIVERIES))
 
 
 STREAM_DELTA_LOAD_SQL = """
@@ -71,8 +72,7 @@ def stream_upsert_load(spark: SparkSession, data_dir: str) -> DataFrame:
         delta=Delta(keys=["keycol"]),
         version=["extract_date", "row_hash"],
     )
-    newest_days_second = F.array(*map(F.lit, [0, 2, 1]))[_feed_deliveries()]
-    return _replay_load(spark, load, newest_days_second)
+    return _replay_load(spark, load, delivery_by_hash("extract_date", DELIVERIES))
 
 
 STREAM_UPSERT_LOAD_SQL = """
@@ -84,7 +84,8 @@ QUALIFY row_number() OVER (PARTITION BY keycol ORDER BY extract_date DESC, row_h
 def stream_versioned_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Capture each change of a pay line's code or amount as a numbered version."""
     workspace = Workspace(spark, data_dir)
-    lines = workspace.table("pay_lines").select("line_id", "task_id", "emp_no", "pay_code", "amount")
+    payload = ["pay_code", "amount"]
+    lines = workspace.table("pay_lines").select("line_id", "task_id", "emp_no", *payload)
     target = workspace.target("pay_line_versions").create(
         spark,
         "line_id bigint, version_no int, task_id string, emp_no bigint, pay_code string,"
@@ -92,10 +93,9 @@ def stream_versioned_load(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
     def start(stream: DataFrame, progress: str) -> StreamingQuery:
-        payload = ["pay_code", "amount"]
         return stream_versions(stream, target, ["line_id"], "task_id", payload, progress)
 
-    replay(lines, delivery_by_range(F.col("task_id"), ["T20240306", "T20240318"]), start)
+    replay(lines, delivery_in_order(lines, "task_id", DELIVERIES), start)
     return target.read(spark)
 
 
@@ -116,13 +116,13 @@ def stream_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace = Workspace(spark, data_dir)
     quarantine, tallies = workspace.target("quarantine"), workspace.target("line_tallies")
 
-    def start(stream: DataFrame, progress: str) -> StreamingQuery:
-        def table_of(dataset: str):
-            return workspace.target(f"feed_{quote(dataset, safe='')}")
+    def table_of(dataset: str) -> Target:
+        return workspace.target(f"feed_{quote(dataset, safe='')}")
 
+    def start(stream: DataFrame, progress: str) -> StreamingQuery:
         return stream_lines(stream, FEED_LINES, table_of, quarantine, tallies, progress)
 
-    replay(workspace.table("csv_lines"), delivery_by_hash(F.col("line_no"), DELIVERIES), start)
+    replay(workspace.table("csv_lines"), delivery_by_hash("line_no", DELIVERIES), start)
     counts = ["loaded_lines", "rejected_lines", "skipped_lines"]
     per_file = tallies.read(spark).groupBy("dataset", "file_name")
     return per_file.agg(*(F.sum(name).alias(name) for name in counts))
@@ -149,7 +149,7 @@ def stream_load_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
         return stream_totals(stream, summarise, ["change_day", "dept_no"], target, progress)
 
     lines = workspace.table("pay_lines").select("dept_no", "updated_at", "extract_date", "amount")
-    replay(lines, delivery_by_hash(F.col("extract_date"), DELIVERIES), start)
+    replay(lines, delivery_by_hash("extract_date", DELIVERIES), start)
     return target.read(spark)
 
 
@@ -161,10 +161,6 @@ FROM pay_lines GROUP BY ALL
 """
 
 
-def _feed_deliveries() -> Column:
-    return delivery_by_range(F.col("extract_date"), [dt.date(2024, 3, 23), dt.date(2024, 3, 26)])
-
-
 def _replay_load(spark: SparkSession, load: Load, delivery: Column) -> DataFrame:
     def start(stream: DataFrame, progress: str) -> StreamingQuery:
         return stream_load(replace(load, source=stream), progress)

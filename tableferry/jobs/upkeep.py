@@ -8,10 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tableferry.jobs.workspace import Workspace
 from tableferry.operators.delta import Delta
+from tableferry.plans.backfill import extract_dates
 from tableferry.plans.launch import run_settings
 from tableferry.plans.load import Load, Mode, run_load
 from tableferry.plans.merges import sync_snapshot
-from tableferry.plans.repairs import backfill_hashes, purge_history, remove_duplicates, roll_back
+from tableferry.plans.repairs import (
+    backfill_hashes,
+    compact,
+    purge_history,
+    remove_duplicates,
+    roll_back,
+)
 
 
 def upsert_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -158,3 +165,17 @@ WITH hashed AS (
 SELECT * EXCLUDE (was_stored) FROM hashed
 WHERE was_stored OR row_hash NOT IN (SELECT row_hash FROM hashed WHERE was_stored)
 """
+
+
+def small_file_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append the feed day by day, then merge the files that leaves into few, sorted by key."""
+    workspace = Workspace(spark, data_dir)
+    feed, target = workspace.table("keyed_feed"), workspace.copy_of("dw_keyed_feed")
+    for day in extract_dates(feed, "extract_date").values():
+        extract = feed.where(feed.extract_date == day)
+        run_load(spark, Load(extract, target, renames={"extract_date": "load_date"}))
+    compact(spark, target, order_by=["keycol", "load_date"])
+    return target.read(spark)
+
+
+SMALL_FILE_COMPACTION_SQL = "SELECT * FROM dw_keyed_feed UNION ALL SELECT * FROM keyed_feed"

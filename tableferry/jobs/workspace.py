@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableferry.plans.settings import Settings
+from tableferry.scratch import new_work_folder
 from tableferry.sources import FileSource
-from tableferry.storage import join_uri, new_work_folder
+from tableferry.storage import join_uri
 from tableferry.targets import FileTarget
 
 

@@ -5,13 +5,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from tableferry.errors import SchemaMismatch, SettingsError
-from tableferry.functions.names import column, columns, find_name, resolve_names
+from tableferry.functions.names import columns, find_name, resolve_names
 from tableferry.operators.columns import add_row_hash, cast_like
-from tableferry.operators.joins import missing_rows, narrow_to
+from tableferry.operators.joins import candidates, missing_rows
 from tableferry.operators.versions import latest_per_key
 
 
@@ -28,8 +27,8 @@ class Delta:
             row counts, so a value that returns is loaded again; without it all of them do.
         target_filter: An SQL predicate for the only stored rows that could match, such as recent
             partitions. It spares the scan of the rest.
-        trust_stored_hash: False compares the hashed columns themselves, for a target whose
-            hashes another tool computed.
+        trust_stored_hash: False compares the hashed columns themselves. That is needed for a
+            target whose hashes another tool computed, and faster if the columns are narrow.
     """
 
     keys: Sequence[str] = ()
@@ -51,67 +50,60 @@ def delta_rows(
 
     Null equals null, and source rows are not compared with each other. ``stored`` is None for a
     target that does not exist yet. ``stamps`` are per-run columns, left out of "the whole row".
-
-    Values are compared in the target's types: a timestamp that is stored as a date would
-    otherwise look new on every run.
     """
-    source = _as_stored(source, stored, delta, stamps)
-    keys = resolve_names(source.columns, delta.keys)
+    source = as_stored(source, stored, delta, stamps)
     if stored is None:
         return source
-    if delta.trust_stored_hash and find_name(stored.columns, delta.hash_column):
-        compared = [*(key for key in keys if find_name(stored.columns, key)), delta.hash_column]
-    else:
-        shared = [n for n in _content(source, delta, stamps) if find_name(stored.columns, n)]
-        compared = [*keys, *delta.hashed] or shared
-    if not compared:
-        raise SchemaMismatch("the source and the target have no column in common")
-    compared = resolve_names(source.columns, compared)
-    return missing_rows(source, _target_state(stored, delta, compared, source), compared)
+    compared = _compared_columns(source, stored, delta, stamps)
+    known = _known_rows(stored, delta, compared, source)
+    return missing_rows(source, known, compared, stored_once=bool(delta.order_by))
+
+
+def target_hashes(stored: DataFrame, delta: Delta) -> DataFrame:
+    """The distinct keys and hashes that the target counts as known; without a hash, its keys."""
+    own_hash = find_name(stored.columns, delta.hash_column)
+    compared = [*delta.keys, own_hash] if own_hash else delta.keys or stored.columns
+    known = _known_rows(stored, delta, compared)
+    return known if delta.order_by else known.distinct()
 
 
-def successive_delta_rows(
-    source: DataFrame, stored: DataFrame | None, delta: Delta, by: str, stamps: Sequence[str] = ()
+def as_stored(
+    source: DataFrame, stored: DataFrame | None, delta: Delta, stamps: Sequence[str] = ()
 ) -> DataFrame:
-    """What one delta load per date in ``by`` would append, each against the latest versions.
+    """The source in the target's types, with a hash if and only if the target keeps one.
 
-    A key's latest version has the greatest date, then the greatest hash, so every load depends on
-    the one before. That chain is followed for each key on its own, without going back to the
-    target. Only two of a date's hashes can become the latest: the greatest, or the second if the
-    greatest is skipped. So a key brings at most two entries per date, however many rows it has.
+    The types come first: a timestamp that is stored as a date would look new on every run.
     """
-    source = _as_stored(source, stored, delta, stamps)
-    keys = columns(delta.keys)
-    compared = resolve_names(source.columns, [*delta.keys, by, delta.hash_column])
-    version = F.struct(column(by).alias("date"), column(delta.hash_column).alias("hash"))
-
-    greatest_first = Window.partitionBy(*keys, column(by)).orderBy(column(delta.hash_column).desc())
-    entries = (
-        source.select(*columns(compared))
-        .distinct()
-        .withColumn("_place", F.row_number().over(greatest_first))
-        .where(F.col("_place") <= 2)
-        .select(*keys, version.alias("_offer"))
-    )
-    held = source.limit(0) if stored is None else narrow_to(stored, source, delta.keys)
-    histories = (
-        entries.unionByName(held.select(*keys, version.alias("_held")), allowMissingColumns=True)
-        .groupBy(*keys)
-        .agg(F.sort_array(F.collect_list("_offer")).alias("_offers"), F.max("_held").alias("_held"))
-    )
-    known = F.inline(_known_by_date(F.col("_offers"), F.col("_held"))).alias(by, delta.hash_column)
-    return missing_rows(source, histories.select(*keys, known), compared)
+    keys = resolve_names(source.columns, delta.keys)
+    if stored is not None:
+        source = cast_like(source, stored.schema)
+        if not find_name(stored.columns, delta.hash_column):
+            return source.drop(delta.hash_column)
+    if find_name(source.columns, delta.hash_column):
+        return source
+    content = _content(source, delta, stamps)
+    hashed = add_row_hash(source, delta.hashed or keys or content, delta.hash_column)
+    return hashed.select(*columns([*content, delta.hash_column, *stamps])) if stamps else hashed
 
 
-def target_hashes(stored: DataFrame, delta: Delta) -> DataFrame:
-    """The distinct keys and hashes that the target counts as known; keys alone if it has no hash."""
-    own_hash = find_name(stored.columns, delta.hash_column)
-    compared = [*delta.keys, own_hash] if own_hash else delta.keys or stored.columns
-    state = _target_state(stored, delta, compared)
-    return state if delta.order_by else state.distinct()
+def _compared_columns(
+    source: DataFrame, stored: DataFrame, delta: Delta, stamps: Sequence[str]
+) -> list[str]:
+    """Keys and hash; or, if the target has no hash to rely on, what the hash would cover."""
 
+    def in_target(names: Sequence[str]) -> list[str]:
+        return [name for name in names if find_name(stored.columns, name)]
 
-def _target_state(
+    if delta.trust_stored_hash and in_target([delta.hash_column]):
+        compared = in_target([*delta.keys, delta.hash_column])
+    else:
+        compared = [*delta.keys, *delta.hashed] or in_target(_content(source, delta, stamps))
+    if not compared:
+        raise SchemaMismatch("the source and the target have no column in common")
+    return resolve_names(source.columns, compared)
+
+
+def _known_rows(
     stored: DataFrame, delta: Delta, compared: Sequence[str], source: DataFrame | None = None
 ) -> DataFrame:
     compared = resolve_names(stored.columns, compared)
@@ -119,7 +111,7 @@ def _target_state(
         stored = stored.where(delta.target_filter)
     if delta.order_by:
         if source is not None:
-            stored = narrow_to(stored, source, delta.keys)
+            stored = candidates(stored, source, delta.keys).rows
         tie_break = [name for name in compared if not find_name(delta.keys, name)]
         stored = latest_per_key(stored, delta.keys, delta.order_by, tie_break)
     return stored.select(*columns(compared))
@@ -127,42 +119,3 @@ def _target_state(
 
 def _content(source: DataFrame, delta: Delta, stamps: Sequence[str]) -> list[str]:
     return [name for name in source.columns if not find_name([delta.hash_column, *stamps], name)]
-
-
-def _as_stored(
-    source: DataFrame, stored: DataFrame | None, delta: Delta, stamps: Sequence[str]
-) -> DataFrame:
-    """The source in the target's types, with a hash if and only if the target keeps one."""
-    if stored is not None:
-        source = cast_like(source, stored.schema)
-        if not find_name(stored.columns, delta.hash_column):
-            return source.drop(delta.hash_column)
-    if find_name(source.columns, delta.hash_column):
-        return source
-    content = _content(source, delta, stamps)
-    hashed = add_row_hash(source, delta.hashed or delta.keys or content, delta.hash_column)
-    return hashed.select(*columns([*content, delta.hash_column, *stamps]))
-
-
-def _known_by_date(offers: Column, held: Column) -> Column:
-    """For each date among a key's sorted ``offers``, the hash that is its latest before that load."""
-
-    def take(state: Column, offer: Column) -> Column:
-        same_load = state.date.eqNullSafe(offer.date)
-        before = F.when(same_load, state.before).otherwise(state.latest)
-        skipped = before.isNotNull() & before.hash.eqNullSafe(offer.hash)
-        known = F.array_append(state.known, offer.withField("hash", before.hash))
-        return F.struct(
-            offer.date.alias("date"),
-            before.alias("before"),
-            F.when(skipped, state.latest).otherwise(F.greatest(state.latest, offer)).alias("latest"),
-            F.when(same_load | before.isNull(), state.known).otherwise(known).alias("known"),
-        )
-
-    start = F.struct(
-        F.when(F.lit(False), held.date).alias("date"),
-        held.alias("before"),
-        held.alias("latest"),
-        F.slice(offers, 1, 0).alias("known"),
-    )
-    return F.aggregate(offers, start, take, lambda state: state.known)

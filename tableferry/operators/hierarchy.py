@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tableferry.functions.names import column
 from tableferry.operators.joins import key_join, lookup_join
-from tableferry.storage import Scratch
+from tableferry.scratch import Scratch
 
 
 def assign_waves(rows: DataFrame, key: str, parent: str, scratch: Scratch) -> DataFrame:

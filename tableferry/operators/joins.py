@@ -1,117 +1,150 @@
-"""Joins on keys where null equals null and one key may hold a large part of all rows."""
+"""Joins on keys where null equals null and one key may hold a large part of all rows.
+
+Unless a side is small, these functions first take a look at the key columns, so they start
+Spark jobs when they are called. The rows must be the same each time that they are read.
+"""
 
 from __future__ import annotations
 
-import operator
 from collections.abc import Sequence
-from functools import reduce
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tableferry.functions.hashing import key_fingerprint
-from tableferry.functions.names import column, columns, resolve_names
+from tableferry.functions.names import columns, find_name, quoted, resolve_names
+from tableferry.operators.sizing import (
+    Extent,
+    fits_broadcast,
+    hot_key_test,
+    is_external,
+    is_small,
+    shuffle_partitions,
+)
 
-# A key is salted if a sample of one row in a thousand shows it twenty times or more.
-HOT_SAMPLE_FRACTION = 0.001
-HOT_SAMPLE_ROWS = 20
-# Keys beyond the hottest ones join unsalted, where adaptive execution can still split them.
-MAX_SALTED_KEYS = 200
 SALTS_PER_PARTITION = 4
 _SALT = "_tableferry_salt"
-_KNOWN = "_tableferry_known"
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether ``rows`` are within ``spark.sql.autoBroadcastJoinThreshold``.
+def key_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, never_null: Sequence[str] = ()
+) -> DataFrame:
+    """Join on equal ``keys``, null equal to null; the result has the left side's key columns.
 
-    Spark's estimate scales files by guessed column widths and can be many times too low, so the
-    whole files behind the rows must fit as well. Rows of unknown size, such as a database table,
-    never do.
+    Keys that are ``never_null`` on one side are joined by plain equality, the only kind for
+    which Spark reuses buckets or an earlier shuffle.
     """
-    plan = rows._jdf.queryExecution().optimizedPlan()
-    inputs = plan.collectLeaves()
-    input_bytes = sum(_estimated_bytes(inputs.apply(n)) for n in range(inputs.size()))
-    limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return max(input_bytes, _estimated_bytes(plan)) <= limit
-
-
-def key_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """Join on equal ``keys``, null equal to null; the result has the left side's key columns."""
-    left_keys, right_keys = resolve_names(left.columns, keys), resolve_names(right.columns, keys)
-    aliases = [f"_tableferry_key_{index}" for index in range(len(right_keys))]
-    conditions = [
-        column(key).eqNullSafe(column(alias))
-        if left.schema[key].nullable
-        else column(key) == column(alias)
-        for key, alias in zip(left_keys, aliases)
-    ]
-    right = right.withColumnsRenamed(dict(zip(right_keys, aliases)))
-    return left.join(right, reduce(operator.and_, conditions), how).drop(*aliases)
+    aliases = [f"_tableferry_key_{index}" for index in range(len(keys))]
+    conditions = []
+    for key, alias in zip(resolve_names(left.columns, keys), aliases):
+        null_safe = left.schema[key].nullable and not find_name(never_null, key)
+        conditions.append(f"{quoted(key)} {'<=>' if null_safe else '='} {alias}")
+    right = right.withColumnsRenamed(dict(zip(resolve_names(right.columns, keys), aliases)))
+    return left.join(right, F.expr(" AND ".join(conditions)), how).drop(*aliases)
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """Join ``rows`` to a ``lookup`` that has at most one row per key, spreading hot keys.
-
-    If either side is small, no task can be overloaded. Otherwise the rows of each hot key are
-    salted with the number of their input partition and the key's lookup row is repeated once
-    per salt. Unlike a hash of the row, that salt also spreads identical copies; unlike a random
-    number, it is the same when a lost task runs again.
-    """
-    hot = [] if fits_broadcast(lookup) or fits_broadcast(rows) else _hot_fingerprints(rows, keys)
-    # Equal keys of different types have different fingerprints, so they cannot be salted.
-    if not hot or _key_types(rows, keys) != _key_types(lookup, keys):
+    """Join ``rows`` to a ``lookup`` that has at most one row per key, spreading hot keys."""
+    if is_small(lookup) or is_small(rows):
         return key_join(rows, lookup, keys, how)
-    salts = SALTS_PER_PARTITION * rows.sparkSession._jconf.numShufflePartitions()
-    is_hot = key_fingerprint(keys).isin(hot)
-    one_salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
-    salted = rows.withColumn(_SALT, one_salt), lookup.withColumn(_SALT, every_salt)
-    return key_join(*salted, [*keys, _SALT], how).drop(_SALT)
+    return _spread_join(rows, lookup, keys, how, hot_key_test(_only(rows, keys)))
 
 
-def narrow_to(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Spare a large table its shuffle by first dropping the keys that a small batch lacks.
+@dataclass(frozen=True)
+class Candidates:
+    """The stored rows that a batch could match: at least all those that share a key with it.
 
-    Only an economy: the result has at least the stored rows whose key is in the batch.
+    Attributes:
+        never_null: Key columns in which none of these rows is null.
+        few_keys: Their keys all occur in the batch, whose keys were measured to fit a broadcast.
     """
-    wanted = batch.select(*columns(keys))
-    if fits_broadcast(stored) or not fits_broadcast(wanted):
-        return stored
-    return key_join(stored, wanted, keys, "left_semi")
 
+    rows: DataFrame
+    never_null: Sequence[str] = ()
+    few_keys: bool = False
+
+
+def candidates(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> Candidates:
+    """Cut a large table down before it meets a batch, so that the cost follows the batch.
 
-def missing_rows(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The ``rows``, repeats included, that no stored row equals in ``keys``."""
-    known = stored.select(*columns(resolve_names(stored.columns, keys)))
-    if fits_broadcast(known):
+    The range of the batch's keys goes into the table's scan. If the keys are few, they also
+    filter what is left where it is read, and the table is not shuffled.
+    """
+    if is_small(stored):
+        return Candidates(stored)
+    offered = _only(batch, keys)
+    extent = Extent.of(offered)
+    within = stored.where(extent.condition)
+    if not fits_broadcast(offered, extent.row_count):
+        return Candidates(within, extent.never_null)
+    shared = key_join(within, F.broadcast(offered), keys, "left_semi", extent.never_null)
+    return Candidates(shared, extent.never_null, few_keys=True)
+
+
+def missing_rows(
+    rows: DataFrame, stored: DataFrame, keys: Sequence[str], stored_once: bool = False
+) -> DataFrame:
+    """The ``rows``, repeats included, that no stored row equals in ``keys``.
+
+    Only the key columns of ``stored`` are read. ``stored_once`` promises that it repeats no key,
+    which spares the search for hot keys on that side.
+    """
+    known = _only(stored, keys)
+    if is_small(known):
         return key_join(rows, known, keys, "left_anti")
-    if fits_broadcast(rows.select(*columns(keys))):
-        # The keys found on both sides are no more than those just measured.
-        shared = narrow_to(known, rows, keys).distinct()
-        return key_join(rows, F.broadcast(shared), keys, "left_anti")
-    # The optimizer would push an anti join below any aggregate or window in ``rows``, and so
-    # shuffle the hot keys that these have removed. An outer join stays where it is.
-    paired = lookup_join(rows, known.distinct().withColumn(_KNOWN, F.lit(True)), keys, "left")
-    return paired.where(F.col(_KNOWN).isNull()).drop(_KNOWN)
+    found = candidates(known, rows, keys)
+    known = found.rows
+    if found.few_keys:
+        return key_join(rows, F.broadcast(known.distinct()), keys, "left_anti", found.never_null)
+
+    if not stored_once and is_external(known):
+        known, stored_once = known.distinct(), True
+    is_hot = hot_key_test(_only(rows, keys) if stored_once else _only(rows, keys).union(known))
+    if is_hot is not None and not stored_once:
+        # Other repeats do no harm, and removing them all would cost a shuffle of its own.
+        known = known.where(~is_hot).union(known.where(is_hot).distinct())
+    return _spread_join(_pin_keys(rows, keys), known, keys, "left_anti", is_hot, found.never_null)
+
+
+def _spread_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    is_hot: Column | None,
+    never_null: Sequence[str] = (),
+) -> DataFrame:
+    """Salt the rows of hot keys, and repeat each hot key's one ``lookup`` row once per salt.
+
+    The salt is the number of the row's input partition. Unlike a hash of the row, it also
+    spreads identical copies; unlike a random number, it is the same when a lost task runs again.
+    """
+    # Equal keys of different types have different fingerprints, so they cannot be salted.
+    if is_hot is None or _key_types(rows, keys) != _key_types(lookup, keys):
+        return key_join(rows, lookup, keys, how, never_null)
+    salts = SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    one_salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
+    its_salts = F.when(is_hot, F.expr(f"sequence(0, {salts - 1})")).otherwise(F.lit([0]))
+    salted = rows.withColumn(_SALT, one_salt), lookup.withColumn(_SALT, F.explode(its_salts))
+    return key_join(*salted, [*keys, _SALT], how, [*never_null, _SALT]).drop(_SALT)
+
 
+def _pin_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The same rows, with their keys passed through a generator.
 
-def _hot_fingerprints(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """The fingerprints of the commonest keys. The sample steers the plan, never the result."""
-    hottest = (
-        rows.sample(HOT_SAMPLE_FRACTION, seed=1)
-        .groupBy(key_fingerprint(keys).alias("fingerprint"))
-        .count()
-        .where(F.col("count") >= HOT_SAMPLE_ROWS)
-        .orderBy(F.desc("count"))
-        .limit(MAX_SALTED_KEYS)
-    )
-    return [row.fingerprint for row in hottest.collect()]
+    The optimizer moves an anti join as early as it can, but not past that. It would otherwise
+    hash each row again wherever the join needs its key, and shuffle the hot keys that an
+    aggregation or window has already removed.
+    """
+    keys = resolve_names(rows.columns, keys)
+    others = [quoted(name) for name in rows.columns if name not in keys]
+    pinned = rows.selectExpr(*others, f"inline(array(struct({', '.join(map(quoted, keys))})))")
+    return pinned.select(*columns(rows.columns))
 
 
-def _estimated_bytes(plan) -> int:
-    return int(str(plan.stats().sizeInBytes()))
+def _only(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return rows.select(*columns(resolve_names(rows.columns, keys)))
 
 
 def _key_types(rows: DataFrame, keys: Sequence[str]) -> list[str]:
-    return [kind for _, kind in rows.select(*columns(keys)).dtypes]
+    return [rows.schema[key].dataType.simpleString() for key in resolve_names(rows.columns, keys)]

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tableferry.functions.names import column, columns, find_name
-from tableferry.operators.joins import key_join, missing_rows, narrow_to
+from tableferry.operators.joins import candidates, key_join, missing_rows
 from tableferry.operators.versions import descending, latest_per_key
 
 
@@ -27,14 +27,13 @@ def winning_rows(
     """The newest batch row of each key, if the key is new or the row outranks the stored one.
 
     ``carry`` names columns of the outranked row to pass along; they are null for a new key.
-    Both sides of the join have one row per key, so it cannot be skewed.
+    ``stored`` has one row per key and so has the ranked batch: their join cannot be skewed.
     """
     rank = F.struct(*(column(name).alias(f"rank_{n}") for n, name in enumerate(version)))
-    # Inside a struct null equals null, so the join can reuse the shuffle that ranked the batch.
-    key = F.struct(*columns(keys)).alias("_key")
-    held = narrow_to(stored, batch, keys).select(key, rank.alias("_held"), *columns(carry))
-    paired = newest_rows(batch.select("*", key), ["_key"], version).join(held, "_key", "left")
-    return paired.where(F.col("_held").isNull() | (rank > F.col("_held"))).drop("_key", "_held")
+    ranks = stored.select(*columns(keys), rank.alias("_held"), *columns(carry))
+    held = candidates(ranks, batch, keys)
+    paired = key_join(newest_rows(batch, keys, version), held.rows, keys, "left", held.never_null)
+    return paired.where(F.col("_held").isNull() | (rank > F.col("_held"))).drop("_held")
 
 
 def sync_with_snapshot(
@@ -60,7 +59,7 @@ def sync_with_snapshot(
         .otherwise("updated")
     )
     present = key_join(snapshot, extremes, keys, "left")
-    gone = missing_rows(stored.select(*columns(snapshot.columns)), snapshot, keys).distinct()
+    gone = missing_rows(stored.select(*columns(snapshot.columns)), snapshot, keys, stored_once=True)
     return present.select(*columns(snapshot.columns), verdict.alias(action)).unionByName(
-        gone.withColumn(action, F.lit("deleted"))
+        gone.distinct().withColumn(action, F.lit("deleted"))
     )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tableferry.functions.names import column, columns, resolve_names
-from tableferry.operators.joins import lookup_join, narrow_to
+from tableferry.operators.joins import candidates, lookup_join
 
 OUTCOME = "outcome"
 LOADED = "loaded"
@@ -59,9 +59,9 @@ def judge_rows(
     keys = constraints.keys
     checked = rows.withColumn(OUTCOME, constraints.first_violation(rows.schema))
     valid = checked.where(F.col(OUTCOME).isNull()).select(*columns([*keys, arrival]))
-    held = narrow_to(stored.select(*columns(keys)), rows, keys).withColumn("_held", F.lit(True))
+    held = candidates(stored.select(*columns(keys)), rows, keys).rows
     claims = (
-        valid.unionByName(held, allowMissingColumns=True)
+        valid.unionByName(held.withColumn("_held", F.lit(True)), allowMissingColumns=True)
         .groupBy(*columns(keys))
         .agg(F.max("_held").alias("_held"), F.min(column(arrival)).alias("_first"))
     )

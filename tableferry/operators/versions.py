@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tableferry.functions.names import column, columns, quoted
-from tableferry.operators.joins import lookup_join, narrow_to
+from tableferry.operators.joins import candidates, lookup_join
 
 _RANK = "_tableferry_rank"
 
@@ -97,7 +97,7 @@ def next_versions(
     rows = rows.withColumn("version_no", F.lit(None).cast("int"))
     if stored is not None:
         known = stored.select(*columns([*keys, sequence, *payload]), "version_no")
-        current = latest_per_key(narrow_to(known, batch, keys), keys, "version_no DESC")
+        current = latest_per_key(candidates(known, batch, keys).rows, keys, "version_no DESC")
         rows = rows.unionByName(current, allowMissingColumns=True)
 
     is_stored = F.col("version_no").isNotNull()

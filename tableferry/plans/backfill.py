@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from tableferry.errors import LoadError, SettingsError
 from tableferry.functions.names import column
-from tableferry.operators.delta import successive_delta_rows
+from tableferry.operators.delta_series import successive_delta_rows
 from tableferry.plans.load import Load, Mode, extract, run_load
-from tableferry.storage import Scratch
+from tableferry.scratch import Scratch
 
 
 def extract_dates(rows: DataFrame, by: str) -> dict[str, Column]:
@@ -38,6 +38,8 @@ def catch_up(
     if load.mode is not Mode.DELTA or not load.delta.keys:
         raise SettingsError("catching up needs a delta load with key columns")
     target = load.target
+    if not target.keeps_labels:
+        raise SettingsError("catching up needs a target that remembers the dates it has loaded")
     with Scratch(spark) as scratch:
         rows = extract(spark, load)
         if through is not None:
@@ -53,13 +55,14 @@ def catch_up(
         if not pending:
             return {}
 
-        stored = None if target.schema(spark) is None else target.read(spark)
+        stored = target.read_if_exists(spark)
         offered = rows.where(column(by).isin(*pending.values()))
         deltas = successive_delta_rows(offered, stored, load.delta, by, list(load.constants))
         deltas, _ = scratch.store(deltas.sortWithinPartitions(column(by)))
 
         written = {}
         for date, value in pending.items():
-            step = Load(deltas.where(column(by) == value), target, trim_to_target=load.trim_to_target)
+            of_date = deltas.where(column(by) == value)
+            step = Load(of_date, target, trim_to_target=load.trim_to_target)
             written[date] = run_load(spark, step, f"{name}-{date}").rows_written
         return written

@@ -1,4 +1,4 @@
-"""Load landed CSV or JSON files, setting malformed lines aside instead of failing or losing them."""
+"""Load landed CSV or JSON files. Malformed lines neither fail the load nor get lost."""
 
 from __future__ import annotations
 
@@ -42,6 +42,7 @@ def load_lines(
     Malformed lines go to ``quarantine`` as they came.
     """
     lines = SortedLines(load.source_rows(spark), layout)
-    loads = [replace(load, source=spread_structs(lines.records())), Load(lines.rejects(), quarantine)]
+    records = spread_structs(lines.records())
+    loads = [replace(load, source=records), Load(lines.rejects(), quarantine)]
     loaded, rejected = side_by_side(spark, lambda each: run_load(spark, each, label), loads, 2)
     return loaded.rows_written, rejected.rows_written

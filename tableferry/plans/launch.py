@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import SparkSession
@@ -24,10 +25,13 @@ from tableferry.sources import (
 from tableferry.storage import join_uri
 from tableferry.targets import CatalogTarget, DatabaseTarget, FileTarget, Target, warehouse_target
 
+log = logging.getLogger(__name__)
+
 # Values of readerFormat and writerFormat that do not name a file format.
 DATABASE_FORMATS = {"rdbms", "jdbc"}
 WAREHOUSE_FORMATS = {"snowflake", CONNECTOR}
 CATALOG_FORMAT = "catalog"
+TABLE_FORMATS = {*DATABASE_FORMATS, *WAREHOUSE_FORMATS, CATALOG_FORMAT}
 
 
 def launch(
@@ -51,6 +55,8 @@ def run_settings(spark: SparkSession, settings: Settings) -> JobReport:
     """Run the job that ``settings`` describe. Nothing is written unless all of them make sense."""
     if settings.text("encryptedConfig") and settings.text("encryptedConfigKey"):
         raise SettingsError("encrypted settings are not read; pass them decrypted, as an overlay")
+    if settings.flag("sendMailFlag"):
+        log.warning("no mail is sent on failure; let the scheduler act on the exit code")
     return run_job(
         spark,
         loads_from(settings),
@@ -82,6 +88,7 @@ def load_from(settings: Settings) -> Load:
         delta=delta_from(settings),
         version=settings.names("versionColumns"),
         trim_to_target=settings.flag("inferTargetSchema"),
+        widen_target=settings.flag("widenTarget"),
         drop_repeats=settings.flag("dropRepeats"),
     )
 
@@ -105,7 +112,7 @@ def source_from(settings: Settings) -> Source:
     path = join_uri(base, dataset) if base else settings.text("path")
     kind = _format(settings.text("readerFormat"), path)
 
-    if kind not in {*DATABASE_FORMATS, *WAREHOUSE_FORMATS, CATALOG_FORMAT}:
+    if kind not in TABLE_FORMATS:
         if not path:
             raise SettingsError(f"a source of {kind} files needs dataSourceURI or path")
         return FileSource(path, kind, options, settings.text("sourceColumns"))
@@ -136,11 +143,11 @@ def target_from(settings: Settings) -> Target:
     table = settings.text("targetTable", "targetSfTable", "dataSet")
     base = settings.text("targetURI")
     path = options.pop("path", None)
-    if not (table or path):
+    kind = _format(settings.text("writerFormat"), path or base)
+    if not table and (kind in TABLE_FORMATS or not path):
         raise SettingsError("name a target: targetTable, or datasets to name the targets after")
     if base and not path:
         path = join_uri(base, table)
-    kind = _format(settings.text("writerFormat"), path)
     address = settings.text("targetDatabase"), settings.text("targetSchema")
     partition_by = settings.names("targetPartitionColumns")
 
@@ -156,7 +163,13 @@ def target_from(settings: Settings) -> Target:
         )
         return warehouse_target(warehouse, settings.text("targetSfTable") or table)
     if kind == CATALOG_FORMAT:
-        return CatalogTarget(".".join(filter(None, [*address, table])), partition_by)
+        return CatalogTarget(
+            ".".join(filter(None, [*address, table])),
+            {**options, "path": path} if path else options,
+            partition_by,
+            settings.names("targetBucketColumns"),
+            settings.count("targetBuckets", 0),
+        )
     if not path:
         raise SettingsError(f"a target of {kind} files needs targetURI or the writer option path")
     return FileTarget(path, kind, options, partition_by, settings.flag("gatherFiles"))

@@ -8,9 +8,10 @@ from enum import StrEnum
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tableferry.errors import SettingsError, TargetExists
-from tableferry.functions.names import column
+from tableferry.functions.names import column, find_name
 from tableferry.operators.columns import (
     add_constants,
     cast_columns,
@@ -20,8 +21,8 @@ from tableferry.operators.columns import (
 )
 from tableferry.operators.delta import Delta, delta_rows
 from tableferry.plans.merges import upsert
+from tableferry.scratch import Scratch
 from tableferry.sources import Source
-from tableferry.storage import Scratch
 from tableferry.targets import FileTarget, Target
 
 
@@ -60,6 +61,7 @@ class Load:
         delta: How the delta mode compares. Its keys are also those of the upsert mode.
         version: The columns by which the upsert mode ranks a key's rows, greatest first.
         trim_to_target: Drop the columns that an existing target lacks, instead of failing.
+        widen_target: Add those columns to the target instead.
         drop_repeats: Write identical rows of one run once.
     """
 
@@ -75,6 +77,7 @@ class Load:
     delta: Delta = field(default_factory=Delta)
     version: Sequence[str] = ()
     trim_to_target: bool = False
+    widen_target: bool = False
     drop_repeats: bool = False
 
     def __post_init__(self):
@@ -84,6 +87,8 @@ class Load:
             raise SettingsError(f"the write mode {self.mode} needs a target kept as files")
         if self.mode is Mode.UPSERT and not (self.delta.keys and self.version):
             raise SettingsError("the write mode upsert needs key and version columns")
+        if self.trim_to_target and self.widen_target:
+            raise SettingsError("new columns can be dropped or added to the target, not both")
 
     def source_rows(self, spark: SparkSession) -> DataFrame:
         return self.source if isinstance(self.source, DataFrame) else self.source.read(spark)
@@ -95,7 +100,7 @@ class Load:
 
 @dataclass(frozen=True)
 class LoadResult:
-    """What a load did. ``rows_read`` counts the rows that passed its filter, if it was asked to."""
+    """What a load did. ``rows_read`` counts the rows that passed its filter, if asked for."""
 
     rows_written: int
     rows_read: int | None = None
@@ -128,6 +133,8 @@ def run_load(
 
     with Scratch(spark) as scratch:
         rows = extract(spark, load)
+        if load.widen_target and schema is not None:
+            _widen(load, schema, rows)
         compares = schema is not None and mode in (Mode.DELTA, Mode.UPSERT)
         if (compares or count_source) and load.reads_remotely:
             rows, _ = scratch.store(rows)
@@ -137,7 +144,7 @@ def run_load(
             stored = None if schema is None else target.read(spark)
             rows = delta_rows(rows, stored, load.delta, stamps=list(load.constants))
         if load.trim_to_target and schema is not None:
-            rows = conform(rows, schema, fill_missing=isinstance(target, FileTarget))
+            rows = conform(rows, schema, fill_missing=False)
         if load.drop_repeats:
             rows = rows.distinct()
         return LoadResult(_write(rows, load, label), rows_read)
@@ -150,12 +157,20 @@ def high_water_mark(
 
     ``look_back`` is an SQL expression to subtract, such as ``INTERVAL 72 HOURS``.
     """
-    if target.schema(spark) is None:
+    stored = target.read_if_exists(spark)
+    if stored is None:
         return None
     mark = F.max(column(name))
     if look_back:
         mark = mark - F.expr(look_back)
-    return target.read(spark).agg(mark.cast("string")).first()[0]
+    return stored.agg(mark.cast("string")).first()[0]
+
+
+def _widen(load: Load, schema: StructType, rows: DataFrame) -> None:
+    # A hash column full of nulls would make every stored row look unknown.
+    known = [*schema.names, load.delta.hash_column] if load.mode is Mode.DELTA else schema.names
+    if new := [rows.schema[name] for name in rows.columns if not find_name(known, name)]:
+        load.target.add_columns(rows.sparkSession, new)
 
 
 def _write(rows: DataFrame, load: Load, label: str | None) -> int:

@@ -2,36 +2,40 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tableferry.functions.names import column, columns, find_name
 from tableferry.operators.columns import cast_like
-from tableferry.operators.joins import missing_rows
+from tableferry.operators.joins import key_join
 from tableferry.operators.merge import newest_rows, sync_with_snapshot, winning_rows
-from tableferry.storage import Scratch
+from tableferry.operators.sizing import fits_broadcast
+from tableferry.scratch import Scratch
 from tableferry.targets.base import fit_rows
 from tableferry.targets.files import FILE_COLUMN, FileTarget
 
 
-def files_holding(rows: DataFrame) -> list[str]:
-    """The names of the files that ``rows`` came from; never more than Spark has listed anyway."""
-    files = rows.select(FILE_COLUMN).dropna().distinct()
-    return sorted(row[FILE_COLUMN] for row in files.collect())
+def files_holding(rows: DataFrame) -> dict[str, int]:
+    """How many of ``rows`` each file holds. There are no more files than Spark has listed."""
+    counts = rows.where(F.col(FILE_COLUMN).isNotNull()).groupBy(FILE_COLUMN).count()
+    return dict(sorted(counts.collect()))
 
 
-def rows_of_files(stored: DataFrame, files: Sequence[str]) -> DataFrame:
+def rows_of_files(stored: DataFrame, files: Collection[str]) -> DataFrame:
     """All rows of the given files. The other files are not opened."""
     return stored.where(F.col(FILE_COLUMN).isin(list(files))).drop(FILE_COLUMN)
 
 
-def upsert(target: FileTarget, batch: DataFrame, keys: Sequence[str], version: Sequence[str]) -> int:
+def upsert(
+    target: FileTarget, batch: DataFrame, keys: Sequence[str], version: Sequence[str]
+) -> int:
     """Insert new keys and replace rows that ``batch`` outranks; return how many rows that was.
 
-    Rows rank by the ``version`` columns, null lowest. Only the files that hold an outranked row
-    are rewritten, so a batch of new keys is an append and a replayed batch writes nothing.
+    The table has one row per key, and rows rank by the ``version`` columns, null lowest. Only the
+    files that hold an outranked row are rewritten, so a batch of new keys is an append and a
+    replayed batch writes nothing.
     """
     spark = batch.sparkSession
     schema = target.schema(spark)
@@ -41,11 +45,14 @@ def upsert(target: FileTarget, batch: DataFrame, keys: Sequence[str], version: S
     stored = target.read_with_files(spark)
     with Scratch(spark) as scratch:
         winners, count = scratch.store(winning_rows(batch, stored, keys, version, [FILE_COLUMN]))
-        if count:
-            replacing = winners.where(F.col(FILE_COLUMN).isNotNull())
-            files = files_holding(replacing)
-            kept = missing_rows(rows_of_files(stored, files), replacing, keys)
-            target.rewrite(kept.unionByName(winners.drop(FILE_COLUMN)), files)
+        if not count:
+            return 0
+        files = files_holding(winners)
+        outranked = winners.where(F.col(FILE_COLUMN).isNotNull()).select(*columns(keys))
+        if fits_broadcast(outranked, sum(files.values())):
+            outranked = F.broadcast(outranked)
+        kept = key_join(rows_of_files(stored, files), outranked, keys, "left_anti")
+        target.replace_files(kept.unionByName(winners.drop(FILE_COLUMN)), files)
     return count
 
 
@@ -53,16 +60,16 @@ def add_to_totals(
     target: FileTarget, increments: DataFrame, keys: Sequence[str], label: str
 ) -> int:
     """Add counts and sums to those stored under the same keys, once per ``label``."""
-    spark = increments.sparkSession
-    if target.schema(spark) is None:
+    stored = target.read_if_exists(increments.sparkSession)
+    if stored is None:
         return target.append(increments, label)
     sums = [
         F.sum(column(field.name)).cast(field.dataType).alias(field.name)
         for field in increments.schema
         if not find_name(keys, field.name)
     ]
-    totals = target.read(spark).unionByName(increments).groupBy(*columns(keys)).agg(*sums)
-    return target.rewrite(totals, label=label)
+    totals = stored.unionByName(increments).groupBy(*columns(keys)).agg(*sums)
+    return target.overwrite(totals, label)
 
 
 def sync_snapshot(target: FileTarget, snapshot: DataFrame, keys: Sequence[str]) -> int:
@@ -70,6 +77,7 @@ def sync_snapshot(target: FileTarget, snapshot: DataFrame, keys: Sequence[str])
 
     Every row gets a ``sync_action``, so the whole table is written. Returns its new size.
     """
-    spark = snapshot.sparkSession
-    stored = snapshot.limit(0) if target.schema(spark) is None else target.read(spark)
-    return target.rewrite(sync_with_snapshot(cast_like(snapshot, stored.schema), stored, keys))
+    stored = target.read_if_exists(snapshot.sparkSession)
+    if stored is None:
+        stored = snapshot.limit(0)
+    return target.overwrite(sync_with_snapshot(cast_like(snapshot, stored.schema), stored, keys))

@@ -5,7 +5,9 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import json
-from collections.abc import Sequence
+import posixpath
+from collections import Counter
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,14 +16,20 @@ from tableferry.functions.names import column, columns, resolve_names
 from tableferry.operators.columns import add_row_hash
 from tableferry.operators.versions import mark_superseded
 from tableferry.plans.merges import files_holding, rows_of_files
-from tableferry.storage import Scratch
+from tableferry.scratch import Scratch
 from tableferry.targets import FileTarget, Target
 
+SMALL_FILE_BYTES = 16 * 1024**2
 _LEAVES = "_tableferry_leaves"
+_SPREAD = "_tableferry_spread"
 
 
 def roll_back(
-    spark: SparkSession, target: FileTarget, batch: str, batch_ids: Sequence[object], removed: Target
+    spark: SparkSession,
+    target: FileTarget,
+    batch: str,
+    batch_ids: Sequence[object],
+    removed: Target,
 ) -> int:
     """Move the rows of bad loads to ``removed`` and return their number.
 
@@ -68,22 +76,45 @@ def remove_duplicates(spark: SparkSession, target: FileTarget, batch: str) -> in
     (batch,) = resolve_names(stored.columns, [batch])
     content = columns(name for name in stored.columns if name != batch)
     firsts = stored.groupBy(*content).agg(F.min(column(batch)).alias(batch))
-    return target.rewrite(firsts.select(*columns(stored.columns)))
+    return target.overwrite(firsts.select(*columns(stored.columns)))
 
 
 def backfill_hashes(
     spark: SparkSession, target: FileTarget, covered: Sequence[str], name: str = "row_hash"
 ) -> int:
     """Give every stored row the hash that a delta load would compute; return the table's size."""
-    return target.rewrite(add_row_hash(target.read(spark), covered, name))
+    return target.overwrite(add_row_hash(target.read(spark), covered, name))
+
+
+def compact(
+    spark: SparkSession,
+    target: FileTarget,
+    order_by: Sequence[str],
+    below_bytes: int = SMALL_FILE_BYTES,
+) -> int:
+    """Merge the small files that frequent loads leave; return how many were replaced.
+
+    The new files are sorted by ``order_by``. If that is the delta key, later loads can skip the
+    row groups outside their batch's range. Large files, and a folder's only small one, stay.
+    """
+    small = target.read_with_files(spark, below_bytes)
+    found = files_holding(small)
+    per_folder = Counter(map(posixpath.dirname, found))
+    files = [file for file in found if per_folder[posixpath.dirname(file)] > 1]
+    if files:
+        order = columns([*target.partition_columns(spark), *order_by])
+        # Sorting on by input partition lets the rows of a hot key fall to several tasks.
+        rows = rows_of_files(small, files).withColumn(_SPREAD, F.spark_partition_id())
+        target.replace_files(rows.orderBy(*order, _SPREAD).drop(_SPREAD), files)
+    return len(files)
 
 
 def _move_out(
-    marked: DataFrame, files: Sequence[str], target: FileTarget, keep_in: Target, reason: list
+    marked: DataFrame, files: Collection[str], target: FileTarget, keep_in: Target, reason: list
 ) -> int:
     """Store the marked rows in ``keep_in``, and only then take them out of ``files``."""
     # A rerun after a stop between the two writes finds the same files, and so the same label.
-    label = hashlib.sha256(json.dumps([reason, files], default=str).encode()).hexdigest()
+    label = hashlib.sha256(json.dumps([reason, sorted(files)], default=str).encode()).hexdigest()
     moved = keep_in.append(marked.where(F.col(_LEAVES)).drop(_LEAVES), label)
-    target.rewrite(marked.where(~F.col(_LEAVES)).drop(_LEAVES), files)
+    target.replace_files(marked.where(~F.col(_LEAVES)).drop(_LEAVES), files)
     return moved

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tableferry.operators.columns import conform
 from tableferry.operators.hierarchy import assign_waves
 from tableferry.operators.validation import LOADED, OUTCOME, Constraints, judge_rows
-from tableferry.storage import Scratch, store_rows
+from tableferry.scratch import Scratch, store_rows
 from tableferry.targets import Target
 
 # Each wave has its own folder up to the last one, which deeper waves share: a single long chain

@@ -93,7 +93,9 @@ class Settings(Mapping[str, str]):
         return value == "true"
 
     def count(self, name: str, default: int) -> int:
-        value = self.text(name) or str(default)
+        value = self.text(name)
+        if value is None:
+            return default
         if not value.isdecimal() or int(value) < 1:
             raise SettingsError(f"{name} must be a whole number from 1 up")
         return int(value)
@@ -105,7 +107,7 @@ class Settings(Mapping[str, str]):
         return {key: self._fill(value, ()) for key, value in split_pairs(self._raw(name)).items()}
 
     def options(self, name: str) -> dict[str, str]:
-        """Like :meth:`pairs`, but ``#x#`` stays if there is no ``x``: passwords can look like that."""
+        """Like :meth:`pairs`, but an unknown ``#x#`` stays: a password can look like that."""
 
         def fill_known(found: re.Match) -> str:
             return self.get(found[1], found[0])

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tableferry.functions.names import column, columns
-from tableferry.storage import new_work_folder, store_rows
+from tableferry.scratch import new_work_folder, store_rows
 
 # An extract is short if it has less than this share of its expected rows.
 SHORT_SHARE = 0.5

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tableferry.functions.names import column, columns
 from tableferry.operators.columns import cast_like
 from tableferry.operators.joins import lookup_join
-from tableferry.storage import new_work_folder, store_rows
+from tableferry.scratch import new_work_folder, store_rows
 
 # Low enough to name one of two equally good candidates, too high to pick one of a crowd.
 MIN_CONFIDENCE = 0.4

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -16,13 +17,20 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 
-def build_session(name: str = "tableferry", conf: Mapping[str, object] | None = None) -> SparkSession:
+def build_session(
+    name: str = "tableferry", conf: Mapping[str, object] | None = None
+) -> SparkSession:
     """A session for loads. The cluster's own settings apply unless ``conf`` says otherwise."""
     # Recording the Python call site of every column makes plans several times slower to build.
     settings = {"spark.python.sql.dataFrameDebugging.enabled": "false", **(conf or {})}
     return SparkSession.builder.appName(name).config(map=settings).getOrCreate()
 
 
+def is_single_process(spark: SparkSession) -> bool:
+    """Whether every task runs inside this machine's one JVM."""
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+
+
 def side_by_side(
     spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item], at_once: int
 ) -> list[Result]:

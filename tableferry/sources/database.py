@@ -2,65 +2,51 @@
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Sequence
+import logging
 from dataclasses import dataclass
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tableferry.connections import Database
+from tableferry.connections import Database, Ranges
+from tableferry.connections.splits import read_by_key, read_in_equal_ranges
 from tableferry.sources.base import Selection, Source
 
+log = logging.getLogger(__name__)
+
 # Databases that call a table function by its bare name; the others wrap it in TABLE( ).
 BARE_FUNCTION_URLS = ("jdbc:postgresql:", "jdbc:redshift:", "jdbc:sqlserver:", "jdbc:h2:")
 
 
 @dataclass(frozen=True)
-class Ranges:
-    """Cut a read at chosen values of a numeric column, one task per range.
+class DatabaseSource(Source):
+    """A selection that the database evaluates, in its own SQL dialect.
 
-    Ranges of equal width leave one task with nearly everything when values are skewed;
-    quantiles as ``split_points`` fill them evenly. A hot value shows as a repeated split point.
-    Its rows are shared among that many tasks by the whole-number column ``spread_by``.
-    Both columns are written as the database expects them.
+    It is read in parallel: in the given ``ranges``, else by the option ``partitionColumn``, else
+    by a table's primary key. No other column is chosen unasked, since a row whose value is
+    updated during the read could be missed or read twice.
     """
 
-    column: str
-    split_points: Sequence[int]
-    spread_by: str | None = None
-
-    def predicates(self) -> list[str]:
-        """Conditions of which every row meets exactly one."""
-        predicates = []
-        above = f"{self.column} IS NOT NULL"
-        for point, shares in sorted(Counter(self.split_points).items()):
-            within = f"{above} AND {self.column} <= {point}"
-            predicates += [f"{within}{share}" for share in self._shares(shares)]
-            above = f"{self.column} > {point}"
-        return [*predicates, f"{above} OR {self.column} IS NULL"]
-
-    def _shares(self, count: int) -> list[str]:
-        if count == 1 or not self.spread_by:
-            return [""]
-        share = f"ABS({{fn MOD(COALESCE({self.spread_by}, 0), {count})}})"
-        return [f" AND {share} = {number}" for number in range(count)]
-
-
-@dataclass(frozen=True)
-class DatabaseSource(Source):
-    """A selection that the database evaluates, in its own SQL dialect."""
-
     database: Database
     selection: Selection
     ranges: Ranges | None = None
     remote: ClassVar[bool] = True
 
     def read(self, spark: SparkSession) -> DataFrame:
-        bare = self.database.url.startswith(BARE_FUNCTION_URLS)
+        database = self.database
+        bare = database.url.startswith(BARE_FUNCTION_URLS)
         query = self.selection.query(spark, "{} result_rows" if bare else "TABLE({}) result_rows")
         # The line break ends a comment on the query's last line.
-        relation = f"({query}\n) selected" if query else self.database.qualify(self.selection.table)
+        relation = f"({query}\n) selected" if query else database.qualify(self.selection.table)
+
+        rows = None
         if self.ranges:
-            return self.database.read(spark, relation, self.ranges.predicates())
-        return self.database.scan(spark, relation)
+            rows = database.read(spark, relation, self.ranges.predicates())
+        elif not query:
+            rows = read_by_key(spark, database, relation)
+        elif column := database.option("partitionColumn"):
+            rows = read_in_equal_ranges(spark, database, relation, column)
+        if rows is None:
+            log.warning("one task reads %s; set the option partitionColumn", self.selection)
+            rows = database.read(spark, relation)
+        return rows

@@ -1,16 +1,21 @@
-"""Paths on any file system that Spark can reach, and working space that all executors share."""
+"""Paths and small files on any file system that Spark can reach."""
 
 from __future__ import annotations
 
 import re
-import tempfile
 import uuid
+from collections.abc import Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
-from tableferry.errors import SettingsError
+# Spark skips names that start with a dot or, partition folders aside, with an underscore.
+_HIDDEN_NAME = re.compile(r"\.|_[^=]*$")
+# A move is one round trip to the file system, and on an object store a copy as well.
+MOVES_PER_THREAD = 16
+MAX_MOVING_THREADS = 64
 
 
 def spark_uri(uri: str) -> str:
@@ -25,46 +30,23 @@ def join_uri(base: str, name: str) -> str:
     return spark_uri(f"{base.removesuffix('/')}/{name.removeprefix('/')}")
 
 
-def is_single_process(spark: SparkSession) -> bool:
-    """Whether every task runs inside this machine's one JVM."""
-    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
-
-
-def shared_folder(spark: SparkSession) -> str:
-    """The working folder that ``spark.checkpoint.dir`` names.
-
-    Only a local session may go without that setting: anywhere else a temporary
-    folder would be lost together with its machine.
-    """
-    context = spark.sparkContext
-    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not shared:
-        if not spark.sparkContext.master.startswith("local"):
-            raise SettingsError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="tableferry-"))
-        shared = context.getCheckpointDir()
-    return spark_uri(shared)
-
-
-def new_work_folder(spark: SparkSession) -> OwnFolder:
-    """Claim an unused folder that every executor can reach."""
-    return OwnFolder(spark, shared_folder(spark))
-
-
 def read_text(spark: SparkSession, location: str) -> str:
     """Read a settings or SQL file: a plain path from this machine, a URI from its file system."""
-    if re.match(r"\w{2,}:/", location):
-        uri = spark_uri(location)
-        return FileSystem(spark, uri).read_text(uri)
-    return Path(location).read_text(encoding="utf-8")
+    if not re.match(r"\w{2,}:/", location):
+        return Path(location).read_text(encoding="utf-8")
+    uri = spark_uri(location)
+    files = FileSystem(spark, uri)
+    if not files.exists(uri):
+        raise FileNotFoundError(location)
+    return files.read_text(uri)
 
 
 class FileSystem:
-    """Listing, renaming and small text files on the file system that holds ``uri``."""
+    """Listing, moving and small text files on the file system that holds ``uri``."""
 
     def __init__(self, spark: SparkSession, uri: str):
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._fs = self._path(uri).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._fs = self._path(spark_uri(uri)).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self, uri: str) -> bool:
         return self._fs.exists(self._path(uri))
@@ -75,11 +57,29 @@ class FileSystem:
 
     def visible_names(self, folder: str) -> list[str]:
         """The entries of a folder that Spark would read, sorted; none if it is missing."""
-        if not self.exists(folder):
+        return sorted(self._visible_entries(folder))
+
+    def partition_columns(self, folder: str) -> list[str] | None:
+        """The columns by which a table's folders are named; None if the table has no entries."""
+        first = next(self._visible_entries(folder), None)
+        if first is None:
+            return None
+        name, is_partition, _ = first.partition("=")
+        below = join_uri(folder, first)
+        if not (is_partition and self._fs.isDirectory(self._path(below))):
             return []
-        entries = self._fs.listStatus(self._path(folder))
-        names = (entries[index].getPath().getName() for index in range(len(entries)))
-        return sorted(name for name in names if not re.match(r"\.|_[^=]*$", name))
+        return [unquote(name), *(self.partition_columns(below) or [])]
+
+    def partition_folders(self, folder: str, depth: int) -> list[str]:
+        """The paths, relative to ``folder``, of the partitions ``depth`` levels below it."""
+        names = self.visible_names(folder)
+        if depth == 1:
+            return names
+        return [
+            f"{name}/{below}"
+            for name in names
+            for below in self.partition_folders(join_uri(folder, name), depth - 1)
+        ]
 
     def make_folder(self, uri: str) -> None:
         self._fs.mkdirs(self._path(uri))
@@ -90,17 +90,18 @@ class FileSystem:
         if not self._fs.rename(self._path(source), goal):
             raise OSError(f"could not move {source} to {destination}")
 
-    def merge(self, source: str, destination: str) -> None:
-        """Move a file or folder into place, joining folders that exist on both sides."""
-        if not self.exists(destination):
-            self.move(source, destination)
-        elif self._fs.isDirectory(self._path(source)):
-            for name in self.visible_names(source):
-                self.merge(join_uri(source, name), join_uri(destination, name))
-        else:
-            # An object store moves by copying, and this copy's original was left behind by a stop.
-            folder, _, name = destination.rpartition("/")
-            self.move(source, f"{folder}/.{name}.{uuid.uuid4().hex}")
+    def merge(self, moves: Mapping[str, str]) -> None:
+        """Move files and folders to their destinations, joining folders that both sides have.
+
+        Sources that are gone are skipped, so a merge that was stopped can be run again.
+        """
+        threads = min(MAX_MOVING_THREADS, len(moves) // MOVES_PER_THREAD)
+        if threads <= 1:
+            for source, destination in moves.items():
+                self._merge_entry(source, destination)
+            return
+        with ThreadPoolExecutor(threads) as pool:
+            list(pool.map(self._merge_entry, moves.keys(), moves.values()))
 
     def read_text(self, uri: str) -> str:
         stream = self._fs.open(self._path(uri))
@@ -119,6 +120,28 @@ class FileSystem:
             stream.close()
         self.move(draft, uri)
 
+    def _visible_entries(self, folder: str) -> Iterator[str]:
+        if not self.exists(folder):
+            return
+        entries = self._fs.listStatus(self._path(folder))
+        for index in range(len(entries)):
+            name = entries[index].getPath().getName()
+            if not _HIDDEN_NAME.match(name):
+                yield name
+
+    def _merge_entry(self, source: str, destination: str) -> None:
+        if not self.exists(source):
+            return
+        if not self.exists(destination):
+            self.move(source, destination)
+        elif self._fs.isDirectory(self._path(source)):
+            for name in self.visible_names(source):
+                self._merge_entry(join_uri(source, name), join_uri(destination, name))
+        else:
+            # An object store moves by copying, and a stop left this copy's original behind.
+            folder, _, name = destination.rpartition("/")
+            self.move(source, f"{folder}/.{name}.{uuid.uuid4().hex}")
+
 
 class OwnFolder(FileSystem):
     """A new, randomly named folder below ``parent``: the only kind that is ever removed."""
@@ -130,48 +153,3 @@ class OwnFolder(FileSystem):
 
     def remove(self) -> None:
         self._fs.delete(self._path(self.uri), True)
-
-
-class RowCounter:
-    """Counts the rows that a write consumes, or those that meet an SQL condition, at no extra pass.
-
-    The count is taken in the write's own tasks, which Spark reports once each however often
-    they are retried.
-    """
-
-    def __init__(self, rows: DataFrame, counting: str = "true"):
-        self._observation = Observation()
-        self.rows = rows.observe(self._observation, F.expr(f"count_if({counting}) AS row_count"))
-
-    @property
-    def count(self) -> int:
-        """The count, once ``rows`` have been written."""
-        return self._observation.get["row_count"]
-
-
-def store_rows(rows: DataFrame, uri: str, counting: str = "true") -> tuple[DataFrame, int]:
-    """Cut the lineage of ``rows`` by writing them to a new folder; return them and their count."""
-    counter = RowCounter(rows, counting)
-    counter.rows.write.parquet(uri)
-    return rows.sparkSession.read.schema(rows.schema).parquet(uri), counter.count
-
-
-class Scratch:
-    """Intermediate tables that outlive any executor and end with the ``with`` block."""
-
-    def __init__(self, spark: SparkSession):
-        self._spark = spark
-        self._folders: list[OwnFolder] = []
-
-    def __enter__(self) -> Scratch:
-        return self
-
-    def __exit__(self, *error) -> None:
-        for folder in self._folders:
-            folder.remove()
-
-    def store(self, rows: DataFrame, counting: str = "true") -> tuple[DataFrame, int]:
-        """Write ``rows`` to the shared folder; return them as stored, and their count."""
-        folder = new_work_folder(self._spark)
-        self._folders.append(folder)
-        return store_rows(rows, folder.uri, counting)

@@ -12,6 +12,7 @@ running; without, it loads what has arrived and ends.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 
@@ -29,6 +30,8 @@ from tableferry.session import side_by_side
 from tableferry.storage import spark_uri
 from tableferry.targets import FileTarget, Target
 
+log = logging.getLogger(__name__)
+
 STREAM_MODES = (Mode.APPEND, Mode.DELTA, Mode.UPSERT)
 WRITES_AT_ONCE = 8
 
@@ -41,6 +44,8 @@ def stream_load(load: Load, checkpoint: str, every: str | None = None) -> Stream
     """
     if load.mode not in STREAM_MODES:
         raise SettingsError(f"a stream cannot use the write mode {load.mode}")
+    if load.mode is Mode.APPEND and not load.target.keeps_labels:
+        log.warning("%s keeps no labels: a restart may repeat a batch", load.target.address[-1])
 
     def load_batch(batch: DataFrame, label: str) -> None:
         run_load(batch.sparkSession, replace(load, source=batch), label)
@@ -63,8 +68,7 @@ def stream_versions(
     """
 
     def load_batch(batch: DataFrame, label: str) -> None:
-        spark = batch.sparkSession
-        stored = None if target.schema(spark) is None else target.read(spark)
+        stored = target.read_if_exists(batch.sparkSession)
         target.append(next_versions(batch, stored, keys, sequence, payload), label)
 
     return _start(rows, load_batch, checkpoint, every)

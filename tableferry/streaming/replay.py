@@ -2,24 +2,33 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tableferry.functions.names import column
+from tableferry.scratch import new_work_folder
 from tableferry.sources import FileSource
-from tableferry.storage import join_uri, new_work_folder
+from tableferry.storage import join_uri
 
+# How many of a column's distinct values are looked at to place the borders between deliveries.
+BORDER_SAMPLE = 1000
 
-def delivery_by_range(value: Column, borders: Sequence[object]) -> Column:
-    """Number deliveries so that they follow ``value``; each border is the last value of one."""
-    return sum(F.when(value > F.lit(border), 1).otherwise(0) for border in borders)
 
+def delivery_in_order(rows: DataFrame, name: str, deliveries: int) -> Column:
+    """Number deliveries so that they follow a column, each with a like share of its values."""
+    value = column(name)
+    some = rows.select(value).dropna().distinct().orderBy(F.xxhash64(value)).take(BORDER_SAMPLE)
+    ordered = sorted(row[0] for row in some)
+    borders = [ordered[len(ordered) * n // deliveries] for n in range(1, deliveries) if ordered]
+    return sum((F.when(value >= F.lit(border), 1).otherwise(0) for border in borders), F.lit(0))
 
-def delivery_by_hash(value: Column, deliveries: int) -> Column:
-    """Number deliveries so that equal values arrive together, in no particular order."""
-    return F.pmod(F.xxhash64(value), F.lit(deliveries))
+
+def delivery_by_hash(name: str, deliveries: int) -> Column:
+    """Number deliveries so that a column's equal values arrive together, in no special order."""
+    return F.pmod(F.xxhash64(column(name)), F.lit(deliveries))
 
 
 def replay(
@@ -37,6 +46,9 @@ def replay(
     source = FileSource(watched, options={"recursiveFileLookup": "true"}, schema=rows.schema)
     try:
         rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(waiting)
+        if not folder.visible_names(waiting):
+            # An empty history still makes one delivery, so that the job creates its targets.
+            rows.write.parquet(join_uri(waiting, "delivery=0"))
         for name in sorted(folder.visible_names(waiting), key=lambda n: int(n.partition("=")[2])):
             folder.move(join_uri(waiting, name), join_uri(watched, name.replace("=", "-")))
             start(source.stream(spark), join_uri(folder.uri, "progress")).awaitTermination()

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from tableferry.errors import SchemaMismatch
 from tableferry.functions.names import find_name
@@ -13,16 +14,20 @@ from tableferry.operators.columns import conform
 
 
 class Target(ABC):
-    """A table that loads write to, one writer at a time. The first write creates it.
-
-    An append may carry a ``label``, such as a batch number. Files and databases commit the label
-    together with the rows and ignore a second append under it, which makes retries safe.
-    """
+    """A table that loads write to, one writer at a time. The first write creates it."""
 
     @property
     @abstractmethod
     def address(self) -> tuple[str, ...]:
-        """Equal for two targets exactly when they are the same table."""
+        """Equal for two targets exactly when they are the same table. Ends in the table's name."""
+
+    @property
+    def keeps_labels(self) -> bool:
+        """Whether an append's ``label``, such as a batch number, commits together with its rows.
+
+        Such a target ignores a second append under the same label, which makes retries safe.
+        """
+        return False
 
     @abstractmethod
     def schema(self, spark: SparkSession) -> StructType | None:
@@ -41,12 +46,23 @@ class Target(ABC):
 
     @abstractmethod
     def overwrite(self, rows: DataFrame) -> int:
-        """Replace all rows with ``rows``, which must not be read from this table."""
+        """Replace all rows with ``rows``; return their number."""
+
+    def read_if_exists(self, spark: SparkSession) -> DataFrame | None:
+        return None if self.schema(spark) is None else self.read(spark)
 
     def has_loaded(self, spark: SparkSession, label: str) -> bool:
         """Whether an append with this label is known to have committed."""
         return False
 
+    def add_columns(self, spark: SparkSession, fields: Sequence[StructField]) -> None:
+        """Give the table further columns, null in its stored rows.
+
+        Tables of external systems refuse: their definitions are their owners' to change.
+        """
+        names = ", ".join(field.name for field in fields)
+        raise SchemaMismatch(f"have the owner of {self.address[-1]} add the columns {names}")
+
 
 def fit_rows(rows: DataFrame, schema: StructType, fill_missing: bool) -> DataFrame:
     """Conform rows to an existing table, refusing to drop a column that nobody asked to drop."""

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
-from tableferry.storage import RowCounter
+from tableferry.errors import SettingsError
+from tableferry.functions.names import columns
+from tableferry.scratch import RowCounter
 from tableferry.targets.base import Target, fit_rows
 
 
@@ -16,11 +18,19 @@ from tableferry.targets.base import Target, fit_rows
 class CatalogTarget(Target):
     """A catalog table, whose own format decides how writes commit.
 
-    ``partition_by`` only matters for the write that creates the table.
+    ``options``, such as ``path``, and ``partition_by`` matter for the write that creates it.
+    Kept in ``buckets`` by its delta key, the table can be compared without being shuffled.
     """
 
     table: str
+    options: Mapping[str, str] = field(default_factory=dict, repr=False)
     partition_by: Sequence[str] = ()
+    bucket_by: Sequence[str] = ()
+    buckets: int = 0
+
+    def __post_init__(self):
+        if bool(self.bucket_by) != (self.buckets > 0):
+            raise SettingsError("a bucketed target needs both its columns and a number of buckets")
 
     @property
     def address(self) -> tuple[str, ...]:
@@ -38,12 +48,26 @@ class CatalogTarget(Target):
     def overwrite(self, rows: DataFrame) -> int:
         return self._write(rows, overwrite=True)
 
+    def add_columns(self, spark: SparkSession, fields: Sequence[StructField]) -> None:
+        added = StructType(list(fields)).toNullable().toDDL()
+        spark.sql(f"ALTER TABLE IDENTIFIER(:name) ADD COLUMNS ({added})", {"name": self.table})
+
     def _write(self, rows: DataFrame, overwrite: bool) -> int:
         schema = self.schema(rows.sparkSession)
+        if schema is not None:
+            rows = fit_rows(rows, schema, fill_missing=True)
+        if self.buckets:
+            # Otherwise every task writes a file per bucket. An overfull bucket is split again.
+            rows = rows.hint("rebalance", self.buckets, *columns(self.bucket_by))
+        counter = RowCounter(rows)
         if schema is None:
-            counter = RowCounter(rows)
-            counter.rows.write.partitionBy(*self.partition_by).saveAsTable(self.table)
+            self._create(counter.rows)
         else:
-            counter = RowCounter(fit_rows(rows, schema, fill_missing=True))
             counter.rows.write.insertInto(self.table, overwrite)
         return counter.count
+
+    def _create(self, rows: DataFrame) -> None:
+        writer = rows.write.options(**self.options).partitionBy(*self.partition_by)
+        if self.buckets:
+            writer = writer.bucketBy(self.buckets, *self.bucket_by).sortBy(*self.bucket_by)
+        writer.saveAsTable(self.table)

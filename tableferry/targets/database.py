@@ -4,21 +4,18 @@ from __future__ import annotations
 
 import hashlib
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, DecimalType, IntegralType, StructType
 
 from tableferry.connections import Database
-from tableferry.errors import LoadError
-from tableferry.storage import Scratch
+from tableferry.connections.splits import read_by_key, remainders
+from tableferry.scratch import Scratch
 from tableferry.targets.base import Target, fit_rows
 
 RECEIPT_TABLE = "tableferry_loads"
-STAGING_ATTEMPTS = 3
 _receipt_table_lock = Lock()
 
 
@@ -26,9 +23,8 @@ _receipt_table_lock = Lock()
 class DatabaseTarget(Target):
     """A database table whose definition loads leave alone; omitted columns get their defaults.
 
-    Spark commits a JDBC write task by task, so a stopped job leaves part of its rows behind and
-    a task that is lost after its commit writes them twice. Tasks therefore fill a staging table,
-    whose row count is checked before the database copies it over in one transaction.
+    Spark commits a JDBC write task by task, so a stopped job would leave part of its rows behind.
+    Tasks therefore fill a staging table, which the database copies over in one transaction.
     ``staged=False`` writes directly, for accounts that may not create tables, and gives up that
     guarantee along with labels.
     """
@@ -41,12 +37,25 @@ class DatabaseTarget(Target):
     def address(self) -> tuple[str, ...]:
         return self.database.url, self._name.lower()
 
+    @property
+    def keeps_labels(self) -> bool:
+        return self.staged
+
     def schema(self, spark: SparkSession) -> StructType | None:
         found = self.database.find(spark, self.table)
         return None if found is None else found.schema
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return self.database.scan(spark, self._name)
+        """Read in parallel. Nobody else writes, so without a key any whole-number column serves."""
+        if (rows := read_by_key(spark, self.database, self.table)) is not None:
+            return rows
+        rows = self.database.read(spark, self._name)
+        number = next((field for field in rows.schema if _is_whole_number(field.dataType)), None)
+        if number is None:
+            return rows
+        column = self.database.quoted(spark, number.name)
+        shares = remainders(column, self.database.connections(spark))
+        return self.database.read(spark, self._name, shares)
 
     def has_loaded(self, spark: SparkSession, label: str) -> bool:
         receipts = self.database.find(spark, RECEIPT_TABLE) if self.staged else None
@@ -68,7 +77,8 @@ class DatabaseTarget(Target):
         if schema is not None:
             rows = fit_rows(rows, schema, fill_missing=False)
         with Scratch(spark) as scratch:
-            # Settled first, the rows cannot change with what this write does to the database.
+            # Stored first, the rows are worked out by the whole cluster instead of one task per
+            # connection, and cannot change with what this write does to the database.
             rows, count = scratch.store(rows)
             if schema is None:
                 self.database.writer(rows.limit(0), self.table).save()
@@ -84,45 +94,28 @@ class DatabaseTarget(Target):
         self.database.writer(rows, self.table).mode("append").save()
 
     def _write_staged(self, rows: DataFrame, count: int, label: str | None, clear: bool) -> None:
-        spark = rows.sparkSession
+        spark, database = rows.sparkSession, self.database
+        staging = database.qualify(f"tableferry_{uuid.uuid4().hex[:16]}")
+        names = ", ".join(database.quoted(spark, name) for name in rows.columns)
+        statements = [f"DELETE FROM {self._name}"] if clear else []
+        statements.append(f"INSERT INTO {self._name} ({names}) SELECT {names} FROM {staging}")
         if label:
-            self._create_receipt_table(spark)
-        with (
-            self._staging_table(rows, count) as staging,
-            self.database.transaction(spark) as transaction,
-        ):
-            if clear:
-                transaction.execute(f"DELETE FROM {self._name}")
-            names = ", ".join(map(transaction.quoted, rows.columns))
-            transaction.execute(f"INSERT INTO {self._name} ({names}) SELECT {names} FROM {staging}")
-            if label:
-                receipts = self.database.qualify(RECEIPT_TABLE)
-                transaction.execute(f"INSERT INTO {receipts} VALUES ('{self._receipt_id(label)}')")
-
-    @contextmanager
-    def _staging_table(self, rows: DataFrame, count: int) -> Iterator[str]:
-        """A new table that holds each of ``rows`` exactly once, until the block ends."""
-        spark = rows.sparkSession
-        for _ in range(STAGING_ATTEMPTS):
-            staging = self.database.qualify(f"tableferry_{uuid.uuid4().hex[:16]}")
-            try:
-                self.database.writer(rows, staging).save()
-                tally = self.database.read(spark, f"(SELECT COUNT(*) AS n FROM {staging}) tally")
-                if tally.first()[0] == count:
-                    yield staging
-                    return
-            finally:
-                if self.database.find(spark, staging) is not None:
-                    self.database.execute(spark, f"DROP TABLE {staging}")
-        raise LoadError(f"retried tasks kept doubling rows on their way to {self._name}")
-
-    def _create_receipt_table(self, spark: SparkSession) -> None:
+            receipts = self._receipt_table(spark)
+            statements.append(f"INSERT INTO {receipts} VALUES ('{self._receipt_id(label)}')")
+
+        database.create_from(rows, staging, count)
+        try:
+            database.execute(spark, *statements)
+        finally:
+            database.execute(spark, f"DROP TABLE {staging}")
+
+    def _receipt_table(self, spark: SparkSession) -> str:
+        receipts = self.database.qualify(RECEIPT_TABLE)
         with _receipt_table_lock:
-            if self.database.find(spark, RECEIPT_TABLE) is None:
-                receipts = self.database.qualify(RECEIPT_TABLE)
-                self.database.execute(
-                    spark, f"CREATE TABLE {receipts} (id VARCHAR(64) NOT NULL PRIMARY KEY)"
-                )
+            if self.database.find(spark, receipts) is None:
+                definition = f"CREATE TABLE {receipts} (id VARCHAR(64) NOT NULL PRIMARY KEY)"
+                self.database.execute(spark, definition)
+        return receipts
 
     def _receipt_id(self, label: str) -> str:
         return hashlib.sha256(f"{self._name.lower()} {label}".encode()).hexdigest()
@@ -130,3 +123,7 @@ class DatabaseTarget(Target):
     @property
     def _name(self) -> str:
         return self.database.qualify(self.table)
+
+
+def _is_whole_number(kind: DataType) -> bool:
+    return isinstance(kind, IntegralType) or (isinstance(kind, DecimalType) and kind.scale == 0)

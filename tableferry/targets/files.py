@@ -1,41 +1,33 @@
-"""A table kept as a plain folder of files, which any tool can read.
-
-Beside the data lie entries that readers skip because of their leading underscore::
-
-    _schema.json   the columns, which CSV, JSON, partition folders and empty tables cannot tell
-    _incoming/     writes that are not part of the table yet
-    _loads/        one receipt per finished append or rewrite
-    _replaced/     the files that rewrites took out of the table, kept so that they can be undone
-"""
+"""A table kept as a plain folder of files, which any tool can read."""
 
 from __future__ import annotations
 
-import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field
-from urllib.parse import quote, unquote, urlsplit
+from urllib.parse import unquote, urlsplit
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from tableferry.errors import SettingsError, TargetMissing
 from tableferry.functions.names import columns
+from tableferry.scratch import RowCounter
 from tableferry.sources.files import FileSource, exact_read_options, exact_write_options
-from tableferry.storage import FileSystem, OwnFolder, RowCounter, join_uri, spark_uri
+from tableferry.storage import OwnFolder, join_uri, spark_uri
 from tableferry.targets.base import Target, fit_rows
+from tableferry.targets.commits import SCHEMA_FILE, Receipt, TableFolder
 
 FILE_COLUMN = "_tableferry_file"
-_SCHEMA = "_schema.json"
-_RECEIPT = "_receipt.json"
 
 
 @dataclass(frozen=True)
 class FileTarget(Target):
     """A folder of files in one format, with one subfolder per value of ``partition_by``.
 
-    Appends and rewrites are written aside and moved in once complete. A run that stops before
-    that leaves the table untouched, and one that stops while moving is finished by the next.
+    A write that fails leaves the table untouched, and one that is stopped while its files are
+    moved in is finished by the next use of this class. So leave the class to the table's writer,
+    and let others use Spark's reader. An existing table keeps the partitions it has.
 
     Every task writes a file into each folder that it has rows for, which suits rows that arrive
     in order, such as extracts by date. For mixed rows, ``gather`` spends a shuffle on fewer files.
@@ -49,143 +41,145 @@ class FileTarget(Target):
 
     @property
     def address(self) -> tuple[str, ...]:
-        return (self._uri().rstrip("/"),)
+        return (spark_uri(self.path).rstrip("/"),)
+
+    @property
+    def keeps_labels(self) -> bool:
+        return True
+
+    def open(self, spark: SparkSession) -> TableFolder:
+        folder = TableFolder(spark, spark_uri(self.path))
+        folder.finish_interrupted()
+        return folder
 
     def create(self, spark: SparkSession, schema: StructType | str) -> FileTarget:
         """Declare an empty table, unless there is a table already. Returns this target."""
-        if self.schema(spark) is None:
+        folder = self.open(spark)
+        if self._schema(spark, folder) is None:
             declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-            self._declare(self._open(spark), declared)
+            folder.files.write_text(join_uri(folder.uri, SCHEMA_FILE), _as_json(declared))
         return self
 
     def schema(self, spark: SparkSession) -> StructType | None:
-        files = self._open(spark)
-        if files.exists(self._uri(_SCHEMA)):
-            return StructType.fromJson(json.loads(files.read_text(self._uri(_SCHEMA))))
-        return self._scan(spark, None).schema if files.visible_names(self._uri()) else None
+        return self._schema(spark, self.open(spark))
 
     def read(self, spark: SparkSession) -> DataFrame:
         schema = self._existing_schema(spark)
-        return self._scan(spark, schema).select(*columns(schema.names))
+        rows = self._scan(spark, schema)
+        # Spark puts partition columns last.
+        return rows if rows.columns == schema.names else rows.select(*columns(schema.names))
+
+    def read_with_files(self, spark: SparkSession, below_bytes: int | None = None) -> DataFrame:
+        """The rows, each with its file in ``FILE_COLUMN``. A filter on that skips whole files.
 
-    def read_with_files(self, spark: SparkSession) -> DataFrame:
-        """The rows, each with its file in ``FILE_COLUMN``. A filter on that skips whole files."""
+        With ``below_bytes``, only files under that size are read.
+        """
         schema = self._existing_schema(spark)
-        origin = F.col("_metadata.file_path").alias(FILE_COLUMN)
-        return self._scan(spark, schema).select(*columns(schema.names), origin)
+        rows = self._scan(spark, schema)
+        if below_bytes is not None:
+            rows = rows.where(F.col("_metadata.file_size") < below_bytes)
+        return rows.select(*columns(schema.names), F.col("_metadata.file_path").alias(FILE_COLUMN))
 
     def has_loaded(self, spark: SparkSession, label: str) -> bool:
-        return self._open(spark).exists(self._receipt_folder(label))
+        return self.open(spark).has_loaded(label)
 
     def append(self, rows: DataFrame, label: str | None = None) -> int:
-        return self._commit(self._fit(rows), label, replaces=[])
+        return self.replace_files(rows, [], label)
 
-    def rewrite(
-        self, rows: DataFrame, files: Sequence[str] | None = None, label: str | None = None
+    def replace_files(
+        self, rows: DataFrame, files: Collection[str], label: str | None = None
     ) -> int:
-        """Put ``rows``, which may be read from this table, in the place of some of its ``files``.
-
-        Without ``files`` they replace the whole table, and may change its columns.
-        """
-        system = self._open(rows.sparkSession)
-        if files is None:
-            return self._commit(rows, label, [_SCHEMA, *system.visible_names(self._uri())])
-        root = system.absolute_path(self._uri()) + "/"
-        names = [unquote(urlsplit(uri).path).removeprefix(root) for uri in files]
-        return self._commit(self._fit(rows), label, names)
-
-    def overwrite(self, rows: DataFrame) -> int:
-        return self._overwrite(rows, "static")
+        """Put ``rows``, which may be read from this table, in the place of some of its files."""
+        folder = self.open(rows.sparkSession)
+        if label and folder.has_loaded(label):
+            return 0
+        rows = self._fit(rows, folder)
+        stage, count = self._stage(rows, folder, self._partitioning(folder))
+        root = folder.files.absolute_path(folder.uri) + "/"
+        replaces = [unquote(urlsplit(uri).path).removeprefix(root) for uri in files]
+        folder.commit(stage, Receipt(label or stage.name, count, _as_json(rows.schema), replaces))
+        return count
+
+    def overwrite(self, rows: DataFrame, label: str | None = None) -> int:
+        """Replace the table. The ``rows`` may be read from it, and may have other columns."""
+        folder = self.open(rows.sparkSession)
+        if label and folder.has_loaded(label):
+            return 0
+        stage, count = self._stage(rows, folder, self.partition_by or self._partitioning(folder))
+        replaces = [SCHEMA_FILE, *folder.files.visible_names(folder.uri)]
+        folder.commit(stage, Receipt(label or stage.name, count, _as_json(rows.schema), replaces))
+        return count
 
     def overwrite_partitions(self, rows: DataFrame) -> int:
         """Replace the partitions that ``rows`` fall into; the others keep their files."""
-        if not self.partition_by:
+        folder = self.open(rows.sparkSession)
+        partition_by = self._partitioning(folder)
+        if not partition_by:
             raise SettingsError("only a partitioned target can be reloaded by partition")
-        return self._overwrite(self._fit(rows), "dynamic")
-
-    def _overwrite(self, rows: DataFrame, scope: str) -> int:
-        files = self._open(rows.sparkSession)
-        counter, writer = self._writer(rows)
-        writer.mode("overwrite").option("partitionOverwriteMode", scope).save(self._uri())
-        self._declare(files, rows.schema)
-        return counter.count
-
-    def _commit(self, rows: DataFrame, label: str | None, replaces: Sequence[str]) -> int:
-        if label and self.has_loaded(rows.sparkSession, label):
-            return 0
-        stage = OwnFolder(rows.sparkSession, self._uri("_incoming"))
-        counter, writer = self._writer(rows)
+        rows = self._fit(rows, folder)
+        stage, count = self._stage(rows, folder, partition_by)
+        replaces = stage.partition_folders(stage.uri, len(partition_by))
+        folder.commit(stage, Receipt(stage.name, count, _as_json(rows.schema), replaces))
+        return count
+
+    def add_columns(self, spark: SparkSession, fields: Sequence[StructField]) -> None:
+        """No file is rewritten: a column that a file lacks reads as null."""
+        widened = StructType([*self._existing_schema(spark), *fields])
+        folder = self.open(spark)
+        stage = folder.new_stage()
+        folder.commit(stage, Receipt(stage.name, 0, _as_json(widened), [SCHEMA_FILE]))
+
+    def partition_columns(self, spark: SparkSession) -> Sequence[str]:
+        """The columns that the next write will partition by."""
+        return self._partitioning(self.open(spark))
+
+    def _partitioning(self, folder: TableFolder) -> Sequence[str]:
+        # Spark would silently skip files that lie at another depth than the table's partitions.
+        stored = folder.files.partition_columns(folder.uri)
+        if stored is None:
+            return self.partition_by
+        asked = [name.lower() for name in self.partition_by]
+        if asked and asked != [name.lower() for name in stored]:
+            layout = ", ".join(stored) or "nothing"
+            raise SettingsError(f"the table at {self.path} is partitioned by {layout}")
+        return stored
+
+    def _stage(
+        self, rows: DataFrame, folder: TableFolder, partition_by: Sequence[str]
+    ) -> tuple[OwnFolder, int]:
+        if self.gather:
+            # Unlike a repartition, this splits a large folder among several tasks.
+            rows = rows.hint("rebalance", *columns(partition_by))
+        counter = RowCounter(rows)
+        writer = counter.rows.write.options(**{**exact_write_options(self.format), **self.options})
+        stage = folder.new_stage()
         try:
-            writer.save(stage.uri)
+            writer.save(stage.uri, self.format, partitionBy=list(partition_by))
         except BaseException:
             stage.remove()
             raise
-        receipt = {
-            "label": label or stage.name,
-            "rows": counter.count,
-            "replaces": list(replaces),
-            "schema": rows.schema.jsonValue(),
-        }
-        # From here on the write counts as done, even if another run has to move it in.
-        stage.write_text(join_uri(stage.uri, _RECEIPT), json.dumps(receipt))
-        self._publish(stage, stage.name, receipt)
-        return counter.count
-
-    def _open(self, spark: SparkSession) -> FileSystem:
-        """The table's file system, after moving in any complete write that was interrupted."""
-        files = FileSystem(spark, self._uri())
-        for name in files.visible_names(self._uri("_incoming")):
-            receipt = self._uri(f"_incoming/{name}/{_RECEIPT}")
-            if files.exists(receipt):
-                self._publish(files, name, json.loads(files.read_text(receipt)))
-        return files
-
-    def _publish(self, files: FileSystem, name: str, receipt: dict) -> None:
-        """Make a complete write part of the table. Safe to repeat from any point."""
-        stage = self._uri(f"_incoming/{name}")
-        set_aside = self._uri(f"_replaced/{name}/_complete")
-        if receipt["replaces"] and not files.exists(set_aside):
-            for old in receipt["replaces"]:
-                if files.exists(self._uri(old)):
-                    files.merge(self._uri(old), self._uri(f"_replaced/{name}/{old}"))
-            files.make_folder(set_aside)
-        self._declare(files, StructType.fromJson(receipt["schema"]))
-        for new in files.visible_names(stage) if receipt["rows"] else []:
-            self._move_in(files, stage, new)
-        files.move(stage, self._receipt_folder(receipt["label"]))
-
-    def _move_in(self, files: FileSystem, stage: str, name: str) -> None:
-        files.merge(join_uri(stage, name), self._uri(name))
-
-    def _declare(self, files: FileSystem, schema: StructType) -> None:
-        if not files.exists(self._uri(_SCHEMA)):
-            files.write_text(self._uri(_SCHEMA), schema.toNullable().json())
-
-    def _writer(self, rows: DataFrame) -> tuple[RowCounter, DataFrameWriter]:
-        if self.gather:
-            # Unlike a repartition, this splits a large folder among several tasks.
-            rows = rows.hint("rebalance", *columns(self.partition_by))
-        counter = RowCounter(rows)
-        options = {**exact_write_options(self.format), **self.options}
-        writer = counter.rows.write.format(self.format).options(**options)
-        return counter, writer.partitionBy(*self.partition_by)
+        return stage, counter.count
 
     def _scan(self, spark: SparkSession, schema: StructType | None) -> DataFrame:
         options = {**exact_read_options(self.format), **self.options}
-        return FileSource(self._uri(), self.format, options, schema).read(spark)
+        return FileSource(self.path, self.format, options, schema).read(spark)
 
-    def _fit(self, rows: DataFrame) -> DataFrame:
-        schema = self.schema(rows.sparkSession)
+    def _fit(self, rows: DataFrame, folder: TableFolder) -> DataFrame:
+        schema = self._schema(rows.sparkSession, folder)
         return rows if schema is None else fit_rows(rows, schema, fill_missing=True)
 
+    def _schema(self, spark: SparkSession, folder: TableFolder) -> StructType | None:
+        declared = folder.declared_schema()
+        if declared is not None or folder.files.partition_columns(folder.uri) is None:
+            return declared
+        return self._scan(spark, None).schema
+
     def _existing_schema(self, spark: SparkSession) -> StructType:
         schema = self.schema(spark)
         if schema is None:
             raise TargetMissing(f"there is no table at {self.path}")
         return schema
 
-    def _receipt_folder(self, label: str) -> str:
-        return self._uri(f"_loads/load-{quote(label, safe='')}")
 
-    def _uri(self, name: str = "") -> str:
-        return join_uri(spark_uri(self.path), name)
+def _as_json(schema: StructType) -> str:
+    return schema.toNullable().json()

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tableferry.connections import Warehouse
-from tableferry.storage import Scratch
+from tableferry.scratch import Scratch
 from tableferry.targets.base import Target, fit_rows
 from tableferry.targets.database import DatabaseTarget
 
