@@ -16,7 +16,7 @@ EXIT_BAD_SETTINGS = 2
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    parser = argparse.ArgumentParser("tableferry", description="Run the load job in a settings file.")
+    parser = argparse.ArgumentParser("tableferry", description="Run the job in a settings file.")
     parser.add_argument("settings", help="path or URI of a properties file")
     parser.add_argument("variables", nargs="?", default="", help="run variables: name=value,...")
     parser.add_argument(

@@ -58,11 +58,9 @@ class Database:
             return table
         return ".".join(filter(None, [self.database, self.schema, table]))
 
-    def read(
-        self, spark: SparkSession, relation: str, predicates: Sequence[str] = (), **options: object
-    ) -> DataFrame:
+    def read(self, spark: SparkSession, relation: str, predicates: Sequence[str] = ()) -> DataFrame:
         """Read a table or a bracketed query, with one task for each of the ``predicates``."""
-        reader = spark.read.options(**self._plain_options()).options(**options)
+        reader = spark.read.options(**self._plain_options())
         return reader.jdbc(self.url, relation, predicates=list(predicates) or None)
 
     def find(self, spark: SparkSession, table: str) -> DataFrame | None:

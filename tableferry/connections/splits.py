@@ -1,71 +1,27 @@
 """Ways to share the read of a database table among tasks. Spark alone would use a single one.
 
-Every row falls to exactly one task, also if its column is null or beyond the expected bounds.
-The tasks use separate connections, so the column must not be updated during the read.
+Each gives SQL conditions of which every row meets exactly one, also if its column is null or
+beyond the expected bounds. The tasks use separate connections, so the column must not be updated
+during the read.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
+from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import DateType, NumericType, TimestampType
+from pyspark.sql import SparkSession
+from pyspark.sql.types import DateType, NumericType, TimestampNTZType, TimestampType
 
 from tableferry.connections.database import Database
 
-# The types that Spark can cut into ranges.
-RANGE_TYPES = (NumericType, DateType, TimestampType)
-
-
-def read_in_equal_ranges(
-    spark: SparkSession, database: Database, relation: str, column: str
-) -> DataFrame | None:
-    """Read in ranges of equal width; None if the ``column`` has a type without a width.
-
-    The bounds are the options ``lowerBound`` and ``upperBound``, or else asked of the database.
-    """
-    bounds = database.option("lowerBound"), database.option("upperBound")
-    if None in bounds:
-        query = f"(SELECT MIN({column}) AS lo, MAX({column}) AS hi FROM {relation}) extent"
-        extent = database.read(spark, query)
-        kind = extent.schema[0].dataType
-        if not isinstance(kind, RANGE_TYPES):
-            return None
-        as_type = "bigint" if isinstance(kind, NumericType) else "string"
-        bounds = extent.select(*(extent[name].try_cast(as_type) for name in extent.columns)).first()
-    if None in tuple(bounds):
-        return database.read(spark, relation)
-    return database.read(
-        spark,
-        relation,
-        partitionColumn=column,
-        lowerBound=bounds[0],
-        upperBound=bounds[1],
-        numPartitions=database.connections(spark),
-    )
-
-
-def read_by_key(spark: SparkSession, database: Database, table: str) -> DataFrame | None:
-    """Read in ranges of the option ``partitionColumn`` or of the primary key; None without."""
-    column = database.option("partitionColumn")
-    if not column and (key := database.leading_key(spark, table)):
-        column = database.quoted(spark, key)
-    if not column:
-        return None
-    return read_in_equal_ranges(spark, database, database.qualify(table), column)
-
-
-def remainders(column: str, shares: int) -> list[str]:
-    """Conditions that deal rows out by a whole-number column, wherever its values lie."""
-    remainder = f"ABS({{fn MOD(COALESCE({column}, 0), {shares})}})"
-    return [f"{remainder} = {share}" for share in range(shares)]
-
 
 @dataclass(frozen=True)
 class Ranges:
-    """Cut a read at chosen values of a numeric column, one task per range.
+    """Cut a read at chosen numbers, dates or times in one column, one task per range.
 
     Ranges of equal width leave one task with nearly everything when values are skewed;
     quantiles as ``split_points`` fill them evenly. A hot value shows as a repeated split point.
@@ -74,17 +30,64 @@ class Ranges:
     """
 
     column: str
-    split_points: Sequence[int]
+    split_points: Sequence[int | dt.date]
     spread_by: str | None = None
 
     def predicates(self) -> list[str]:
         predicates = []
         above = f"{self.column} IS NOT NULL"
         for point, shares in sorted(Counter(self.split_points).items()):
-            within = f"{above} AND {self.column} <= {point}"
+            within = f"{above} AND {self.column} <= {_literal(point)}"
             if shares > 1 and self.spread_by:
                 predicates += [f"{within} AND {one}" for one in remainders(self.spread_by, shares)]
             else:
                 predicates.append(within)
-            above = f"{self.column} > {point}"
+            above = f"{self.column} > {_literal(point)}"
         return [*predicates, f"{above} OR {self.column} IS NULL"]
+
+
+def equal_ranges(
+    spark: SparkSession, database: Database, relation: str, column: str
+) -> Ranges | None:
+    """One range of equal width per connection; None if the ``column``'s type has no width.
+
+    The bounds are the options ``lowerBound`` and ``upperBound``, or else asked of the database.
+    """
+    query = f"(SELECT MIN({column}) AS lo, MAX({column}) AS hi FROM {relation}) extent"
+    extent = database.read(spark, query)
+    kind = extent.schema[0].dataType
+    if not isinstance(kind, (NumericType, DateType, TimestampType, TimestampNTZType)):
+        return None
+    bounds = [database.option("lowerBound"), database.option("upperBound")]
+    if None in bounds:
+        bounds = list(extent.selectExpr("string(lo)", "string(hi)").first())
+    if None in bounds:
+        return Ranges(column, [])
+
+    if isinstance(kind, NumericType):
+        low, high = (int(Decimal(bound)) for bound in bounds)
+    else:
+        low, high = map((dt.date if kind == DateType() else dt.datetime).fromisoformat, bounds)
+    parts = database.connections(spark)
+    return Ranges(column, [low + (high - low) * part // parts for part in range(1, parts)])
+
+
+def key_ranges(spark: SparkSession, database: Database, table: str) -> Ranges | None:
+    """Ranges of the option ``partitionColumn``, or else of the primary key; None without."""
+    column = database.option("partitionColumn")
+    if not column and (key := database.leading_key(spark, table)):
+        column = database.quoted(spark, key)
+    return equal_ranges(spark, database, database.qualify(table), column) if column else None
+
+
+def remainders(column: str, shares: int) -> list[str]:
+    """Deal rows out by a whole-number column, wherever its values lie."""
+    remainder = f"ABS({{fn MOD(COALESCE({column}, 0), {shares})}})"
+    return [f"{remainder} = {share}" for share in range(shares)]
+
+
+def _literal(point: int | dt.date) -> str:
+    """A split point in JDBC's escape syntax, which each database turns into its own."""
+    if isinstance(point, dt.datetime):
+        return f"{{ts '{point}'}}"
+    return f"{{d '{point}'}}" if isinstance(point, dt.date) else str(point)

@@ -1,4 +1,4 @@
-"""Estimates and learnt models that help to plan loads. Their results have bounds, not fixed values."""
+"""Estimates and learnt models that help to plan loads. Their results are approximate."""
 
 from __future__ import annotations
 
@@ -48,7 +48,7 @@ def approx_delta_prefilter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def extract_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn each department's usual daily pay lines, and flag the later extracts that fall short."""
+    """Learn each department's usual daily pay lines, and flag later extracts that fall short."""
     workspace = Workspace(spark, data_dir)
     return forecast_volumes(
         workspace.table("pay_lines"),

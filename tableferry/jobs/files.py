@@ -68,7 +68,8 @@ def csv_file_load(spark: SparkSession, data_dir: str) -> DataFrame:
     land_lines(workspace.table("csv_lines"), workspace.path("landing"))
     target = workspace.target("feed").create(
         spark,
-        "dataset string, src_timestamp timestamp_ntz, src_date date, keycol string, valuecol string",
+        "dataset string, src_timestamp timestamp_ntz, src_date date, keycol string,"
+        " valuecol string",
     )
     lines = landed_lines(spark, workspace.path("landing"))
     load = Load(lines, target, formats=FEED_FORMATS, trim_to_target=True)

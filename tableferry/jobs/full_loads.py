@@ -128,8 +128,8 @@ def table_function_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace.register("pay_lines")
     spark.sql(
         "CREATE OR REPLACE TEMPORARY FUNCTION pay_lines_between(first_day DATE, last_day DATE)"
-        " RETURNS TABLE"
-        " RETURN SELECT * FROM pay_lines WHERE extract_date >= first_day AND extract_date <= last_day"
+        " RETURNS TABLE RETURN SELECT * FROM pay_lines"
+        " WHERE extract_date >= first_day AND extract_date <= last_day"
     )
     settings = workspace.settings(
         "from_date=2024-01-01,to_date=2024-03-31",
@@ -217,7 +217,8 @@ def save_modes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 SAVE_MODES_SQL = """
-WITH fresh AS (SELECT count(*) AS target_rows, count(DISTINCT emp_no) AS distinct_keys FROM employees),
+WITH fresh AS (SELECT count(*) AS target_rows, count(DISTINCT emp_no) AS distinct_keys
+               FROM employees),
      kept AS (SELECT count(*), count(DISTINCT emp_no) FROM dw_employees),
      joint AS (SELECT count(*), count(DISTINCT emp_no)
                FROM (SELECT emp_no FROM employees UNION ALL SELECT emp_no FROM dw_employees))

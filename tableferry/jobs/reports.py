@@ -168,7 +168,9 @@ SOURCE_PROFILE_SQL = " UNION ALL ".join(
     for table, names in {
         "pay_lines": "dept_no pay_code note task_id",
         "keyed_feed": "src_timestamp src_date keycol valuecol row_hash",
-        "hire_staging": "dataset emp_no birth_date first_name last_name gender hire_date salary active",
+        "hire_staging": (
+            "dataset emp_no birth_date first_name last_name gender hire_date salary active"
+        ),
     }.items()
     for name in names.split()
 )
@@ -220,7 +222,8 @@ WITH readings AS (
 )
 SELECT dataset, column_name,
        if(list_max(fits) > 0,
-          ['yyyy-MM-dd', 'dd/MM/yyyy', 'MM/dd/yyyy', 'yyyy/MM/dd'][list_position(fits, list_max(fits))],
+          ['yyyy-MM-dd', 'dd/MM/yyyy', 'MM/dd/yyyy', 'yyyy/MM/dd']
+              [list_position(fits, list_max(fits))],
           NULL) AS best_pattern,
        filled_rows, list_max(fits) AS fitting_rows, ambiguous_rows
 FROM tallies

@@ -48,7 +48,8 @@ def validated_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def _date_by_sender(name: str) -> Column:
     day = parse_datetime(F.col(name), USUAL_DATE_PATTERN)
     for sender, pattern in SENDER_DATE_PATTERNS.items():
-        day = F.when(F.col("dataset") == sender, parse_datetime(F.col(name), pattern)).otherwise(day)
+        senders_day = parse_datetime(F.col(name), pattern)
+        day = F.when(F.col("dataset") == sender, senders_day).otherwise(day)
     return day
 
 
@@ -58,8 +59,10 @@ WITH converted AS (
            TRY_CAST(regexp_extract(h.emp_no, '^[\s\v]*([+-]?\d+)(\.\d+)?[\s\v]*$', 1) AS BIGINT)
                AS emp_no,
            [CASE dataset
-                WHEN 'west' THEN if(d SIMILAR TO '\d\d/\d\d/\d{4}', try_strptime(d, '%m/%d/%Y'), NULL)
-                WHEN 'agency' THEN if(d SIMILAR TO '\d{4}-\d\d-\d\d', try_strptime(d, '%Y-%m-%d'), NULL)
+                WHEN 'west'
+                    THEN if(d SIMILAR TO '\d\d/\d\d/\d{4}', try_strptime(d, '%m/%d/%Y'), NULL)
+                WHEN 'agency'
+                    THEN if(d SIMILAR TO '\d{4}-\d\d-\d\d', try_strptime(d, '%Y-%m-%d'), NULL)
                 ELSE if(d SIMILAR TO '\d\d/\d\d/\d{4}', try_strptime(d, '%d/%m/%Y'), NULL)
             END::DATE FOR d IN [birth_date, hire_date]] AS days
     FROM hire_staging h

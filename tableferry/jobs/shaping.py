@@ -13,7 +13,7 @@ FEED_FORMATS = {"src_timestamp": "yyyy/MM/dd HH:mm:ss", "src_date": "dd/MM/yyyy"
 
 
 def extract_filter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pick adjustments and negative pay lines with a filter clause that overrides the daily filter."""
+    """Pick adjustments and negative pay lines with a clause that overrides the daily filter."""
     settings = Workspace(spark, data_dir).settings(
         "extract_date=2024-03-22,code=ADJ$1,floor=0",
         dataSet="pay_lines",

@@ -69,7 +69,7 @@ def add_row_hash(rows: DataFrame, covered: Sequence[str] = (), name: str = "row_
 
 
 def cast_like(rows: DataFrame, schema: StructType) -> DataFrame:
-    """Give the columns that ``schema`` also has its types. A value that does not fit is an error."""
+    """Give the columns that ``schema`` also has its types. A misfit is an error."""
     casts = {}
     for field in rows.schema:
         found = find_name(schema.names, field.name)

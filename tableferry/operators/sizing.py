@@ -72,7 +72,7 @@ def is_external(rows: DataFrame) -> bool:
 def fits_broadcast(values: DataFrame, row_count: int) -> bool:
     """Whether ``values``, of which there are ``row_count`` rows, are within the broadcast limit.
 
-    Their text is measured only if the count and the size of their files leave that open.
+    Their text is measured, unless the count alone settles the question.
     """
     room = broadcast_limit(values.sparkSession)
     room -= row_count * (ROW_BYTES + VALUE_BYTES * len(values.columns))
@@ -81,7 +81,7 @@ def fits_broadcast(values: DataFrame, row_count: int) -> bool:
         for field in values.schema
         if not isinstance(field.dataType, FIXED_WIDTH_TYPES)
     ]
-    if room < 0 or not widths or is_small(values):
+    if room < 0 or not widths:
         return room >= 0
     return values.selectExpr(" + ".join(widths)).first()[0] <= room
 

@@ -11,9 +11,9 @@ from tableferry.functions.lines import Layout
 from tableferry.operators.columns import spread_structs
 from tableferry.operators.lines import SortedLines
 from tableferry.plans.load import Load, run_load
-from tableferry.session import side_by_side
+from tableferry.session import side_by_side, small_table
 from tableferry.sources import FileSource
-from tableferry.storage import spark_uri
+from tableferry.storage import FileSystem, spark_uri
 from tableferry.targets import Target
 
 _LANDED_SCHEMA = "line_text string, dataset string"
@@ -27,6 +27,8 @@ def land_lines(lines: DataFrame, base_uri: str) -> None:
 def landed_lines(spark: SparkSession, base_uri: str, stream: bool = False) -> DataFrame:
     """The ``dataset``, ``file_name`` and ``line_text`` of all folders ``dataset=<name>``."""
     source = FileSource(base_uri, "text", schema=_LANDED_SCHEMA)
+    if not (stream or FileSystem(spark, base_uri).visible_names(spark_uri(base_uri))):
+        return small_table(spark, [], "dataset string, file_name string, line_text string")
     lines = source.stream(spark) if stream else source.read(spark)
     # The folder of a dataset with an empty name reads back as null.
     dataset = F.coalesce("dataset", F.lit("")).alias("dataset")

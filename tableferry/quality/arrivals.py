@@ -87,6 +87,7 @@ def forecast_volumes(
         .withColumn("actual_rows", F.coalesce("count", F.lit(0)))
         .withColumn("expected_rows", group_mean * F.col("factor"))
         .where(~in_training)
-        .select(F.col("group").alias(group), F.col("day").alias(day), "actual_rows", "expected_rows")
+        .select("group", "day", "actual_rows", "expected_rows")
+        .toDF(group, day, "actual_rows", "expected_rows")
         .withColumn("is_short", F.col("actual_rows") < SHORT_SHARE * F.col("expected_rows"))
     )

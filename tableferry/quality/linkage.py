@@ -52,7 +52,8 @@ class LinkModel:
             )
             .first()
         )
-        size, *variety = source.agg(F.count("*"), *map(F.approx_count_distinct, columns(names))).first()
+        distinct_values = map(F.approx_count_distinct, columns(names))
+        size, *variety = source.agg(F.count("*"), *distinct_values).first()
         return cls(
             dict(zip(names, stability)),
             {name: max(values, 2) for name, values in zip(names, variety)},
@@ -99,7 +100,9 @@ def link_records(
     ]
     probed = compared.where(~found).select(*content, F.inline(F.array(*probes)))
     best = F.min(F.when(found, F.struct(-F.col("_odds"), "_candidate")))["_candidate"]
-    share_of_odds = F.max(F.when(found, F.col("_odds"))) / (F.sum(F.col("_odds") * F.col("_ties")) + 1)
+    # The odds of all candidates, and 1 for the row describing none of them.
+    all_odds = F.sum(F.col("_odds") * F.col("_ties")) + 1
+    share_of_odds = F.max(F.when(found, F.col("_odds"))) / all_odds
     changed = (
         lookup_join(probed, _lookalikes(source, key, views), ["_view"], "left")
         .groupBy(*content)

@@ -9,7 +9,7 @@ from typing import ClassVar
 from pyspark.sql import DataFrame, SparkSession
 
 from tableferry.connections import Database, Ranges
-from tableferry.connections.splits import read_by_key, read_in_equal_ranges
+from tableferry.connections.splits import equal_ranges, key_ranges
 from tableferry.sources.base import Selection, Source
 
 log = logging.getLogger(__name__)
@@ -39,14 +39,12 @@ class DatabaseSource(Source):
         # The line break ends a comment on the query's last line.
         relation = f"({query}\n) selected" if query else database.qualify(self.selection.table)
 
-        rows = None
-        if self.ranges:
-            rows = database.read(spark, relation, self.ranges.predicates())
-        elif not query:
-            rows = read_by_key(spark, database, relation)
-        elif column := database.option("partitionColumn"):
-            rows = read_in_equal_ranges(spark, database, relation, column)
-        if rows is None:
+        ranges = self.ranges
+        if not ranges and not query:
+            ranges = key_ranges(spark, database, relation)
+        elif not ranges and (column := database.option("partitionColumn")):
+            ranges = equal_ranges(spark, database, relation, column)
+        if not ranges:
             log.warning("one task reads %s; set the option partitionColumn", self.selection)
-            rows = database.read(spark, relation)
-        return rows
+            return database.read(spark, relation)
+        return database.read(spark, relation, ranges.predicates())

@@ -133,7 +133,10 @@ def stream_totals(
 
 
 def _start(
-    rows: DataFrame, load_batch: Callable[[DataFrame, str], None], checkpoint: str, every: str | None
+    rows: DataFrame,
+    load_batch: Callable[[DataFrame, str], None],
+    checkpoint: str,
+    every: str | None,
 ) -> StreamingQuery:
     def labelled(batch: DataFrame, batch_no: int) -> None:
         # The id lives in the checkpoint: it survives restarts, and a new checkpoint has a new one.

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DataType, DecimalType, IntegralType, StructType
 
 from tableferry.connections import Database
-from tableferry.connections.splits import read_by_key, remainders
+from tableferry.connections.splits import key_ranges, remainders
 from tableferry.scratch import Scratch
 from tableferry.targets.base import Target, fit_rows
 
@@ -47,8 +47,8 @@ class DatabaseTarget(Target):
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Read in parallel. Nobody else writes, so without a key any whole-number column serves."""
-        if (rows := read_by_key(spark, self.database, self.table)) is not None:
-            return rows
+        if ranges := key_ranges(spark, self.database, self.table):
+            return self.database.read(spark, self._name, ranges.predicates())
         rows = self.database.read(spark, self._name)
         number = next((field for field in rows.schema if _is_whole_number(field.dataType)), None)
         if number is None:
