@@ -16,6 +16,7 @@ DEFAULT_OPTIONS = {"fetchsize": "10000", "batchsize": "10000", "preferTimestampN
 RANGE_OPTIONS = {"partitioncolumn", "lowerbound", "upperbound"}
 # A large cluster has more cores than a database takes connections.
 DEFAULT_MAX_CONNECTIONS = 32
+MIN_ROWS_PER_CONNECTION = 20_000
 WRITE_ATTEMPTS = 3
 
 # How databases say "no such table or schema": the SQLSTATEs of MySQL, H2 and Snowflake, of
@@ -72,10 +73,13 @@ class Database:
                 return None
             raise
 
-    def writer(self, rows: DataFrame, table: str) -> DataFrameWriter:
-        writer = rows.write.format("jdbc").options(**self._plain_options())
-        connections = self.connections(rows.sparkSession)
-        return writer.options(dbtable=self.qualify(table), numPartitions=connections)
+    def writer(self, rows: DataFrame, table: str, row_count: int) -> DataFrameWriter:
+        """A writer that shares ``rows`` evenly among connections: inserts dwarf a shuffle."""
+        useful = max(1, row_count // MIN_ROWS_PER_CONNECTION)
+        tasks = min(useful, self.connections(rows.sparkSession))
+        shared = rows.repartition(tasks) if tasks > 1 else rows
+        writer = shared.write.format("jdbc").options(**self._plain_options())
+        return writer.options(dbtable=self.qualify(table), numPartitions=tasks)
 
     def create_from(self, rows: DataFrame, table: str, row_count: int) -> None:
         """Make a new table that holds each of ``rows`` exactly once, or fail and leave none.
@@ -89,7 +93,7 @@ class Database:
         for _ in range(WRITE_ATTEMPTS):
             exact = False
             try:
-                self.writer(rows, name).save()
+                self.writer(rows, name, row_count).save()
                 tally = self.read(spark, f"(SELECT COUNT(*) AS n FROM {name}) tally")
                 exact = tally.first()[0] == row_count
             finally:

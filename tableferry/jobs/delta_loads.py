@@ -12,7 +12,7 @@ from tableferry.operators import delta as comparison
 from tableferry.operators.delta import Delta
 from tableferry.operators.joins import missing_rows
 from tableferry.plans.backfill import catch_up, extract_dates
-from tableferry.plans.launch import run_settings, target_from
+from tableferry.plans.launch import run_settings
 from tableferry.plans.load import Load, Mode, high_water_mark, run_load
 
 
@@ -256,33 +256,30 @@ WHERE updated_at > (SELECT coalesce(max(updated_at) - INTERVAL 72 HOURS, '-infin
 
 
 def bucketed_delta_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add new pay lines to a catalog table that is kept in buckets of their key.
+    """Add later hires to a catalog table of staff that is kept in buckets of their number.
 
     A large batch is then brought to the stored keys, which stay where they are.
     """
     workspace = Workspace(spark, data_dir)
-    settings = workspace.settings(
-        dataSet="pay_lines",
-        writeMode="delta",
-        hashedKeyColumns="line_id",
-        extraDWSColumns="batch_id=bucketed",
-        inferTargetSchema=True,
-        writerFormat="catalog",
-        targetTable=f"pay_lines_{uuid.uuid4().hex}",
-        targetBucketColumns="line_id",
-        targetBuckets=spark.sparkContext.defaultParallelism,
-    )
-    target = target_from(settings)
-    target.append(workspace.table("dw_pay_lines"))
-    run_settings(spark, settings)
-    return target.read(spark)
+    table = f"staff_{uuid.uuid4().hex}"
+    for mode, selection in [("append", "hire_date < '2020-01-01'"), ("delta", "")]:
+        settings = workspace.settings(
+            dataSet="employees",
+            extractFilter=selection,
+            writeMode=mode,
+            hashedKeyColumns="emp_no",
+            extraDWSColumns="loaded_by=#writeMode#",
+            writerFormat="catalog",
+            targetTable=table,
+            targetBucketColumns="emp_no",
+            targetBuckets=spark.sparkContext.defaultParallelism,
+        )
+        run_settings(spark, settings)
+    return spark.table(table)
 
 
 BUCKETED_DELTA_LOAD_SQL = """
-SELECT * FROM dw_pay_lines
-UNION ALL
-SELECT line_id, extract_date, emp_no, pay_code, work_date::DATE, amount, updated_at, 'bucketed'
-FROM pay_lines ANTI JOIN dw_pay_lines USING (line_id)
+SELECT *, if(hire_date < DATE '2020-01-01', 'append', 'delta') AS loaded_by FROM employees
 """
 
 

@@ -12,7 +12,6 @@ from tableferry.jobs.workspace import Workspace, stack
 from tableferry.operators.validation import OUTCOME, Constraints
 from tableferry.operators.versions import latest_per_key
 from tableferry.plans.screening import WAVE_FOLDER, load_parents_first, load_valid_rows
-from tableferry.targets import FileTarget
 
 EMPLOYEE_CONSTRAINTS = Constraints(
     keys=["emp_no"],
@@ -87,8 +86,7 @@ def parent_first_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the current profiles in waves, managers before their staff; hold back the rest."""
     workspace = Workspace(spark, data_dir)
     profiles = latest_per_key(workspace.table("employee_profiles"), ["emp_no"], "export_date desc")
-    waves = FileTarget(workspace.path("waves"), partition_by=[WAVE_FOLDER], gather=True)
-    held = workspace.target("held")
+    waves, held = workspace.target("waves", partition_by=[WAVE_FOLDER]), workspace.target("held")
     load_parents_first(profiles, "emp_no", "manager_no", waves, held)
     stored = {
         "loaded": waves.read(spark).drop(WAVE_FOLDER),

@@ -43,11 +43,21 @@ def key_join(
     return left.join(right, F.expr(" AND ".join(conditions)), how).drop(*aliases)
 
 
-def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """Join ``rows`` to a ``lookup`` that has at most one row per key, spreading hot keys."""
+def lookup_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    drawn_from: DataFrame | None = None,
+) -> DataFrame:
+    """Join ``rows`` to a ``lookup`` that has at most one row per key, spreading hot keys.
+
+    If the rows are costly to work out, hot keys can be sought in the table they are ``drawn_from``.
+    """
     if is_small(lookup) or is_small(rows):
         return key_join(rows, lookup, keys, how)
-    return _spread_join(rows, lookup, keys, how, hot_key_test(_only(rows, keys)))
+    is_hot = hot_key_test(_only(rows if drawn_from is None else drawn_from, keys))
+    return _spread_join(rows, lookup, keys, how, is_hot)
 
 
 @dataclass(frozen=True)

@@ -27,8 +27,8 @@ FIXED_WIDTH_TYPES = (NumericType, BooleanType, DateType, TimestampType, Timestam
 # What a row and each of its values take up in a join's hash table, besides any text.
 ROW_BYTES = 16
 VALUE_BYTES = 8
-# Spark's estimate for a relation that does not tell its size.
-UNKNOWN_BYTES = 2**63 - 1
+# Spark assumes exabytes for a relation that does not tell its size, as databases do not.
+UNKNOWN_BYTES = 2**52
 # Keys are sampled at one row in a thousand. Seen under twenty times, a key is too rare to matter.
 SAMPLE_FRACTION = 0.001
 MIN_SAMPLED_ROWS = 20
@@ -47,26 +47,19 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(number) * 1024 ** ["", "k", "m", "g", "t"].index(unit)
 
 
-def input_bytes(rows: DataFrame) -> int:
-    """The size of the files behind ``rows``, or Spark's estimate for the rows if that is more.
-
-    The estimate alone scales files by guessed column widths, and can be many times too low.
-    """
-    plan = rows._jdf.queryExecution().optimizedPlan()
-    inputs = plan.collectLeaves()
-    sizes = [plan, *(inputs.apply(index) for index in range(inputs.size()))]
-    estimate, *files = (int(str(node.stats().sizeInBytes())) for node in sizes)
-    return max(estimate, sum(files))
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that Spark's planner assumes for ``rows``."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
 def is_small(rows: DataFrame) -> bool:
-    """Whether ``rows`` are known, without reading them, to be within the broadcast limit."""
-    return input_bytes(rows) <= broadcast_limit(rows.sparkSession)
+    """Whether Spark would broadcast ``rows`` of its own accord, so that a join needs no help."""
+    return estimated_bytes(rows) <= broadcast_limit(rows.sparkSession)
 
 
 def is_external(rows: DataFrame) -> bool:
     """Whether ``rows`` come from a system, such as a database, that is slow to read twice."""
-    return input_bytes(rows) >= UNKNOWN_BYTES
+    return estimated_bytes(rows) >= UNKNOWN_BYTES
 
 
 def fits_broadcast(values: DataFrame, row_count: int) -> bool:
@@ -131,7 +124,8 @@ def hot_key_test(values: DataFrame) -> Column | None:
     """
     most = 2 * shuffle_partitions(values.sparkSession)
     fingerprint = key_fingerprint(values.columns)
-    sample = values.sample(SAMPLE_FRACTION, seed=1).select(fingerprint.alias("key"))
+    # Unlike sample(), a filter runs before the keys are worked out, which for hashes is costly.
+    sample = values.where(f"rand(1) < {SAMPLE_FRACTION}").select(fingerprint.alias("key"))
     frequent = sample.rollup("key").count().where(f"count >= {MIN_SAMPLED_ROWS}")
     counts = dict(frequent.orderBy(F.desc("count")).take(most + 1))
     sampled = counts.pop(None, 0)

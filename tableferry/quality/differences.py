@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tableferry.functions.names import column, columns, find_name
 from tableferry.operators.columns import cast_like
-from tableferry.operators.joins import lookup_join, missing_rows
+from tableferry.operators.joins import key_join, lookup_join
 from tableferry.operators.versions import latest_per_key
 
 
@@ -108,10 +108,9 @@ def classify_changes(
         .when(F.col("_stored"), "reverted")
         .otherwise("changed")
     )
-    classified = lookup_join(offered, current, keys, "left").select(
+    classified = lookup_join(offered, current, keys, "left", drawn_from=source).select(
         *version, change_type.alias("change_type"), "source_rows"
     )
-    gone = missing_rows(latest, source, keys).select(
-        *version, F.lit("gone").alias("change_type"), F.lit(0).cast("bigint").alias("source_rows")
-    )
-    return classified.unionByName(gone)
+    source_keys = source.groupBy(*columns(keys)).agg(F.count("*").alias("source_rows"))
+    gone = key_join(latest, source_keys, keys, "left").where(F.col("source_rows").isNull())
+    return classified.union(gone.select(*version, F.lit("gone"), F.lit(0)))

@@ -83,11 +83,10 @@ def link_records(
     content = columns(stored.columns)
 
     # Most rows are unchanged. Settling them first leaves few for the costlier search.
-    whole_rows = stored.distinct().withColumn("_view", _view(names, None))
-    equals = _lookalikes(source, key, [_view(names, None)])
-    compared, _ = store_rows(
-        lookup_join(whole_rows, equals, ["_view"], "left"), new_work_folder(stored.sparkSession).uri
-    )
+    whole_row = _view(names, None)
+    equals = _lookalikes(source, key, [whole_row])
+    compared = lookup_join(stored.withColumn("_view", whole_row), equals, ["_view"], "left")
+    compared, _ = store_rows(compared.distinct(), new_work_folder(stored.sparkSession).uri)
     found = F.col("_candidate").isNotNull()
     unchanged = compared.where(found).select(
         *content, "_candidate", (1 / F.col("_ties")).alias("_confidence")

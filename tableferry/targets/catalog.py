@@ -19,7 +19,8 @@ class CatalogTarget(Target):
     """A catalog table, whose own format decides how writes commit.
 
     ``options``, such as ``path``, and ``partition_by`` matter for the write that creates it.
-    Kept in ``buckets`` by its delta key, the table can be compared without being shuffled.
+    Kept in ``buckets`` by all the columns that its delta loads compare, the table is not shuffled
+    for a batch without null or hot keys.
     """
 
     table: str

@@ -81,17 +81,17 @@ class DatabaseTarget(Target):
             # connection, and cannot change with what this write does to the database.
             rows, count = scratch.store(rows)
             if schema is None:
-                self.database.writer(rows.limit(0), self.table).save()
+                self.database.writer(rows.limit(0), self.table, 0).save()
             if not self.staged:
-                self._write_directly(rows, clear)
+                self._write_directly(rows, count, clear)
             elif count or clear or label:
                 self._write_staged(rows, count, label, clear)
         return count
 
-    def _write_directly(self, rows: DataFrame, clear: bool) -> None:
+    def _write_directly(self, rows: DataFrame, count: int, clear: bool) -> None:
         if clear:
             self.database.execute(rows.sparkSession, f"DELETE FROM {self._name}")
-        self.database.writer(rows, self.table).mode("append").save()
+        self.database.writer(rows, self.table, count).mode("append").save()
 
     def _write_staged(self, rows: DataFrame, count: int, label: str | None, clear: bool) -> None:
         spark, database = rows.sparkSession, self.database

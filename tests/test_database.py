@@ -181,8 +181,8 @@ def double_first_writes(monkeypatch, writes):
     """Let writes store a row twice, as a task does that is lost just after its commit."""
     real_writer, extras = Database.writer, iter([1] * writes)
 
-    def writer(database, rows, table):
-        return real_writer(database, rows.union(rows.limit(next(extras, 0))), table)
+    def writer(database, rows, *others):
+        return real_writer(database, rows.union(rows.limit(next(extras, 0))), *others)
 
     monkeypatch.setattr(Database, "writer", writer)
 
