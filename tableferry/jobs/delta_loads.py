@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tableferry.jobs.workspace import Workspace, conf_file
 from tableferry.operators import delta as comparison
 from tableferry.operators.delta import Delta
-from tableferry.operators.joins import missing_rows
+from tableferry.operators.missing import missing_rows
 from tableferry.plans.backfill import catch_up, extract_dates
 from tableferry.plans.launch import run_settings
 from tableferry.plans.load import Load, Mode, high_water_mark, run_load

@@ -10,8 +10,10 @@ from pyspark.sql import DataFrame
 from tableferry.errors import SchemaMismatch, SettingsError
 from tableferry.functions.names import columns, find_name, resolve_names
 from tableferry.operators.columns import add_row_hash, cast_like
-from tableferry.operators.joins import candidates, missing_rows
+from tableferry.operators.joins import candidates
+from tableferry.operators.missing import missing_rows
 from tableferry.operators.versions import latest_per_key
+from tableferry.scratch import Scratch
 
 
 @dataclass(frozen=True)
@@ -44,19 +46,24 @@ class Delta:
 
 
 def delta_rows(
-    source: DataFrame, stored: DataFrame | None, delta: Delta, stamps: Sequence[str] = ()
+    source: DataFrame,
+    stored: DataFrame | None,
+    delta: Delta,
+    stamps: Sequence[str] = (),
+    scratch: Scratch | None = None,
 ) -> DataFrame:
     """The source rows that the target lacks, with their hash if the target keeps one.
 
     Null equals null, and source rows are not compared with each other. ``stored`` is None for a
     target that does not exist yet. ``stamps`` are per-run columns, left out of "the whole row".
+    With a ``scratch`` for intermediate tables, the result is valid as long as that.
     """
     source = as_stored(source, stored, delta, stamps)
     if stored is None:
         return source
     compared = _compared_columns(source, stored, delta, stamps)
     known = _known_rows(stored, delta, compared, source)
-    return missing_rows(source, known, compared, stored_once=bool(delta.order_by))
+    return missing_rows(source, known, compared, scratch, stored_once=bool(delta.order_by))
 
 
 def target_hashes(stored: DataFrame, delta: Delta) -> DataFrame:

@@ -14,11 +14,18 @@ from pyspark.sql import functions as F
 
 from tableferry.functions.names import column, columns, resolve_names
 from tableferry.operators.delta import Delta, as_stored
-from tableferry.operators.joins import candidates, missing_rows
+from tableferry.operators.joins import candidates
+from tableferry.operators.missing import missing_rows
+from tableferry.scratch import Scratch
 
 
 def successive_delta_rows(
-    source: DataFrame, stored: DataFrame | None, delta: Delta, by: str, stamps: Sequence[str] = ()
+    source: DataFrame,
+    stored: DataFrame | None,
+    delta: Delta,
+    by: str,
+    stamps: Sequence[str] = (),
+    scratch: Scratch | None = None,
 ) -> DataFrame:
     """What one delta load per date in the column ``by`` would append, oldest date first.
 
@@ -45,7 +52,7 @@ def successive_delta_rows(
         .agg(F.sort_array(F.collect_list("_offer")).alias("_offers"), F.max("_held").alias("_held"))
     )
     known = F.inline(_known_by_date(F.col("_offers"), F.col("_held"))).alias(by, delta.hash_column)
-    return missing_rows(source, histories.select(*keys, known), compared, stored_once=True)
+    return missing_rows(source, histories.select(*keys, known), compared, scratch, stored_once=True)
 
 
 def _known_by_date(offers: Column, held: Column) -> Column:

@@ -17,7 +17,6 @@ from tableferry.operators.sizing import (
     Extent,
     fits_broadcast,
     hot_key_test,
-    is_external,
     is_small,
     shuffle_partitions,
 )
@@ -26,6 +25,10 @@ SALTS_PER_PARTITION = 4
 _SALT = "_tableferry_salt"
 
 
+def key_columns(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return rows.select(*columns(resolve_names(rows.columns, keys)))
+
+
 def key_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, never_null: Sequence[str] = ()
 ) -> DataFrame:
@@ -54,10 +57,10 @@ def lookup_join(
 
     If the rows are costly to work out, hot keys can be sought in the table they are ``drawn_from``.
     """
-    if is_small(lookup) or is_small(rows):
+    if is_small(lookup):
         return key_join(rows, lookup, keys, how)
-    is_hot = hot_key_test(_only(rows if drawn_from is None else drawn_from, keys))
-    return _spread_join(rows, lookup, keys, how, is_hot)
+    is_hot = hot_key_test(key_columns(rows if drawn_from is None else drawn_from, keys))
+    return salted_join(rows, lookup, keys, how, is_hot)
 
 
 @dataclass(frozen=True)
@@ -66,7 +69,7 @@ class Candidates:
 
     Attributes:
         never_null: Key columns in which none of these rows is null.
-        few_keys: Their keys all occur in the batch, whose keys were measured to fit a broadcast.
+        few_keys: They are exactly those, and the batch's keys were measured to fit a broadcast.
     """
 
     rows: DataFrame
@@ -82,7 +85,7 @@ def candidates(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> Cand
     """
     if is_small(stored):
         return Candidates(stored)
-    offered = _only(batch, keys)
+    offered = key_columns(batch, keys)
     extent = Extent.of(offered)
     within = stored.where(extent.condition)
     if not fits_broadcast(offered, extent.row_count):
@@ -91,32 +94,7 @@ def candidates(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> Cand
     return Candidates(shared, extent.never_null, few_keys=True)
 
 
-def missing_rows(
-    rows: DataFrame, stored: DataFrame, keys: Sequence[str], stored_once: bool = False
-) -> DataFrame:
-    """The ``rows``, repeats included, that no stored row equals in ``keys``.
-
-    Only the key columns of ``stored`` are read. ``stored_once`` promises that it repeats no key,
-    which spares the search for hot keys on that side.
-    """
-    known = _only(stored, keys)
-    if is_small(known):
-        return key_join(rows, known, keys, "left_anti")
-    found = candidates(known, rows, keys)
-    known = found.rows
-    if found.few_keys:
-        return key_join(rows, F.broadcast(known.distinct()), keys, "left_anti", found.never_null)
-
-    if not stored_once and is_external(known):
-        known, stored_once = known.distinct(), True
-    is_hot = hot_key_test(_only(rows, keys) if stored_once else _only(rows, keys).union(known))
-    if is_hot is not None and not stored_once:
-        # Other repeats do no harm, and removing them all would cost a shuffle of its own.
-        known = known.where(~is_hot).union(known.where(is_hot).distinct())
-    return _spread_join(_pin_keys(rows, keys), known, keys, "left_anti", is_hot, found.never_null)
-
-
-def _spread_join(
+def salted_join(
     rows: DataFrame,
     lookup: DataFrame,
     keys: Sequence[str],
@@ -139,22 +117,5 @@ def _spread_join(
     return key_join(*salted, [*keys, _SALT], how, [*never_null, _SALT]).drop(_SALT)
 
 
-def _pin_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The same rows, with their keys passed through a generator.
-
-    The optimizer moves an anti join as early as it can, but not past that. It would otherwise
-    hash each row again wherever the join needs its key, and shuffle the hot keys that an
-    aggregation or window has already removed.
-    """
-    keys = resolve_names(rows.columns, keys)
-    others = [quoted(name) for name in rows.columns if name not in keys]
-    pinned = rows.selectExpr(*others, f"inline(array(struct({', '.join(map(quoted, keys))})))")
-    return pinned.select(*columns(rows.columns))
-
-
-def _only(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return rows.select(*columns(resolve_names(rows.columns, keys)))
-
-
 def _key_types(rows: DataFrame, keys: Sequence[str]) -> list[str]:
     return [rows.schema[key].dataType.simpleString() for key in resolve_names(rows.columns, keys)]

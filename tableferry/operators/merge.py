@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tableferry.functions.names import column, columns, find_name
-from tableferry.operators.joins import candidates, key_join, missing_rows
+from tableferry.operators.joins import candidates, key_join, lookup_join
 from tableferry.operators.versions import descending, latest_per_key
 
 
@@ -59,7 +59,8 @@ def sync_with_snapshot(
         .otherwise("updated")
     )
     present = key_join(snapshot, extremes, keys, "left")
-    gone = missing_rows(stored.select(*columns(snapshot.columns)), snapshot, keys, stored_once=True)
+    listed = snapshot.select(*columns(keys), F.lit(True).alias("_listed"))
+    gone = lookup_join(stored, listed, keys, "left").where(F.col("_listed").isNull())
     return present.select(*columns(snapshot.columns), verdict.alias(action)).unionByName(
-        gone.distinct().withColumn(action, F.lit("deleted"))
+        gone.select(*columns(snapshot.columns)).distinct().withColumn(action, F.lit("deleted"))
     )

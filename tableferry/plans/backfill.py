@@ -51,7 +51,8 @@ def catch_up(
 
         stored = target.read_if_exists(spark)
         offered = rows.where(column(by).isin(*pending.values()))
-        deltas = successive_delta_rows(offered, stored, load.delta, by, list(load.constants))
+        stamps = list(load.constants)
+        deltas = successive_delta_rows(offered, stored, load.delta, by, stamps, scratch)
         deltas, _ = scratch.store(deltas.sortWithinPartitions(column(by)))
 
         written = {}

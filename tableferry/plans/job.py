@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tableferry.errors import LoadError
 from tableferry.plans.load import Load, Mode, run_load
 from tableferry.session import side_by_side, small_table
-from tableferry.storage import FileSystem, join_uri
+from tableferry.storage import FileSystem, join_uri, lasting_id
 
 log = logging.getLogger(__name__)
 
@@ -81,11 +81,8 @@ class Journal:
 
     def __init__(self, spark: SparkSession, folder: str):
         self._folder = folder
-        self._files = FileSystem(spark, join_uri(folder, ""))
-        id_file = join_uri(folder, "job-id")
-        if not self._files.exists(id_file):
-            self._files.write_text(id_file, uuid.uuid4().hex)
-        self._job_id = self._files.read_text(id_file)
+        self._files = FileSystem(spark, folder)
+        self._job_id = lasting_id(spark, join_uri(folder, "job-id"))
 
     def label(self, dataset: str) -> str:
         """Guards the dataset's write in case the job stops before it can record the outcome."""

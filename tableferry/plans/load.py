@@ -142,7 +142,7 @@ def run_load(
 
         if mode is Mode.DELTA:
             stored = None if schema is None else target.read(spark)
-            rows = delta_rows(rows, stored, load.delta, stamps=list(load.constants))
+            rows = delta_rows(rows, stored, load.delta, list(load.constants), scratch)
         if load.trim_to_target and schema is not None:
             rows = conform(rows, schema, fill_missing=False)
         if load.drop_repeats:

@@ -41,6 +41,14 @@ def read_text(spark: SparkSession, location: str) -> str:
     return files.read_text(uri)
 
 
+def lasting_id(spark: SparkSession, uri: str) -> str:
+    """A random id kept in the file ``uri``: the same after a restart, and new in a new folder."""
+    files = FileSystem(spark, uri)
+    if not files.exists(uri):
+        files.write_text(uri, uuid.uuid4().hex)
+    return files.read_text(uri)
+
+
 class FileSystem:
     """Listing, moving and small text files on the file system that holds ``uri``."""
 

@@ -27,7 +27,7 @@ from tableferry.operators.versions import next_versions
 from tableferry.plans.load import Load, Mode, run_load
 from tableferry.plans.merges import add_to_totals
 from tableferry.session import side_by_side, values_to_load
-from tableferry.storage import spark_uri
+from tableferry.storage import join_uri, lasting_id, spark_uri
 from tableferry.targets import FileTarget, Target
 
 log = logging.getLogger(__name__)
@@ -138,9 +138,9 @@ def _start(
     checkpoint: str,
     every: str | None,
 ) -> StreamingQuery:
+    stream_id = lasting_id(rows.sparkSession, join_uri(checkpoint, "stream-id"))
+
     def labelled(batch: DataFrame, batch_no: int) -> None:
-        # The id lives in the checkpoint: it survives restarts, and a new checkpoint has a new one.
-        stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         load_batch(batch, f"stream-{stream_id}-{batch_no}")
 
     trigger = {"processingTime": every} if every else {"availableNow": True}

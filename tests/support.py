@@ -8,6 +8,8 @@ from pathlib import Path
 import duckdb
 from pyspark import TaskContext
 
+from tableferry.scratch import Scratch
+
 
 def bag(rows):
     """The rows of a DataFrame with their repeats, in no order. A lone column gives plain values."""
@@ -21,6 +23,16 @@ def plan_of(rows):
     return text.getvalue()
 
 
+class RecordingScratch(Scratch):
+    """Keeps the ``plans`` of the intermediate tables that it stores."""
+
+    plans = ""
+
+    def store(self, rows, counting="true"):
+        self.plans += plan_of(rows)
+        return super().store(rows, counting)
+
+
 def data_files(target):
     """The files that readers of a file target see, relative to its folder."""
     root = Path(target.path)

@@ -24,10 +24,10 @@ from tableferry import (
     extract,
     run_load,
 )
-from tableferry.operators.joins import missing_rows
+from tableferry.operators.missing import missing_rows
 from tableferry.quality.sketches import split_points
 from tests.odd_tables import TEXTS
-from tests.support import bag, plan_of
+from tests.support import RecordingScratch, bag, plan_of
 
 
 def with_options(database, **options):
@@ -126,12 +126,13 @@ def test_a_filter_reaches_the_database(spark, numbers, target):
 
 
 @pytest.mark.parametrize("limit", ["10m", "-1"])
-def test_a_delta_asks_the_database_only_for_keys_in_range(spark, frame, numbers, conf, limit):
+def test_a_delta_asks_the_database_once_for_keys_in_range(spark, frame, numbers, conf, limit):
     conf("spark.sql.autoBroadcastJoinThreshold", limit)
-    stored = DatabaseTarget(numbers, "numbers").read(spark)
-    new = missing_rows(frame("id int", 99, 100), stored, ["id"])
-    assert "*GreaterThanOrEqual(ID,99)" in plan_of(new)
-    assert "ReadSchema: struct<ID:int>" in plan_of(new)
+    stored, scratch = DatabaseTarget(numbers, "numbers").read(spark), RecordingScratch(spark)
+    new = missing_rows(frame("id int", 99, 100), stored, ["id"], scratch)
+    plans = scratch.plans + plan_of(new)
+    assert "*GreaterThanOrEqual(ID,99)" in plans
+    assert plans.count("ReadSchema: struct<ID:int>") == 1
     assert bag(new) == {100: 1}
 
 

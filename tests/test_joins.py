@@ -1,6 +1,7 @@
 """Each join plan against a brute-force answer, and the shape that makes it scale."""
 
 import datetime as dt
+import math
 import random
 from collections import Counter
 from decimal import Decimal
@@ -8,10 +9,12 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from tableferry.operators import missing
 from tableferry.operators.columns import add_row_hash
-from tableferry.operators.joins import candidates, lookup_join, missing_rows
+from tableferry.operators.joins import candidates, lookup_join
+from tableferry.operators.missing import missing_rows
 from tableferry.operators.sizing import Extent, broadcast_limit, fits_broadcast, hot_key_test
-from tests.support import bag, failing_once, plan_of
+from tests.support import RecordingScratch, bag, failing_once, plan_of
 
 LIMIT = "spark.sql.autoBroadcastJoinThreshold"
 ROWS = 240_000
@@ -24,6 +27,11 @@ def uncoalesced(conf):
     conf("spark.sql.adaptive.enabled", "false")
 
 
+@pytest.fixture(params=[0, math.inf], ids=["keys first", "one join"])
+def either_large_plan(request, monkeypatch):
+    monkeypatch.setattr(missing, "KEYS_FIRST_RATIO", request.param)
+
+
 def skewed(spark, hot_key):
     """Distinct keys, but for a third of the rows, which are identical copies."""
     return spark.range(0, ROWS, 1, 32).selectExpr(f"if(id % 3 = 0, {hot_key}, id) AS k")
@@ -34,9 +42,13 @@ def largest_share(rows):
     return max(sizes) / sum(sizes)
 
 
-@pytest.mark.parametrize("limit", ["10m", "12k", "-1"], ids=["small", "few keys", "large"])
+@pytest.mark.parametrize(
+    "limit, ratio",
+    [("10m", 0), ("6k", 0), ("-1", 0), ("-1", math.inf)],
+    ids=["small", "few keys", "keys first", "one join"],
+)
 @pytest.mark.parametrize("keys", [["n"], ["text"], ["N", "text", "day"], ["amount", "day"]])
-def test_missing_rows_match_brute_force(frame, as_files, conf, limit, keys):
+def test_missing_rows_match_brute_force(frame, as_files, conf, monkeypatch, limit, ratio, keys):
     chance = random.Random(len(keys))
     pools = {
         "n": [None, -(2**63), 0, 1, 2**63 - 2, 2**63 - 1],
@@ -47,27 +59,29 @@ def test_missing_rows_match_brute_force(frame, as_files, conf, limit, keys):
     schema = "n bigint, text string, day date, amount decimal(5,2), filler string"
     source = [(*(chance.choice(pool) for pool in pools.values()), "") for _ in range(100)]
     known_pools = [chance.sample(pool, len(pool) - 1) for pool in pools.values()]
-    stored = [(*map(chance.choice, known_pools), chance.randbytes(200).hex()) for _ in range(60)]
+    stored = [(*map(chance.choice, known_pools), chance.randbytes(999).hex()) for _ in range(60)]
 
     def key_of(row):
         return tuple(row[list(pools).index(key.lower())] for key in keys)
 
     conf(LIMIT, limit)
+    monkeypatch.setattr(missing, "KEYS_FIRST_RATIO", ratio)
     found = missing_rows(as_files(frame(schema, *source)), as_files(frame(schema, *stored)), keys)
     known = set(map(key_of, stored))
     assert bag(found) == Counter(row for row in source if key_of(row) not in known)
     assert found.columns == [*pools, "filler"]
+    assert ("LeftSemi" in plan_of(found)) == (limit == "6k")
 
 
 @pytest.mark.parametrize("hot_key", ["-1", "NULL"])
-def test_a_new_hot_key_is_spread_over_the_tasks(spark, uncoalesced, hot_key):
+def test_a_new_hot_key_is_spread_over_the_tasks(spark, uncoalesced, either_large_plan, hot_key):
     found = missing_rows(skewed(spark, hot_key), spark.range(300).toDF("k"), ["k"])
     assert found.count() == ROWS - 200
     assert largest_share(found) < 0.2
 
 
 @pytest.mark.parametrize("hot_key", ["-1", "NULL"])
-def test_a_key_that_is_hot_on_both_sides_is_known(spark, uncoalesced, hot_key):
+def test_a_key_that_is_hot_on_both_sides_is_known(spark, uncoalesced, either_large_plan, hot_key):
     rows = skewed(spark, hot_key)
     assert bag(missing_rows(rows, rows.where("NOT k <=> 7"), ["k"])) == {7: 1}
 
@@ -80,12 +94,12 @@ def test_a_salted_lookup_neither_loses_nor_multiplies_rows(spark, uncoalesced):
     assert largest_share(joined.where("twice IS NULL OR twice > -5")) < 0.2
 
 
-def test_salting_survives_retried_tasks(spark, uncoalesced):
+def test_salting_survives_retried_tasks(spark, uncoalesced, either_large_plan):
     rows = failing_once(skewed(spark, -1).coalesce(4))
     assert missing_rows(rows, spark.range(300).toDF("k"), ["k"]).count() == ROWS - 200
 
 
-def test_hot_keys_of_another_type_still_match(spark, uncoalesced):
+def test_hot_keys_of_another_type_still_match(spark, uncoalesced, either_large_plan):
     stored = spark.range(-1, ROWS).selectExpr("int(id) AS k")
     assert missing_rows(skewed(spark, -1), stored, ["k"]).isEmpty()
 
@@ -104,6 +118,19 @@ def test_large_sides_are_shuffled_once_and_rows_hashed_once(spark, as_files, con
     assert "ReadSchema: struct<k:bigint,row_hash:string>" in plan
 
 
+def test_a_full_extract_with_few_new_rows_shuffles_only_keys(spark, as_files, conf):
+    conf(LIMIT, "10k")
+    payload = [f"md5(string(id * {n})) AS payload_{n}" for n in range(1, 5)]
+    rows = as_files(spark.range(20_000).selectExpr("id AS k", *payload))
+    stored = as_files(spark.range(19_998).toDF("k"))
+    with RecordingScratch(spark) as scratch:
+        found = missing_rows(rows, stored, ["k"], scratch)
+        assert "hashpartitioning" in scratch.plans and "payload" not in scratch.plans
+        assert "hashpartitioning" not in plan_of(found)
+        assert "GreaterThanOrEqual(k,19998)" in plan_of(found)
+        assert bag(found) == bag(rows.where("k >= 19998"))
+
+
 def test_a_small_batch_prunes_the_scan_of_a_large_table(spark, as_files, conf):
     conf(LIMIT, "10k")
     stored = as_files(spark.range(50_000).toDF("k"))
