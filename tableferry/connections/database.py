@@ -10,9 +10,10 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from tableferry.errors import LoadError, SettingsError, TargetExists
+from tableferry.operators.columns import cast_columns
 
 # JDBC fetches a handful of rows per round trip, or the whole result at once, unless told.
-DEFAULT_OPTIONS = {"fetchsize": "10000", "batchsize": "10000", "preferTimestampNTZ": "true"}
+DEFAULT_OPTIONS = {"fetchsize": "10000", "batchsize": "10000"}
 RANGE_OPTIONS = {"partitioncolumn", "lowerbound", "upperbound"}
 # A large cluster has more cores than a database takes connections.
 DEFAULT_MAX_CONNECTIONS = 32
@@ -61,7 +62,7 @@ class Database:
 
     def read(self, spark: SparkSession, relation: str, predicates: Sequence[str] = ()) -> DataFrame:
         """Read a table or a bracketed query, with one task for each of the ``predicates``."""
-        reader = spark.read.options(**self._plain_options())
+        reader = spark.read.options(**self._spark_options(spark))
         return reader.jdbc(self.url, relation, predicates=list(predicates) or None)
 
     def find(self, spark: SparkSession, table: str) -> DataFrame | None:
@@ -75,10 +76,13 @@ class Database:
 
     def writer(self, rows: DataFrame, table: str, row_count: int) -> DataFrameWriter:
         """A writer that shares ``rows`` evenly among connections: inserts dwarf a shuffle."""
-        useful = max(1, row_count // MIN_ROWS_PER_CONNECTION)
-        tasks = min(useful, self.connections(rows.sparkSession))
+        spark = rows.sparkSession
+        if not self._zoneless_timestamps(spark):
+            zoneless = [name for name, kind in rows.dtypes if kind == "timestamp_ntz"]
+            rows = cast_columns(rows, dict.fromkeys(zoneless, "timestamp_ltz"))
+        tasks = min(max(1, row_count // MIN_ROWS_PER_CONNECTION), self.connections(spark))
         shared = rows.repartition(tasks) if tasks > 1 else rows
-        writer = shared.write.format("jdbc").options(**self._plain_options())
+        writer = shared.write.format("jdbc").options(**self._spark_options(spark))
         return writer.options(dbtable=self.qualify(table), numPartitions=tasks)
 
     def create_from(self, rows: DataFrame, table: str, row_count: int) -> None:
@@ -150,9 +154,18 @@ class Database:
             return loader.loadClass(class_name).newInstance().connect(self.url, properties)
         return java.sql.DriverManager.getConnection(self.url, properties)
 
-    def _plain_options(self) -> dict[str, str]:
+    def _zoneless_timestamps(self, spark: SparkSession) -> bool:
+        """Whether TIMESTAMP columns travel without a zone, out of reach of daylight saving.
+
+        Spark would shift them by the JVM's offset, so by default they do only in a JVM on UTC.
+        """
+        if given := self.option("preferTimestampNTZ"):
+            return str(given).lower() == "true"
+        return spark._jvm.java.time.ZoneId.systemDefault().normalized().getId() == "Z"
+
+    def _spark_options(self, spark: SparkSession) -> dict[str, object]:
         given = {key: v for key, v in self.options.items() if key.lower() not in RANGE_OPTIONS}
-        return {**DEFAULT_OPTIONS, **given}
+        return {**DEFAULT_OPTIONS, "preferTimestampNTZ": self._zoneless_timestamps(spark), **given}
 
 
 def _stored_name(about, written: str) -> str:

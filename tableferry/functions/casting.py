@@ -2,9 +2,18 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DataType, DecimalType, IntegralType, StringType
+from pyspark.sql.types import (
+    BooleanType,
+    DataType,
+    DecimalType,
+    IntegralType,
+    StringType,
+    StructField,
+)
 
 # The text that may be read as each type. \s and \d match ASCII only.
 WHOLE_NUMBER = r"^\s*+[+-]?\d++(?:\.\d*+)?\s*+\z"
@@ -17,6 +26,12 @@ def same_type(left: DataType, right: DataType) -> bool:
     return left.simpleString() == right.simpleString()
 
 
+def padded_width(field: StructField) -> int | None:
+    """The n of a CHAR(n) column, which Spark shows as plain text; None for any other column."""
+    declared = re.fullmatch(r"char\((\d+)\)", field.metadata.get("__CHAR_VARCHAR_TYPE_STRING", ""))
+    return int(declared[1]) if declared else None
+
+
 def lenient_cast(value: Column, source: DataType, target: DataType) -> Column:
     """Cast ``value``; what is unreadable or out of range becomes null.
 

@@ -22,6 +22,7 @@ from tableferry.functions.dates import utc_wall_clock
 from tableferry.functions.names import column, columns
 
 NULL_MARK = "N"
+NESTED_TYPES = (StructType, ArrayType, MapType)
 
 
 def row_hash(fields: Iterable[StructField]) -> Column:
@@ -43,7 +44,7 @@ def key_fingerprint(keys: Iterable[str]) -> Column:
 
 def _encode(value: Column, kind: DataType) -> Column:
     text = _text(value, kind)
-    if isinstance(kind, (StructType, ArrayType, MapType)):
+    if isinstance(kind, NESTED_TYPES):
         framed = F.when(value.isNotNull(), F.concat(F.lit("["), text, F.lit("]")))
     else:
         framed = F.concat(F.length(text).cast("string"), F.lit(":"), text)

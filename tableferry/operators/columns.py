@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, StructType
 
 from tableferry.errors import SchemaMismatch
-from tableferry.functions.casting import checked_cast, lenient_cast, same_type
+from tableferry.functions.casting import checked_cast, lenient_cast, padded_width, same_type
 from tableferry.functions.dates import parse_datetime
 from tableferry.functions.hashing import row_hash
 from tableferry.functions.names import column, columns, find_name, quoted, resolve_names
@@ -73,9 +73,14 @@ def cast_like(rows: DataFrame, schema: StructType) -> DataFrame:
     casts = {}
     for field in rows.schema:
         found = find_name(schema.names, field.name)
-        if found and not same_type(field.dataType, schema[found].dataType):
-            cast = checked_cast(column(field.name), field.dataType, schema[found].dataType, found)
-            casts[field.name] = cast.alias(field.name)
+        if not found:
+            continue
+        kind, width = schema[found].dataType, padded_width(schema[found])
+        if width or not same_type(field.dataType, kind):
+            value = checked_cast(column(field.name), field.dataType, kind, found)
+            if width:
+                value = F.rpad(value, F.greatest(F.length(value), F.lit(width)), " ")
+            casts[field.name] = value.alias(field.name)
     return _replace(rows, casts)
 
 

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from tableferry.errors import SchemaMismatch, SettingsError
+from tableferry.functions.hashing import NESTED_TYPES
 from tableferry.functions.names import columns, find_name, resolve_names
 from tableferry.operators.columns import add_row_hash, cast_like
 from tableferry.operators.joins import candidates
@@ -15,6 +16,11 @@ from tableferry.operators.missing import missing_rows
 from tableferry.operators.versions import latest_per_key
 from tableferry.scratch import Scratch
 
+# A target without a hash is compared by one all the same if that spares the shuffle of more
+# columns than this, or of nested ones.
+MAX_COMPARED_COLUMNS = 8
+_DIGEST = "_tableferry_digest"
+
 
 @dataclass(frozen=True)
 class Delta:
@@ -62,8 +68,14 @@ def delta_rows(
     if stored is None:
         return source
     compared = _compared_columns(source, stored, delta, stamps)
+    payload = [name for name in compared if not find_name(delta.keys, name)]
+    nested = any(isinstance(source.schema[name].dataType, NESTED_TYPES) for name in payload)
+    if nested or len(payload) > MAX_COMPARED_COLUMNS:
+        source, stored = (add_row_hash(rows, payload, _DIGEST) for rows in (source, stored))
+        compared = [*delta.keys, _DIGEST]
     known = _known_rows(stored, delta, compared, source)
-    return missing_rows(source, known, compared, scratch, stored_once=bool(delta.order_by))
+    new = missing_rows(source, known, compared, scratch, stored_once=bool(delta.order_by))
+    return new.drop(_DIGEST)
 
 
 def target_hashes(stored: DataFrame, delta: Delta) -> DataFrame:

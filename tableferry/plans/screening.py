@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from tableferry.operators.columns import conform
 from tableferry.operators.hierarchy import assign_waves
 from tableferry.operators.validation import LOADED, OUTCOME, Constraints, judge_rows
-from tableferry.scratch import Scratch, store_rows
-from tableferry.targets import Target
+from tableferry.scratch import Scratch
+from tableferry.storage import join_uri, lasting_id
+from tableferry.targets import FileTarget, Target
 
 # Each wave has its own folder up to the last one, which deeper waves share: a single long chain
 # must not turn into a million folders of one row.
@@ -33,20 +34,26 @@ def load_valid_rows(
 
     ``conversions`` gives the expression that replaces each raw column, and ``arrival`` is the
     unique column that decides between rows of one key. The quarantine gets the raw values and a
-    ``reason``. Returns every converted row with its ``outcome``, as stored in the new folder
-    ``verdicts_uri``: once the target has changed, the verdicts could not be worked out again.
+    ``reason``. Returns every converted row with its ``outcome``, as stored in ``verdicts_uri``.
+
+    Give each batch its own such folder. Once the target has changed, the verdicts could not be
+    worked out again, so a rerun after a stop carries out the stored ones.
     """
-    stored = target.read(raw.sparkSession)
+    spark = raw.sparkSession
+    stored, kept_verdicts = target.read(spark), FileTarget(verdicts_uri)
+    label = lasting_id(spark, join_uri(verdicts_uri, "_load-id"))
     converted = raw.withColumns({_RAW: F.struct("*"), **conversions})
-    verdicts, _ = store_rows(judge_rows(converted, stored, constraints, arrival), verdicts_uri)
-    accepted = F.col(OUTCOME) == LOADED
-    quarantine.append(verdicts.where(~accepted).select(f"{_RAW}.*", F.col(OUTCOME).alias("reason")))
-    target.append(conform(verdicts.where(accepted), stored.schema, fill_missing=False))
+    kept_verdicts.append(judge_rows(converted, stored, constraints, arrival), label)
+
+    verdicts, accepted = kept_verdicts.read(spark), F.col(OUTCOME) == LOADED
+    refused = verdicts.where(~accepted).select(f"{_RAW}.*", F.col(OUTCOME).alias("reason"))
+    quarantine.append(refused, label)
+    target.append(conform(verdicts.where(accepted), stored.schema, fill_missing=False), label)
     return verdicts.drop(_RAW)
 
 
 def load_parents_first(
-    rows: DataFrame, key: str, parent: str, by_wave: Target, held: Target
+    rows: DataFrame, key: str, parent: str, by_wave: Target, held: Target, label: str | None = None
 ) -> tuple[int, int]:
     """Split a self-referencing table into load waves; return how many rows are placed and held.
 
@@ -59,6 +66,6 @@ def load_parents_first(
         placed = F.col("wave").isNotNull()
         folder = F.least("wave", F.lit(LAST_WAVE_FOLDER))
         return (
-            by_wave.append(waves.where(placed).withColumn(WAVE_FOLDER, folder)),
-            held.append(waves.where(~placed).drop("wave")),
+            by_wave.append(waves.where(placed).withColumn(WAVE_FOLDER, folder), label),
+            held.append(waves.where(~placed).drop("wave"), label),
         )

@@ -59,35 +59,34 @@ def forecast_volumes(
     All groups share these factors, which keeps them steady where a group has few rows.
     ``groups`` lists each group once, so that one without any rows on a day is noticed.
     """
-    counts, _ = store_rows(
-        rows.groupBy(column(group).alias("group"), column(day).alias("day")).count(),
-        new_work_folder(rows.sparkSession).uri,
-    )
+    per_day = rows.groupBy(column(group).alias("group"), column(day).alias("day")).count()
+    counts, _ = store_rows(per_day, new_work_folder(rows.sparkSession).uri)
     listed = groups.select(column(group).alias("group"))
     in_training = F.col("day") <= F.lit(train_through)
-    training_mean = F.avg(F.when(in_training, F.col("actual_rows")))
 
-    days = (
-        counts.join(listed.withColumn("listed", F.lit(True)), "group", "left")
-        .groupBy("day")
-        .agg(F.sum(F.when(F.col("listed"), F.col("count")).otherwise(0)).alias("actual_rows"))
-    )
-    weekday_mean = training_mean.over(Window.partitionBy(F.dayofweek("day")))
-    factor = F.coalesce(F.try_divide(weekday_mean, days.agg(training_mean).scalar()), F.lit(1.0))
     # One entry per day, whatever the number of rows.
-    calendar = days.select(F.struct("day", factor.alias("factor")).alias("entry")).agg(
-        F.collect_list("entry")
-    )
-
-    group_mean = F.coalesce(training_mean.over(Window.partitionBy("group")), F.lit(0.0))
+    calendar = _weekday_factors(counts, listed, in_training).agg(F.collect_list(F.struct("*")))
+    every_day = listed.withColumn("days", calendar.scalar()).select("group", F.inline("days"))
+    actual = F.coalesce("count", F.lit(0))
+    group_mean = F.avg(F.when(in_training, actual)).over(Window.partitionBy("group"))
+    expected = F.coalesce(group_mean, F.lit(0.0)) * F.col("factor")
     return (
-        listed.withColumn("calendar", calendar.scalar())
-        .select("group", F.inline("calendar"))
-        .join(counts, ["group", "day"], "left")
-        .withColumn("actual_rows", F.coalesce("count", F.lit(0)))
-        .withColumn("expected_rows", group_mean * F.col("factor"))
+        every_day.join(counts, ["group", "day"], "left")
+        .select("group", "day", actual.alias("actual_rows"), expected.alias("expected_rows"))
         .where(~in_training)
-        .select("group", "day", "actual_rows", "expected_rows")
-        .toDF(group, day, "actual_rows", "expected_rows")
         .withColumn("is_short", F.col("actual_rows") < SHORT_SHARE * F.col("expected_rows"))
+        .withColumnsRenamed({"group": group, "day": day})
+    )
+
+
+def _weekday_factors(counts: DataFrame, listed: DataFrame, in_training: Column) -> DataFrame:
+    """Each ``day`` with a ``factor``: its weekday's mean volume over that of all training days."""
+    days = (
+        counts.join(listed.withColumn("listed", F.lit(True)), "group", "left")
+        .groupBy("day")
+        .agg(F.sum(F.when(F.col("listed"), F.col("count")).otherwise(0)).alias("volume"))
     )
+    mean = F.avg(F.when(in_training, F.col("volume")))
+    weekday_mean = mean.over(Window.partitionBy(F.dayofweek("day")))
+    factor = F.try_divide(weekday_mean, days.agg(mean).scalar())
+    return days.select("day", F.coalesce(factor, F.lit(1.0)).alias("factor"))

@@ -213,6 +213,31 @@ def test_a_direct_delta_load_keeps_all_repeats_of_a_new_key(spark, frame, databa
     assert bag(target.read(spark)) == {1: 1, 2: 20}
 
 
+def test_a_key_that_the_database_pads_is_known_on_the_next_run(spark, frame, database):
+    database.execute(spark, f"CREATE TABLE {database.qualify('t')} (code CHAR(3))")
+    load = Load(frame("code string", "a", None), DatabaseTarget(database, "t"), "delta")
+    assert [run_load(spark, load).rows_written for _ in range(2)] == [2, 0]
+    with pytest.raises(Py4JJavaError, match="truncation"):
+        load.target.append(frame("code string", "long"))
+
+
+@pytest.fixture
+def jvm_in_new_york(spark, conf):
+    zones = spark._jvm.java.util.TimeZone
+    before = zones.getDefault()
+    conf("spark.sql.session.timeZone", "America/New_York")
+    zones.setDefault(zones.getTimeZone("America/New_York"))
+    yield
+    zones.setDefault(before)
+
+
+def test_timestamps_keep_their_clock_time_in_another_zone(spark, frame, database, jvm_in_new_york):
+    target = DatabaseTarget(database, "t")
+    target.append(frame("moment timestamp_ntz", dt.datetime(2024, 1, 1, 10)))
+    stored = database.read(spark, f'(SELECT HOUR("moment") AS h FROM {database.qualify("t")}) q')
+    assert bag(stored) == bag(target.read(spark).selectExpr("hour(moment)")) == {10: 1}
+
+
 def test_an_unreachable_database_is_not_taken_for_a_missing_table(spark, database):
     assert DatabaseTarget(database, "absent").schema(spark) is None
     with pytest.raises(Py4JJavaError):

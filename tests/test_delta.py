@@ -60,6 +60,15 @@ def test_hashes_of_another_tool_can_be_ignored(frame):
     assert bag(new.select("k")) == {2: 1}
 
 
+@pytest.mark.parametrize(
+    "content", [["map('n', v) AS m"], [f"v + {n} AS c{n}" for n in range(20)]], ids=["map", "wide"]
+)
+def test_wide_or_nested_rows_are_compared_by_a_hash_that_is_not_stored(frame, content):
+    source, stored = (frame("v int", *v).selectExpr(*content) for v in ([None, 1, 2], [None, 1]))
+    new = delta_rows(source, stored, Delta())
+    assert new.collect() == frame("v int", 2).selectExpr(*content).collect()
+
+
 def test_a_target_filter_limits_the_rows_that_count_as_known(frame):
     stored = frame("k int, day int", (1, 1), (2, 2))
     new = delta_rows(stored, stored, Delta(["k"], target_filter="day > 1"))
