@@ -3,6 +3,7 @@
 from tableferry.connections import Database, Ranges, Warehouse
 from tableferry.errors import LoadError, SchemaMismatch, SettingsError, TargetExists, TargetMissing
 from tableferry.operators.delta import Delta
+from tableferry.operators.watermark import Watermark
 from tableferry.plans.job import IncompleteJob, JobReport, run_job
 from tableferry.plans.launch import launch, run_settings
 from tableferry.plans.load import Load, LoadResult, Mode, extract, run_load
@@ -43,6 +44,7 @@ __all__ = [
     "TargetMissing",
     "Warehouse",
     "WarehouseSource",
+    "Watermark",
     "extract",
     "launch",
     "run_job",

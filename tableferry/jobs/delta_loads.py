@@ -11,9 +11,10 @@ from tableferry.jobs.workspace import Workspace, conf_file
 from tableferry.operators import delta as comparison
 from tableferry.operators.delta import Delta
 from tableferry.operators.missing import missing_rows
-from tableferry.plans.backfill import catch_up, extract_dates
+from tableferry.plans.backfill import catch_up
 from tableferry.plans.launch import run_settings
-from tableferry.plans.load import Load, Mode, high_water_mark, run_load
+from tableferry.plans.load import Load, Mode, run_load
+from tableferry.plans.slices import extract_dates
 
 
 def delta_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -229,12 +230,10 @@ def watermark_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     workspace = Workspace(spark, data_dir)
     target = workspace.copy_of("dw_pay_lines")
-    since = high_water_mark(spark, target, "updated_at", look_back="INTERVAL 72 HOURS")
     settings = workspace.settings(
-        {"since": since},
         dataSet="pay_lines",
-        extractFilter="updated_at > TIMESTAMP_NTZ '#since#'" if since else "updated_at IS NOT NULL",
-        targetFilter="#extractFilter#",
+        watermarkColumn="updated_at",
+        watermarkLookBack="INTERVAL 72 HOURS",
         writeMode="delta",
         hashedKeyColumns="line_id,updated_at",
         extraDWSColumns="batch_id=incremental",

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tableferry.jobs.workspace import Workspace
 from tableferry.operators.delta import Delta
-from tableferry.plans.backfill import extract_dates
 from tableferry.plans.launch import run_settings
 from tableferry.plans.load import Load, Mode, run_load
 from tableferry.plans.merges import sync_snapshot
@@ -19,6 +18,7 @@ from tableferry.plans.repairs import (
     remove_duplicates,
     roll_back,
 )
+from tableferry.plans.slices import extract_dates
 
 
 def upsert_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,21 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from tableferry.errors import SettingsError
 from tableferry.functions.names import column
 from tableferry.operators.delta_series import successive_delta_rows
 from tableferry.plans.load import Load, Mode, extract, run_load
+from tableferry.plans.slices import extract_dates
 from tableferry.scratch import Scratch
-from tableferry.session import values_to_load
-
-
-def extract_dates(rows: DataFrame, by: str) -> dict[str, Column]:
-    """The dates or times in the column ``by``, oldest first: each as text and as a constant."""
-    date_type = rows.select(column(by)).schema[0].dataType
-    return {date: F.lit(date).cast(date_type) for date in values_to_load(rows, by)}
 
 
 def catch_up(

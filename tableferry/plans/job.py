@@ -149,7 +149,7 @@ def _attempt(
         log.info("%s: wrote %d rows", dataset, result.rows_written)
     except Exception as cause:
         outcome = Outcome(dataset, FAILED, cause=cause)
-        log.error("%s: %s", dataset, outcome.error)
+        log.exception("%s: failed", dataset)
     if journal:
         journal.record(outcome)
     return outcome

@@ -11,6 +11,7 @@ from tableferry.connections import Database, Warehouse
 from tableferry.connections.warehouse import CONNECTOR
 from tableferry.errors import SettingsError
 from tableferry.operators.delta import Delta
+from tableferry.operators.watermark import Watermark
 from tableferry.plans.job import JobReport, run_job
 from tableferry.plans.load import Load, Mode
 from tableferry.plans.settings import Settings, read_properties
@@ -75,6 +76,7 @@ def loads_from(settings: Settings) -> dict[str, Load]:
 
 def load_from(settings: Settings) -> Load:
     """The load of the one dataset that ``settings`` describe."""
+    changed = settings.text("watermarkColumn")
     return Load(
         source=source_from(settings),
         target=target_from(settings),
@@ -85,6 +87,7 @@ def load_from(settings: Settings) -> Load:
         constants=settings.pairs("extraDWSColumns"),
         casts=settings.pairs("tgtDataTypeMap"),
         strict_casts=settings.flag("strictCasts"),
+        watermark=Watermark(changed, settings.text("watermarkLookBack")) if changed else None,
         delta=delta_from(settings),
         version=settings.names("versionColumns"),
         trim_to_target=settings.flag("inferTargetSchema"),

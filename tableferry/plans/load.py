@@ -7,11 +7,9 @@ from dataclasses import dataclass, field
 from enum import StrEnum
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tableferry.errors import SettingsError, TargetExists
-from tableferry.functions.names import column, find_name
+from tableferry.functions.names import find_name
 from tableferry.operators.columns import (
     add_constants,
     cast_columns,
@@ -20,6 +18,7 @@ from tableferry.operators.columns import (
     rename_columns,
 )
 from tableferry.operators.delta import Delta, delta_rows
+from tableferry.operators.watermark import Watermark
 from tableferry.plans.merges import upsert
 from tableferry.scratch import Scratch
 from tableferry.sources import Source
@@ -58,6 +57,7 @@ class Load:
         constants: Columns that stamp each row of this run, such as a batch id.
         casts: A type for each column that needs another. Misfits become null.
         strict_casts: Fail on such a misfit instead.
+        watermark: Keep only the rows changed since the target's latest change.
         delta: How the delta mode compares. Its keys are also those of the upsert mode.
         version: The columns by which the upsert mode ranks a key's rows, greatest first.
         trim_to_target: Drop the columns that an existing target lacks, instead of failing.
@@ -74,6 +74,7 @@ class Load:
     constants: Mapping[str, object] = field(default_factory=dict)
     casts: Mapping[str, str] = field(default_factory=dict)
     strict_casts: bool = False
+    watermark: Watermark | None = None
     delta: Delta = field(default_factory=Delta)
     version: Sequence[str] = ()
     trim_to_target: bool = False
@@ -126,53 +127,52 @@ def run_load(
     """
     target, mode = load.target, load.mode
     schema = target.schema(spark)
-    if schema is not None and mode is Mode.ERROR_IF_EXISTS:
+    exists = schema is not None
+    if exists and mode is Mode.ERROR_IF_EXISTS:
         raise TargetExists(f"the target {target.address[-1]} exists already")
-    if schema is not None and mode is Mode.IGNORE:
+    if exists and mode is Mode.IGNORE:
         return LoadResult(0, ignored=True)
 
     with Scratch(spark) as scratch:
         rows = extract(spark, load)
-        if load.widen_target and schema is not None:
-            _widen(load, schema, rows)
-        compares = schema is not None and mode in (Mode.DELTA, Mode.UPSERT)
-        if (compares or count_source) and load.reads_remotely:
+        if exists and load.widen_target:
+            _widen(load, schema.names, rows)
+        stored = target.read(spark) if exists and (mode is Mode.DELTA or load.watermark) else None
+        if load.watermark:
+            rows, stored = _recent(load, rows, stored)
+
+        compares = exists and mode in (Mode.DELTA, Mode.UPSERT)
+        if load.reads_remotely and (compares or count_source):
             rows, _ = scratch.store(rows)
         rows_read = rows.count() if count_source else None
 
         if mode is Mode.DELTA:
-            stored = None if schema is None else target.read(spark)
             rows = delta_rows(rows, stored, load.delta, list(load.constants), scratch)
-        if load.trim_to_target and schema is not None:
+        if exists and load.trim_to_target:
             rows = conform(rows, schema, fill_missing=False)
         if load.drop_repeats:
             rows = rows.distinct()
         return LoadResult(_write(rows, load, label), rows_read)
 
 
-def high_water_mark(
-    spark: SparkSession, target: Target, name: str, look_back: str | None = None
-) -> str | None:
-    """The target's greatest value of a column, as text for a run variable; None if it has none.
-
-    ``look_back`` is an SQL expression to subtract, such as ``INTERVAL 72 HOURS``.
-    """
-    stored = target.read_if_exists(spark)
-    if stored is None:
-        return None
-    mark = F.max(column(name))
-    if look_back:
-        mark = mark - F.expr(look_back)
-    return stored.agg(mark.cast("string")).first()[0]
-
-
-def _widen(load: Load, schema: StructType, rows: DataFrame) -> None:
-    # A hash column full of nulls would make every stored row look unknown.
-    known = [*schema.names, load.delta.hash_column] if load.mode is Mode.DELTA else schema.names
+def _widen(load: Load, known: Sequence[str], rows: DataFrame) -> None:
+    if load.mode is Mode.DELTA:
+        # A hash column full of nulls would make every stored row look unknown.
+        known = [*known, load.delta.hash_column]
     if new := [rows.schema[name] for name in rows.columns if not find_name(known, name)]:
         load.target.add_columns(rows.sparkSession, new)
 
 
+def _recent(
+    load: Load, rows: DataFrame, stored: DataFrame | None
+) -> tuple[DataFrame, DataFrame | None]:
+    """The rows beyond the watermark, and the stored rows that they could match."""
+    is_recent = load.watermark.is_recent(stored)
+    if stored is not None and find_name(load.delta.keys, load.watermark.column):
+        stored = stored.where(is_recent)
+    return rows.where(is_recent), stored
+
+
 def _write(rows: DataFrame, load: Load, label: str | None) -> int:
     if load.mode is Mode.OVERWRITE:
         return load.target.overwrite(rows)

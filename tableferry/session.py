@@ -13,12 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tableferry.errors import LoadError
-from tableferry.functions.names import column
-
-# More dates or datasets than this, each with a write of its own, mean that a column is mistaken.
-MAX_SEPARATE_WRITES = 100_000
-
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -52,21 +46,6 @@ def side_by_side(
         return [future.result() for future in running]
 
 
-def values_to_load(rows: DataFrame, name: str) -> list[str]:
-    """The distinct values of a column that each get a write of their own, in order and as text.
-
-    As text, dates and times reach Python and come back without meeting a time zone.
-    """
-    in_order = rows.select(column(name)).distinct().orderBy(column(name))
-    found = in_order.select(column(name).cast("string")).take(MAX_SEPARATE_WRITES + 1)
-    values = [value for (value,) in found]
-    if None in values:
-        raise LoadError(f"some rows have no {name}; filter them out or give them one")
-    if len(values) > MAX_SEPARATE_WRITES:
-        raise LoadError(f"{name} has too many values to load them one by one")
-    return values
-
-
 def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
     """A report of a few rows as a DataFrame. Handed over through Arrow, it needs no tasks."""
     declared = StructType.fromDDL(schema)

@@ -26,7 +26,8 @@ from tableferry.operators.lines import LOADED, OUTCOME, REJECTED, SKIPPED, Sorte
 from tableferry.operators.versions import next_versions
 from tableferry.plans.load import Load, Mode, run_load
 from tableferry.plans.merges import add_to_totals
-from tableferry.session import side_by_side, values_to_load
+from tableferry.plans.slices import slice_names
+from tableferry.session import side_by_side
 from tableferry.storage import join_uri, lasting_id, spark_uri
 from tableferry.targets import FileTarget, Target
 
@@ -101,7 +102,7 @@ def stream_lines(
         ]
         batch.persist()
         try:
-            for dataset in values_to_load(batch, "dataset"):
+            for dataset in slice_names(batch, "dataset"):
                 records = sorted_lines.records().where(F.col("dataset") == dataset)
                 writes.append((target_for(dataset), records.select(*layout.fields)))
             side_by_side(

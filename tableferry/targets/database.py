@@ -90,14 +90,14 @@ class DatabaseTarget(Target):
 
     def _write_directly(self, rows: DataFrame, count: int, clear: bool) -> None:
         if clear:
-            self.database.execute(rows.sparkSession, f"DELETE FROM {self._name}")
+            self.database.execute(rows.sparkSession, self._clearing)
         self.database.writer(rows, self.table, count).mode("append").save()
 
     def _write_staged(self, rows: DataFrame, count: int, label: str | None, clear: bool) -> None:
         spark, database = rows.sparkSession, self.database
         staging = database.qualify(f"tableferry_{uuid.uuid4().hex[:16]}")
         names = ", ".join(database.quoted(spark, name) for name in rows.columns)
-        statements = [f"DELETE FROM {self._name}"] if clear else []
+        statements = [self._clearing] if clear else []
         statements.append(f"INSERT INTO {self._name} ({names}) SELECT {names} FROM {staging}")
         if label:
             receipts = self._receipt_table(spark)
@@ -120,6 +120,12 @@ class DatabaseTarget(Target):
     def _receipt_id(self, label: str) -> str:
         return hashlib.sha256(f"{self._name.lower()} {label}".encode()).hexdigest()
 
+    @property
+    def _clearing(self) -> str:
+        """The option ``truncate`` is faster, but some databases cannot undo it."""
+        truncate = str(self.database.option("truncate")).lower() == "true"
+        return f"{'TRUNCATE TABLE' if truncate else 'DELETE FROM'} {self._name}"
+
     @property
     def _name(self) -> str:
         return self.database.qualify(self.table)

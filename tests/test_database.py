@@ -152,7 +152,9 @@ def test_a_table_function_runs_in_the_database(spark, numbers):
     assert "NUMBERS" in bag(rows.select("conglomeratename"))
 
 
-def test_appends_and_overwrites_keep_defaults_and_constraints(spark, frame, database):
+@pytest.mark.parametrize("truncate", ["false", "true"])
+def test_appends_and_overwrites_keep_defaults_and_constraints(spark, frame, database, truncate):
+    database = with_options(database, truncate=truncate)
     columns = "origin VARCHAR(9) DEFAULT 'unknown', id INT PRIMARY KEY"
     database.execute(spark, f"CREATE TABLE {database.qualify('t')} ({columns})")
     target = DatabaseTarget(database, "t")

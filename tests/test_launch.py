@@ -3,12 +3,14 @@
 import os
 import subprocess
 import sys
+from contextlib import nullcontext
 from pathlib import Path
 
 import pytest
 
 import tableferry
 from tableferry import DatabaseTarget, IncompleteJob, SettingsError, launch
+from tableferry import __main__ as command_line
 from tableferry.operators.columns import add_row_hash
 from tests.support import bag
 
@@ -136,6 +138,14 @@ def test_a_placeholder_without_a_value_fails_its_dataset(spark, write_file, targ
         launch(spark, file)
 
 
+def test_the_exit_code_tells_success_from_wrong_settings(spark, write_file, target, monkeypatch):
+    monkeypatch.setattr(command_line, "build_session", lambda: nullcontext(spark))
+    file = write_file("job.properties", f"writerOptions=path={target.path}")
+    assert command_line.main([file]) == 2
+    assert command_line.main([file, "sourceTableFunction=range(2)"]) == 0
+    assert bag(target.read(spark)) == {0: 1, 1: 1}
+
+
 def test_the_command_line_reports_each_dataset_and_fails(spark, frame, write_file, tmp_path):
     frame("k int", 1, 2).write.parquet(str(tmp_path / "in" / "present"))
     file = write_file("job.properties", "dataSourceURI=in", "targetURI=out")

@@ -17,12 +17,12 @@ from tableferry import (
     SchemaMismatch,
     SettingsError,
     TargetExists,
+    Watermark,
     run_job,
     run_load,
 )
 from tableferry.operators.delta import delta_rows
 from tableferry.plans.job import Journal
-from tableferry.plans.load import high_water_mark
 from tests.support import bag, plan_of
 
 
@@ -121,10 +121,23 @@ def test_contradictory_loads_are_refused(absent, target, options):
         Load(absent, **{"target": target, **options})
 
 
-def test_the_high_water_mark_looks_back(spark, target):
-    assert high_water_mark(spark, target, "at") is None
-    target.append(spark.sql("SELECT TIMESTAMP_NTZ '2024-03-11 02:30:00.000001' AS at"))
-    assert high_water_mark(spark, target, "at", "INTERVAL 24 HOURS") == "2024-03-10 02:30:00.000001"
+def test_a_watermark_admits_late_rows_within_its_look_back(spark, frame, target):
+    def written(*changes):
+        load = Load(frame("at int", *changes), target, "delta", watermark=Watermark("at", "2"))
+        return run_load(spark, load).rows_written
+
+    assert [written(), written(10, None), written(8, 9, 10, 11, None)] == [0, 1, 2]
+    assert bag(target.read(spark).select("at")) == Counter([9, 10, 11])
+
+
+def test_a_watermark_reaches_the_scan_and_is_exact_when_clocks_go_back(spark, as_files, conf):
+    conf("spark.sql.session.timeZone", "America/New_York")
+    half_past_one_again = "TIMESTAMP '2024-11-03 06:30:00Z'"
+    changed = f"timestampadd(MICROSECOND, id, {half_past_one_again}) AS at"
+    rows = spark.range(2).selectExpr("id", changed)
+    recent = as_files(rows).where(Watermark("at").is_recent(rows.where("id = 0")))
+    assert "GreaterThan(at," in plan_of(recent)
+    assert bag(recent.select("id")) == {1: 1}
 
 
 @pytest.mark.parametrize("parallelism", [1, 4])
