@@ -15,6 +15,7 @@ from tableferry.functions.names import quoted
 CSV_FIELD = r'(?:"(?:[^"]++|"")*+"|(?!")[^,]*+)'
 JSON_WHITE_SPACE = " \t\r\n"
 END_FIELD = "_tableferry_end"
+_START_FIELD = "_tableferry_start"
 _ERROR_FIELD = "_tableferry_error"
 
 
@@ -51,8 +52,12 @@ class CsvLayout:
         return is_blank(line) | (line == ",".join(self.fields))
 
     def parse(self, line: Column) -> Column:
-        schema = ", ".join(f"{quoted(name)} string" for name in self.fields)
-        return F.from_csv(line, schema, {"escape": '"'})
+        # The parser can drop a byte order mark from the first field and NUL characters from the
+        # last, so those two are dummies.
+        names = [_START_FIELD, *self.fields, END_FIELD]
+        schema = ", ".join(f"{quoted(name)} string" for name in names)
+        options = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
+        return F.from_csv(F.concat(F.lit(","), line, F.lit(",")), schema, options)
 
     def is_well_formed(self, line: Column, record: Column) -> Column:
         """Judged by the text, because the parser would accept a line cut inside its last quote."""

@@ -13,7 +13,7 @@ from tableferry.sources.base import Source
 from tableferry.storage import spark_uri
 
 # Spark's defaults for the text formats cut timestamps to milliseconds, and for CSV they trim
-# blanks and garble backslashes.
+# blanks and garble backslashes and NUL characters.
 _MICROSECONDS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
@@ -24,6 +24,7 @@ _EXACT_OPTIONS = {
         **_MICROSECONDS,
         "header": "true",
         "escape": '"',
+        "charToEscapeQuoteEscaping": '"',
         "lineSep": "\n",
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",
