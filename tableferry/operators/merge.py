@@ -7,11 +7,22 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tableferry.functions.names import column, columns, find_name
+from tableferry.functions.names import column, columns, find_name, resolve_names
 from tableferry.operators.joins import candidates, key_join, lookup_join
 from tableferry.operators.versions import descending, latest_per_key
 
 
+def first_copies(rows: DataFrame, batch: str) -> DataFrame:
+    """Of the rows that differ only in the column ``batch``, the one with its least value.
+
+    Copies are merged before the shuffle, however many there are.
+    """
+    (batch,) = resolve_names(rows.columns, [batch])
+    content = columns(name for name in rows.columns if name != batch)
+    firsts = rows.groupBy(*content).agg(F.min(column(batch)).alias(batch))
+    return firsts.select(*columns(rows.columns))
+
+
 def newest_rows(batch: DataFrame, keys: Sequence[str], version: Sequence[str]) -> DataFrame:
     """Each key's row with the greatest ``version`` columns, null lowest."""
     return latest_per_key(batch, keys, descending(version))

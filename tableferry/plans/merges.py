@@ -35,7 +35,8 @@ def upsert(
 
     The table has one row per key, and rows rank by the ``version`` columns, null lowest. Only the
     files that hold an outranked row are rewritten, so a batch of new keys is an append and a
-    replayed batch writes nothing.
+    replayed batch writes nothing. Partition a large table so that the keys still changing share
+    their files, for instance by the month in which a record was created.
     """
     spark = batch.sparkSession
     schema = target.schema(spark)

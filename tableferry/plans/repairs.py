@@ -12,8 +12,9 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tableferry.functions.names import column, columns, resolve_names
+from tableferry.functions.names import column, columns
 from tableferry.operators.columns import add_row_hash
+from tableferry.operators.merge import first_copies
 from tableferry.operators.versions import mark_superseded
 from tableferry.plans.merges import files_holding, rows_of_files
 from tableferry.scratch import Scratch
@@ -67,16 +68,19 @@ def purge_history(
         return _move_out(marked, files, target, archive, reason=[*keys, loaded, cutoff])
 
 
-def remove_duplicates(spark: SparkSession, target: FileTarget, batch: str) -> int:
+def remove_duplicates(
+    spark: SparkSession, target: FileTarget, batch: str, within: str | None = None
+) -> int:
     """Keep one of the rows that differ only in the column ``batch``: that of the least batch.
 
-    Returns the table's new size. Copies are merged before the shuffle, however many there are.
+    ``within`` is an SQL predicate on the other columns, such as the dates of a doubled load. Only
+    the files with such rows are then rewritten. Returns the number of rows written.
     """
-    stored = target.read(spark)
-    (batch,) = resolve_names(stored.columns, [batch])
-    content = columns(name for name in stored.columns if name != batch)
-    firsts = stored.groupBy(*content).agg(F.min(column(batch)).alias(batch))
-    return target.overwrite(firsts.select(*columns(stored.columns)))
+    if within is None:
+        return target.overwrite(first_copies(target.read(spark), batch))
+    stored = target.read_with_files(spark)
+    files = files_holding(stored.where(within))
+    return target.replace_files(first_copies(rows_of_files(stored, files), batch), files)
 
 
 def backfill_hashes(

@@ -1,12 +1,11 @@
 """Every ready-made job against the SQL that states its result."""
 
-import importlib
-import pkgutil
+import inspect
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tableferry import jobs
+from tableferry.jobs.__main__ import all_jobs, main
 from tableferry.jobs.datasets import fault_isolated_load
 from tests.odd_tables import write_odd_tables
 from tests.support import assert_matches_sql, sql_tables
@@ -17,19 +16,11 @@ ODD_SETTINGS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.session.timeZone": "America/New_York",
 }
-
-
-def jobs_with_sql():
-    found = {}
-    for about in pkgutil.iter_modules(jobs.__path__, f"{jobs.__name__}."):
-        module = importlib.import_module(about.name)
-        for name, job in vars(module).items():
-            if callable(job) and hasattr(module, f"{name.upper()}_SQL"):
-                found[name] = job, getattr(module, f"{name.upper()}_SQL")
-    return found
-
-
-JOBS = jobs_with_sql()
+JOBS = {
+    name: (job, sql)
+    for name, job in all_jobs().items()
+    if (sql := getattr(inspect.getmodule(job), f"{name.upper()}_SQL", None))
+}
 
 
 @pytest.fixture(scope="module", params=["sample", "odd", "empty"])
@@ -73,3 +64,10 @@ def test_failing_datasets_leave_the_others_loaded(spark, odd_dir):
     failed = [("contractors", "failed", 0), ("departments", "failed", 0)]
     assert [row[:3] for row in report[3:]] == failed
     assert "contractors" in report[3].error and "emp_no" in report[4].error
+
+
+def test_the_list_of_jobs_says_what_each_does(capsys):
+    main([])
+    listed = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())
+    assert set(JOBS) < set(listed)
+    assert listed["delta_rows"].startswith("Preview a delta load")
