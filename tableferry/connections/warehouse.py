@@ -17,8 +17,8 @@ class Warehouse:
     """Account ``options`` and the database, schema and compute warehouse to use.
 
     With ``sfURL`` among the options, rows move in bulk through Snowflake's Spark connector.
-    With a JDBC ``url`` instead they move through the JDBC driver, which is slower but does not
-    have to be built for the cluster's Spark version.
+    With a JDBC ``url`` instead they move over plain JDBC, which is slower but needs nothing that
+    is built for the cluster's Spark version.
     """
 
     options: Mapping[str, str] = field(repr=False)

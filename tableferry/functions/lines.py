@@ -60,7 +60,7 @@ class CsvLayout:
         return F.from_csv(F.concat(F.lit(","), line, F.lit(",")), schema, options)
 
     def is_well_formed(self, line: Column, record: Column) -> Column:
-        """Judged by the text, because the parser would accept a line cut inside its last quote."""
+        """Told from the text, because the parser would accept a line cut inside its last quote."""
         return line.rlike(rf"^{CSV_FIELD}(?:,{CSV_FIELD}){{{len(self.fields) - 1}}}\z")
 
 

@@ -44,7 +44,7 @@ def approx_delta_prefilter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a summary of the warehouse's line ids, and tell from it alone which lines are new."""
     workspace = Workspace(spark, data_dir)
     KeyFilter.build(workspace.table("dw_pay_lines"), ["line_id"], workspace.path("known_lines"))
-    return KeyFilter.open(spark, workspace.path("known_lines")).judge(workspace.table("pay_lines"))
+    return KeyFilter.open(spark, workspace.path("known_lines")).probe(workspace.table("pay_lines"))
 
 
 def extract_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

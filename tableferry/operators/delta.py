@@ -73,7 +73,11 @@ def delta_rows(
     if nested or len(payload) > MAX_COMPARED_COLUMNS:
         source, stored = (add_row_hash(rows, payload, _DIGEST) for rows in (source, stored))
         compared = [*delta.keys, _DIGEST]
-    known = _known_rows(stored, delta, compared, source)
+    if delta.order_by:
+        # Only the versions of the source's keys need ranking.
+        found = candidates(stored, source, delta.keys)
+        stored, source = found.rows, found.batch
+    known = _known_rows(stored, delta, compared)
     new = missing_rows(source, known, compared, scratch, stored_once=bool(delta.order_by))
     return new.drop(_DIGEST)
 
@@ -122,15 +126,11 @@ def _compared_columns(
     return resolve_names(source.columns, compared)
 
 
-def _known_rows(
-    stored: DataFrame, delta: Delta, compared: Sequence[str], source: DataFrame | None = None
-) -> DataFrame:
+def _known_rows(stored: DataFrame, delta: Delta, compared: Sequence[str]) -> DataFrame:
     compared = resolve_names(stored.columns, compared)
     if delta.target_filter:
         stored = stored.where(delta.target_filter)
     if delta.order_by:
-        if source is not None:
-            stored = candidates(stored, source, delta.keys).rows
         tie_break = [name for name in compared if not find_name(delta.keys, name)]
         stored = latest_per_key(stored, delta.keys, delta.order_by, tie_break)
     return stored.select(*columns(compared))

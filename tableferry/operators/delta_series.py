@@ -33,7 +33,8 @@ def successive_delta_rows(
     greatest is skipped. So a key brings at most two offers per date, however many rows it has.
     """
     source = as_stored(source, stored, delta, stamps)
-    keys = columns(delta.keys)
+    found = candidates(source.limit(0) if stored is None else stored, source, delta.keys)
+    source, held, keys = found.batch, found.rows, columns(delta.keys)
     compared = resolve_names(source.columns, [*delta.keys, by, delta.hash_column])
     version = F.struct(column(by).alias("date"), column(delta.hash_column).alias("hash"))
 
@@ -45,7 +46,6 @@ def successive_delta_rows(
         .where(F.col("_place") <= 2)
         .select(*keys, version.alias("_offer"))
     )
-    held = source.limit(0) if stored is None else candidates(stored, source, delta.keys).rows
     histories = (
         offers.unionByName(held.select(*keys, version.alias("_held")), allowMissingColumns=True)
         .groupBy(*keys)

@@ -1,7 +1,7 @@
 """Joins on keys where null equals null and one key may hold a large part of all rows.
 
 Unless a side is small, these functions first take a look at the key columns, so they start
-Spark jobs when they are called. The rows must be the same each time that they are read.
+Spark jobs when they are called.
 """
 
 from __future__ import annotations
@@ -68,11 +68,14 @@ class Candidates:
     """The stored rows that a batch could match: at least all those that share a key with it.
 
     Attributes:
+        batch: The batch to match them with. If its source has grown since its keys were measured,
+            rows beyond their range are left for the next load, lest they be taken for new.
         never_null: Key columns in which none of these rows is null.
         few_keys: They are exactly those, and the batch's keys were measured to fit a broadcast.
     """
 
     rows: DataFrame
+    batch: DataFrame
     never_null: Sequence[str] = ()
     few_keys: bool = False
 
@@ -84,14 +87,14 @@ def candidates(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> Cand
     filter what is left where it is read, and the table is not shuffled.
     """
     if is_small(stored):
-        return Candidates(stored)
+        return Candidates(stored, batch)
     offered = key_columns(batch, keys)
     extent = Extent.of(offered)
-    within = stored.where(extent.condition)
+    within, batch = stored.where(extent.condition), batch.where(extent.condition)
     if not fits_broadcast(offered, extent.row_count):
-        return Candidates(within, extent.never_null)
+        return Candidates(within, batch, extent.never_null)
     shared = key_join(within, F.broadcast(offered), keys, "left_semi", extent.never_null)
-    return Candidates(shared, extent.never_null, few_keys=True)
+    return Candidates(shared, batch, extent.never_null, few_keys=True)
 
 
 def salted_join(

@@ -29,18 +29,18 @@ class SortedLines:
             .when(layout.is_well_formed(line, F.col(_RECORD)), LOADED)
             .otherwise(REJECTED)
         )
-        self._judged = parsed.withColumn(OUTCOME, outcome)
+        self._sorted = parsed.withColumn(OUTCOME, outcome)
         self._layout = layout
         self._text = text
 
     def outcomes(self) -> DataFrame:
         """Every line, with ``OUTCOME``: loaded, rejected or skipped."""
-        return self._judged.drop(_RECORD)
+        return self._sorted.drop(_RECORD)
 
     def records(self) -> DataFrame:
         """The well-formed lines, with their fields in the place of the raw text."""
         fields = [F.col(_RECORD)[name].alias(name) for name in self._layout.fields]
-        loaded = self._judged.where(F.col(OUTCOME) == LOADED)
+        loaded = self._sorted.where(F.col(OUTCOME) == LOADED)
         return loaded.select("*", *fields).drop(self._text, _RECORD, OUTCOME)
 
     def rejects(self) -> DataFrame:

@@ -42,8 +42,9 @@ def winning_rows(
     """
     rank = F.struct(*(column(name).alias(f"rank_{n}") for n, name in enumerate(version)))
     ranks = stored.select(*columns(keys), rank.alias("_held"), *columns(carry))
-    held = candidates(ranks, batch, keys)
-    paired = key_join(newest_rows(batch, keys, version), held.rows, keys, "left", held.never_null)
+    found = candidates(ranks, batch, keys)
+    newest = newest_rows(found.batch, keys, version)
+    paired = key_join(newest, found.rows, keys, "left", found.never_null)
     return paired.where(F.col("_held").isNull() | (rank > F.col("_held"))).drop("_held")
 
 

@@ -49,11 +49,11 @@ def missing_rows(
     found = candidates(known, rows, keys)
     if found.few_keys:
         shared = F.broadcast(found.rows.distinct())
-        return key_join(rows, shared, keys, "left_anti", found.never_null)
+        return key_join(found.batch, shared, keys, "left_anti", found.never_null)
     key_bytes = estimated_bytes(known) + estimated_bytes(key_columns(rows, keys))
     if is_external(known) or estimated_bytes(rows) > KEYS_FIRST_RATIO * key_bytes:
-        return _keys_first(rows, found.rows, keys, scratch or Scratch(rows.sparkSession))
-    return _shuffled_anti_join(rows, found, keys, stored_once)
+        return _keys_first(found.batch, found.rows, keys, scratch or Scratch(rows.sparkSession))
+    return _shuffled_anti_join(found, keys, stored_once)
 
 
 def _keys_first(
@@ -71,10 +71,9 @@ def _keys_first(
     return fetched.rows if fetched.few_keys else lookup_join(fetched.rows, new_keys, keys, "inner")
 
 
-def _shuffled_anti_join(
-    rows: DataFrame, found: Candidates, keys: Sequence[str], stored_once: bool
-) -> DataFrame:
-    offered, known = key_columns(rows, keys), found.rows
+def _shuffled_anti_join(found: Candidates, keys: Sequence[str], stored_once: bool) -> DataFrame:
+    rows, known = found.batch, found.rows
+    offered = key_columns(rows, keys)
     is_hot = hot_key_test(offered if stored_once else offered.union(known))
     if is_hot is not None and not stored_once:
         # Other repeats do no harm, and removing them all would cost a shuffle of its own.

@@ -49,7 +49,7 @@ class Constraints:
         )
 
 
-def judge_rows(
+def screen_rows(
     rows: DataFrame, stored: DataFrame, constraints: Constraints, arrival: str
 ) -> DataFrame:
     """Add ``OUTCOME``: the first broken rule, else known_key, repeated_key or loaded.
@@ -70,5 +70,5 @@ def judge_rows(
         .when(column(arrival) > F.col("_first"), "repeated_key")
         .otherwise(LOADED)
     )
-    judged = lookup_join(checked, claims, keys, "left")
-    return judged.withColumn(OUTCOME, F.coalesce(OUTCOME, by_key)).drop("_held", "_first")
+    claimed = lookup_join(checked, claims, keys, "left")
+    return claimed.withColumn(OUTCOME, F.coalesce(OUTCOME, by_key)).drop("_held", "_first")

@@ -22,7 +22,7 @@ log = logging.getLogger(__name__)
 
 LOADED, SKIPPED, FAILED = "loaded", "skipped", "failed"
 REPORT_SCHEMA = "dataset string, status string, rows_read bigint, rows_written bigint, error string"
-# Modes that judge the target as the job found it. Once a dataset has written under one of
+# Modes that act on the target as the job found it. Once a dataset has written under one of
 # them, the datasets that share its target are added to it.
 _FIRST_WRITE_MODES = (Mode.OVERWRITE, Mode.IGNORE, Mode.ERROR_IF_EXISTS)
 

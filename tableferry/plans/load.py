@@ -18,6 +18,7 @@ from tableferry.operators.columns import (
     rename_columns,
 )
 from tableferry.operators.delta import Delta, delta_rows
+from tableferry.operators.sizing import is_external
 from tableferry.operators.watermark import Watermark
 from tableferry.plans.merges import upsert
 from tableferry.scratch import Scratch
@@ -88,16 +89,14 @@ class Load:
             raise SettingsError(f"the write mode {self.mode} needs a target kept as files")
         if self.mode is Mode.UPSERT and not (self.delta.keys and self.version):
             raise SettingsError("the write mode upsert needs key and version columns")
+        if self.watermark and self.mode in (Mode.OVERWRITE, Mode.RELOAD_PARTITIONS):
+            raise SettingsError(f"with a watermark, the write mode {self.mode} would lose old rows")
         if self.trim_to_target and self.widen_target:
             raise SettingsError("new columns can be dropped or added to the target, not both")
 
     def source_rows(self, spark: SparkSession) -> DataFrame:
         return self.source if isinstance(self.source, DataFrame) else self.source.read(spark)
 
-    @property
-    def reads_remotely(self) -> bool:
-        return isinstance(self.source, Source) and self.source.remote
-
 
 @dataclass(frozen=True)
 class LoadResult:
@@ -142,7 +141,8 @@ def run_load(
             rows, stored = _recent(load, rows, stored)
 
         compares = exists and mode in (Mode.DELTA, Mode.UPSERT)
-        if load.reads_remotely and (compares or count_source):
+        if (compares or count_source) and is_external(rows):
+            # Both take several passes, and a database is slow to ask twice and may change.
             rows, _ = scratch.store(rows)
         rows_read = rows.count() if count_source else None
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tableferry.operators.columns import conform
 from tableferry.operators.hierarchy import assign_waves
-from tableferry.operators.validation import LOADED, OUTCOME, Constraints, judge_rows
+from tableferry.operators.validation import LOADED, OUTCOME, Constraints, screen_rows
 from tableferry.scratch import Scratch
 from tableferry.storage import join_uri, lasting_id
 from tableferry.targets import FileTarget, Target
@@ -43,7 +43,7 @@ def load_valid_rows(
     stored, kept_verdicts = target.read(spark), FileTarget(verdicts_uri)
     label = lasting_id(spark, join_uri(verdicts_uri, "_load-id"))
     converted = raw.withColumns({_RAW: F.struct("*"), **conversions})
-    kept_verdicts.append(judge_rows(converted, stored, constraints, arrival), label)
+    kept_verdicts.append(screen_rows(converted, stored, constraints, arrival), label)
 
     verdicts, accepted = kept_verdicts.read(spark), F.col(OUTCOME) == LOADED
     refused = verdicts.where(~accepted).select(f"{_RAW}.*", F.col(OUTCOME).alias("reason"))

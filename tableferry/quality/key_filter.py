@@ -52,7 +52,7 @@ class KeyFilter:
         header = json.loads(FileSystem(spark, _header(uri)).read_text(_header(uri)))
         return cls(uri, StructType.fromJson(header["key_schema"]), header["blocks"])
 
-    def judge(self, source: DataFrame) -> DataFrame:
+    def probe(self, source: DataFrame) -> DataFrame:
         """Each distinct source key with its ``source_rows``, and whether it is ``certainly_new``.
 
         A stored key is never called new. The target itself is not read.

@@ -61,8 +61,8 @@ def cast_losses(rows: DataFrame, types: Mapping[str, str], by: Sequence[str] = (
         F.count_if(F.col("fate") == fate).alias(f"{fate}_rows")
         for fate in ("null", "lost", "altered", "intact")
     ]
-    judged = rows.select(*columns(by), F.inline(F.array(*fates)))
-    return judged.groupBy(*columns(by), "column_name").agg(*counts)
+    per_value = rows.select(*columns(by), F.inline(F.array(*fates)))
+    return per_value.groupBy(*columns(by), "column_name").agg(*counts)
 
 
 def detect_date_formats(
@@ -146,7 +146,7 @@ def _fate(text: Column, ddl: str) -> Column:
         lenient_cast(text, StringType(), kind).isNull(), "lost"
     )
     if isinstance(kind, (IntegralType, DecimalType)):
-        # Judged on the text, since no numeric type holds a fraction of any length.
+        # Told from the text, since no numeric type holds a fraction of any length.
         scale = kind.scale if isinstance(kind, DecimalType) else 0
         fate = fate.when(text.rlike(rf"\.\d{{{scale}}}0*+[1-9]"), "altered")
     return fate.otherwise("intact")

@@ -6,7 +6,6 @@ import re
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,10 +18,6 @@ _PLACEHOLDER = re.compile(r"\{\{\s*([A-Za-z_][\w.]*)\s*\}\}")
 class Source(ABC):
     """Something that yields the rows of one dataset."""
 
-    # A remote system is slow to ask twice and may answer differently, so loads that make
-    # several passes extract from it once and work on the copy.
-    remote: ClassVar[bool] = False
-
     @abstractmethod
     def read(self, spark: SparkSession) -> DataFrame:
         """The dataset, with the schema that the source has now."""

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
-from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,7 +29,6 @@ class DatabaseSource(Source):
     database: Database
     selection: Selection
     ranges: Ranges | None = None
-    remote: ClassVar[bool] = True
 
     def read(self, spark: SparkSession) -> DataFrame:
         database = self.database

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,7 +17,6 @@ class WarehouseSource(Source):
 
     warehouse: Warehouse
     selection: Selection
-    remote: ClassVar[bool] = True
 
     def read(self, spark: SparkSession) -> DataFrame:
         if database := self.warehouse.over_jdbc:

@@ -136,6 +136,29 @@ def test_a_delta_asks_the_database_once_for_keys_in_range(spark, frame, numbers,
     assert bag(new) == {100: 1}
 
 
+def test_a_source_that_grows_during_the_comparison_doubles_nothing(spark, numbers, as_files, conf):
+    conf("spark.sql.autoBroadcastJoinThreshold", "5k")
+    source = DatabaseSource(numbers, Selection("numbers")).read(spark)
+    new = missing_rows(source, as_files(spark.range(1, 9999).selectExpr("int(id)")), ["id"])
+    numbers.execute(spark, f"INSERT INTO {numbers.qualify('numbers')} VALUES (0, 500)")
+    assert bag(new.select("id")) == {0: 1}
+
+
+def test_a_delta_load_reads_a_database_source_once(spark, frame, numbers, target, conf):
+    conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    source = DatabaseSource(numbers, Selection("numbers")).read(spark).select("id")
+    target.append(frame("id int", 0))
+    load = Load(source.mapInArrow(counted, source.schema), target, "delta")
+    assert (run_load(spark, load).rows_written, rows_read.value) == (99, 100)
+
+
 def test_a_sql_file_runs_in_the_database(spark, numbers, tmp_path):
     file = tmp_path / "query.sql"
     file.write_text("SELECT id, ';' AS sign FROM {{ from }}\nWHERE id >= {{low}} -- rest\n; -- end")

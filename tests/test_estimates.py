@@ -74,11 +74,11 @@ def test_a_hot_value_is_found_among_more_values_than_a_sketch_holds(spark):
 
 
 def test_the_prefilter_never_calls_a_stored_key_new(spark, folder):
-    judged = estimates.approx_delta_prefilter(spark, str(folder)).toArrow().to_pylist()
+    probed = estimates.approx_delta_prefilter(spark, str(folder)).toArrow().to_pylist()
     offered = Counter(values_of(folder, "pay_lines", "line_id"))
     new = set(offered) - set(values_of(folder, "dw_pay_lines", "line_id"))
-    assert sorted((row["line_id"], row["source_rows"]) for row in judged) == sorted(offered.items())
-    called_new = {row["line_id"] for row in judged if row["certainly_new"]}
+    assert sorted((row["line_id"], row["source_rows"]) for row in probed) == sorted(offered.items())
+    called_new = {row["line_id"] for row in probed if row["certainly_new"]}
     assert called_new <= new
     assert len(new - called_new) <= 0.005 * len(new) + 1
 
@@ -87,8 +87,8 @@ def test_the_prefilter_takes_composite_keys_in_the_stored_types(spark, frame, tm
     stored = frame("a bigint, b string", (1, None), (None, "x"))
     KeyFilter.build(stored, ["a", "b"], str(tmp_path / "keys"))
     source = frame("a int, b string", (1, None), (None, "x"), (1, "x"))
-    judged = KeyFilter.open(spark, str(tmp_path / "keys")).judge(source)
-    assert bag(judged) == Counter([(1, None, 1, False), (None, "x", 1, False), (1, "x", 1, True)])
+    probed = KeyFilter.open(spark, str(tmp_path / "keys")).probe(source)
+    assert bag(probed) == Counter([(1, None, 1, False), (None, "x", 1, False), (1, "x", 1, True)])
 
 
 def test_estimates_cope_with_tables_without_values(frame, tmp_path):
@@ -97,7 +97,7 @@ def test_estimates_cope_with_tables_without_values(frame, tmp_path):
     assert bag(estimate_delta_size(only_null, empty, ["k"])) == {(1, 0, 1): 1}
     assert bag(split_points(only_null, "k", 4)) == bag(hot_values(empty, "k")) == {}
     nothing_stored = KeyFilter.build(empty, ["k"], str(tmp_path / "keys"))
-    assert bag(nothing_stored.judge(only_null)) == {(None, 1, True): 1}
+    assert bag(nothing_stored.probe(only_null)) == {(None, 1, True): 1}
 
 
 @pytest.mark.parametrize("scale, share_of_baseline", [("sf0.001", 1.1), ("sf0.1", 0.5)])

@@ -113,6 +113,7 @@ def test_the_steps_of_a_load_run_in_their_order(spark, frame, target):
         {"mode": "merge"},
         {"mode": "upsert", "delta": Delta(["k"])},
         {"mode": "reload", "target": CatalogTarget("t")},
+        {"mode": "overwrite", "watermark": Watermark("at")},
         {"trim_to_target": True, "widen_target": True},
     ],
 )

@@ -8,7 +8,7 @@ import pytest
 
 from tableferry.operators.hierarchy import assign_waves
 from tableferry.operators.merge import sync_with_snapshot
-from tableferry.operators.validation import Constraints, judge_rows
+from tableferry.operators.validation import Constraints, screen_rows
 from tableferry.operators.versions import as_of, latest_per_key, next_versions, version_intervals
 from tableferry.scratch import Scratch
 from tests.support import bag, plan_of
@@ -114,5 +114,5 @@ def test_each_row_gets_the_first_outcome_that_applies(frame):
         *((number, *row) for number, (row, _) in enumerate(cases)),
     )
     rules = Constraints(["k"], ["grade", "name", "born"], {"name": 2})
-    judged = judge_rows(rows, frame("k int", 9, 9, None), rules, "seq").orderBy("seq")
-    assert [row.outcome for row in judged.collect()] == [outcome for _, outcome in cases]
+    found = screen_rows(rows, frame("k int", 9, 9, None), rules, "seq").orderBy("seq")
+    assert [row.outcome for row in found.collect()] == [outcome for _, outcome in cases]
