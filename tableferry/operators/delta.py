@@ -6,12 +6,13 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tableferry.errors import SchemaMismatch, SettingsError
-from tableferry.functions.hashing import NESTED_TYPES
-from tableferry.functions.names import columns, find_name, resolve_names
+from tableferry.functions.hashing import NESTED_TYPES, row_hash
+from tableferry.functions.names import column, columns, find_name, resolve_names
 from tableferry.operators.columns import add_row_hash, cast_like
-from tableferry.operators.joins import candidates
+from tableferry.operators.joins import key_columns
 from tableferry.operators.missing import missing_rows
 from tableferry.operators.versions import latest_per_key
 from tableferry.scratch import Scratch
@@ -35,8 +36,8 @@ class Delta:
             row counts, so a value that returns is loaded again; without it all of them do.
         target_filter: An SQL predicate for the only stored rows that could match, such as recent
             partitions. It spares the scan of the rest.
-        trust_stored_hash: False compares the hashed columns themselves. That is needed for a
-            target whose hashes another tool computed, and faster if the columns are narrow.
+        trust_stored_hash: False ignores the stored hashes and compares the columns they would
+            cover. That is needed if another tool computed them, and faster for a load on keys.
     """
 
     keys: Sequence[str] = ()
@@ -64,30 +65,39 @@ def delta_rows(
     target that does not exist yet. ``stamps`` are per-run columns, left out of "the whole row".
     With a ``scratch`` for intermediate tables, the result is valid as long as that.
     """
+    hashes_keys = delta.keys and not delta.hashed and not _has(source, delta.hash_column)
     source = as_stored(source, stored, delta, stamps)
     if stored is None:
         return source
-    compared = _compared_columns(source, stored, delta, stamps)
-    payload = [name for name in compared if not find_name(delta.keys, name)]
-    nested = any(isinstance(source.schema[name].dataType, NESTED_TYPES) for name in payload)
-    if nested or len(payload) > MAX_COMPARED_COLUMNS:
-        source, stored = (add_row_hash(rows, payload, _DIGEST) for rows in (source, stored))
-        compared = [*delta.keys, _DIGEST]
-    if delta.order_by:
-        # Only the versions of the source's keys need ranking.
-        found = candidates(stored, source, delta.keys)
-        stored, source = found.rows, found.batch
-    known = _known_rows(stored, delta, compared)
-    new = missing_rows(source, known, compared, scratch, stored_once=bool(delta.order_by))
+    if delta.target_filter:
+        stored = stored.where(delta.target_filter)
+
+    keys = resolve_names(source.columns, delta.keys)
+    if not (delta.trust_stored_hash and _has(stored, delta.hash_column)):
+        values = _shared_values(source, stored, delta, stamps)
+    elif hashes_keys and _has(stored, *keys):
+        unhashed, checked = source.drop(delta.hash_column), _with_checked_hashes(stored, delta)
+        new = missing_rows(unhashed, checked, keys, scratch=scratch)
+        return as_stored(new, stored, delta, stamps)
+    else:
+        keys, values = [key for key in keys if _has(stored, key)], [delta.hash_column]
+
+    if _is_bulky(source, values):
+        source, stored = (add_row_hash(rows, values, _DIGEST) for rows in (source, stored))
+        values = [_DIGEST]
+    new = missing_rows(source, stored, keys, values, latest_by=delta.order_by, scratch=scratch)
     return new.drop(_DIGEST)
 
 
 def target_hashes(stored: DataFrame, delta: Delta) -> DataFrame:
     """The distinct keys and hashes that the target counts as known; without a hash, its keys."""
-    own_hash = find_name(stored.columns, delta.hash_column)
-    compared = [*delta.keys, own_hash] if own_hash else delta.keys or stored.columns
-    known = _known_rows(stored, delta, compared)
-    return known if delta.order_by else known.distinct()
+    if delta.target_filter:
+        stored = stored.where(delta.target_filter)
+    values = [delta.hash_column] if _has(stored, delta.hash_column) else []
+    compared = [*delta.keys, *values] or stored.columns
+    if delta.order_by:
+        return key_columns(latest_per_key(stored, delta.keys, delta.order_by, values), compared)
+    return key_columns(stored, compared).distinct()
 
 
 def as_stored(
@@ -100,41 +110,49 @@ def as_stored(
     keys = resolve_names(source.columns, delta.keys)
     if stored is not None:
         source = cast_like(source, stored.schema)
-        if not find_name(stored.columns, delta.hash_column):
+        if not _has(stored, delta.hash_column):
             return source.drop(delta.hash_column)
-    if find_name(source.columns, delta.hash_column):
+    if _has(source, delta.hash_column):
         return source
     content = _content(source, delta, stamps)
     hashed = add_row_hash(source, delta.hashed or keys or content, delta.hash_column)
     return hashed.select(*columns([*content, delta.hash_column, *stamps])) if stamps else hashed
 
 
-def _compared_columns(
-    source: DataFrame, stored: DataFrame, delta: Delta, stamps: Sequence[str]
-) -> list[str]:
-    """Keys and hash; or, if the target has no hash to rely on, what the hash would cover."""
+def _with_checked_hashes(stored: DataFrame, delta: Delta) -> DataFrame:
+    """Check, as the target is read, that each stored hash is that of its row's keys.
 
-    def in_target(names: Sequence[str]) -> list[str]:
-        return [name for name in names if find_name(stored.columns, name)]
+    Equal keys then mean equal hashes, so the long hashes stay out of the shuffle. A hash of
+    anything else shows that the table was loaded under other settings, and fails the load.
+    """
+    held, expected = column(delta.hash_column), row_hash(key_columns(stored, delta.keys).schema)
+    complaint = F.raise_error(
+        f"the target's {delta.hash_column} is not the hash of {', '.join(delta.keys)};"
+        " name the columns that it covers, or set trustStoredHash to false"
+    )
+    return stored.where(F.when(held != expected, complaint).otherwise(True))
 
-    if delta.trust_stored_hash and in_target([delta.hash_column]):
-        compared = in_target([*delta.keys, delta.hash_column])
-    else:
-        compared = [*delta.keys, *delta.hashed] or in_target(_content(source, delta, stamps))
-    if not compared:
+
+def _shared_values(
+    source: DataFrame, stored: DataFrame, delta: Delta, stamps: Sequence[str]
+) -> list[str]:
+    """The columns, besides the keys, that a hash would cover."""
+    if delta.keys or delta.hashed:
+        return [name for name in delta.hashed if not find_name(delta.keys, name)]
+    shared = [name for name in _content(source, delta, stamps) if _has(stored, name)]
+    if not shared:
         raise SchemaMismatch("the source and the target have no column in common")
-    return resolve_names(source.columns, compared)
+    return shared
 
 
-def _known_rows(stored: DataFrame, delta: Delta, compared: Sequence[str]) -> DataFrame:
-    compared = resolve_names(stored.columns, compared)
-    if delta.target_filter:
-        stored = stored.where(delta.target_filter)
-    if delta.order_by:
-        tie_break = [name for name in compared if not find_name(delta.keys, name)]
-        stored = latest_per_key(stored, delta.keys, delta.order_by, tie_break)
-    return stored.select(*columns(compared))
+def _is_bulky(source: DataFrame, values: Sequence[str]) -> bool:
+    kinds = [source.schema[name].dataType for name in resolve_names(source.columns, values)]
+    return len(kinds) > MAX_COMPARED_COLUMNS or any(isinstance(k, NESTED_TYPES) for k in kinds)
 
 
 def _content(source: DataFrame, delta: Delta, stamps: Sequence[str]) -> list[str]:
     return [name for name in source.columns if not find_name([delta.hash_column, *stamps], name)]
+
+
+def _has(rows: DataFrame, *names: str) -> bool:
+    return all(find_name(rows.columns, name) for name in names)

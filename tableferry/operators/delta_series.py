@@ -51,8 +51,9 @@ def successive_delta_rows(
         .groupBy(*keys)
         .agg(F.sort_array(F.collect_list("_offer")).alias("_offers"), F.max("_held").alias("_held"))
     )
-    known = F.inline(_known_by_date(F.col("_offers"), F.col("_held"))).alias(by, delta.hash_column)
-    return missing_rows(source, histories.select(*keys, known), compared, scratch, stored_once=True)
+    by_date = _known_by_date(F.col("_offers"), F.col("_held"))
+    known = histories.select(*keys, F.inline(by_date).alias(by, delta.hash_column))
+    return missing_rows(source, known, compared, stored_once=True, scratch=scratch)
 
 
 def _known_by_date(offers: Column, held: Column) -> Column:

@@ -11,84 +11,128 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tableferry.functions.names import columns, quoted, resolve_names
-from tableferry.operators.joins import (
-    Candidates,
-    candidates,
-    key_columns,
-    key_join,
-    lookup_join,
-    salted_join,
-)
+from tableferry.operators.joins import candidates, key_columns, key_join, lookup_join, salted_join
 from tableferry.operators.sizing import estimated_bytes, hot_key_test, is_external, is_small
+from tableferry.operators.versions import latest_per_key
 from tableferry.scratch import Scratch
 
-# Comparing keys first pays for its second pass if the batch outweighs both sides' keys this much.
-KEYS_FIRST_RATIO = 2
+# Comparing keys first pays for its second pass only if rows are this many times their width.
+# Spark takes any text for 20 bytes, so a compared hash of 64 calls for a greater ratio.
+KEYS_FIRST_WIDTH = 3
+KEYS_FIRST_WIDTH_WITH_VALUES = 8
 
 
 def missing_rows(
     rows: DataFrame,
     stored: DataFrame,
     keys: Sequence[str],
-    scratch: Scratch | None = None,
+    values: Sequence[str] = (),
+    *,
+    latest_by: str | None = None,
     stored_once: bool = False,
+    scratch: Scratch | None = None,
 ) -> DataFrame:
-    """The ``rows``, repeats included, that no stored row equals in ``keys``; null equals null.
+    """The ``rows``, repeats included, that no stored row equals in ``keys`` and ``values``.
+
+    Null equals null. With the SQL ordering ``latest_by``, only each key's first stored row
+    counts; ties go to the greatest values. ``stored_once`` promises that ``stored`` repeats no
+    key, which spares the search for hot keys on that side.
 
     The result may rest on a table in ``scratch``, and is valid as long as that. Without one, the
-    table stays in the shared folder. ``stored_once`` promises that ``stored`` repeats no key,
-    which spares the search for hot keys on that side.
-    """
-    known = key_columns(stored, keys)
-    if is_small(known):
-        return key_join(rows, known, keys, "left_anti")
-    found = candidates(known, rows, keys)
-    if found.few_keys:
-        shared = F.broadcast(found.rows.distinct())
-        return key_join(found.batch, shared, keys, "left_anti", found.never_null)
-    key_bytes = estimated_bytes(known) + estimated_bytes(key_columns(rows, keys))
-    if is_external(known) or estimated_bytes(rows) > KEYS_FIRST_RATIO * key_bytes:
-        return _keys_first(found.batch, found.rows, keys, scratch or Scratch(rows.sparkSession))
-    return _shuffled_anti_join(found, keys, stored_once)
-
-
-def _keys_first(
-    rows: DataFrame, known: DataFrame, keys: Sequence[str], scratch: Scratch
-) -> DataFrame:
-    """Reads ``known`` once. Copies of a key are merged before the shuffle, so none is hot."""
-    offered = key_columns(rows, keys).withColumn("_known", F.lit(False))
-    per_key = offered.union(known.withColumn("_known", F.lit(True))).groupBy(*columns(keys))
-    new_keys, count = scratch.store(
-        per_key.agg(F.bool_or("_known").alias("_known")).where("NOT _known").drop("_known")
-    )
-    if not count:
-        return rows.limit(0)
-    fetched = candidates(rows, new_keys, keys)
-    return fetched.rows if fetched.few_keys else lookup_join(fetched.rows, new_keys, keys, "inner")
-
-
-def _shuffled_anti_join(found: Candidates, keys: Sequence[str], stored_once: bool) -> DataFrame:
-    rows, known = found.batch, found.rows
-    offered = key_columns(rows, keys)
-    is_hot = hot_key_test(offered if stored_once else offered.union(known))
-    if is_hot is not None and not stored_once:
-        # Other repeats do no harm, and removing them all would cost a shuffle of its own.
-        known = known.where(~is_hot).union(known.where(is_hot).distinct())
-    return salted_join(_pin_keys(rows, keys), known, keys, "left_anti", is_hot, found.never_null)
-
-
-def _pin_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The same rows, with their keys passed through a generator.
-
-    The optimizer moves an anti join as early as it can, but not past that. It would otherwise
-    hash each row again wherever the join needs its key, and shuffle the hot keys that an
-    aggregation or window has already removed.
+    table stays in the shared folder.
     """
-    keys = resolve_names(rows.columns, keys)
-    others = [quoted(name) for name in rows.columns if name not in keys]
-    pinned = rows.selectExpr(*others, f"inline(array(struct({', '.join(map(quoted, keys))})))")
-    return pinned.select(*columns(rows.columns))
+    join = _AntiJoin(rows, stored, keys, values, latest_by, stored_once)
+    if join.few_keys:
+        return join.for_few_keys()
+    if is_small(join.known):
+        return join.plain()
+    if is_external(join.known) or join.is_mostly_payload():
+        return join.keys_first(scratch or Scratch(rows.sparkSession))
+    return join.shuffled()
+
+
+class _AntiJoin:
+    """The batch's ``rows``, the compared columns of the ``known`` rows, and the plans for them."""
+
+    def __init__(
+        self,
+        rows: DataFrame,
+        stored: DataFrame,
+        keys: Sequence[str],
+        values: Sequence[str],
+        latest_by: str | None,
+        stored_once: bool,
+    ):
+        self.compared = resolve_names(rows.columns, [*keys, *values])
+        self.keys = resolve_names(rows.columns, keys or values)
+        self.has_values = bool(values)
+        ranked = bool(latest_by and values)
+        self.once_per_key = stored_once or ranked
+
+        needed = stored if ranked else key_columns(stored, self.compared)
+        found = candidates(needed, rows, self.keys)
+        counted = latest_per_key(found.rows, keys, latest_by, values) if ranked else found.rows
+        self.rows, self.known = found.batch, key_columns(counted, self.compared)
+        self.few_keys, self.never_null = found.few_keys, found.never_null
+
+    def is_mostly_payload(self) -> bool:
+        """Whether the columns that are not compared would be the greater part of a shuffle."""
+        ratio = KEYS_FIRST_WIDTH_WITH_VALUES if self.has_values else KEYS_FIRST_WIDTH
+        compared_bytes = estimated_bytes(key_columns(self.rows, self.compared))
+        return estimated_bytes(self.rows) > max(ratio * compared_bytes, estimated_bytes(self.known))
+
+    def plain(self) -> DataFrame:
+        return key_join(self.rows, self.known, self.compared, "left_anti")
+
+    def for_few_keys(self) -> DataFrame:
+        known = self.known.distinct()
+        # Only the keys were measured, not the versions that the table holds of them.
+        if self.keys == self.compared:
+            known = F.broadcast(known)
+        return key_join(self._pinned_rows(), known, self.compared, "left_anti", self.never_null)
+
+    def keys_first(self, scratch: Scratch) -> DataFrame:
+        """Reads the table once. Copies of a key are merged before the shuffle, so none is hot."""
+        offered = key_columns(self.rows, self.compared).withColumn("_known", F.lit(False))
+        verdicts = (
+            offered.union(self.known.withColumn("_known", F.lit(True)))
+            .groupBy(*columns(self.compared))
+            .agg(F.bool_or("_known").alias("_known"))
+        )
+        new, count = scratch.store(verdicts.where("NOT _known").drop("_known"))
+        if not count:
+            return self.rows.limit(0)
+        fetched = candidates(self.rows, new, self.keys)
+        if fetched.few_keys and self.keys == self.compared:
+            return fetched.rows
+        return lookup_join(fetched.rows, new, self.compared, "inner")
+
+    def shuffled(self) -> DataFrame:
+        known, is_hot = self.known, self._hot_key_test(self.keys)
+        if is_hot is not None and self.keys != self.compared:
+            # Values are costly to read, and can only be hot where their key is.
+            is_hot = self._hot_key_test(self.compared)
+        if is_hot is not None and not self.once_per_key:
+            # Other repeats do no harm, and removing them all would cost a shuffle of its own.
+            known = known.where(~is_hot).union(known.where(is_hot).distinct())
+        rows = self._pinned_rows()
+        return salted_join(rows, known, self.compared, "left_anti", is_hot, self.never_null)
+
+    def _hot_key_test(self, names: Sequence[str]) -> Column | None:
+        offered, known = key_columns(self.rows, names), key_columns(self.known, names)
+        return hot_key_test(offered if self.once_per_key else offered.union(known))
+
+    def _pinned_rows(self) -> DataFrame:
+        """The rows, with their compared columns passed through a generator.
+
+        The optimizer moves an anti join as early as it can, but not past that. It would otherwise
+        hash each row again wherever the join needs its key, and shuffle the hot keys that an
+        aggregation or window has already removed.
+        """
+        others = [quoted(name) for name in self.rows.columns if name not in self.compared]
+        generated = f"inline(array(struct({', '.join(map(quoted, self.compared))})))"
+        return self.rows.selectExpr(*others, generated).select(*columns(self.rows.columns))

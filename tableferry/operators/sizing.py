@@ -29,8 +29,11 @@ ROW_BYTES = 16
 VALUE_BYTES = 8
 # Spark assumes exabytes for a relation that does not tell its size, as databases do not.
 UNKNOWN_BYTES = 2**52
-# Keys are sampled at one row in a thousand. Seen under twenty times, a key is too rare to matter.
-SAMPLE_FRACTION = 0.001
+# A sample of keys needs enough of them per shuffle partition, however large the table. The bounds
+# on its fraction make up for poor estimates of size.
+SAMPLE_BYTES_PER_PARTITION = 64 * 1024
+MIN_SAMPLE_FRACTION, MAX_SAMPLE_FRACTION = 0.0001, 0.01
+# Sampled less often than this, a key is too rare to matter.
 MIN_SAMPLED_ROWS = 20
 
 
@@ -122,11 +125,14 @@ def hot_key_test(values: DataFrame) -> Column | None:
 
     There cannot be more of them than twice the partitions, whatever the number of rows.
     """
-    most = 2 * shuffle_partitions(values.sparkSession)
+    partitions = shuffle_partitions(values.sparkSession)
+    enough = partitions * SAMPLE_BYTES_PER_PARTITION / max(estimated_bytes(values), 1)
+    fraction = min(max(enough, MIN_SAMPLE_FRACTION), MAX_SAMPLE_FRACTION)
     fingerprint = key_fingerprint(values.columns)
     # Unlike sample(), a filter runs before the keys are worked out, which for hashes is costly.
-    sample = values.where(f"rand(1) < {SAMPLE_FRACTION}").select(fingerprint.alias("key"))
+    sample = values.where(f"rand(1) < {fraction}").select(fingerprint.alias("key"))
     frequent = sample.rollup("key").count().where(f"count >= {MIN_SAMPLED_ROWS}")
+    most = 2 * partitions
     counts = dict(frequent.orderBy(F.desc("count")).take(most + 1))
     sampled = counts.pop(None, 0)
     hot = [key for key, count in counts.items() if count * most >= sampled]

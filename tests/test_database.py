@@ -129,7 +129,7 @@ def test_a_filter_reaches_the_database(spark, numbers, target):
 def test_a_delta_asks_the_database_once_for_keys_in_range(spark, frame, numbers, conf, limit):
     conf("spark.sql.autoBroadcastJoinThreshold", limit)
     stored, scratch = DatabaseTarget(numbers, "numbers").read(spark), RecordingScratch(spark)
-    new = missing_rows(frame("id int", 99, 100), stored, ["id"], scratch)
+    new = missing_rows(frame("id int", 99, 100), stored, ["id"], scratch=scratch)
     plans = scratch.plans + plan_of(new)
     assert "*GreaterThanOrEqual(ID,99)" in plans
     assert plans.count("ReadSchema: struct<ID:int>") == 1

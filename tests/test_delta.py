@@ -2,9 +2,11 @@
 
 import datetime as dt
 import random
+import re
 from collections import Counter
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from tableferry import (
     CatalogTarget,
@@ -18,7 +20,7 @@ from tableferry import (
 from tableferry.operators.columns import add_row_hash
 from tableferry.operators.delta import delta_rows, target_hashes
 from tableferry.plans.backfill import catch_up
-from tests.support import bag
+from tests.support import bag, plan_of
 
 RECORDS = "k string, v string, day int"
 STORED = [("same", "a", 1), ("changed", "a", 1), ("back", "a", 1), ("back", "b", 2)]
@@ -26,6 +28,7 @@ STORED += [("gone", "a", 1), (None, "a", 1)]
 SOURCE = [("same", "a"), ("changed", "b"), ("back", "a"), ("new", "a"), ("new", "a"), (None, "a")]
 
 
+@pytest.mark.parametrize("limit", ["10m", "1k", "-1"], ids=["small", "few keys", "large"])
 @pytest.mark.parametrize("keeps_hash", [True, False], ids=["hashed target", "plain target"])
 @pytest.mark.parametrize(
     "delta, loaded",
@@ -37,8 +40,9 @@ SOURCE = [("same", "a"), ("changed", "b"), ("back", "a"), ("new", "a"), ("new",
     ],
     ids=["by key", "whole row", "any version", "latest version"],
 )
-def test_what_the_hash_covers_decides_what_is_new(frame, keeps_hash, delta, loaded):
-    stored = frame(RECORDS, *STORED)
+def test_what_the_hash_covers_decides_what_is_new(frame, conf, limit, keeps_hash, delta, loaded):
+    conf("spark.sql.autoBroadcastJoinThreshold", limit)
+    stored = frame(RECORDS, *STORED, *((f"other {n}", "a", 1) for n in range(100)))
     if keeps_hash:
         stored = add_row_hash(stored, delta.hashed or delta.keys or ["k", "v"])
     source = frame(RECORDS, *((*row, 3) for row in SOURCE))
@@ -54,10 +58,31 @@ def test_a_hash_from_the_source_is_used_as_it_is_together_with_the_key(frame):
     assert bag(new) == {(1, "a", "other"): 1, (2, "a", "h"): 1}
 
 
-def test_hashes_of_another_tool_can_be_ignored(frame):
+def test_hashes_of_another_tool_fail_the_load_unless_ignored(frame):
     source, stored = frame("k int", 1, 2), frame("k int, row_hash string", (1, "foreign"))
     new = delta_rows(source, stored, Delta(["k"], trust_stored_hash=False))
     assert bag(new.select("k")) == {2: 1}
+    with pytest.raises(SparkRuntimeException, match="row_hash is not the hash of k"):
+        delta_rows(source, stored, Delta(["k"])).collect()
+
+
+def test_a_hash_of_the_keys_is_read_but_not_shuffled(spark, as_files, conf):
+    conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+    source = spark.range(100)
+    plan = plan_of(delta_rows(source, as_files(add_row_hash(source)), Delta(["id"])))
+    shuffled = re.findall(r"\) Exchange\nInput.*", plan)
+    assert "ReadSchema: struct<id:bigint,row_hash:string>" in plan
+    assert len(shuffled) == 2 and "row_hash" not in str(shuffled)
+
+
+def test_a_key_that_was_appended_without_its_hash_is_known(frame):
+    stored = frame("k int, row_hash string", (1, None))
+    assert bag(delta_rows(frame("k int", 1, 2), stored, Delta(["k"])).select("k")) == {2: 1}
+
+
+def test_a_target_may_keep_the_hash_without_the_key(frame):
+    stored = add_row_hash(frame("k int", 1)).drop("k")
+    assert bag(delta_rows(frame("k int", 1, 2), stored, Delta(["k"])).select("k")) == {2: 1}
 
 
 @pytest.mark.parametrize(

@@ -1,7 +1,6 @@
 """Each join plan against a brute-force answer, and the shape that makes it scale."""
 
 import datetime as dt
-import math
 import random
 from collections import Counter
 from decimal import Decimal
@@ -27,9 +26,9 @@ def uncoalesced(conf):
     conf("spark.sql.adaptive.enabled", "false")
 
 
-@pytest.fixture(params=[0, math.inf], ids=["keys first", "one join"])
+@pytest.fixture(params=[True, False], ids=["keys first", "one join"])
 def either_large_plan(request, monkeypatch):
-    monkeypatch.setattr(missing, "KEYS_FIRST_RATIO", request.param)
+    monkeypatch.setattr(missing._AntiJoin, "is_mostly_payload", lambda _: request.param)
 
 
 def skewed(spark, hot_key):
@@ -43,12 +42,13 @@ def largest_share(rows):
 
 
 @pytest.mark.parametrize(
-    "limit, ratio",
-    [("10m", 0), ("6k", 0), ("-1", 0), ("-1", math.inf)],
+    "limit, either_large_plan",
+    [("10m", True), ("6k", True), ("-1", True), ("-1", False)],
+    indirect=["either_large_plan"],
     ids=["small", "few keys", "keys first", "one join"],
 )
 @pytest.mark.parametrize("keys", [["n"], ["text"], ["N", "text", "day"], ["amount", "day"]])
-def test_missing_rows_match_brute_force(frame, as_files, conf, monkeypatch, limit, ratio, keys):
+def test_missing_rows_match_brute_force(frame, as_files, conf, limit, either_large_plan, keys):
     chance = random.Random(len(keys))
     pools = {
         "n": [None, -(2**63), 0, 1, 2**63 - 2, 2**63 - 1],
@@ -65,7 +65,6 @@ def test_missing_rows_match_brute_force(frame, as_files, conf, monkeypatch, limi
         return tuple(row[list(pools).index(key.lower())] for key in keys)
 
     conf(LIMIT, limit)
-    monkeypatch.setattr(missing, "KEYS_FIRST_RATIO", ratio)
     found = missing_rows(as_files(frame(schema, *source)), as_files(frame(schema, *stored)), keys)
     known = set(map(key_of, stored))
     assert bag(found) == Counter(row for row in source if key_of(row) not in known)
@@ -86,6 +85,16 @@ def test_a_key_that_is_hot_on_both_sides_is_known(spark, uncoalesced, either_lar
     assert bag(missing_rows(rows, rows.where("NOT k <=> 7"), ["k"])) == {7: 1}
 
 
+@pytest.mark.parametrize("latest_by, new_rows", [(None, 40_000), ("v", 60_000)])
+def test_a_hot_key_may_have_many_hot_versions(
+    spark, uncoalesced, either_large_plan, latest_by, new_rows
+):
+    rows = spark.range(0, ROWS, 1, 32).selectExpr("if(id % 3 = 0, -1, id) AS k", "id % 4 AS v")
+    found = missing_rows(rows, rows.where("k >= 0 OR v < 2"), ["k"], ["v"], latest_by=latest_by)
+    assert found.count() == new_rows
+    assert largest_share(found) < 0.25
+
+
 def test_a_salted_lookup_neither_loses_nor_multiplies_rows(spark, uncoalesced):
     lookup = spark.range(-1, ROWS // 2).selectExpr("id AS k", "id * 2 AS twice")
     joined = lookup_join(skewed(spark, -1), lookup, ["k"], "left")
@@ -112,7 +121,7 @@ def test_large_sides_are_shuffled_once_and_rows_hashed_once(spark, as_files, con
     conf(LIMIT, "-1")
     rows = spark.range(100).selectExpr("id AS k", "string(id) AS payload")
     stored = as_files(add_row_hash(rows))
-    plan = plan_of(missing_rows(add_row_hash(as_files(rows)), stored, ["k", "row_hash"]))
+    plan = plan_of(missing_rows(add_row_hash(as_files(rows)), stored, ["k"], ["row_hash"]))
     assert plan.count("hashpartitioning") == 2
     assert plan.count("sha2") == 1
     assert "ReadSchema: struct<k:bigint,row_hash:string>" in plan
@@ -124,7 +133,7 @@ def test_a_full_extract_with_few_new_rows_shuffles_only_keys(spark, as_files, co
     rows = as_files(spark.range(20_000).selectExpr("id AS k", *payload))
     stored = as_files(spark.range(19_998).toDF("k"))
     with RecordingScratch(spark) as scratch:
-        found = missing_rows(rows, stored, ["k"], scratch)
+        found = missing_rows(rows, stored, ["k"], scratch=scratch)
         assert "hashpartitioning" in scratch.plans and "payload" not in scratch.plans
         assert "hashpartitioning" not in plan_of(found)
         assert "GreaterThanOrEqual(k,19998)" in plan_of(found)
