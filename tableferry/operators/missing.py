@@ -123,8 +123,8 @@ class _AntiJoin:
         return salted_join(rows, known, self.compared, "left_anti", is_hot, self.never_null)
 
     def _hot_key_test(self, names: Sequence[str]) -> Column | None:
-        offered, known = key_columns(self.rows, names), key_columns(self.known, names)
-        return hot_key_test(offered if self.once_per_key else offered.union(known))
+        sides = [self.rows] if self.once_per_key else [self.rows, self.known]
+        return hot_key_test(*(key_columns(side, names) for side in sides))
 
     def _pinned_rows(self) -> DataFrame:
         """The rows, with their compared columns passed through a generator.

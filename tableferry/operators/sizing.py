@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -120,20 +121,26 @@ class Extent:
         return cls(row_count, tuple(never_null), condition)
 
 
-def hot_key_test(values: DataFrame) -> Column | None:
-    """A test for the keys that each fill half a shuffle partition; None if ``values`` has none.
+def hot_key_test(*sides: DataFrame) -> Column | None:
+    """A test for the keys that fill half a shuffle partition of any side; None if there are none.
 
-    There cannot be more of them than twice the partitions, whatever the number of rows.
+    Each side consists of the same key columns. It cannot have more such keys than twice the
+    partitions, whatever its number of rows.
     """
-    partitions = shuffle_partitions(values.sparkSession)
+    partitions = shuffle_partitions(sides[0].sparkSession)
+    tops = [_commonest(side, partitions).selectExpr(str(n), "*") for n, side in enumerate(sides)]
+    counts = reduce(DataFrame.union, tops).collect()
+    sampled = {side: count for side, key, count in counts if key is None}
+    hot = {key for side, key, count in counts if 2 * partitions * count >= sampled[side]} - {None}
+    return key_fingerprint(sides[0].columns).isin(sorted(hot)) if hot else None
+
+
+def _commonest(values: DataFrame, partitions: int) -> DataFrame:
+    """The fingerprints that a sample shows most often, and under null the size of the sample."""
     enough = partitions * SAMPLE_BYTES_PER_PARTITION / max(estimated_bytes(values), 1)
     fraction = min(max(enough, MIN_SAMPLE_FRACTION), MAX_SAMPLE_FRACTION)
-    fingerprint = key_fingerprint(values.columns)
     # Unlike sample(), a filter runs before the keys are worked out, which for hashes is costly.
-    sample = values.where(f"rand(1) < {fraction}").select(fingerprint.alias("key"))
-    frequent = sample.rollup("key").count().where(f"count >= {MIN_SAMPLED_ROWS}")
-    most = 2 * partitions
-    counts = dict(frequent.orderBy(F.desc("count")).take(most + 1))
-    sampled = counts.pop(None, 0)
-    hot = [key for key, count in counts.items() if count * most >= sampled]
-    return fingerprint.isin(hot) if hot else None
+    sample = values.where(f"rand(1) < {fraction}")
+    counts = sample.select(key_fingerprint(values.columns).alias("key")).rollup("key").count()
+    frequent = counts.where(f"count >= {MIN_SAMPLED_ROWS}")
+    return frequent.orderBy(F.desc("count")).limit(2 * partitions + 1)
