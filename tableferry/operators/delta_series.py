@@ -14,18 +14,11 @@ from pyspark.sql import functions as F
 
 from tableferry.functions.names import column, columns, resolve_names
 from tableferry.operators.delta import Delta, as_stored
-from tableferry.operators.joins import candidates
-from tableferry.operators.missing import missing_rows
-from tableferry.scratch import Scratch
+from tableferry.operators.joins import candidates, lookup_join
 
 
 def successive_delta_rows(
-    source: DataFrame,
-    stored: DataFrame | None,
-    delta: Delta,
-    by: str,
-    stamps: Sequence[str] = (),
-    scratch: Scratch | None = None,
+    source: DataFrame, stored: DataFrame | None, delta: Delta, by: str, stamps: Sequence[str] = ()
 ) -> DataFrame:
     """What one delta load per date in the column ``by`` would append, oldest date first.
 
@@ -52,8 +45,10 @@ def successive_delta_rows(
         .agg(F.sort_array(F.collect_list("_offer")).alias("_offers"), F.max("_held").alias("_held"))
     )
     by_date = _known_by_date(F.col("_offers"), F.col("_held"))
-    known = histories.select(*keys, F.inline(by_date).alias(by, delta.hash_column))
-    return missing_rows(source, known, compared, stored_once=True, scratch=scratch)
+    known = histories.select(*keys, F.explode(by_date).alias("_known"))
+    known = known.withColumn(by, F.col("_known.date"))
+    paired = lookup_join(source, known, [*delta.keys, by], "left")
+    return paired.where(~version.eqNullSafe(F.col("_known"))).drop("_known")
 
 
 def _known_by_date(offers: Column, held: Column) -> Column:

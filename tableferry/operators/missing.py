@@ -33,19 +33,17 @@ def missing_rows(
     values: Sequence[str] = (),
     *,
     latest_by: str | None = None,
-    stored_once: bool = False,
     scratch: Scratch | None = None,
 ) -> DataFrame:
     """The ``rows``, repeats included, that no stored row equals in ``keys`` and ``values``.
 
     Null equals null. With the SQL ordering ``latest_by``, only each key's first stored row
-    counts; ties go to the greatest values. ``stored_once`` promises that ``stored`` repeats no
-    key, which spares the search for hot keys on that side.
+    counts; ties go to the greatest values.
 
     The result may rest on a table in ``scratch``, and is valid as long as that. Without one, the
     table stays in the shared folder.
     """
-    join = _AntiJoin(rows, stored, keys, values, latest_by, stored_once)
+    join = _AntiJoin(rows, stored, keys, values, latest_by)
     if join.few_keys:
         return join.for_few_keys()
     if is_small(join.known):
@@ -65,13 +63,11 @@ class _AntiJoin:
         keys: Sequence[str],
         values: Sequence[str],
         latest_by: str | None,
-        stored_once: bool,
     ):
         self.compared = resolve_names(rows.columns, [*keys, *values])
         self.keys = resolve_names(rows.columns, keys or values)
         self.has_values = bool(values)
-        ranked = bool(latest_by and values)
-        self.once_per_key = stored_once or ranked
+        self.once_per_key = ranked = bool(latest_by and values)
 
         needed = stored if ranked else key_columns(stored, self.compared)
         found = candidates(needed, rows, self.keys)
