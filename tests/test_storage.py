@@ -8,6 +8,7 @@ from urllib.parse import urlsplit
 import pytest
 
 from tableferry import SettingsError
+from tableferry.jobs.databases import connection_options
 from tableferry.scratch import Scratch, shared_folder
 from tableferry.session import side_by_side
 from tableferry.storage import join_uri, read_text
@@ -36,7 +37,7 @@ def test_text_is_read_from_a_path_or_a_uri(spark, tmp_path):
 
 def cluster_session(settings):
     context = Mock(master="yarn", **{"getCheckpointDir.return_value": None})
-    return Mock(conf=settings, sparkContext=context)
+    return Mock(conf=Mock(get=settings.get, getAll=settings), sparkContext=context)
 
 
 def test_a_cluster_must_name_its_shared_folder():
@@ -45,6 +46,13 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(cluster_session({}))
 
 
+def test_a_cluster_must_name_a_database_that_its_executors_reach():
+    session = cluster_session({"spark.tableferry.source.url": "jdbc:any"})
+    assert connection_options(session, "source") == {"url": "jdbc:any"}
+    with pytest.raises(SettingsError, match="spark.tableferry.target.url"):
+        connection_options(session, "target")
+
+
 def test_scratch_tables_lie_in_the_shared_folder_and_end_with_their_block(spark):
     shared = Path(urlsplit(shared_folder(spark)).path)
     with pytest.raises(ZeroDivisionError), Scratch(spark) as scratch:
