@@ -65,7 +65,7 @@ def delta_rows(
     target that does not exist yet. ``stamps`` are per-run columns, left out of "the whole row".
     With a ``scratch`` for intermediate tables, the result is valid as long as that.
     """
-    hashes_keys = delta.keys and not delta.hashed and not _has(source, delta.hash_column)
+    hashes_keys = bool(delta.keys) and not delta.hashed and not _has(source, delta.hash_column)
     source = as_stored(source, stored, delta, stamps)
     if stored is None:
         return source
@@ -80,7 +80,10 @@ def delta_rows(
         new = missing_rows(unhashed, checked, keys, scratch=scratch)
         return as_stored(new, stored, delta, stamps)
     else:
-        keys, values = [key for key in keys if _has(stored, key)], [delta.hash_column]
+        values = [delta.hash_column]
+        if hashes_keys and not delta.order_by:
+            # The hash stands in for the keys that the target does not keep.
+            keys = [key for key in keys if _has(stored, key)]
 
     if _is_bulky(source, values):
         source, stored = (add_row_hash(rows, values, _DIGEST) for rows in (source, stored))

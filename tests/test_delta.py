@@ -114,6 +114,8 @@ def test_impossible_comparisons_are_refused(frame):
         delta_rows(frame("k int"), None, Delta(["typo"]))
     with pytest.raises(SchemaMismatch):
         delta_rows(frame("k int"), frame("other int"), Delta())
+    with pytest.raises(SchemaMismatch):
+        delta_rows(frame("k int, v int"), frame("v int, row_hash string"), Delta(["k"], ["v"]))
 
 
 @pytest.mark.parametrize("columns", ["at date", "at date, row_hash string"])
