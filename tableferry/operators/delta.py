@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -58,12 +59,13 @@ def delta_rows(
     delta: Delta,
     stamps: Sequence[str] = (),
     scratch: Scratch | None = None,
+    bucketed: bool = False,
 ) -> DataFrame:
     """The source rows that the target lacks, with their hash if the target keeps one.
 
     Null equals null, and source rows are not compared with each other. ``stored`` is None for a
     target that does not exist yet. ``stamps`` are per-run columns, left out of "the whole row".
-    With a ``scratch`` for intermediate tables, the result is valid as long as that.
+    ``scratch`` and ``bucketed`` are as for :func:`missing_rows`.
     """
     hashes_keys = bool(delta.keys) and not delta.hashed and not _has(source, delta.hash_column)
     source = as_stored(source, stored, delta, stamps)
@@ -73,12 +75,12 @@ def delta_rows(
         stored = stored.where(delta.target_filter)
 
     keys = resolve_names(source.columns, delta.keys)
+    missing = partial(missing_rows, latest_by=delta.order_by, bucketed=bucketed, scratch=scratch)
     if not (delta.trust_stored_hash and _has(stored, delta.hash_column)):
         values = _shared_values(source, stored, delta, stamps)
     elif hashes_keys and _has(stored, *keys):
         unhashed, checked = source.drop(delta.hash_column), _with_checked_hashes(stored, delta)
-        new = missing_rows(unhashed, checked, keys, scratch=scratch)
-        return as_stored(new, stored, delta, stamps)
+        return as_stored(missing(unhashed, checked, keys), stored, delta, stamps)
     else:
         values = [delta.hash_column]
         if hashes_keys and not delta.order_by:
@@ -88,8 +90,7 @@ def delta_rows(
     if _is_bulky(source, values):
         source, stored = (add_row_hash(rows, values, _DIGEST) for rows in (source, stored))
         values = [_DIGEST]
-    new = missing_rows(source, stored, keys, values, latest_by=delta.order_by, scratch=scratch)
-    return new.drop(_DIGEST)
+    return missing(source, stored, keys, values).drop(_DIGEST)
 
 
 def target_hashes(stored: DataFrame, delta: Delta) -> DataFrame:

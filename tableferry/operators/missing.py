@@ -33,12 +33,14 @@ def missing_rows(
     values: Sequence[str] = (),
     *,
     latest_by: str | None = None,
+    bucketed: bool = False,
     scratch: Scratch | None = None,
 ) -> DataFrame:
     """The ``rows``, repeats included, that no stored row equals in ``keys`` and ``values``.
 
     Null equals null. With the SQL ordering ``latest_by``, only each key's first stored row
-    counts; ties go to the greatest values.
+    counts; ties go to the greatest values. ``bucketed`` says that ``stored`` lies in buckets of
+    the compared columns, so that the rows are best brought to it.
 
     The result may rest on a table in ``scratch``, and is valid as long as that. Without one, the
     table stays in the shared folder.
@@ -48,7 +50,7 @@ def missing_rows(
         return join.for_few_keys()
     if is_small(join.known):
         return join.plain()
-    if is_external(join.known) or join.is_mostly_payload():
+    if not bucketed and (is_external(join.known) or join.is_mostly_payload()):
         return join.keys_first(scratch or Scratch(rows.sparkSession))
     return join.shuffled()
 

@@ -147,7 +147,8 @@ def run_load(
         rows_read = rows.count() if count_source else None
 
         if mode is Mode.DELTA:
-            rows = delta_rows(rows, stored, load.delta, list(load.constants), scratch)
+            stamps = list(load.constants)
+            rows = delta_rows(rows, stored, load.delta, stamps, scratch, target.is_bucketed)
         if exists and load.trim_to_target:
             rows = conform(rows, schema, fill_missing=False)
         if load.drop_repeats:

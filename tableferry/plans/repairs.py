@@ -8,6 +8,7 @@ import json
 import posixpath
 from collections import Counter
 from collections.abc import Collection, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -109,7 +110,8 @@ def compact(
         order = columns([*target.partition_columns(spark), *order_by])
         # Sorting on by input partition lets the rows of a hot key fall to several tasks.
         rows = rows_of_files(small, files).withColumn(_SPREAD, F.spark_partition_id())
-        target.replace_files(rows.orderBy(*order, _SPREAD).drop(_SPREAD), files)
+        in_order = rows.orderBy(*order, _SPREAD).drop(_SPREAD)
+        replace(target, gather=False).replace_files(in_order, files)
     return len(files)
 
 

@@ -29,6 +29,11 @@ class Target(ABC):
         """
         return False
 
+    @property
+    def is_bucketed(self) -> bool:
+        """Whether the rows lie in buckets, which a join can use in the place of a shuffle."""
+        return False
+
     @abstractmethod
     def schema(self, spark: SparkSession) -> StructType | None:
         """The table's columns, or None if it does not exist.

@@ -30,13 +30,17 @@ class CatalogTarget(Target):
     buckets: int = 0
 
     def __post_init__(self):
-        if bool(self.bucket_by) != (self.buckets > 0):
+        if bool(self.bucket_by) != self.is_bucketed:
             raise SettingsError("a bucketed target needs both its columns and a number of buckets")
 
     @property
     def address(self) -> tuple[str, ...]:
         return "catalog", self.table.lower()
 
+    @property
+    def is_bucketed(self) -> bool:
+        return self.buckets > 0
+
     def schema(self, spark: SparkSession) -> StructType | None:
         return self.read(spark).schema if spark.catalog.tableExists(self.table) else None
 

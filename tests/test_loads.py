@@ -21,7 +21,6 @@ from tableferry import (
     run_job,
     run_load,
 )
-from tableferry.operators.delta import delta_rows
 from tableferry.plans.job import Journal
 from tests.support import bag, plan_of
 
@@ -79,12 +78,18 @@ def test_widening_adds_no_hash_that_the_stored_rows_lack(spark, frame, target):
     assert bag(target.read(spark)) == {(1, None): 1, (2, "b"): 1}
 
 
-def test_a_bucketed_target_is_compared_without_being_shuffled(spark, catalog_target, conf):
+def test_a_bucketed_target_is_compared_without_being_shuffled(
+    spark, catalog_target, conf, monkeypatch
+):
     conf("spark.sql.autoBroadcastJoinThreshold", "-1")
     target = replace(catalog_target, bucket_by=["k"], buckets=8)
     target.append(spark.range(1000).toDF("k"))
-    source = spark.range(1002).selectExpr("nullif(id, -1) AS k")
-    new = delta_rows(source, target.read(spark), Delta(["k"]))
+    payload = [f"string(id + {n}) AS c{n}" for n in range(9)]
+    source, appended = spark.range(1002).selectExpr("nullif(id, -1) AS k", *payload), []
+    monkeypatch.setattr(CatalogTarget, "append", lambda _, rows, label: appended.append(rows))
+    run_load(spark, Load(source, target, "delta", delta=Delta(["k"]), trim_to_target=True))
+
+    (new,) = appended
     assert "Bucketed: true" in plan_of(new) and plan_of(new).count("hashpartitioning") == 1
     assert len(target.read(spark).inputFiles()) == 8
     assert bag(new) == {1000: 1, 1001: 1}
