@@ -57,7 +57,11 @@ def store_rows(rows: DataFrame, uri: str, counting: str = "true") -> tuple[DataF
 
 
 class Scratch:
-    """Intermediate tables that are removed when the ``with`` block ends."""
+    """Intermediate tables that are removed when the ``with`` block ends.
+
+    Without such a block they belong to the application and are removed when it ends, so that a
+    lazy result can go on reading them.
+    """
 
     def __init__(self, spark: SparkSession):
         self._spark = spark
@@ -74,4 +78,6 @@ class Scratch:
         """Write ``rows`` to the shared folder; return them as stored, and their count."""
         folder = new_work_folder(self._spark)
         self._folders.append(folder)
-        return store_rows(rows, folder.uri, counting)
+        stored = store_rows(rows, folder.uri, counting)
+        folder.remove_at_exit()
+        return stored

@@ -63,6 +63,10 @@ class FileSystem:
         """The path part of the fully qualified ``uri``, without scheme and host."""
         return self._fs.makeQualified(self._path(uri)).toUri().getPath()
 
+    def qualified(self, uri: str) -> str:
+        """``uri`` with the scheme and host that Spark would assume for it."""
+        return self._fs.makeQualified(self._path(uri)).toString()
+
     def visible_names(self, folder: str) -> list[str]:
         """The entries of a folder that Spark would read, sorted; none if it is missing."""
         return sorted(self._visible_entries(folder))
@@ -119,11 +123,14 @@ class FileSystem:
             stream.close()
 
     def write_text(self, uri: str, text: str) -> None:
+        self.write_bytes(uri, text.encode("utf-8"))
+
+    def write_bytes(self, uri: str, content: bytes) -> None:
         """Create a small file that appears whole or not at all."""
         draft = f"{uri}.{uuid.uuid4().hex}"
         stream = self._fs.create(self._path(draft))
         try:
-            stream.write(bytearray(text, "utf-8"))
+            stream.write(bytearray(content))
         finally:
             stream.close()
         self.move(draft, uri)
@@ -161,3 +168,7 @@ class OwnFolder(FileSystem):
 
     def remove(self) -> None:
         self._fs.delete(self._path(self.uri), True)
+
+    def remove_at_exit(self) -> None:
+        """Remove the folder, which must exist by now, when the application ends."""
+        self._fs.deleteOnExit(self._path(self.uri))
