@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import suppress
 
 from pyspark.sql import SparkSession
 
@@ -12,15 +13,15 @@ from tableferry.storage import read_text
 
 _PLACEHOLDER = re.compile(r"#([A-Za-z_][\w.]*)#")
 # A comma ends a pair only if another name= follows, so decimal(18,4) and sep=, stay whole.
-_PAIR_BORDER = re.compile(r",(?=\s*[\w.$ -]+=)")
+_PAIR_BORDER = re.compile(r",(?=\s*(?:[\w.$ -]|#[\w.]+#)+=)")
+# A placeholder that is a whole item of a list may stand for any number of pairs.
+_WHOLE_ITEM = re.compile(rf"(?:^|,)\s*{_PLACEHOLDER.pattern}\s*(?=,|$)")
 
 
 def split_pairs(text: str) -> dict[str, str]:
     """Read ``a=1,b=2``, which may be wrapped in double quotes as a whole."""
-    if len(text) > 1 and text[0] == text[-1] == '"':
-        text = text[1:-1]
     pairs = {}
-    for pair in filter(str.strip, _PAIR_BORDER.split(text)):
+    for pair in filter(str.strip, _PAIR_BORDER.split(_unquoted(text))):
         name, equals, value = pair.partition("=")
         if not equals:
             raise SettingsError("expected name=value pairs separated by commas")
@@ -28,6 +29,10 @@ def split_pairs(text: str) -> dict[str, str]:
     return pairs
 
 
+def _unquoted(text: str) -> str:
+    return text[1:-1] if len(text) > 1 and text[0] == text[-1] == '"' else text
+
+
 def read_properties(spark: SparkSession, location: str) -> dict[str, str]:
     """Read a Java properties file, with Java's own rules for escapes and continued lines."""
     try:
@@ -54,11 +59,11 @@ class Settings(Mapping[str, str]):
         self._variables = {name: str(value) for name, value in variables.items()}
         self._given = {name: str(value) for name, value in values.items()}
         self._values = {"dataSet": "", **self._given}
-        for layer in ("readerOptions", "dwsVars"):
-            for name, value in split_pairs(self._raw(layer)).items():
-                # A pair such as user=#user# hands on the earlier layer's value.
-                if value != f"#{name}#":
-                    self._values[name] = value
+        # Either list may use what the other defines, or what only one dataset's view will.
+        for layer in ("dwsVars", "readerOptions"):
+            with suppress(SettingsError):
+                self._add_layer(layer)
+        self._add_layer("dwsVars")
 
     def __getitem__(self, name: str) -> str:
         return self._resolve(name, ())
@@ -82,9 +87,9 @@ class Settings(Mapping[str, str]):
         """The first of these settings that is not blank."""
         return next(filter(None, (self.get(name, "").strip() for name in names)), None)
 
-    def names(self, name: str) -> tuple[str, ...]:
-        """A comma-separated list."""
-        return tuple(filter(None, map(str.strip, self.get(name, "").split(","))))
+    def names(self, name: str, separator: str = ",") -> tuple[str, ...]:
+        """A list, without its blank items."""
+        return tuple(filter(None, map(str.strip, self.get(name, "").split(separator))))
 
     def flag(self, name: str, default: bool = False) -> bool:
         value = (self.text(name) or str(default)).lower()
@@ -101,10 +106,11 @@ class Settings(Mapping[str, str]):
         return int(value)
 
     def pairs(self, name: str) -> dict[str, str]:
-        """A list of pairs. It is split before it is filled, so variables may hold commas."""
-        if _PLACEHOLDER.fullmatch(self._raw(name).strip()):
-            return split_pairs(self[name])
-        return {key: self._fill(value, ()) for key, value in split_pairs(self._raw(name)).items()}
+        """A list of pairs, with placeholders for names, for values or for several whole pairs.
+
+        It is split before its names and values are filled, so variables may hold commas.
+        """
+        return self._pairs(name, lambda value: self._fill(value, ()), ())
 
     def options(self, name: str) -> dict[str, str]:
         """Like :meth:`pairs`, but an unknown ``#x#`` stays: a password can look like that."""
@@ -112,12 +118,38 @@ class Settings(Mapping[str, str]):
         def fill_known(found: re.Match) -> str:
             return self.get(found[1], found[0])
 
-        pairs = split_pairs(self._raw(name))
-        options = {key: _PLACEHOLDER.sub(fill_known, value) for key, value in pairs.items()}
+        options = self._pairs(name, lambda value: _PLACEHOLDER.sub(fill_known, value), ())
         if name == "readerOptions":
             return {key: self._variables.get(key, value) for key, value in options.items()}
         return options
 
+    def _add_layer(self, layer: str) -> None:
+        for name, value in self._pairs(layer, str, ()).items():
+            # A pair such as user=#user# hands on the earlier layer's value.
+            if value != f"#{name}#":
+                self._values[name] = value
+
+    def _pairs(self, name: str, fill: Callable[[str], str], trail: tuple[str, ...]) -> dict[str, str]:
+        if name in trail:
+            raise SettingsError(f"settings refer to each other in a circle: {', '.join(trail)}")
+        if trail and name in self._variables:
+            return split_pairs(self._variables[name])
+
+        def written_out(part: str) -> dict[str, str]:
+            return {self._fill(key, ()): fill(value) for key, value in split_pairs(part).items()}
+
+        text, pairs, done = _unquoted(self._raw(name)), {}, 0
+        for item in _WHOLE_ITEM.finditer(text):
+            inner = self._raw(item[1]).strip()
+            # Anything else after a comma is part of a value, as in a list of hosts.
+            if item[1] in self and (not inner or "=" in inner or _PLACEHOLDER.fullmatch(inner)):
+                pairs |= written_out(text[done : item.start()])
+                pairs |= self._pairs(item[1], fill, (*trail, name))
+                done = item.end()
+            elif item.start() == done:
+                raise SettingsError(f"the placeholder #{item[1]}# in {name} stands for no pairs")
+        return pairs | written_out(text[done:])
+
     def _raw(self, name: str) -> str:
         return self._variables.get(name, self._values.get(name, ""))
 

@@ -48,6 +48,35 @@ def test_a_password_may_look_like_a_placeholder():
     assert settings.options("readerOptions") == {"user": "loader", "password": "made#up#1"}
 
 
+@pytest.mark.parametrize("read", [Settings.pairs, Settings.options])
+@pytest.mark.parametrize(
+    "text, pairs",
+    [
+        ("#col#=date", {"day": "date"}),
+        ("a=b,#col#=d,x_#col#=#col#", {"a": "b", "day": "d", "x_day": "day"}),
+        ("#conn#", {"url": "u", "user": "day"}),
+        ('"a=b, #alias#,#none#,z=1"', {"a": "b", "url": "u", "user": "day", "z": "1"}),
+        ("#given#", {"p": "#col#", "q": "2"}),
+        ("hosts=a,#col#", {"hosts": "a,day"}),
+    ],
+)
+def test_placeholders_stand_for_names_values_and_whole_pairs(read, text, pairs):
+    values = {"conn": "url=u,user=#col#", "alias": "#conn#", "none": "", "list": text}
+    assert read(Settings(values, {"col": "day", "given": "p=#col#,q=2"}), "list") == pairs
+
+
+@pytest.mark.parametrize("read", [Settings.pairs, Settings.options])
+@pytest.mark.parametrize("text", ["#unknown#=1", "a=b,#unknown#=1", "#unknown#", "a=b,#list#"])
+def test_an_unknown_placeholder_for_a_name_or_a_list_is_an_error(read, text):
+    with pytest.raises(SettingsError):
+        read(Settings({"list": text}), "list")
+
+
+def test_reader_options_from_a_placeholder_are_a_layer_too():
+    values = {"a": 1, "b": 1, "readerOptions": "#conn#,#name#=3", "conn": "a=2", "dwsVars": "name=b"}
+    assert Settings({**values, "all": "#a##b#"})["all"] == "23"
+
+
 def test_blank_settings_count_as_unset():
     blanks = dict.fromkeys(["filterClause", "hashedKeyColumns", "hashedColumn", "writeMode"], " ")
     places = {"sourceTable": "a", "targetTable": "b"}
