@@ -14,10 +14,6 @@ from tableferry.scratch import Scratch
 from tableferry.storage import join_uri, lasting_id
 from tableferry.targets import FileTarget, Target
 
-# Each wave has its own folder up to the last one, which deeper waves share: a single long chain
-# must not turn into a million folders of one row.
-WAVE_FOLDER = "wave_folder"
-LAST_WAVE_FOLDER = 50
 _RAW = "_tableferry_raw"
 
 
@@ -58,14 +54,13 @@ def load_parents_first(
     """Split a self-referencing table into load waves; return how many rows are placed and held.
 
     ``by_wave`` gets the rows whose chain of parents ends at a root, with their ``wave``; loading
-    the waves in order never breaks the foreign key. It can be partitioned by ``WAVE_FOLDER``.
+    the waves in order never breaks the foreign key. Partition it by ``wave``.
     ``held`` gets orphans, cycles and the rows that hang below them.
     """
     with Scratch(rows.sparkSession) as scratch:
         waves, _ = scratch.store(assign_waves(rows, key, parent, scratch))
         placed = F.col("wave").isNotNull()
-        folder = F.least("wave", F.lit(LAST_WAVE_FOLDER))
         return (
-            by_wave.append(waves.where(placed).withColumn(WAVE_FOLDER, folder), label),
+            by_wave.append(waves.where(placed), label),
             held.append(waves.where(~placed).drop("wave"), label),
         )

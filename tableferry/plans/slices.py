@@ -8,25 +8,24 @@ from pyspark.sql import functions as F
 from tableferry.errors import LoadError
 from tableferry.functions.names import column
 
-# With more values than this, the column was surely named by mistake.
-MAX_SLICES = 100_000
 
-
-def slice_names(rows: DataFrame, by: str) -> list[str]:
+def slice_names(rows: DataFrame, by: str, at_most: int | None = None) -> list[str]:
     """The distinct values of the column ``by``, in order and as text.
 
-    As text, dates and times reach Python and come back without meeting a time zone.
+    As text, dates and times reach Python and come back without meeting a time zone. With
+    ``at_most``, more values than that are an error: the column was probably named by mistake.
     """
     in_order = rows.select(column(by)).distinct().orderBy(column(by))
-    names = [name for (name,) in in_order.select(column(by).cast("string")).take(MAX_SLICES + 1)]
+    texts = in_order.select(column(by).cast("string"))
+    names = [name for (name,) in (texts.collect() if at_most is None else texts.take(at_most + 1))]
     if None in names:
         raise LoadError(f"some rows have no {by}; filter them out or give them one")
-    if len(names) > MAX_SLICES:
+    if at_most is not None and len(names) > at_most:
         raise LoadError(f"{by} has too many values to load them one by one")
     return names
 
 
-def extract_dates(rows: DataFrame, by: str) -> dict[str, Column]:
+def extract_dates(rows: DataFrame, by: str, at_most: int | None = None) -> dict[str, Column]:
     """The dates or times in the column ``by``, oldest first: each as text and as a constant."""
     date_type = rows.select(column(by)).schema[0].dataType
-    return {date: F.lit(date).cast(date_type) for date in slice_names(rows, by)}
+    return {date: F.lit(date).cast(date_type) for date in slice_names(rows, by, at_most)}
