@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,12 +20,25 @@ from pyspark.sql.types import (
 )
 
 from tableferry.functions.dates import utc_wall_clock
-from tableferry.functions.names import column, columns
+from tableferry.functions.names import column, quoted
 
 NULL_MARK = "N"
 NESTED_TYPES = (StructType, ArrayType, MapType)
 
 
+@dataclass(frozen=True)
+class HashRecord:
+    """Says that ``column`` holds the :func:`row_hash` of the names and types in ``covers``."""
+
+    column: str
+    covers: str
+
+    @classmethod
+    def of(cls, name: str, fields: Iterable[StructField]) -> HashRecord:
+        covered = (f"{quoted(field.name)} {field.dataType.simpleString()}" for field in fields)
+        return cls(name.lower(), ", ".join(covered).lower())
+
+
 def row_hash(fields: Iterable[StructField]) -> Column:
     """SHA-256 of the given columns as 64 hex digits, never null.
 
@@ -36,10 +50,16 @@ def row_hash(fields: Iterable[StructField]) -> Column:
     return F.coalesce(F.sha2(F.concat(*encoded), 256), F.lit(""))
 
 
-def key_fingerprint(keys: Iterable[str]) -> Column:
+def short_digest(full: Column) -> Column:
+    """The first 128 bits of a :func:`row_hash`: a quarter of its size, and as safe to join on."""
+    return F.coalesce(F.unhex(F.substring(full, 1, 32)), F.lit(b""))
+
+
+def key_fingerprint(keys: Iterable[str | Column]) -> Column:
     """A fast 64-bit hash of key columns, for uses that can bear a rare collision."""
+    values = [column(key) if isinstance(key, str) else key for key in keys]
     # xxhash64 skips nulls, so on its own it would confuse (a, null) with (null, a).
-    return F.xxhash64(*(part for key in columns(keys) for part in (key, key.isNull())))
+    return F.xxhash64(*(part for value in values for part in (value, value.isNull())))
 
 
 def _encode(value: Column, kind: DataType) -> Column:

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StringType, StructType
+from pyspark.sql.types import DataType, StringType, StructField, StructType
 
 from tableferry.errors import SchemaMismatch
 from tableferry.functions.casting import checked_cast, lenient_cast, padded_width, same_type
@@ -101,6 +102,18 @@ def conform(rows: DataFrame, schema: StructType, fill_missing: bool = True) -> D
     return typed.select(*selected)
 
 
+def added_fields(fields: Sequence[StructField], schema: StructType) -> list[StructField]:
+    """New columns for a table, each with a comment that tells how wide the table was before."""
+    comment = {"comment": f"added to a table of {len(schema)} columns"}
+    return [StructField(field.name, field.dataType, metadata=comment) for field in fields]
+
+
+def earlier_widths(schema: StructType) -> list[int]:
+    """How many columns a table had each time that it gained :func:`added_fields`, ascending."""
+    comments = "\n".join(str(field.metadata.get("comment")) for field in schema)
+    return sorted(set(map(int, re.findall(r"added to a table of (\d+) columns", comments))))
+
+
 def flatten(rows: DataFrame, items: str, position: str) -> DataFrame:
     """Spread the list ``items`` over one row per element, and structs over one column per field.
 

@@ -1,26 +1,29 @@
-"""The comparison behind a delta load: which source rows does the target lack?"""
+"""The comparison behind a delta load: which source rows does the target lack?
+
+A stored hash saves work but never changes the answer. It stands in for the columns that it covers
+only if the target has a record that all its hashes were computed as this load computes them.
+Hashes of another tool or of earlier settings are passed over, and the columns are compared.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from tableferry.errors import SchemaMismatch, SettingsError
-from tableferry.functions.hashing import NESTED_TYPES, row_hash
-from tableferry.functions.names import column, columns, find_name, resolve_names
-from tableferry.operators.columns import add_row_hash, cast_like
-from tableferry.operators.joins import key_columns
-from tableferry.operators.missing import missing_rows
-from tableferry.operators.versions import latest_per_key
+from tableferry.functions.hashing import NESTED_TYPES, HashRecord, row_hash, short_digest
+from tableferry.functions.names import column, columns, find_name, quoted, resolve_names
+from tableferry.operators.columns import add_row_hash, cast_like, earlier_widths
+from tableferry.operators.missing import known_rows, missing_rows
+from tableferry.operators.sizing import FIXED_WIDTH_TYPES
 from tableferry.scratch import Scratch
 
-# A target without a hash is compared by one all the same if that spares the shuffle of more
-# columns than this, or of nested ones.
-MAX_COMPARED_COLUMNS = 8
+# More columns than this are cheaper to digest than to shuffle.
+NARROW_COLUMNS = 8
 _DIGEST = "_tableferry_digest"
 
 
@@ -37,8 +40,9 @@ class Delta:
             row counts, so a value that returns is loaded again; without it all of them do.
         target_filter: An SQL predicate for the only stored rows that could match, such as recent
             partitions. It spares the scan of the rest.
-        trust_stored_hash: False ignores the stored hashes and compares the columns they would
-            cover. That is needed if another tool computed them, and faster for a load on keys.
+        trust_stored_hash: False never reads the stored hashes, and compares the columns they
+            would cover. That is needed if the source has changed how it hashes its own rows, and
+            is faster for a load on short keys.
     """
 
     keys: Sequence[str] = ()
@@ -52,6 +56,10 @@ class Delta:
         if self.order_by and not self.keys:
             raise SettingsError("an ordering of the target's versions needs key columns")
 
+    @property
+    def on_whole_rows(self) -> bool:
+        return not (self.keys or self.hashed)
+
 
 def delta_rows(
     source: DataFrame,
@@ -60,48 +68,36 @@ def delta_rows(
     stamps: Sequence[str] = (),
     scratch: Scratch | None = None,
     bucketed: bool = False,
+    record: HashRecord | None = None,
 ) -> DataFrame:
     """The source rows that the target lacks, with their hash if the target keeps one.
 
     Null equals null, and source rows are not compared with each other. ``stored`` is None for a
-    target that does not exist yet. ``stamps`` are per-run columns, left out of "the whole row".
-    ``scratch`` and ``bucketed`` are as for :func:`missing_rows`.
+    target that does not exist yet, and ``record`` is what it knows of its hashes. ``stamps`` are
+    per-run columns, left out of "the whole row". ``scratch`` and ``bucketed`` are as for
+    :func:`missing_rows`.
     """
-    hashes_keys = bool(delta.keys) and not delta.hashed and not _has(source, delta.hash_column)
-    source = as_stored(source, stored, delta, stamps)
+    rows = as_stored(source, stored, delta, stamps)
     if stored is None:
-        return source
-    if delta.target_filter:
-        stored = stored.where(delta.target_filter)
-
-    keys = resolve_names(source.columns, delta.keys)
-    missing = partial(missing_rows, latest_by=delta.order_by, bucketed=bucketed, scratch=scratch)
-    if not (delta.trust_stored_hash and _has(stored, delta.hash_column)):
-        values = _shared_values(source, stored, delta, stamps)
-    elif hashes_keys and _has(stored, *keys):
-        unhashed, checked = source.drop(delta.hash_column), _with_checked_hashes(stored, delta)
-        return as_stored(missing(unhashed, checked, keys), stored, delta, stamps)
-    else:
-        values = [delta.hash_column]
-        if hashes_keys and not delta.order_by:
-            # The hash stands in for the keys that the target does not keep.
-            keys = [key for key in keys if _has(stored, key)]
-
-    if _is_bulky(source, values):
-        source, stored = (add_row_hash(rows, values, _DIGEST) for rows in (source, stored))
-        values = [_DIGEST]
-    return missing(source, stored, keys, values).drop(_DIGEST)
-
-
-def target_hashes(stored: DataFrame, delta: Delta) -> DataFrame:
-    """The distinct keys and hashes that the target counts as known; without a hash, its keys."""
-    if delta.target_filter:
-        stored = stored.where(delta.target_filter)
-    values = [delta.hash_column] if _has(stored, delta.hash_column) else []
-    compared = [*delta.keys, *values] or stored.columns
-    if delta.order_by:
-        return key_columns(latest_per_key(stored, delta.keys, delta.order_by, values), compared)
-    return key_columns(stored, compared).distinct()
+        return rows
+    comparison = _Comparison.of(source, stored, delta, stamps, record)
+    rows = comparison.missing(rows, scratch, bucketed)
+    if delta.on_whole_rows and not comparison.by_source_hash:
+        for earlier in _before_widenings(stored, delta, _covered(rows, stored, delta, stamps)):
+            rows = earlier.missing(scratch.store(rows)[0] if scratch else rows, scratch, bucketed)
+    return rows
+
+
+def target_hashes(
+    source: DataFrame,
+    stored: DataFrame,
+    delta: Delta,
+    stamps: Sequence[str] = (),
+    record: HashRecord | None = None,
+) -> DataFrame:
+    """The distinct keys, with hashes or values, that :func:`delta_rows` compares ``source`` with."""
+    found = _Comparison.of(source, stored, delta, stamps, record)
+    return known_rows(found.stored, found.keys, found.values, found.latest_by).distinct()
 
 
 def as_stored(
@@ -111,51 +107,181 @@ def as_stored(
 
     The types come first: a timestamp that is stored as a date would look new on every run.
     """
-    keys = resolve_names(source.columns, delta.keys)
+    resolve_names(source.columns, delta.keys)
     if stored is not None:
         source = cast_like(source, stored.schema)
         if not _has(stored, delta.hash_column):
             return source.drop(delta.hash_column)
     if _has(source, delta.hash_column):
         return source
-    content = _content(source, delta, stamps)
-    hashed = add_row_hash(source, delta.hashed or keys or content, delta.hash_column)
+    hashed = add_row_hash(source, _covered(source, stored, delta, stamps), delta.hash_column)
+    content = _without(source.columns, stamps)
     return hashed.select(*columns([*content, delta.hash_column, *stamps])) if stamps else hashed
 
 
-def _with_checked_hashes(stored: DataFrame, delta: Delta) -> DataFrame:
-    """Check, as the target is read, that each stored hash is that of its row's keys.
+def computed_hashes(
+    source: DataFrame, stored: DataFrame | None, delta: Delta, stamps: Sequence[str] = ()
+) -> HashRecord | None:
+    """What the hashes that :func:`as_stored` computes cover; None if it computes none."""
+    if _has(source, delta.hash_column) or not (stored is None or _has(stored, delta.hash_column)):
+        return None
+    typed = source if stored is None else cast_like(source, stored.schema)
+    return HashRecord.of(delta.hash_column, _fields(typed, _covered(typed, stored, delta, stamps)))
+
+
+def with_comparable_hashes(
+    stored: DataFrame,
+    source: DataFrame,
+    delta: Delta,
+    stamps: Sequence[str] = (),
+    record: HashRecord | None = None,
+) -> DataFrame:
+    """The stored rows, with each hash computed anew that is null or not vouched for by ``record``."""
+    computed = computed_hashes(source, stored, delta, stamps)
+    covered = _covered(source, stored, delta, stamps)
+    if computed is None or not _has(stored, *covered):
+        return stored
+    vouched = [column(delta.hash_column)] if record == computed else []
+    anew = row_hash(_fields(stored, covered))
+    return stored.withColumn(delta.hash_column, F.coalesce(*vouched, anew))
+
+
+@dataclass(frozen=True)
+class _Comparison:
+    """The ``stored`` rows that count, and the columns in which a source row must equal one.
 
-    Equal keys then mean equal hashes, so the long hashes stay out of the shuffle. A hash of
-    anything else shows that the table was loaded under other settings, and fails the load.
+    ``hashed`` is set if the one value is a hash computed here, and lists what that covers.
     """
-    held, expected = column(delta.hash_column), row_hash(key_columns(stored, delta.keys).schema)
-    complaint = F.raise_error(
-        f"the target's {delta.hash_column} is not the hash of {', '.join(delta.keys)};"
-        " name the columns that it covers, or set trustStoredHash to false"
-    )
-    return stored.where(F.when(held != expected, complaint).otherwise(True))
+
+    stored: DataFrame
+    keys: Sequence[str]
+    values: Sequence[str]
+    latest_by: str | None = None
+    hashed: Sequence[str] = ()
+    by_source_hash: bool = False
+
+    @classmethod
+    def of(
+        cls,
+        source: DataFrame,
+        stored: DataFrame,
+        delta: Delta,
+        stamps: Sequence[str],
+        record: HashRecord | None,
+    ) -> _Comparison:
+        name, stored = delta.hash_column, _counted(stored, delta)
+        keys = resolve_names(source.columns, delta.keys)
+        covered = _covered(source, stored, delta, stamps)
+        computed = computed_hashes(source, stored, delta, stamps)
+        if delta.trust_stored_hash and _has(stored, name):
+            if computed is None:
+                return cls(stored, keys, [name], delta.order_by, by_source_hash=True)
+            if _has(stored, *covered) and (record == computed or delta.order_by):
+                # Versions that tie are ranked by their hash, whether or not it can be read.
+                stored = with_comparable_hashes(stored, source, delta, stamps, record)
+                return cls(stored, keys, [name], delta.order_by, covered)
+            if not _has(stored, *covered) and (record == computed or not delta.on_whole_rows):
+                if record not in (None, computed):
+                    raise SchemaMismatch(
+                        f"the target's {name} covers {record.covers}, and it lacks columns to"
+                        f" compare {', '.join(covered)} instead"
+                    )
+                if not (delta.hashed or delta.order_by):
+                    # The hash stands in for the keys that the target does not keep.
+                    keys = [key for key in keys if _has(stored, key)]
+                return cls(stored, keys, [name], delta.order_by)
+
+        if delta.on_whole_rows and not (covered := [c for c in covered if _has(stored, c)]):
+            raise SchemaMismatch("the source and the target have no column in common")
+        return cls(stored, keys, _without(covered, keys), delta.order_by)
+
+    def missing(self, rows: DataFrame, scratch: Scratch | None, bucketed: bool) -> DataFrame:
+        """The rows that equal no stored one. Bulky columns are joined by a digest of 16 bytes."""
+        stored, keys, values = self.stored, self.keys, self.values
+        # Short keys let scans skip rows. Ranking and buckets need the keys whatever their width.
+        ranked = bool(self.latest_by and values)
+        long_keys = [] if ranked or bucketed else _of_any_width(rows, keys)
+        if self.hashed:
+            keys = _without(keys, [key for key in long_keys if find_name(self.hashed, key)])
+            digests = [column(values[0])] * 2
+        elif not bucketed and _is_bulky(rows, [*long_keys, *values]) or _is_nested(rows, values):
+            keys = _without(keys, long_keys)
+            digests = [row_hash(_fields(side, [*long_keys, *values])) for side in (rows, stored)]
+        else:
+            digests = []
+        if digests:
+            rows = rows.withColumn(_DIGEST, short_digest(digests[0]))
+            stored, values = stored.withColumn(_DIGEST, short_digest(digests[1])), [_DIGEST]
+        return missing_rows(
+            rows,
+            stored,
+            keys,
+            values,
+            latest_by=self.latest_by if ranked else None,
+            tie_break=self.values,
+            bucketed=bucketed,
+            scratch=scratch,
+        ).drop(_DIGEST)
+
+
+def _before_widenings(
+    stored: DataFrame, delta: Delta, covered: Sequence[str]
+) -> Iterator[_Comparison]:
+    """Rows from before the target gained some columns are compared on those that it had then.
+
+    They are null in the added columns. So may later rows be, which only their hash tells apart.
+    """
+    stored = _counted(stored, delta)
+    shared = [name for name in covered if _has(stored, name)]
+    for width in reversed(earlier_widths(stored.schema)):
+        earlier = _without(shared, stored.columns[width:])
+        if not earlier or earlier == shared:
+            continue
+        stored = stored.where(" AND ".join(f"{quoted(n)} IS NULL" for n in _without(shared, earlier)))
+        if _has(stored, delta.hash_column):
+            is_later = column(delta.hash_column).eqNullSafe(row_hash(_fields(stored, shared)))
+            stored = stored.where(~is_later)
+        shared = earlier
+        yield _Comparison(stored, [], shared)
 
 
-def _shared_values(
-    source: DataFrame, stored: DataFrame, delta: Delta, stamps: Sequence[str]
+def _covered(
+    source: DataFrame, stored: DataFrame | None, delta: Delta, stamps: Sequence[str]
 ) -> list[str]:
-    """The columns, besides the keys, that a hash would cover."""
-    if delta.keys or delta.hashed:
-        return [name for name in delta.hashed if not find_name(delta.keys, name)]
-    shared = [name for name in _content(source, delta, stamps) if _has(stored, name)]
-    if not shared:
-        raise SchemaMismatch("the source and the target have no column in common")
-    return shared
+    """What a computed hash covers. A whole row is in the target's order, not in the source's."""
+    if not delta.on_whole_rows:
+        return resolve_names(source.columns, delta.hashed or delta.keys)
+    content = _without(source.columns, [delta.hash_column, *stamps])
+    if stored is None:
+        return content
+    shared = list(filter(None, (find_name(content, name) for name in stored.columns)))
+    return [*shared, *sorted(_without(content, shared), key=str.lower)]
+
+
+def _counted(stored: DataFrame, delta: Delta) -> DataFrame:
+    return stored.where(delta.target_filter) if delta.target_filter else stored
+
+
+def _is_bulky(rows: DataFrame, names: Sequence[str]) -> bool:
+    """A lone text is taken for a code or a hash, which is no longer than its digest is worth."""
+    many_texts = len(_of_any_width(rows, names)) > 1
+    return many_texts or len(names) > NARROW_COLUMNS or _is_nested(rows, names)
+
+
+def _is_nested(rows: DataFrame, names: Sequence[str]) -> bool:
+    return any(isinstance(field.dataType, NESTED_TYPES) for field in _fields(rows, names))
+
+
+def _of_any_width(rows: DataFrame, names: Sequence[str]) -> list[str]:
+    return [f.name for f in _fields(rows, names) if not isinstance(f.dataType, FIXED_WIDTH_TYPES)]
 
 
-def _is_bulky(source: DataFrame, values: Sequence[str]) -> bool:
-    kinds = [source.schema[name].dataType for name in resolve_names(source.columns, values)]
-    return len(kinds) > MAX_COMPARED_COLUMNS or any(isinstance(k, NESTED_TYPES) for k in kinds)
+def _fields(rows: DataFrame, names: Sequence[str]) -> list[StructField]:
+    return [rows.schema[name] for name in resolve_names(rows.columns, names)]
 
 
-def _content(source: DataFrame, delta: Delta, stamps: Sequence[str]) -> list[str]:
-    return [name for name in source.columns if not find_name([delta.hash_column, *stamps], name)]
+def _without(names: Sequence[str], others: Sequence[str]) -> list[str]:
+    return [name for name in names if not find_name(others, name)]
 
 
 def _has(rows: DataFrame, *names: str) -> bool:

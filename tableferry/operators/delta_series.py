@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tableferry.functions.names import column, columns, resolve_names
-from tableferry.operators.delta import Delta, as_stored
+from tableferry.operators.delta import Delta, as_stored, with_comparable_hashes
 from tableferry.operators.joins import candidates, lookup_join
 
 
@@ -25,9 +25,11 @@ def successive_delta_rows(
     Only two of a date's hashes can become the latest: the greatest, or the second if the
     greatest is skipped. So a key brings at most two offers per date, however many rows it has.
     """
+    if stored is not None:
+        stored = with_comparable_hashes(stored, source, delta, stamps)
     source = as_stored(source, stored, delta, stamps)
     found = candidates(source.limit(0) if stored is None else stored, source, delta.keys)
-    source, held, keys = found.batch, found.rows, columns(delta.keys)
+    held, keys = found.rows, columns(delta.keys)
     compared = resolve_names(source.columns, [*delta.keys, by, delta.hash_column])
     version = F.struct(column(by).alias("date"), column(delta.hash_column).alias("hash"))
 
@@ -48,7 +50,7 @@ def successive_delta_rows(
     known = histories.select(*keys, F.explode(by_date).alias("_known"))
     known = known.withColumn(by, F.col("_known.date"))
     paired = lookup_join(source, known, [*delta.keys, by], "left")
-    return paired.where(~version.eqNullSafe(F.col("_known"))).drop("_known")
+    return found.checked(paired.where(~version.eqNullSafe(F.col("_known"))).drop("_known"))
 
 
 def _known_by_date(offers: Column, held: Column) -> Column:

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tableferry.functions.names import columns, find_name, quoted, resolve_names
+from tableferry.operators.rereading import is_rereadable
 from tableferry.operators.sizing import (
     Extent,
     fits_broadcast,
@@ -59,7 +60,8 @@ def lookup_join(
     """
     if is_small(lookup):
         return key_join(rows, lookup, keys, how)
-    is_hot = hot_key_test(key_columns(rows if drawn_from is None else drawn_from, keys))
+    offered = key_columns(rows if drawn_from is None else drawn_from, keys)
+    is_hot = hot_key_test(offered, joined_to=key_columns(lookup, keys))
     return salted_join(rows, lookup, keys, how, is_hot)
 
 
@@ -68,33 +70,41 @@ class Candidates:
     """The stored rows that a batch could match: at least all those that share a key with it.
 
     Attributes:
-        batch: The batch to match them with. If its source has grown since its keys were measured,
-            rows beyond their range are left for the next load, lest they be taken for new.
         never_null: Key columns in which none of these rows is null.
         few_keys: They are exactly those, and the batch's keys were measured to fit a broadcast.
+        within: The SQL predicate that the batch's keys were measured to meet, if they were.
     """
 
     rows: DataFrame
-    batch: DataFrame
     never_null: Sequence[str] = ()
     few_keys: bool = False
+    within: str | None = None
+
+    def checked(self, unmatched: DataFrame) -> DataFrame:
+        """Fail on a row of the batch that lies outside its measured range, as it may be known."""
+        if self.within is None:
+            return unmatched
+        # Naming the task also keeps the optimizer from moving the check ahead of other filters.
+        message = "'the source changed while it was compared, as seen in task '"
+        complaint = f"raise_error({message} || spark_partition_id())"
+        return unmatched.where(f"CASE WHEN {self.within} THEN true ELSE {complaint} END")
 
 
 def candidates(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> Candidates:
     """Cut a large table down before it meets a batch, so that the cost follows the batch.
 
     The range of the batch's keys goes into the table's scan. If the keys are few, they also
-    filter what is left where it is read, and the table is not shuffled.
+    filter what is left where it is read, and the table is not shuffled. A batch that might differ
+    when it is read again tells nothing, and meets the whole table.
     """
-    if is_small(stored):
-        return Candidates(stored, batch)
+    if is_small(stored) or not is_rereadable(batch):
+        return Candidates(stored)
     offered = key_columns(batch, keys)
     extent = Extent.of(offered)
-    within, batch = stored.where(extent.condition), batch.where(extent.condition)
-    if not fits_broadcast(offered, extent.row_count):
-        return Candidates(within, batch, extent.never_null)
-    shared = key_join(within, F.broadcast(offered), keys, "left_semi", extent.never_null)
-    return Candidates(shared, batch, extent.never_null, few_keys=True)
+    rows, few_keys = stored.where(extent.condition), fits_broadcast(offered, extent.row_count)
+    if few_keys:
+        rows = key_join(rows, F.broadcast(offered), keys, "left_semi", extent.never_null)
+    return Candidates(rows, extent.never_null, few_keys, extent.condition)
 
 
 def salted_join(
@@ -110,15 +120,10 @@ def salted_join(
     The salt is the number of the row's input partition. Unlike a hash of the row, it also
     spreads identical copies; unlike a random number, it is the same when a lost task runs again.
     """
-    # Equal keys of different types have different fingerprints, so they cannot be salted.
-    if is_hot is None or _key_types(rows, keys) != _key_types(lookup, keys):
+    if is_hot is None:
         return key_join(rows, lookup, keys, how, never_null)
     salts = SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
     one_salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
     its_salts = F.when(is_hot, F.expr(f"sequence(0, {salts - 1})")).otherwise(F.lit([0]))
     salted = rows.withColumn(_SALT, one_salt), lookup.withColumn(_SALT, F.explode(its_salts))
     return key_join(*salted, [*keys, _SALT], how, [*never_null, _SALT]).drop(_SALT)
-
-
-def _key_types(rows: DataFrame, keys: Sequence[str]) -> list[str]:
-    return [rows.schema[key].dataType.simpleString() for key in resolve_names(rows.columns, keys)]

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tableferry.functions.names import column, columns, find_name, resolve_names
@@ -33,19 +33,20 @@ def winning_rows(
     stored: DataFrame,
     keys: Sequence[str],
     version: Sequence[str],
-    carry: Sequence[str] = (),
+    carry: Sequence[Column] = (),
 ) -> DataFrame:
     """The newest batch row of each key, if the key is new or the row outranks the stored one.
 
-    ``carry`` names columns of the outranked row to pass along; they are null for a new key.
-    ``stored`` has one row per key and so has the ranked batch: their join cannot be skewed.
+    A key that ``stored`` repeats counts with its greatest version. ``carry`` are aggregates over
+    the stored rows of a key to pass along, and are null for a new key. Both sides are reduced to
+    one row per key before they are shuffled, so their join cannot be skewed.
     """
     rank = F.struct(*(column(name).alias(f"rank_{n}") for n, name in enumerate(version)))
-    ranks = stored.select(*columns(keys), rank.alias("_held"), *columns(carry))
-    found = candidates(ranks, batch, keys)
-    newest = newest_rows(found.batch, keys, version)
-    paired = key_join(newest, found.rows, keys, "left", found.never_null)
-    return paired.where(F.col("_held").isNull() | (rank > F.col("_held"))).drop("_held")
+    found = candidates(stored, batch, keys)
+    held = found.rows.groupBy(*columns(keys)).agg(F.max(rank).alias("_held"), *carry)
+    paired = key_join(newest_rows(batch, keys, version), held, keys, "left", found.never_null)
+    outranks = F.col("_held").isNull() | (rank > F.col("_held"))
+    return found.checked(paired.where(outranks).drop("_held"))
 
 
 def sync_with_snapshot(

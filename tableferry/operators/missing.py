@@ -3,7 +3,8 @@
 - If the stored keys are small, Spark broadcasts them.
 - If the batch's keys are few, they pick their matches out of the table where it is read.
 - If the batch's other columns weigh most, as in a full extract, keys are compared first. Then the
-  rows of the new keys are fetched, which takes no shuffle if those keys are few.
+  rows of the new keys are fetched, which takes no shuffle if those keys are few. This plan needs
+  a scratch table.
 - Otherwise each side is shuffled once, and a bucketed table not at all.
 """
 
@@ -14,8 +15,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tableferry.functions.hashing import row_hash
 from tableferry.functions.names import columns, quoted, resolve_names
 from tableferry.operators.joins import candidates, key_columns, key_join, lookup_join, salted_join
+from tableferry.operators.rereading import rereadable
 from tableferry.operators.sizing import estimated_bytes, hot_key_test, is_external, is_small
 from tableferry.operators.versions import latest_per_key
 from tableferry.scratch import Scratch
@@ -33,26 +36,46 @@ def missing_rows(
     values: Sequence[str] = (),
     *,
     latest_by: str | None = None,
+    tie_break: Sequence[str] = (),
     bucketed: bool = False,
     scratch: Scratch | None = None,
 ) -> DataFrame:
     """The ``rows``, repeats included, that no stored row equals in ``keys`` and ``values``.
 
     Null equals null. With the SQL ordering ``latest_by``, only each key's first stored row
-    counts; ties go to the greatest values. ``bucketed`` says that ``stored`` lies in buckets of
-    the compared columns, so that the rows are best brought to it.
+    counts; ties go to the greatest ``tie_break`` columns, by default the values. ``bucketed`` says
+    that ``stored`` lies in buckets of the compared columns, so the rows are best brought to it.
 
-    The result may rest on a table in ``scratch``, and is valid as long as that. Without one, the
-    table stays in the shared folder.
+    The result may rest on tables in ``scratch``, and is valid as long as that. Without one,
+    nothing is written.
     """
-    join = _AntiJoin(rows, stored, keys, values, latest_by)
-    if join.few_keys:
-        return join.for_few_keys()
+    rows = rereadable(rows, scratch) if scratch else rows
+    join = _AntiJoin(rows, stored, keys, values, latest_by, tie_break)
+    if join.found.few_keys:
+        return join.found.checked(join.for_few_keys())
     if is_small(join.known):
-        return join.plain()
-    if not bucketed and (is_external(join.known) or join.is_mostly_payload()):
-        return join.keys_first(scratch or Scratch(rows.sparkSession))
-    return join.shuffled()
+        return join.found.checked(join.plain())
+    if scratch and not bucketed and (is_external(join.known) or join.is_mostly_payload()):
+        return join.keys_first(scratch)
+    return join.found.checked(join.shuffled())
+
+
+def known_rows(
+    stored: DataFrame,
+    keys: Sequence[str],
+    values: Sequence[str],
+    latest_by: str | None,
+    tie_break: Sequence[str] = (),
+) -> DataFrame:
+    """The keys and values of the stored rows that count, as :func:`missing_rows` sees them."""
+    if latest_by and values:
+        fields = key_columns(stored, tie_break or values).schema
+        # Maps have no order, so a column that holds one ranks by its hash.
+        stand_ins = {f.name: row_hash([f]) for f in fields if "map<" in f.dataType.simpleString()}
+        stored = stored.withColumns({f"_rank_{name}": rank for name, rank in stand_ins.items()})
+        ranks = [f"_rank_{name}" if name in stand_ins else name for name in fields.names]
+        stored = latest_per_key(stored, keys, latest_by, ranks)
+    return key_columns(stored, [*keys, *values])
 
 
 class _AntiJoin:
@@ -65,6 +88,7 @@ class _AntiJoin:
         keys: Sequence[str],
         values: Sequence[str],
         latest_by: str | None,
+        tie_break: Sequence[str],
     ):
         self.compared = resolve_names(rows.columns, [*keys, *values])
         self.keys = resolve_names(rows.columns, keys or values)
@@ -72,10 +96,9 @@ class _AntiJoin:
         self.once_per_key = ranked = bool(latest_by and values)
 
         needed = stored if ranked else key_columns(stored, self.compared)
-        found = candidates(needed, rows, self.keys)
-        counted = latest_per_key(found.rows, keys, latest_by, values) if ranked else found.rows
-        self.rows, self.known = found.batch, key_columns(counted, self.compared)
-        self.few_keys, self.never_null = found.few_keys, found.never_null
+        self.rows, self.found = rows, candidates(needed, rows, self.keys)
+        self.known = known_rows(self.found.rows, keys, values, latest_by, tie_break)
+        self.never_null = self.found.never_null
 
     def is_mostly_payload(self) -> bool:
         """Whether the columns that are not compared would be the greater part of a shuffle."""
@@ -101,7 +124,7 @@ class _AntiJoin:
             .groupBy(*columns(self.compared))
             .agg(F.bool_or("_known").alias("_known"))
         )
-        new, count = scratch.store(verdicts.where("NOT _known").drop("_known"))
+        new, count = scratch.store(self.found.checked(verdicts.where("NOT _known").drop("_known")))
         if not count:
             return self.rows.limit(0)
         fetched = candidates(self.rows, new, self.keys)

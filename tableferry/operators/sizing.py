@@ -19,7 +19,7 @@ from pyspark.sql.types import (
 )
 
 from tableferry.functions.hashing import key_fingerprint
-from tableferry.functions.names import quoted
+from tableferry.functions.names import column, quoted
 
 # Types that every database orders as Spark does. Text is missing because of collations, and
 # timestamps because of zones.
@@ -121,26 +121,30 @@ class Extent:
         return cls(row_count, tuple(never_null), condition)
 
 
-def hot_key_test(*sides: DataFrame) -> Column | None:
+def hot_key_test(*sides: DataFrame, joined_to: DataFrame | None = None) -> Column | None:
     """A test for the keys that fill half a shuffle partition of any side; None if there are none.
 
     Each side consists of the same key columns. It cannot have more such keys than twice the
-    partitions, whatever its number of rows.
+    partitions, whatever its number of rows. Keys are tested in the type that they have in common
+    with each other and with ``joined_to``, so equal keys of different types fare alike.
     """
     partitions = shuffle_partitions(sides[0].sparkSession)
-    tops = [_commonest(side, partitions).selectExpr(str(n), "*") for n, side in enumerate(sides)]
-    counts = reduce(DataFrame.union, tops).collect()
+    common = reduce(DataFrame.union, sides if joined_to is None else [*sides, joined_to]).schema
+    fingerprint = key_fingerprint(column(key.name).try_cast(key.dataType) for key in common)
+    tops = [_commonest(side, fingerprint, partitions) for side in sides]
+    counts = reduce(DataFrame.union, (top.selectExpr(str(n), "*") for n, top in enumerate(tops)))
+    counts = counts.collect()
     sampled = {side: count for side, key, count in counts if key is None}
     hot = {key for side, key, count in counts if 2 * partitions * count >= sampled[side]} - {None}
-    return key_fingerprint(sides[0].columns).isin(sorted(hot)) if hot else None
+    return fingerprint.isin(sorted(hot)) if hot else None
 
 
-def _commonest(values: DataFrame, partitions: int) -> DataFrame:
+def _commonest(values: DataFrame, fingerprint: Column, partitions: int) -> DataFrame:
     """The fingerprints that a sample shows most often, and under null the size of the sample."""
     enough = partitions * SAMPLE_BYTES_PER_PARTITION / max(estimated_bytes(values), 1)
     fraction = min(max(enough, MIN_SAMPLE_FRACTION), MAX_SAMPLE_FRACTION)
     # Unlike sample(), a filter runs before the keys are worked out, which for hashes is costly.
     sample = values.where(f"rand(1) < {fraction}")
-    counts = sample.select(key_fingerprint(values.columns).alias("key")).rollup("key").count()
+    counts = sample.select(fingerprint.alias("key")).rollup("key").count()
     frequent = counts.where(f"count >= {MIN_SAMPLED_ROWS}")
     return frequent.orderBy(F.desc("count")).limit(2 * partitions + 1)

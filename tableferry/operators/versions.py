@@ -91,7 +91,8 @@ def next_versions(
 
     ``sequence`` names the delivery, and a key counts once per delivery, which bounds its
     window by the deliveries in the batch. ``stored`` holds the versions so far, with their
-    ``version_no``. Deliveries up to a key's last stored one are ignored, so a replay adds nothing.
+    ``version_no``. A delivery that is not after its key's last stored one has no place in that
+    history: unless it just repeats that version, it comes back with a null ``version_no``.
     """
     rows = latest_per_key(batch, [*keys, sequence], descending(payload))
     rows = rows.withColumn("version_no", F.lit(None).cast("int"))
@@ -103,16 +104,18 @@ def next_versions(
     is_stored = F.col("version_no").isNotNull()
     history = Window.partitionBy(*columns(keys)).orderBy(column(sequence))
     whole_key = history.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    rows = rows.withColumns(
-        {
-            "_through": F.max(F.when(is_stored, column(sequence))).over(whole_key),
-            "_versions": F.coalesce(F.max("version_no").over(whole_key), F.lit(0)),
-        }
-    ).where(is_stored | F.col("_through").isNull() | (column(sequence) > F.col("_through")))
-
     content = F.struct(*columns(payload))
+    version = F.struct(column(sequence).alias("at"), content.alias("content"), "version_no")
+    rows = rows.withColumn("_last", F.max(F.when(is_stored, version)).over(whole_key))
+    last = F.col("_last")
+    replayed = column(sequence).eqNullSafe(last.at) & content.eqNullSafe(last.content)
+    in_time = is_stored | last.at.isNull() | (column(sequence) > last.at)
+    rows = rows.where(is_stored | ~replayed).withColumn("_late", ~in_time.eqNullSafe(True))
+
+    # Late rows sort last, where they disturb neither comparisons nor numbers.
+    history = history.orderBy("_late", ~is_stored, column(sequence))
     rows = rows.withColumn("_repeat", content.eqNullSafe(F.lag(content).over(history)))
-    number = F.col("_versions") + F.row_number().over(history)
-    return rows.where(~is_stored & ~F.col("_repeat")).select(
-        *columns(batch.columns), number.alias("version_no")
+    number = F.coalesce(last.version_no, F.lit(0)) + F.row_number().over(history)
+    return rows.where(~is_stored & (F.col("_late") | ~F.col("_repeat"))).select(
+        *columns(batch.columns), F.when(~F.col("_late"), number).alias("version_no")
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tableferry.errors import SettingsError
 from tableferry.functions.names import column
 from tableferry.operators.delta_series import successive_delta_rows
-from tableferry.operators.sizing import is_external
+from tableferry.operators.rereading import rereadable
 from tableferry.plans.load import Load, Mode, extract, run_load
 from tableferry.plans.slices import extract_dates
 from tableferry.scratch import Scratch
@@ -33,8 +33,7 @@ def catch_up(
         rows = extract(spark, load)
         if through is not None:
             rows = rows.where(column(by) <= F.lit(through))
-        if is_external(rows):
-            rows, _ = scratch.store(rows)
+        rows = rereadable(rows, scratch)
 
         pending = {
             date: value

@@ -3,22 +3,24 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from enum import StrEnum
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tableferry.errors import SettingsError, TargetExists
 from tableferry.functions.names import find_name
 from tableferry.operators.columns import (
     add_constants,
+    added_fields,
     cast_columns,
     conform,
     parse_formats,
     rename_columns,
 )
-from tableferry.operators.delta import Delta, delta_rows
-from tableferry.operators.sizing import is_external
+from tableferry.operators.delta import Delta, computed_hashes, delta_rows
+from tableferry.operators.rereading import rereadable
 from tableferry.operators.watermark import Watermark
 from tableferry.plans.merges import upsert
 from tableferry.scratch import Scratch
@@ -135,20 +137,21 @@ def run_load(
     with Scratch(spark) as scratch:
         rows = extract(spark, load)
         if exists and load.widen_target:
-            _widen(load, schema.names, rows)
-        stored = target.read(spark) if exists and (mode is Mode.DELTA or load.watermark) else None
+            _widen(load, schema, rows)
+        compares = exists and (mode is Mode.DELTA or load.watermark)
+        stored = target.read_by(spark, load.delta.keys) if compares else None
         if load.watermark:
             rows, stored = _recent(load, rows, stored)
 
-        compares = exists and mode in (Mode.DELTA, Mode.UPSERT)
-        if (compares or count_source) and is_external(rows):
-            # Both take several passes, and a database is slow to ask twice and may change.
-            rows, _ = scratch.store(rows)
+        if count_source:
+            rows = rereadable(rows, scratch)
         rows_read = rows.count() if count_source else None
 
         if mode is Mode.DELTA:
-            stamps = list(load.constants)
-            rows = delta_rows(rows, stored, load.delta, stamps, scratch, target.is_bucketed)
+            compared = rows, stored, load.delta, list(load.constants)
+            record = target.hash_record(spark) if exists else None
+            rows = delta_rows(*compared, scratch, target.is_bucketed, record)
+            load = replace(load, target=target.writing_hashes(computed_hashes(*compared)))
         if exists and load.trim_to_target:
             rows = conform(rows, schema, fill_missing=False)
         if load.drop_repeats:
@@ -156,12 +159,11 @@ def run_load(
         return LoadResult(_write(rows, load, label), rows_read)
 
 
-def _widen(load: Load, known: Sequence[str], rows: DataFrame) -> None:
-    if load.mode is Mode.DELTA:
-        # A hash column full of nulls would make every stored row look unknown.
-        known = [*known, load.delta.hash_column]
+def _widen(load: Load, schema: StructType, rows: DataFrame) -> None:
+    # The source's own hashes would be null in the stored rows, and make them all look unknown.
+    known = [*schema.names, load.delta.hash_column] if load.mode is Mode.DELTA else schema.names
     if new := [rows.schema[name] for name in rows.columns if not find_name(known, name)]:
-        load.target.add_columns(rows.sparkSession, new)
+        load.target.add_columns(rows.sparkSession, added_fields(new, schema))
 
 
 def _recent(

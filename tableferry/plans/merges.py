@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tableferry.functions.names import column, columns, find_name
 from tableferry.operators.columns import cast_like
-from tableferry.operators.joins import key_join
+from tableferry.operators.joins import key_columns, key_join, lookup_join
 from tableferry.operators.merge import newest_rows, sync_with_snapshot, winning_rows
+from tableferry.operators.rereading import rereadable
 from tableferry.operators.sizing import fits_broadcast
 from tableferry.scratch import Scratch
 from tableferry.targets.base import fit_rows
@@ -25,7 +27,9 @@ def files_holding(rows: DataFrame) -> dict[str, int]:
 
 def rows_of_files(stored: DataFrame, files: Collection[str]) -> DataFrame:
     """All rows of the given files. The other files are not opened."""
-    return stored.where(F.col(FILE_COLUMN).isin(list(files))).drop(FILE_COLUMN)
+    # As one text the names reach Spark in one call. Being URIs, they hold no double quote.
+    names = ", ".join(f'r"{uri}"' for uri in files)
+    return stored.where(f"{FILE_COLUMN} IN ({names})" if files else "false").drop(FILE_COLUMN)
 
 
 def upsert(
@@ -33,44 +37,53 @@ def upsert(
 ) -> int:
     """Insert new keys and replace rows that ``batch`` outranks; return how many rows that was.
 
-    The table has one row per key, and rows rank by the ``version`` columns, null lowest. Only the
-    files that hold an outranked row are rewritten, so a batch of new keys is an append and a
-    replayed batch writes nothing. Partition a large table so that the keys still changing share
-    their files, for instance by the month in which a record was created.
+    Rows rank by the ``version`` columns, null lowest. If the table repeats a key, a row that
+    outranks all its rows replaces them all. Only the files that hold an outranked row are
+    rewritten, so a batch of new keys is an append and a replayed batch writes nothing. Files are
+    written in the order of the keys, so a batch touches only those of its own range.
     """
     spark = batch.sparkSession
     schema = target.schema(spark)
+    order = columns([*target.partition_columns(spark), *keys])
+    target = replace(target, gather=False)
     if schema is None:
-        return target.append(newest_rows(batch, keys, version))
-    batch = fit_rows(batch, schema, fill_missing=True)
+        return target.append(newest_rows(batch, keys, version).orderBy(*order))
     stored = target.read_with_files(spark)
     with Scratch(spark) as scratch:
-        winners, count = scratch.store(winning_rows(batch, stored, keys, version, [FILE_COLUMN]))
+        batch = rereadable(fit_rows(batch, schema, fill_missing=True), scratch)
+        ranks = key_columns(stored, [*keys, *version, FILE_COLUMN])
+        in_files = F.collect_set(FILE_COLUMN).alias(FILE_COLUMN)
+        winners, count = scratch.store(winning_rows(batch, ranks, keys, version, [in_files]))
         if not count:
             return 0
-        files = files_holding(winners)
+        files = files_holding(winners.select(F.explode(FILE_COLUMN).alias(FILE_COLUMN)))
+        touched = rows_of_files(stored, files)
         outranked = winners.where(F.col(FILE_COLUMN).isNotNull()).select(*columns(keys))
         if fits_broadcast(outranked, sum(files.values())):
-            outranked = F.broadcast(outranked)
-        kept = key_join(rows_of_files(stored, files), outranked, keys, "left_anti")
-        target.replace_files(kept.unionByName(winners.drop(FILE_COLUMN)), files)
+            kept = key_join(touched, F.broadcast(outranked), keys, "left_anti")
+        else:
+            kept = lookup_join(touched, outranked, keys, "left_anti")
+        target.replace_files(kept.unionByName(winners.drop(FILE_COLUMN)).orderBy(*order), files)
     return count
 
 
 def add_to_totals(
-    target: FileTarget, increments: DataFrame, keys: Sequence[str], label: str
+    target: FileTarget, increments: DataFrame, keys: Sequence[str], label: str, keep: str = "true"
 ) -> int:
-    """Add counts and sums to those stored under the same keys, once per ``label``."""
+    """Add counts and sums to those stored under the same keys, once per ``label``.
+
+    Only the totals that then meet the SQL predicate ``keep`` stay.
+    """
     stored = target.read_if_exists(increments.sparkSession)
     if stored is None:
-        return target.append(increments, label)
+        return target.append(increments.where(keep), label)
     sums = [
         F.sum(column(field.name)).cast(field.dataType).alias(field.name)
         for field in increments.schema
         if not find_name(keys, field.name)
     ]
     totals = stored.unionByName(increments).groupBy(*columns(keys)).agg(*sums)
-    return target.overwrite(totals, label)
+    return target.overwrite(totals.where(keep), label)
 
 
 def sync_snapshot(target: FileTarget, snapshot: DataFrame, keys: Sequence[str]) -> int:

@@ -13,8 +13,10 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tableferry.functions.hashing import HashRecord
 from tableferry.functions.names import column, columns
 from tableferry.operators.columns import add_row_hash
+from tableferry.operators.joins import key_columns
 from tableferry.operators.merge import first_copies
 from tableferry.operators.versions import mark_superseded
 from tableferry.plans.merges import files_holding, rows_of_files
@@ -77,6 +79,7 @@ def remove_duplicates(
     ``within`` is an SQL predicate on the other columns, such as the dates of a doubled load. Only
     the files with such rows are then rewritten. Returns the number of rows written.
     """
+    target = target.rewriting(spark)
     if within is None:
         return target.overwrite(first_copies(target.read(spark), batch))
     stored = target.read_with_files(spark)
@@ -88,7 +91,10 @@ def backfill_hashes(
     spark: SparkSession, target: FileTarget, covered: Sequence[str], name: str = "row_hash"
 ) -> int:
     """Give every stored row the hash that a delta load would compute; return the table's size."""
-    return target.overwrite(add_row_hash(target.read(spark), covered, name))
+    stored = target.read(spark)
+    fields = key_columns(stored, covered or stored.drop(name).columns).schema
+    hashed = add_row_hash(stored, fields.names, name)
+    return target.writing_hashes(HashRecord.of(name, fields)).overwrite(hashed)
 
 
 def compact(
@@ -111,7 +117,7 @@ def compact(
         # Sorting on by input partition lets the rows of a hot key fall to several tasks.
         rows = rows_of_files(small, files).withColumn(_SPREAD, F.spark_partition_id())
         in_order = rows.orderBy(*order, _SPREAD).drop(_SPREAD)
-        replace(target, gather=False).replace_files(in_order, files)
+        replace(target.rewriting(spark), gather=False).replace_files(in_order, files)
     return len(files)
 
 
@@ -122,5 +128,6 @@ def _move_out(
     # A rerun after a stop between the two writes finds the same files, and so the same label.
     label = hashlib.sha256(json.dumps([reason, sorted(files)], default=str).encode()).hexdigest()
     moved = keep_in.append(marked.where(F.col(_LEAVES)).drop(_LEAVES), label)
-    target.replace_files(marked.where(~F.col(_LEAVES)).drop(_LEAVES), files)
+    staying = marked.where(~F.col(_LEAVES)).drop(_LEAVES)
+    target.rewriting(marked.sparkSession).replace_files(staying, files)
     return moved

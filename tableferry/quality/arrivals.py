@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tableferry.functions.names import column, columns
-from tableferry.scratch import new_work_folder, store_rows
+from tableferry.scratch import Scratch
 
 # An extract is short if it has less than this share of its expected rows.
 SHORT_SHARE = 0.5
@@ -60,7 +60,7 @@ def forecast_volumes(
     ``groups`` lists each group once, so that one without any rows on a day is noticed.
     """
     per_day = rows.groupBy(column(group).alias("group"), column(day).alias("day")).count()
-    counts, _ = store_rows(per_day, new_work_folder(rows.sparkSession).uri)
+    counts, _ = Scratch(rows.sparkSession).store(per_day)
     listed = groups.select(column(group).alias("group"))
     in_training = F.col("day") <= F.lit(train_through)
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tableferry.functions.names import column, columns
 from tableferry.operators.columns import cast_like
 from tableferry.operators.joins import lookup_join
-from tableferry.scratch import new_work_folder, store_rows
+from tableferry.scratch import Scratch
 
 # Low enough to name one of two equally good candidates, too high to pick one of a crowd.
 MIN_CONFIDENCE = 0.4
@@ -86,7 +86,7 @@ def link_records(
     whole_row = _view(names, None)
     equals = _lookalikes(source, key, [whole_row])
     compared = lookup_join(stored.withColumn("_view", whole_row), equals, ["_view"], "left")
-    compared, _ = store_rows(compared.distinct(), new_work_folder(stored.sparkSession).uri)
+    compared, _ = Scratch(stored.sparkSession).store(compared.distinct())
     found = F.col("_candidate").isNotNull()
     unchanged = compared.where(found).select(
         *content, "_candidate", (1 / F.col("_ties")).alias("_confidence")

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import posixpath
 import re
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from itertools import chain
 from pathlib import Path
 from urllib.parse import unquote
 
@@ -53,6 +55,7 @@ class FileSystem:
     """Listing, moving and small text files on the file system that holds ``uri``."""
 
     def __init__(self, spark: SparkSession, uri: str):
+        self._jvm = spark._jvm
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._path(spark_uri(uri)).getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -93,6 +96,16 @@ class FileSystem:
             for below in self.partition_folders(join_uri(folder, name), depth - 1)
         ]
 
+    def files_below(self, folder: str) -> list[str]:
+        """The data files of a table's folder and of its partition folders."""
+        entries = {name: join_uri(folder, name) for name in self._visible_entries(folder)}
+        below = _in_threads(self.files_below, [uri for name, uri in entries.items() if "=" in name])
+        return [*(uri for name, uri in entries.items() if "=" not in name), *chain(*below)]
+
+    def size(self, uri: str) -> int:
+        """The bytes of a file, or of all files in a folder."""
+        return self._fs.getContentSummary(self._path(uri)).getLength()
+
     def make_folder(self, uri: str) -> None:
         self._fs.mkdirs(self._path(uri))
 
@@ -107,13 +120,9 @@ class FileSystem:
 
         Sources that are gone are skipped, so a merge that was stopped can be run again.
         """
-        threads = min(MAX_MOVING_THREADS, len(moves) // MOVES_PER_THREAD)
-        if threads <= 1:
-            for source, destination in moves.items():
-                self._merge_entry(source, destination)
-            return
-        with ThreadPoolExecutor(threads) as pool:
-            list(pool.map(self._merge_entry, moves.keys(), moves.values()))
+        pending = list(moves.items())
+        while pending:
+            pending = list(chain(*_in_threads(lambda move: self._merge_entry(*move), pending)))
 
     def read_text(self, uri: str) -> str:
         stream = self._fs.open(self._path(uri))
@@ -138,24 +147,31 @@ class FileSystem:
     def _visible_entries(self, folder: str) -> Iterator[str]:
         if not self.exists(folder):
             return
+        # Joined in the JVM, all names arrive in one call however many there are.
         entries = self._fs.listStatus(self._path(folder))
-        for index in range(len(entries)):
-            name = entries[index].getPath().getName()
-            if not _HIDDEN_NAME.match(name):
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        listed = getattr(self._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(paths)
+        for path in filter(None, listed.mkString("\0").split("\0")):
+            if not _HIDDEN_NAME.match(name := posixpath.basename(path)):
                 yield name
 
-    def _merge_entry(self, source: str, destination: str) -> None:
+    def _merge_entry(self, source: str, destination: str) -> list[tuple[str, str]]:
+        """Make one move. If both sides are folders, return the moves of the entries instead."""
         if not self.exists(source):
-            return
+            return []
         if not self.exists(destination):
             self.move(source, destination)
         elif self._fs.isDirectory(self._path(source)):
-            for name in self.visible_names(source):
-                self._merge_entry(join_uri(source, name), join_uri(destination, name))
+            names = self.visible_names(source)
+            return [(join_uri(source, name), join_uri(destination, name)) for name in names]
         else:
             # An object store moves by copying, and a stop left this copy's original behind.
             folder, _, name = destination.rpartition("/")
             self.move(source, f"{folder}/.{name}.{uuid.uuid4().hex}")
+        return []
+
+    def _delete_file(self, uri: str) -> None:
+        self._fs.delete(self._path(uri), False)
 
 
 class OwnFolder(FileSystem):
@@ -172,3 +188,26 @@ class OwnFolder(FileSystem):
     def remove_at_exit(self) -> None:
         """Remove the folder, which must exist by now, when the application ends."""
         self._fs.deleteOnExit(self._path(self.uri))
+
+
+class OwnFiles:
+    """Data files that this run wrote, known by their names, each of which holds a random id."""
+
+    def __init__(self):
+        self._names: set[str] = set()
+
+    def claim(self, written: OwnFolder) -> None:
+        self._names.update(map(posixpath.basename, written.files_below(written.uri)))
+
+    def remove_from(self, files: FileSystem, folder: str) -> None:
+        """Delete those of them that now lie in ``folder``, and no other file there."""
+        own = [uri for uri in files.files_below(folder) if posixpath.basename(uri) in self._names]
+        _in_threads(files._delete_file, own)
+
+
+def _in_threads(call: Callable, items: Sequence) -> list:
+    threads = min(MAX_MOVING_THREADS, len(items) // MOVES_PER_THREAD)
+    if threads <= 1:
+        return list(map(call, items))
+    with ThreadPoolExecutor(threads) as pool:
+        return list(pool.map(call, items))

@@ -6,12 +6,17 @@ from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tableferry.errors import SchemaMismatch
-from tableferry.functions.names import find_name
+from tableferry.functions.hashing import HashRecord
+from tableferry.functions.names import find_name, quoted, resolve_names
 from tableferry.operators.columns import conform
 
+# How Spark spells null, and empty text too, in the name of a partition folder.
+NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+EMPTY_PARTITION = "empty text in a partition column would be stored as null"
+
 
 class Target(ABC):
     """A table that loads write to, one writer at a time. The first write creates it."""
@@ -53,6 +58,10 @@ class Target(ABC):
     def overwrite(self, rows: DataFrame) -> int:
         """Replace all rows with ``rows``; return their number."""
 
+    def read_by(self, spark: SparkSession, keys: Sequence[str]) -> DataFrame:
+        """The table's rows, read in the way that best suits a comparison on ``keys``."""
+        return self.read(spark)
+
     def read_if_exists(self, spark: SparkSession) -> DataFrame | None:
         return None if self.schema(spark) is None else self.read(spark)
 
@@ -60,6 +69,14 @@ class Target(ABC):
         """Whether an append with this label is known to have committed."""
         return False
 
+    def hash_record(self, spark: SparkSession) -> HashRecord | None:
+        """What all hashes in the table are known to cover, if it keeps such a record."""
+        return None
+
+    def writing_hashes(self, record: HashRecord | None) -> Target:
+        """This target, for writing rows whose hashes are all as ``record`` says."""
+        return self
+
     def add_columns(self, spark: SparkSession, fields: Sequence[StructField]) -> None:
         """Give the table further columns, null in its stored rows.
 
@@ -69,6 +86,13 @@ class Target(ABC):
         raise SchemaMismatch(f"have the owner of {self.address[-1]} add the columns {names}")
 
 
+def unfit_for_folders(rows: DataFrame, partition_by: Sequence[str]) -> str | None:
+    """An SQL test for text that would come back from its partition folder as null, if any could."""
+    names = resolve_names(rows.columns, partition_by)
+    texts = [quoted(name) for name in names if isinstance(rows.schema[name].dataType, StringType)]
+    return " OR ".join(f"{name} IN ('', '{NULL_FOLDER}')" for name in texts) or None
+
+
 def fit_rows(rows: DataFrame, schema: StructType, fill_missing: bool) -> DataFrame:
     """Conform rows to an existing table, refusing to drop a column that nobody asked to drop."""
     extra = [name for name in rows.columns if not find_name(schema.names, name)]

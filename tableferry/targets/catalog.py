@@ -8,10 +8,10 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
-from tableferry.errors import SettingsError
+from tableferry.errors import LoadError, SettingsError
 from tableferry.functions.names import columns
 from tableferry.scratch import RowCounter
-from tableferry.targets.base import Target, fit_rows
+from tableferry.targets.base import EMPTY_PARTITION, Target, fit_rows, unfit_for_folders
 
 
 @dataclass(frozen=True)
@@ -61,6 +61,8 @@ class CatalogTarget(Target):
         schema = self.schema(rows.sparkSession)
         if schema is not None:
             rows = fit_rows(rows, schema, fill_missing=True)
+        if (unfit := unfit_for_folders(rows, self.partition_by)) and not rows.where(unfit).isEmpty():
+            raise LoadError(EMPTY_PARTITION)
         if self.buckets:
             # Otherwise every task writes a file per bucket. An overfull bucket is split again.
             rows = rows.hint("rebalance", self.buckets, *columns(self.bucket_by))

@@ -6,10 +6,11 @@ known. So Spark writes aside, and a receipt marks the write complete before any
 
 The table's folder holds these entries, which readers skip for their leading underscore::
 
-    _schema.json   the columns, which CSV, JSON, partition folders and empty tables cannot tell
+    _schema.json   the columns, which CSV, JSON, partition folders and empty tables cannot tell,
+                   and what the table's hashes cover
     _incoming/     writes that are not part of the table yet
     _loads/        the receipt of each finished write, under its label
-    _replaced/     the files that writes took out of the table; they are never deleted
+    _replaced/     the files that writes took out of the table
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from urllib.parse import quote
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
+from tableferry.functions.hashing import HashRecord
 from tableferry.storage import FileSystem, OwnFolder, join_uri
 
 SCHEMA_FILE = "_schema.json"
@@ -38,6 +40,11 @@ class Receipt:
     replaces: Sequence[str] = ()
 
 
+def declaration(schema: StructType, hashes: HashRecord | None = None) -> str:
+    """The content of a table's schema file."""
+    return json.dumps({**schema.toNullable().jsonValue(), "hashes": hashes and asdict(hashes)})
+
+
 class TableFolder:
     """The folder of one table, opened by its one writer."""
 
@@ -48,9 +55,27 @@ class TableFolder:
 
     def declared_schema(self) -> StructType | None:
         """The recorded columns; None for a missing table or one that another tool wrote."""
-        if not self.files.exists(self._at(SCHEMA_FILE)):
-            return None
-        return StructType.fromJson(json.loads(self.files.read_text(self._at(SCHEMA_FILE))))
+        declared = self._declared()
+        return StructType.fromJson(declared) if declared else None
+
+    def hash_record(self) -> HashRecord | None:
+        recorded = self._declared().get("hashes")
+        return HashRecord(**recorded) if recorded else None
+
+    def leftovers(self) -> list[str]:
+        """The folders of replaced files, and of writes that never became complete."""
+        stages = self.files.visible_names(self._at("_incoming"))
+        pending = {name for name in stages if self.files.exists(self._receipt_in_stage(name))}
+        return [
+            self._at(f"{kind}/{name}")
+            for kind in ("_replaced", "_incoming")
+            for name in self.files.visible_names(self._at(kind))
+            if name not in pending
+        ]
+
+    def aside(self, stage_name: str) -> str:
+        """Where the files that a write replaces end up."""
+        return self._at(f"_replaced/{stage_name}")
 
     def has_loaded(self, label: str) -> bool:
         return self.files.exists(self._receipt_folder(label))
@@ -67,7 +92,7 @@ class TableFolder:
     def finish_interrupted(self) -> None:
         """Finish moving in any complete write whose run was stopped."""
         for name in self.files.visible_names(self._at("_incoming")):
-            receipt = self._at(f"_incoming/{name}/{_RECEIPT_FILE}")
+            receipt = self._receipt_in_stage(name)
             if self.files.exists(receipt):
                 self._publish(name, Receipt(**json.loads(self.files.read_text(receipt))))
 
@@ -76,7 +101,7 @@ class TableFolder:
 
     def _publish(self, name: str, receipt: Receipt) -> None:
         """Safe to repeat from any point."""
-        stage, aside = self._at(f"_incoming/{name}"), self._at(f"_replaced/{name}")
+        stage, aside = self._at(f"_incoming/{name}"), self.aside(name)
         # Without this mark, a repeat would take a new partition for the old one of its name.
         all_aside = join_uri(aside, "_complete")
         if receipt.replaces and not self.files.exists(all_aside):
@@ -88,6 +113,13 @@ class TableFolder:
             self.move_in(stage, self.files.visible_names(stage))
         self.files.move(stage, self._receipt_folder(receipt.label))
 
+    def _declared(self) -> dict:
+        uri = self._at(SCHEMA_FILE)
+        return json.loads(self.files.read_text(uri)) if self.files.exists(uri) else {}
+
+    def _receipt_in_stage(self, name: str) -> str:
+        return self._at(f"_incoming/{name}/{_RECEIPT_FILE}")
+
     def _receipt_folder(self, label: str) -> str:
         return self._at(f"_loads/load-{quote(label, safe='')}")
 

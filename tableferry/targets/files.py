@@ -3,23 +3,32 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from tableferry.errors import SettingsError, TargetMissing
-from tableferry.functions.names import columns
+from tableferry.errors import LoadError, SettingsError, TargetMissing
+from tableferry.functions.hashing import HashRecord
+from tableferry.functions.names import columns, find_name
 from tableferry.scratch import RowCounter
 from tableferry.sources.files import FileSource, exact_read_options, exact_write_options
-from tableferry.storage import OwnFolder, join_uri, spark_uri
-from tableferry.targets.base import Target, fit_rows
-from tableferry.targets.commits import SCHEMA_FILE, Receipt, TableFolder
+from tableferry.storage import OwnFiles, OwnFolder, join_uri, spark_uri
+from tableferry.targets.base import (
+    EMPTY_PARTITION,
+    NULL_FOLDER,
+    Target,
+    fit_rows,
+    unfit_for_folders,
+)
+from tableferry.targets.commits import SCHEMA_FILE, Receipt, TableFolder, declaration
 
 FILE_COLUMN = "_tableferry_file"
 
+_written_in_this_run = OwnFiles()
+
 
 @dataclass(frozen=True)
 class FileTarget(Target):
@@ -31,6 +40,10 @@ class FileTarget(Target):
 
     Every task writes a file into each folder that it has rows for, which suits rows that arrive
     in order, such as extracts by date. For mixed rows, ``gather`` spends a shuffle on fewer files.
+
+    Files that a write replaces are set aside inside the table's folder. With ``keep_replaced``
+    off, those that the same run wrote are deleted instead, which keeps a stream of upserts from
+    piling up copies. Files of earlier runs are never deleted; ``leftovers`` lists them.
     """
 
     path: str
@@ -38,6 +51,8 @@ class FileTarget(Target):
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     partition_by: Sequence[str] = ()
     gather: bool = False
+    keep_replaced: bool = True
+    written_hashes: HashRecord | None = field(default=None, repr=False, compare=False)
 
     @property
     def address(self) -> tuple[str, ...]:
@@ -57,7 +72,7 @@ class FileTarget(Target):
         folder = self.open(spark)
         if self._schema(spark, folder) is None:
             declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-            folder.files.write_text(join_uri(folder.uri, SCHEMA_FILE), _as_json(declared))
+            folder.files.write_text(join_uri(folder.uri, SCHEMA_FILE), declaration(declared))
         return self
 
     def schema(self, spark: SparkSession) -> StructType | None:
@@ -83,6 +98,21 @@ class FileTarget(Target):
     def has_loaded(self, spark: SparkSession, label: str) -> bool:
         return self.open(spark).has_loaded(label)
 
+    def hash_record(self, spark: SparkSession) -> HashRecord | None:
+        return self.open(spark).hash_record()
+
+    def writing_hashes(self, record: HashRecord | None) -> FileTarget:
+        return replace(self, written_hashes=record)
+
+    def rewriting(self, spark: SparkSession) -> FileTarget:
+        """This target, for writing back only rows that it holds, unchanged."""
+        return self.writing_hashes(self.hash_record(spark))
+
+    def leftovers(self, spark: SparkSession) -> dict[str, int]:
+        """The folders that no reader or restart needs while no load runs, with their bytes."""
+        folder = TableFolder(spark, spark_uri(self.path))
+        return {uri: folder.files.size(uri) for uri in folder.leftovers()}
+
     def append(self, rows: DataFrame, label: str | None = None) -> int:
         return self.replace_files(rows, [], label)
 
@@ -93,11 +123,12 @@ class FileTarget(Target):
         folder = self.open(rows.sparkSession)
         if label and folder.has_loaded(label):
             return 0
-        rows = self._fit(rows, folder)
-        stage, count = self._stage(rows, folder, self._partitioning(folder))
+        fitted, schema = self._fit(rows, folder)
+        stage, count = self._stage(fitted, folder, self._partitioning(folder))
         root = folder.files.absolute_path(folder.uri) + "/"
         replaces = [unquote(urlsplit(uri).path).removeprefix(root) for uri in files]
-        folder.commit(stage, Receipt(label or stage.name, count, _as_json(rows.schema), replaces))
+        hashes = self._hashes_after_adding(rows, count, folder)
+        self._commit(folder, stage, schema, hashes, count, replaces, label)
         return count
 
     def overwrite(self, rows: DataFrame, label: str | None = None) -> int:
@@ -107,7 +138,7 @@ class FileTarget(Target):
             return 0
         stage, count = self._stage(rows, folder, self.partition_by or self._partitioning(folder))
         replaces = [SCHEMA_FILE, *folder.files.visible_names(folder.uri)]
-        folder.commit(stage, Receipt(label or stage.name, count, _as_json(rows.schema), replaces))
+        self._commit(folder, stage, rows.schema, self.written_hashes, count, replaces, label)
         return count
 
     def overwrite_partitions(self, rows: DataFrame) -> int:
@@ -116,23 +147,37 @@ class FileTarget(Target):
         partition_by = self._partitioning(folder)
         if not partition_by:
             raise SettingsError("only a partitioned target can be reloaded by partition")
-        rows = self._fit(rows, folder)
-        stage, count = self._stage(rows, folder, partition_by)
+        fitted, schema = self._fit(rows, folder)
+        stage, count = self._stage(fitted, folder, partition_by)
         replaces = stage.partition_folders(stage.uri, len(partition_by))
-        folder.commit(stage, Receipt(stage.name, count, _as_json(rows.schema), replaces))
+        hashes = self._hashes_after_adding(rows, count, folder)
+        self._commit(folder, stage, schema, hashes, count, replaces)
         return count
 
     def add_columns(self, spark: SparkSession, fields: Sequence[StructField]) -> None:
         """No file is rewritten: a column that a file lacks reads as null."""
         widened = StructType([*self._existing_schema(spark), *fields])
         folder = self.open(spark)
-        stage = folder.new_stage()
-        folder.commit(stage, Receipt(stage.name, 0, _as_json(widened), [SCHEMA_FILE]))
+        self._commit(folder, folder.new_stage(), widened, folder.hash_record(), 0, [SCHEMA_FILE])
 
     def partition_columns(self, spark: SparkSession) -> Sequence[str]:
         """The columns that the next write will partition by."""
         return self._partitioning(self.open(spark))
 
+    def partition_values(self, spark: SparkSession) -> list[str]:
+        """The values of the first partition column, other than null, as its folders spell them."""
+        return list(self._top_partitions(self.open(spark)))
+
+    def drop_partition(self, spark: SparkSession, value: str) -> None:
+        """Take the folder of one of the :meth:`partition_values` out of the table."""
+        folder, schema = self.open(spark), self._existing_schema(spark)
+        name = self._top_partitions(folder)[value]
+        self._commit(folder, folder.new_stage(), schema, folder.hash_record(), 0, [name])
+
+    def _top_partitions(self, folder: TableFolder) -> dict[str, str]:
+        names = {unquote(n.partition("=")[2]): n for n in folder.files.visible_names(folder.uri)}
+        return {value: name for value, name in names.items() if value not in ("", NULL_FOLDER)}
+
     def _partitioning(self, folder: TableFolder) -> Sequence[str]:
         # Spark would silently skip files that lie at another depth than the table's partitions.
         stored = folder.files.partition_columns(folder.uri)
@@ -150,23 +195,59 @@ class FileTarget(Target):
         if self.gather:
             # Unlike a repartition, this splits a large folder among several tasks.
             rows = rows.hint("rebalance", *columns(partition_by))
-        counter = RowCounter(rows)
+        unfit = unfit_for_folders(rows, partition_by)
+        misfits = RowCounter(rows, unfit) if unfit else None
+        counter = RowCounter(misfits.rows if misfits else rows)
         writer = counter.rows.write.options(**{**exact_write_options(self.format), **self.options})
         stage = folder.new_stage()
         try:
             writer.save(stage.uri, self.format, partitionBy=list(partition_by))
+            if misfits and misfits.count:
+                raise LoadError(EMPTY_PARTITION)
         except BaseException:
             stage.remove()
             raise
         return stage, counter.count
 
+    def _hashes_after_adding(
+        self, rows: DataFrame, count: int, folder: TableFolder
+    ) -> HashRecord | None:
+        """The record lasts as long as every hash that is written is vouched to be of its kind."""
+        if self.written_hashes and folder.files.partition_columns(folder.uri) is None:
+            return self.written_hashes
+        record = folder.hash_record()
+        brings_hashes = record and count and find_name(rows.columns, record.column)
+        return None if brings_hashes and self.written_hashes != record else record
+
+    def _commit(
+        self,
+        folder: TableFolder,
+        stage: OwnFolder,
+        schema: StructType,
+        hashes: HashRecord | None,
+        count: int,
+        replaces: Sequence[str],
+        label: str | None = None,
+    ) -> None:
+        if SCHEMA_FILE not in replaces and hashes != folder.hash_record():
+            replaces = [SCHEMA_FILE, *replaces]
+        if not self.keep_replaced:
+            _written_in_this_run.claim(stage)
+        receipt = Receipt(label or stage.name, count, declaration(schema, hashes), replaces)
+        folder.commit(stage, receipt)
+        if not self.keep_replaced:
+            _written_in_this_run.remove_from(folder.files, folder.aside(stage.name))
+
     def _scan(self, spark: SparkSession, schema: StructType | None) -> DataFrame:
         options = {**exact_read_options(self.format), **self.options}
         return FileSource(self.path, self.format, options, schema).read(spark)
 
-    def _fit(self, rows: DataFrame, folder: TableFolder) -> DataFrame:
+    def _fit(self, rows: DataFrame, folder: TableFolder) -> tuple[DataFrame, StructType]:
+        """The rows in the table's columns, and those columns with their comments."""
         schema = self._schema(rows.sparkSession, folder)
-        return rows if schema is None else fit_rows(rows, schema, fill_missing=True)
+        if schema is None:
+            return rows, rows.schema
+        return fit_rows(rows, schema, fill_missing=True), schema
 
     def _schema(self, spark: SparkSession, folder: TableFolder) -> StructType | None:
         declared = folder.declared_schema()
@@ -179,7 +260,3 @@ class FileTarget(Target):
         if schema is None:
             raise TargetMissing(f"there is no table at {self.path}")
         return schema
-
-
-def _as_json(schema: StructType) -> str:
-    return schema.toNullable().json()

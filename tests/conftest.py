@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 
 from tableferry import Database, FileTarget
+from tableferry.scratch import Scratch
 from tableferry.session import build_session, small_table
 from tests.odd_tables import write_odd_tables
 
@@ -32,6 +33,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -77,6 +80,18 @@ def as_files(spark, tmp_path):
     return store
 
 
+@pytest.fixture
+def scratch(spark):
+    with Scratch(spark) as tables:
+        yield tables
+
+
+@pytest.fixture(params=["10m", "1k", "-1"], ids=["small", "few keys", "large"])
+def any_size(request, conf):
+    """Broadcast limits under which tables of a hundred rows take each of the join plans."""
+    conf("spark.sql.autoBroadcastJoinThreshold", request.param)
+
+
 @pytest.fixture
 def target(tmp_path):
     return FileTarget(str(tmp_path / "target"))

@@ -4,9 +4,9 @@ import datetime as dt
 import random
 import re
 from collections import Counter
+from dataclasses import replace
 
 import pytest
-from pyspark.errors import SparkRuntimeException
 
 from tableferry import (
     CatalogTarget,
@@ -18,8 +18,9 @@ from tableferry import (
     run_load,
 )
 from tableferry.operators.columns import add_row_hash
-from tableferry.operators.delta import delta_rows, target_hashes
+from tableferry.operators.delta import computed_hashes, delta_rows, target_hashes
 from tableferry.plans.backfill import catch_up
+from tableferry.plans.repairs import backfill_hashes, compact
 from tests.support import bag, plan_of
 
 RECORDS = "k string, v string, day int"
@@ -28,8 +29,7 @@ STORED += [("gone", "a", 1), (None, "a", 1)]
 SOURCE = [("same", "a"), ("changed", "b"), ("back", "a"), ("new", "a"), ("new", "a"), (None, "a")]
 
 
-@pytest.mark.parametrize("limit", ["10m", "1k", "-1"], ids=["small", "few keys", "large"])
-@pytest.mark.parametrize("keeps_hash", [True, False], ids=["hashed target", "plain target"])
+@pytest.mark.parametrize("hashes", ["recorded", "unrecorded", "null", "foreign", "none"])
 @pytest.mark.parametrize(
     "delta, loaded",
     [
@@ -40,15 +40,18 @@ SOURCE = [("same", "a"), ("changed", "b"), ("back", "a"), ("new", "a"), ("new",
     ],
     ids=["by key", "whole row", "any version", "latest version"],
 )
-def test_what_the_hash_covers_decides_what_is_new(frame, conf, limit, keeps_hash, delta, loaded):
-    conf("spark.sql.autoBroadcastJoinThreshold", limit)
+def test_what_the_hash_covers_decides_what_is_new(frame, any_size, hashes, delta, loaded):
     stored = frame(RECORDS, *STORED, *((f"other {n}", "a", 1) for n in range(100)))
-    if keeps_hash:
+    if hashes in ("recorded", "unrecorded"):
         stored = add_row_hash(stored, delta.hashed or delta.keys or ["k", "v"])
+    elif hashes != "none":
+        stored = stored.selectExpr("*", f"if({hashes == 'null'}, NULL, md5(v)) AS row_hash")
     source = frame(RECORDS, *((*row, 3) for row in SOURCE))
-    new = delta_rows(source, stored, delta, stamps=["day"])
+    vouched = hashes in ("recorded", "null")
+    record = computed_hashes(source, stored, delta, ["day"]) if vouched else None
+    new = delta_rows(source, stored, delta, stamps=["day"], record=record)
     assert bag(new.select("k")) == Counter(loaded)
-    assert ("row_hash" in new.columns) == keeps_hash
+    assert ("row_hash" in new.columns) == (hashes != "none")
 
 
 def test_a_hash_from_the_source_is_used_as_it_is_together_with_the_key(frame):
@@ -58,21 +61,99 @@ def test_a_hash_from_the_source_is_used_as_it_is_together_with_the_key(frame):
     assert bag(new) == {(1, "a", "other"): 1, (2, "a", "h"): 1}
 
 
-def test_hashes_of_another_tool_fail_the_load_unless_ignored(frame):
-    source, stored = frame("k int", 1, 2), frame("k int, row_hash string", (1, "foreign"))
-    new = delta_rows(source, stored, Delta(["k"], trust_stored_hash=False))
-    assert bag(new.select("k")) == {2: 1}
-    with pytest.raises(SparkRuntimeException, match="row_hash is not the hash of k"):
-        delta_rows(source, stored, Delta(["k"])).collect()
+def written(spark, rows, target, **options):
+    return run_load(spark, Load(rows, target, "delta", **options)).rows_written
 
 
-def test_a_hash_of_the_keys_is_read_but_not_shuffled(spark, as_files, conf):
+def test_a_table_hashed_by_another_tool_is_carried_on(spark, frame, target, any_size):
+    target.append(spark.range(1000).selectExpr("id", "md5(string(id)) AS row_hash"))
+    for delta in Delta(["id"]), Delta(), Delta(["id"], trust_stored_hash=False):
+        written(spark, spark.range(998, 1003), target, delta=delta)
+    assert bag(target.read(spark).select("id")) == Counter(range(1003))
+    assert target.hash_record(spark) is None
+
+
+def test_recorded_hashes_are_read_and_only_their_start_is_shuffled(spark, target, conf):
     conf("spark.sql.autoBroadcastJoinThreshold", "-1")
-    source = spark.range(100)
-    plan = plan_of(delta_rows(source, as_files(add_row_hash(source)), Delta(["id"])))
+    source, delta = spark.range(100), Delta(["id"])
+    written(spark, source, target, delta=delta)
+    plan = plan_of(delta_rows(source, target.read(spark), delta, record=target.hash_record(spark)))
     shuffled = re.findall(r"\) Exchange\nInput.*", plan)
     assert "ReadSchema: struct<id:bigint,row_hash:string>" in plan
-    assert len(shuffled) == 2 and "row_hash" not in str(shuffled)
+    assert len(shuffled) == 2 and "row_hash" not in shuffled[1]
+
+
+def test_the_record_lasts_until_other_hashes_are_written(spark, frame, target):
+    written(spark, frame("k int, v int", (1, 1)), target)
+    record = target.hash_record(spark)
+    assert (record.column, record.covers) == ("row_hash", "`k` int, `v` int")
+    target.append(frame("k int, v int", (2, 2)))
+    compact(spark, target, ["k"])
+    assert written(spark, frame("k int, v int", (2, 2), (3, 3)), target) == 1
+    assert target.hash_record(spark) == record
+
+    assert written(spark, frame("k int, v int", (3, 0), (4, 4)), target, delta=Delta(["k"])) == 1
+    assert target.hash_record(spark) is None
+    assert written(spark, frame("k int, v int", (1, 1), (4, 4)), target) == 0
+    backfill_hashes(spark, target, ["k", "v"])
+    assert target.hash_record(spark) == record
+    target.append(frame("k int, v int, row_hash string", (5, 5, "foreign")))
+    assert written(spark, frame("k int, v int", (5, 5)), target) == 0
+
+
+def test_a_whole_row_is_hashed_by_name_whatever_the_order_of_the_source(spark, frame, target):
+    assert written(spark, frame("a string, b string", ("x", "y")), target) == 1
+    assert written(spark, frame("B string, a string", ("y", "x")), target) == 0
+    assert written(spark, frame("b string, a string", ("x", "y")), target) == 1
+    assert target.hash_record(spark) and len(bag(target.read(spark).select("row_hash"))) == 2
+
+
+@pytest.mark.parametrize("kind", ["files", "catalog"])
+def test_a_keyless_load_that_widens_its_target_reloads_no_row(spark, frame, target, kind):
+    target = target if kind == "files" else CatalogTarget("widened_without_keys")
+
+    def widening(schema, *rows):
+        return written(spark, frame(schema, *rows), target, widen_target=True)
+
+    assert widening("k int", 1, 2) == 2
+    assert [widening("k int, v int", (1, 5), (2, None), (3, None)) for _ in range(2)] == [1, 0]
+    assert widening("k int, v int", (3, 7)) == 1
+    assert widening("k int, w int, v int", (1, 9, 5), (3, 9, 7), (3, 9, 8)) == 1
+
+
+@pytest.mark.parametrize("width", [8, 9])
+def test_tied_versions_rank_alike_however_wide_the_rows(spark, width):
+    values = [f"c{n}" for n in range(width)]
+    stored = spark.range(40).selectExpr("id div 2 AS k", "1 AS day", *(f"id AS {c}" for c in values))
+    new = delta_rows(stored, stored, Delta(["k"], values, order_by="day desc"))
+    assert bag(new.select("c0")) == Counter(range(0, 40, 2))
+
+
+def test_versions_that_hold_maps_can_be_ranked(spark):
+    stored = spark.range(2).selectExpr("1 AS k", "id AS day", "map('n', id) AS m")
+    assert bag(delta_rows(stored, stored, Delta(["k"], ["m"], order_by="day desc"))[["day"]]) == {0: 1}
+
+
+def test_long_text_keys_of_the_target_are_not_shuffled(spark, as_files, conf):
+    conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+    feed = spark.range(100).selectExpr("hex(id) keycol", "bin(id) valuecol", "md5(hex(id)) row_hash")
+    new = delta_rows(feed, as_files(feed.where("keycol <> '7'")), Delta(["keycol", "valuecol"]))
+    of_source, of_target = re.findall(r"\) Exchange\nInput.*", plan_of(new))
+    assert "valuecol" in of_source and "valuecol" not in of_target
+    assert bag(new.select("keycol")) == {"7": 1}
+
+
+@pytest.mark.parametrize("key", ["unix_micros(current_timestamp()) + id", "xxhash64(uuid(), now())"])
+@pytest.mark.parametrize("mode", ["delta", "upsert", "backfill"])
+def test_a_source_that_differs_on_each_read_loses_no_row(spark, target, any_size, mode, key):
+    target.append(spark.range(500).selectExpr("id AS k", "1 AS day", "'h' AS row_hash"))
+    source = spark.range(5).selectExpr(f"{key} AS k", "2 AS day", "'h' AS row_hash")
+    load = Load(source, target, "delta", delta=Delta(["k"]), version=["day"])
+    if mode == "backfill":
+        catch_up(spark, load, "feed", "day")
+    else:
+        run_load(spark, replace(load, mode=mode))
+    assert bag(target.read(spark).select("day")) == {1: 500, 2: 5}
 
 
 def test_a_key_that_was_appended_without_its_hash_is_known(frame):
@@ -102,9 +183,11 @@ def test_a_target_filter_limits_the_rows_that_count_as_known(frame):
 
 def test_a_bare_ordering_ascends_and_ties_go_to_the_greatest_hash(frame):
     stored = frame("k int, row_hash string, day int", (1, "a", 1), (1, "b", 1), (1, "c", 2))
-    assert bag(target_hashes(stored, Delta(["k"], order_by="day"))) == {(1, "b"): 1}
-    assert bag(target_hashes(stored, Delta(["k"], order_by="day desc"))) == {(1, "c"): 1}
-    assert bag(target_hashes(stored.drop("row_hash"), Delta(["k"]))) == {1: 1}
+    assert bag(target_hashes(stored, stored, Delta(["k"], order_by="day"))) == {(1, "b"): 1}
+    assert bag(target_hashes(stored, stored, Delta(["k"], order_by="day desc"))) == {(1, "c"): 1}
+    assert bag(target_hashes(stored, stored.drop("row_hash"), Delta(["k"]))) == {1: 1}
+    by_value = Delta(["k"], ["day"], trust_stored_hash=False)
+    assert bag(target_hashes(stored, stored, by_value)) == {(1, 1): 1, (1, 2): 1}
 
 
 def test_impossible_comparisons_are_refused(frame):

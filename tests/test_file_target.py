@@ -2,6 +2,7 @@
 
 import datetime as dt
 import shutil
+import threading
 from collections import Counter
 from dataclasses import replace
 from decimal import Decimal
@@ -13,7 +14,16 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql.types import StructType
 
-from tableferry import FileTarget, Load, SchemaMismatch, SettingsError, TargetMissing, run_load
+from tableferry import (
+    CatalogTarget,
+    FileTarget,
+    Load,
+    LoadError,
+    SchemaMismatch,
+    SettingsError,
+    TargetMissing,
+    run_load,
+)
 from tableferry.storage import FileSystem
 from tableferry.targets.commits import TableFolder
 from tests.odd_tables import TEXTS
@@ -88,6 +98,45 @@ def test_partition_values_keep_their_type_and_place(spark, frame, target):
     assert bag(target.read(spark)) == bag(rows)
 
 
+def test_empty_text_is_refused_as_a_partition_value(spark, frame, target):
+    rows = frame("code string, k int", ("", 1), ("a", 2))
+    with pytest.raises(LoadError, match="would be stored as null"):
+        replace(target, partition_by=["code"]).append(rows)
+    assert data_files(target) == set()
+    with pytest.raises(LoadError, match="would be stored as null"):
+        CatalogTarget("by_code", partition_by=["code"]).append(rows)
+
+
+def test_files_join_an_existing_partition_from_several_threads(spark, target, monkeypatch):
+    target = replace(target, options={"maxRecordsPerFile": "1"}, partition_by=["p"])
+    rows, real_move, movers = spark.range(64).selectExpr("id", "1 AS p"), FileSystem.move, set()
+    target.append(rows.limit(1))
+
+    def move(*arguments):
+        movers.add(threading.get_ident())
+        real_move(*arguments)
+
+    monkeypatch.setattr(FileSystem, "move", move)
+    target.append(rows)
+    assert len(data_files(target)) == 65 and len(movers) > 2
+
+
+def test_only_files_of_this_run_are_deleted_when_replaced(spark, frame, target, monkeypatch):
+    frame("k int", 1).coalesce(1).write.parquet(target.path)
+    (foreign,), target = data_files(target), replace(target, keep_replaced=False)
+    for key in 2, 3:
+        target.overwrite(frame("k int", key))
+    assert [file.name for file in Path(target.path).glob("_replaced/*/part-*")] == [foreign]
+
+    abandoned = Path(target.path, "_incoming", "killed")
+    abandoned.mkdir()
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(TableFolder, "move_in", stop)
+        target.append(frame("k int", 4))
+    assert [uri for uri in target.leftovers(spark) if "_incoming" in uri] == [str(abandoned)]
+    assert bag(target.read(spark)) == {3: 1, 4: 1}
+
+
 def test_an_append_follows_the_partitions_that_the_table_has(spark, frame, target):
     rows = frame("k int, p int, q int", (1, 1, 1), (2, 2, 2))
     rows.write.partitionBy("p", "q").parquet(target.path)

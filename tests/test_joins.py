@@ -4,8 +4,10 @@ import datetime as dt
 import random
 from collections import Counter
 from decimal import Decimal
+from functools import partial
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from tableferry.operators import missing
@@ -27,8 +29,10 @@ def uncoalesced(conf):
 
 
 @pytest.fixture(params=[True, False], ids=["keys first", "one join"])
-def either_large_plan(request, monkeypatch):
+def by_either_large_plan(request, monkeypatch, scratch):
+    """``missing_rows``, made to take one of its two plans for large sides."""
     monkeypatch.setattr(missing._AntiJoin, "is_mostly_payload", lambda _: request.param)
+    return partial(missing_rows, scratch=scratch)
 
 
 def skewed(spark, hot_key):
@@ -42,13 +46,13 @@ def largest_share(rows):
 
 
 @pytest.mark.parametrize(
-    "limit, either_large_plan",
+    "limit, by_either_large_plan",
     [("10m", True), ("6k", True), ("-1", True), ("-1", False)],
-    indirect=["either_large_plan"],
+    indirect=["by_either_large_plan"],
     ids=["small", "few keys", "keys first", "one join"],
 )
 @pytest.mark.parametrize("keys", [["n"], ["text"], ["N", "text", "day"], ["amount", "day"]])
-def test_missing_rows_match_brute_force(frame, as_files, conf, limit, either_large_plan, keys):
+def test_missing_rows_match_brute_force(frame, as_files, conf, limit, by_either_large_plan, keys):
     chance = random.Random(len(keys))
     pools = {
         "n": [None, -(2**63), 0, 1, 2**63 - 2, 2**63 - 1],
@@ -65,7 +69,8 @@ def test_missing_rows_match_brute_force(frame, as_files, conf, limit, either_lar
         return tuple(row[list(pools).index(key.lower())] for key in keys)
 
     conf(LIMIT, limit)
-    found = missing_rows(as_files(frame(schema, *source)), as_files(frame(schema, *stored)), keys)
+    sides = (as_files(frame(schema, *rows)) for rows in (source, stored))
+    found = by_either_large_plan(*sides, keys)
     known = set(map(key_of, stored))
     assert bag(found) == Counter(row for row in source if key_of(row) not in known)
     assert found.columns == [*pools, "filler"]
@@ -73,24 +78,24 @@ def test_missing_rows_match_brute_force(frame, as_files, conf, limit, either_lar
 
 
 @pytest.mark.parametrize("hot_key", ["-1", "NULL"])
-def test_a_new_hot_key_is_spread_over_the_tasks(spark, uncoalesced, either_large_plan, hot_key):
-    found = missing_rows(skewed(spark, hot_key), spark.range(300).toDF("k"), ["k"])
+def test_a_new_hot_key_is_spread_over_the_tasks(spark, uncoalesced, by_either_large_plan, hot_key):
+    found = by_either_large_plan(skewed(spark, hot_key), spark.range(300).toDF("k"), ["k"])
     assert found.count() == ROWS - 200
     assert largest_share(found) < 0.2
 
 
 @pytest.mark.parametrize("hot_key", ["-1", "NULL"])
-def test_a_key_that_is_hot_on_both_sides_is_known(spark, uncoalesced, either_large_plan, hot_key):
+def test_a_key_that_is_hot_on_both_sides_is_known(spark, uncoalesced, by_either_large_plan, hot_key):
     rows = skewed(spark, hot_key)
-    assert bag(missing_rows(rows, rows.where("NOT k <=> 7"), ["k"])) == {7: 1}
+    assert bag(by_either_large_plan(rows, rows.where("NOT k <=> 7"), ["k"])) == {7: 1}
 
 
 @pytest.mark.parametrize("latest_by, new_rows", [(None, 40_000), ("v", 60_000)])
 def test_a_hot_key_may_have_many_hot_versions(
-    spark, uncoalesced, either_large_plan, latest_by, new_rows
+    spark, uncoalesced, by_either_large_plan, latest_by, new_rows
 ):
     rows = spark.range(0, ROWS, 1, 32).selectExpr("if(id % 3 = 0, -1, id) AS k", "id % 4 AS v")
-    found = missing_rows(rows, rows.where("k >= 0 OR v < 2"), ["k"], ["v"], latest_by=latest_by)
+    found = by_either_large_plan(rows, rows.where("k >= 0 OR v < 2"), ["k"], ["v"], latest_by=latest_by)
     assert found.count() == new_rows
     assert largest_share(found) < 0.25
 
@@ -103,14 +108,37 @@ def test_a_salted_lookup_neither_loses_nor_multiplies_rows(spark, uncoalesced):
     assert largest_share(joined.where("twice IS NULL OR twice > -5")) < 0.2
 
 
-def test_salting_survives_retried_tasks(spark, uncoalesced, either_large_plan):
+def test_salting_survives_retried_tasks(spark, uncoalesced, by_either_large_plan):
     rows = failing_once(skewed(spark, -1).coalesce(4))
-    assert missing_rows(rows, spark.range(300).toDF("k"), ["k"]).count() == ROWS - 200
+    assert by_either_large_plan(rows, spark.range(300).toDF("k"), ["k"]).count() == ROWS - 200
 
 
-def test_hot_keys_of_another_type_still_match(spark, uncoalesced, either_large_plan):
+def test_hot_keys_of_another_type_still_match(spark, uncoalesced, by_either_large_plan):
     stored = spark.range(-1, ROWS).selectExpr("int(id) AS k")
-    assert missing_rows(skewed(spark, -1), stored, ["k"]).isEmpty()
+    assert by_either_large_plan(skewed(spark, -1), stored, ["k"]).isEmpty()
+
+
+def test_hot_keys_of_another_type_are_still_spread(spark, uncoalesced):
+    rows = skewed(spark, 7).selectExpr("lpad(k, 8, '0') AS k")
+    joined = lookup_join(rows, spark.range(10).selectExpr("int(id) AS k", "1 AS v"), ["k"], "left")
+    assert joined.where("v = 1").count() == ROWS // 3 + 6
+    assert largest_share(joined.where("v IS NULL OR v > 0")) < 0.2
+
+
+def test_without_a_scratch_nothing_is_written(spark, as_files, conf, monkeypatch):
+    conf(LIMIT, "-1")
+    rows = as_files(spark.range(100).selectExpr("id", *(f"md5(hex(id)) c{n}" for n in range(9))))
+    stored = as_files(spark.range(99))
+    monkeypatch.setattr(type(rows), "write", None)
+    assert bag(missing_rows(rows, stored, ["id"]).select("id")) == {99: 1}
+
+
+def test_a_row_beyond_the_measured_range_fails_the_comparison(spark, conf):
+    conf(LIMIT, "-1")
+    found = candidates(spark.range(100), spark.range(5), ["id"])
+    assert found.checked(spark.range(5)).count() == 5
+    with pytest.raises(SparkRuntimeException, match="the source changed"):
+        found.checked(spark.range(6)).collect()
 
 
 def test_evenly_spread_keys_are_not_hot_however_often_they_repeat(spark):

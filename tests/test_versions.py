@@ -3,6 +3,7 @@
 import datetime as dt
 import random
 from collections import Counter
+from dataclasses import replace
 
 import pytest
 
@@ -10,6 +11,7 @@ from tableferry.operators.hierarchy import assign_waves
 from tableferry.operators.merge import sync_with_snapshot
 from tableferry.operators.validation import Constraints, screen_rows
 from tableferry.operators.versions import as_of, latest_per_key, next_versions, version_intervals
+from tableferry.plans.screening import load_parents_first
 from tableferry.scratch import Scratch
 from tests.support import bag, plan_of
 
@@ -63,7 +65,8 @@ def test_versions_are_numbered_on_and_old_deliveries_ignored(frame):
     deliveries = [(1, 2, "old"), (1, 4, "b"), (1, 5, "a"), (1, 5, "a"), (1, 6, None), (1, 7, None)]
     batch = frame("k int, run int, v string", *deliveries, (None, 4, None))
     added = next_versions(batch, stored, ["k"], "run", ["v"])
-    assert bag(added) == Counter([(1, 5, "a", 3), (1, 6, None, 4), (None, 4, None, 1)])
+    versions, late = [(1, 5, "a", 3), (1, 6, None, 4), (None, 4, None, 1)], [(1, 2, "old", None)]
+    assert bag(added) == Counter(versions + late)
 
 
 def test_a_snapshot_sync_marks_each_row_and_can_be_repeated(frame):
@@ -98,6 +101,13 @@ def test_waves_match_a_walk_up_each_chain(spark, frame):
         assert bag(waves) == Counter((node, boss, wave(node)) for node, boss in parents.items())
 
 
+def test_each_wave_of_a_long_chain_gets_its_own_folder(spark, target, other_target):
+    chain = spark.range(60).selectExpr("id", "nullif(id - 1, -1) AS boss")
+    by_wave = replace(target, partition_by=["wave"])
+    assert load_parents_first(chain, "id", "boss", by_wave, other_target) == (60, 0)
+    assert sorted(map(int, by_wave.partition_values(spark))) == list(range(60))
+
+
 def test_each_row_gets_the_first_outcome_that_applies(frame):
     cases = [
         ((None, None, None, None), "bad_key"),
