@@ -67,7 +67,7 @@ def stream_upsert_load(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace = Workspace(spark, data_dir)
     load = Load(
         workspace.table("keyed_feed"),
-        workspace.target("current_feed"),
+        replace(workspace.target("current_feed"), keep_replaced=False),
         Mode.UPSERT,
         delta=Delta(keys=["keycol"]),
         version=["extract_date", "row_hash"],
@@ -93,7 +93,8 @@ def stream_versioned_load(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
     def start(stream: DataFrame, progress: str) -> StreamingQuery:
-        return stream_versions(stream, target, ["line_id"], "task_id", payload, progress)
+        late = workspace.target("late_pay_lines")
+        return stream_versions(stream, target, ["line_id"], "task_id", payload, progress, late=late)
 
     replay(lines, delivery_in_order(lines, "task_id", DELIVERIES), start)
     return target.read(spark)

@@ -20,13 +20,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tableferry.errors import SettingsError
+from tableferry.errors import LoadError, SettingsError
 from tableferry.functions.lines import Layout
 from tableferry.operators.lines import LOADED, OUTCOME, REJECTED, SKIPPED, SortedLines
+from tableferry.operators.missing import missing_rows
+from tableferry.operators.rereading import rereadable
 from tableferry.operators.versions import next_versions
 from tableferry.plans.load import Load, Mode, run_load
 from tableferry.plans.merges import add_to_totals
 from tableferry.plans.slices import slice_names
+from tableferry.scratch import Scratch
 from tableferry.session import side_by_side
 from tableferry.storage import join_uri, lasting_id, spark_uri
 from tableferry.targets import FileTarget, Target
@@ -62,15 +65,31 @@ def stream_versions(
     payload: Sequence[str],
     checkpoint: str,
     every: str | None = None,
+    late: Target | None = None,
 ) -> StreamingQuery:
     """Append a row, with its ``version_no``, only if it changes its key's ``payload``.
 
-    Batches must follow the order of the column ``sequence``.
+    Batches should follow the order of the column ``sequence``. A row that comes after a later
+    version of its key was stored goes to ``late``; without that target, it stops the stream.
     """
 
     def load_batch(batch: DataFrame, label: str) -> None:
-        stored = target.read_if_exists(batch.sparkSession)
-        target.append(next_versions(batch, stored, keys, sequence, payload), label)
+        spark = batch.sparkSession
+        if target.has_loaded(spark, label):
+            return
+        with Scratch(spark) as scratch:
+            batch, stored = rereadable(batch, scratch), target.read_if_exists(spark)
+            numbered = next_versions(batch, stored, keys, sequence, payload)
+            numbered, unplaced = scratch.store(numbered, "version_no IS NULL")
+            if unplaced:
+                # Copies of any stored version, as in a replayed batch, are not late.
+                others = numbered.where("version_no IS NULL").drop("version_no")
+                others = missing_rows(others, stored, keys, [sequence, *payload])
+                if late:
+                    late.append(others, label)
+                elif count := others.count():
+                    raise LoadError(f"{count} rows are older than their key's last stored version")
+            target.append(numbered.where("version_no IS NOT NULL"), label)
 
     return _start(rows, load_batch, checkpoint, every)
 

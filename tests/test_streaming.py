@@ -85,6 +85,21 @@ def test_a_replayed_batch_takes_effect_once(
     assert bag(target.read(spark).select("k", "n")) == Counter(expected)
 
 
+def test_a_delivery_older_than_the_last_version_is_never_just_dropped(
+    spark, frame, target, other_target, tmp_path
+):
+    schema = "k int, n int, v string"
+    target.append(frame(f"{schema}, version_no int", (1, 1, "a", 1), (1, 5, "b", 2)))
+    source, progress = FileSource(str(tmp_path / "in")), str(tmp_path / "progress")
+    frame(schema, (1, 1, "a"), (1, 3, "late"), (1, 5, "b"), (1, 6, "c")).write.parquet(source.path)
+    arguments = source.stream(spark), target, ["k"], "n", ["v"], progress
+    with pytest.raises(StreamingQueryException, match="1 rows are older"):
+        stream_versions(*arguments).awaitTermination()
+    stream_versions(*arguments, late=other_target).awaitTermination()
+    assert bag(other_target.read(spark)) == {(1, 3, "late"): 1}
+    assert bag(target.read(spark).select("n", "version_no")) == Counter([(1, 1), (5, 2), (6, 3)])
+
+
 def test_a_new_stream_is_not_mistaken_for_a_replay(spark, frame, target, tmp_path):
     source = FileSource(str(tmp_path / "in"))
     frame("k int", 1).write.parquet(source.path)
