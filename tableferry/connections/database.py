@@ -14,7 +14,7 @@ from tableferry.operators.columns import cast_columns
 
 # JDBC fetches a handful of rows per round trip, or the whole result at once, unless told.
 DEFAULT_OPTIONS = {"fetchsize": "10000", "batchsize": "10000"}
-RANGE_OPTIONS = {"partitioncolumn", "lowerbound", "upperbound"}
+RANGE_OPTIONS = {"partitioncolumn", "lowerbound", "upperbound", "splitpoints", "spreadcolumns"}
 # A large cluster has more cores than a database takes connections.
 DEFAULT_MAX_CONNECTIONS = 32
 MIN_ROWS_PER_CONNECTION = 20_000

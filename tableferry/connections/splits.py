@@ -8,86 +8,157 @@ during the read.
 from __future__ import annotations
 
 import datetime as dt
+import re
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 from decimal import Decimal
 
 from pyspark.sql import SparkSession
-from pyspark.sql.types import DateType, NumericType, TimestampNTZType, TimestampType
+from pyspark.sql.types import (
+    DataType,
+    DateType,
+    NumericType,
+    StringType,
+    TimestampNTZType,
+    TimestampType,
+)
 
 from tableferry.connections.database import Database
+from tableferry.errors import SettingsError
+
+Point = int | dt.date | str | None
+
+MEASURABLE_TYPES = (NumericType, DateType, TimestampType, TimestampNTZType)
+# Any start of a text serves as a split point, so it ends before what some database would unescape.
+_PLAIN_START = re.compile(r"[^\\{}\x00-\x1f]{0,200}")
 
 
 @dataclass(frozen=True)
 class Ranges:
-    """Cut a read at chosen numbers, dates or times in one column, one task per range.
+    """Cut a read at chosen numbers, dates, times or texts in one column, one task per range.
 
     Ranges of equal width leave one task with nearly everything when values are skewed;
     quantiles as ``split_points`` fill them evenly. A hot value shows as a repeated split point.
-    Its rows are shared among that many tasks by the whole-number column ``spread_by``.
-    Both columns are written as the database expects them.
+    Its rows are shared among that many tasks by the whole-number columns ``spread_by``. Nulls go
+    with the last range, unless None is among the points. Columns are written as the database
+    expects them, and texts come in the order in which it sorts them.
     """
 
     column: str
-    split_points: Sequence[int | dt.date]
-    spread_by: str | None = None
+    split_points: Sequence[Point]
+    spread_by: Sequence[str] = ()
 
     def predicates(self) -> list[str]:
-        predicates = []
-        above = f"{self.column} IS NOT NULL"
-        for point, shares in sorted(Counter(self.split_points).items()):
+        shares = Counter(self.split_points)
+        null_shares = shares.pop(None, 0)
+        is_text = any(isinstance(point, str) for point in shares)
+        predicates, above = [], f"{self.column} IS NOT NULL"
+        for point in shares if is_text else sorted(shares):
             within = f"{above} AND {self.column} <= {_literal(point)}"
-            if shares > 1 and self.spread_by:
-                predicates += [f"{within} AND {one}" for one in remainders(self.spread_by, shares)]
-            else:
-                predicates.append(within)
-            above = f"{self.column} > {_literal(point)}"
+            predicates += self._shared(within, shares[point])
+            # Only the database knows its collation, so a range of text excludes all before it.
+            earlier = f"{above} AND " if is_text else ""
+            above = f"{earlier}{self.column} > {_literal(point)}"
+        if null_shares:
+            return [*predicates, above, *self._shared(f"{self.column} IS NULL", null_shares)]
         return [*predicates, f"{above} OR {self.column} IS NULL"]
 
+    def _shared(self, condition: str, shares: int) -> list[str]:
+        if shares == 1 or not self.spread_by:
+            return [condition]
+        return [f"{condition} AND {one}" for one in remainders(self.spread_by, shares)]
+
 
-def equal_ranges(
-    spark: SparkSession, database: Database, relation: str, column: str
+def ranges_of(
+    spark: SparkSession,
+    database: Database,
+    relation: str,
+    column: str,
+    spread_by: Sequence[str] = (),
 ) -> Ranges | None:
-    """One range of equal width per connection; None if the ``column``'s type has no width.
+    """About one range per connection; None if the ``column``'s type has no order.
 
-    The bounds are the options ``lowerBound`` and ``upperBound``, or else asked of the database.
+    The option ``splitPoints`` lists the cuts, and ``lowerBound`` with ``upperBound`` gives ranges
+    of equal width. Without them the database is asked for quantiles, which costs it one ordered
+    pass over the column. The option ``spreadColumns`` overrides ``spread_by``. Both lists are
+    separated by semicolons.
     """
-    query = f"(SELECT MIN({column}) AS lo, MAX({column}) AS hi FROM {relation}) extent"
-    extent = database.read(spark, query)
-    kind = extent.schema[0].dataType
-    if not isinstance(kind, (NumericType, DateType, TimestampType, TimestampNTZType)):
+    probe = f"(SELECT {column} AS split_value FROM {relation}) probed"
+    kind = database.read(spark, probe).schema[0].dataType
+    if not isinstance(kind, (*MEASURABLE_TYPES, StringType)):
         return None
     bounds = [database.option("lowerBound"), database.option("upperBound")]
-    if None in bounds:
-        bounds = list(extent.selectExpr("string(lo)", "string(hi)").first())
-    if None in bounds:
-        return Ranges(column, [])
-
-    if isinstance(kind, NumericType):
-        low, high = (int(Decimal(bound)) for bound in bounds)
-    else:
-        low, high = map((dt.date if kind == DateType() else dt.datetime).fromisoformat, bounds)
     parts = database.connections(spark)
-    return Ranges(column, [low + (high - low) * part // parts for part in range(1, parts)])
+    if listed := _listed(database, "splitPoints"):
+        points = [_point(text, kind) for text in listed]
+    elif None not in bounds and isinstance(kind, MEASURABLE_TYPES):
+        low, high = (_point(bound, kind) for bound in bounds)
+        points = [low + (high - low) * part // parts for part in range(1, parts)]
+    else:
+        points = [_point(text, kind) for text in _quantiles(spark, database, relation, column, parts)]
+    return Ranges(column, points, _listed(database, "spreadColumns") or spread_by)
+
+
+def key_column(spark: SparkSession, database: Database, table: str) -> str | None:
+    """The option ``partitionColumn``, or else the table's leading key column, if it has one."""
+    if column := database.option("partitionColumn"):
+        return column
+    key = database.leading_key(spark, table)
+    return key and database.quoted(spark, key)
+
+
+def remainders(columns: Sequence[str], shares: int) -> list[str]:
+    """Deal rows out by whole-number columns, wherever their values lie. One that varies is enough."""
+    # Different factors keep columns that rise together from cancelling out.
+    terms = [
+        f"{2**place % 251} * {{fn MOD(COALESCE({column}, 0), 32749)}}"
+        for place, column in enumerate(columns)
+    ]
+    remainder = f"ABS({{fn MOD({{fn MOD({' + '.join(terms)}, 1009)}}, {shares})}})"
+    return [f"{remainder} = {share}" for share in range(shares)]
 
 
-def key_ranges(spark: SparkSession, database: Database, table: str) -> Ranges | None:
-    """Ranges of the option ``partitionColumn``, or else of the primary key; None without."""
-    column = database.option("partitionColumn")
-    if not column and (key := database.leading_key(spark, table)):
-        column = database.quoted(spark, key)
-    return equal_ranges(spark, database, database.qualify(table), column) if column else None
+def _quantiles(
+    spark: SparkSession, database: Database, relation: str, column: str, parts: int
+) -> list[str | None]:
+    """As text, the values that cut the rows into even parts, and None for each part of nulls."""
+    tally = f"(SELECT COUNT(*) AS all_rows, COUNT({column}) AS filled FROM {relation}) tally"
+    total, filled = map(int, database.read(spark, tally).first())
+    size = max(1, -(-total // parts))
+    values = f"SELECT {column} AS split_value FROM {relation} WHERE {column} IS NOT NULL"
+    order = "ORDER BY split_value"
+    if database.url.startswith("jdbc:derby:"):
+        # Derby numbers rows only in the order in which they come.
+        values, order = f"{values} {order}", ""
+    numbered = f"SELECT split_value, ROW_NUMBER() OVER ({order}) AS split_no FROM ({values}) v"
+    places = ", ".join(map(str, range(0, filled + 1, size)))
+    cuts = database.read(spark, f"(SELECT * FROM ({numbered}) n WHERE split_no IN ({places})) cuts")
+    cuts = sorted(cuts.selectExpr("split_no", "string(split_value)").collect())
+    return [text for _, text in cuts] + [None] * round((total - filled) / size)
 
 
-def remainders(column: str, shares: int) -> list[str]:
-    """Deal rows out by a whole-number column, wherever its values lie."""
-    remainder = f"ABS({{fn MOD(COALESCE({column}, 0), {shares})}})"
-    return [f"{remainder} = {share}" for share in range(shares)]
+def _listed(database: Database, option: str) -> list[str]:
+    return list(filter(None, map(str.strip, str(database.option(option) or "").split(";"))))
+
+
+def _point(text: str | None, kind: DataType) -> Point:
+    if text is None:
+        return None
+    if isinstance(kind, StringType):
+        return _PLAIN_START.match(text)[0]
+    try:
+        if isinstance(kind, NumericType):
+            return int(Decimal(text))
+        return (dt.date if kind == DateType() else dt.datetime).fromisoformat(text)
+    except (ValueError, ArithmeticError):
+        raise SettingsError(f"cannot split a read of {kind.simpleString()} at {text}") from None
 
 
-def _literal(point: int | dt.date) -> str:
+def _literal(point: Point) -> str:
     """A split point in JDBC's escape syntax, which each database turns into its own."""
+    if isinstance(point, str):
+        return "'" + point.replace("'", "''") + "'"
     if isinstance(point, dt.datetime):
         return f"{{ts '{point}'}}"
     return f"{{d '{point}'}}" if isinstance(point, dt.date) else str(point)

@@ -137,7 +137,8 @@ def source_from(settings: Settings) -> Source:
         return WarehouseSource(warehouse, selection)
     address = settings.text("sourceDatabase"), settings.text("sourceSchema")
     if kind in DATABASE_FORMATS:
-        return DatabaseSource(Database(options, *address), selection)
+        predicates = settings.names("readPredicates", separator=";")
+        return DatabaseSource(Database(options, *address), selection, predicates=predicates)
     return CatalogSource(selection, ".".join(filter(None, address)))
 
 
@@ -175,7 +176,8 @@ def target_from(settings: Settings) -> Target:
         )
     if not path:
         raise SettingsError(f"a target of {kind} files needs targetURI or the writer option path")
-    return FileTarget(path, kind, options, partition_by, settings.flag("gatherFiles"))
+    gather, keep = settings.flag("gatherFiles"), settings.flag("keepReplacedFiles", default=True)
+    return FileTarget(path, kind, options, partition_by, gather, keep)
 
 
 def _format(given: str | None, path: str | None) -> str:

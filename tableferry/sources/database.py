@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tableferry.connections import Database, Ranges
-from tableferry.connections.splits import equal_ranges, key_ranges
+from tableferry.connections.splits import key_column, ranges_of
 from tableferry.sources.base import Selection, Source
 
 log = logging.getLogger(__name__)
@@ -21,14 +22,16 @@ BARE_FUNCTION_URLS = ("jdbc:postgresql:", "jdbc:redshift:", "jdbc:sqlserver:", "
 class DatabaseSource(Source):
     """A selection that the database evaluates, in its own SQL dialect.
 
-    It is read in parallel: in the given ``ranges``, else by the option ``partitionColumn``, else
-    by a table's primary key. No other column is chosen unasked, since a row whose value is
-    updated during the read could be missed or read twice.
+    It is read in parallel: by the given ``predicates``, of which each row must meet exactly one,
+    else in the given ``ranges``, else in even ranges of the option ``partitionColumn`` or of a
+    table's primary key. No other column is chosen unasked, since a row whose value is updated
+    during the read could be missed or read twice.
     """
 
     database: Database
     selection: Selection
     ranges: Ranges | None = None
+    predicates: Sequence[str] = ()
 
     def read(self, spark: SparkSession) -> DataFrame:
         database = self.database
@@ -37,11 +40,13 @@ class DatabaseSource(Source):
         # The line break ends a comment on the query's last line.
         relation = f"({query}\n) selected" if query else database.qualify(self.selection.table)
 
+        if self.predicates:
+            return database.read(spark, relation, self.predicates)
         ranges = self.ranges
-        if not ranges and not query:
-            ranges = key_ranges(spark, database, relation)
-        elif not ranges and (column := database.option("partitionColumn")):
-            ranges = equal_ranges(spark, database, relation, column)
+        if not ranges:
+            column = database.option("partitionColumn")
+            column = column if query else key_column(spark, database, relation)
+            ranges = column and ranges_of(spark, database, relation, column)
         if not ranges:
             log.warning("one task reads %s; set the option partitionColumn", self.selection)
             return database.read(spark, relation)

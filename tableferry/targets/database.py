@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import hashlib
+import logging
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
 from threading import Lock
 
@@ -11,10 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DataType, DecimalType, IntegralType, StructType
 
 from tableferry.connections import Database
-from tableferry.connections.splits import key_ranges, remainders
+from tableferry.connections.splits import MEASURABLE_TYPES, key_column, ranges_of, remainders
+from tableferry.functions.names import find_name
 from tableferry.scratch import Scratch
 from tableferry.targets.base import Target, fit_rows
 
+log = logging.getLogger(__name__)
+
 RECEIPT_TABLE = "tableferry_loads"
 _receipt_table_lock = Lock()
 
@@ -46,16 +51,26 @@ class DatabaseTarget(Target):
         return None if found is None else found.schema
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """Read in parallel. Nobody else writes, so without a key any whole-number column serves."""
-        if ranges := key_ranges(spark, self.database, self.table):
-            return self.database.read(spark, self._name, ranges.predicates())
-        rows = self.database.read(spark, self._name)
-        number = next((field for field in rows.schema if _is_whole_number(field.dataType)), None)
-        if number is None:
-            return rows
-        column = self.database.quoted(spark, number.name)
-        shares = remainders(column, self.database.connections(spark))
-        return self.database.read(spark, self._name, shares)
+        return self.read_by(spark, ())
+
+    def read_by(self, spark: SparkSession, keys: Sequence[str]) -> DataFrame:
+        """Read in even ranges of the table's own key, or else of a number or date among ``keys``.
+
+        Nobody else writes, so the whole-number columns can share out a hot value, or all rows.
+        """
+        database = self.database
+        rows = database.read(spark, self._name)
+        quoted = {field.name: database.quoted(spark, field.name) for field in rows.schema}
+        numbers = [quoted[field.name] for field in rows.schema if _is_whole_number(field.dataType)]
+        measurable = [f.name for f in rows.schema if isinstance(f.dataType, MEASURABLE_TYPES)]
+        compared = (quoted[name] for key in keys if (name := find_name(measurable, key)))
+        column = key_column(spark, database, self.table) or next(compared, None)
+        if column and (ranges := ranges_of(spark, database, self._name, column, numbers)):
+            return database.read(spark, self._name, ranges.predicates())
+        if numbers:
+            return database.read(spark, self._name, remainders(numbers, database.connections(spark)))
+        log.warning("one task reads %s; set the option partitionColumn", self._name)
+        return rows
 
     def has_loaded(self, spark: SparkSession, label: str) -> bool:
         receipts = self.database.find(spark, RECEIPT_TABLE) if self.staged else None

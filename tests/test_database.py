@@ -19,12 +19,14 @@ from tableferry import (
     Ranges,
     SchemaMismatch,
     Selection,
+    Settings,
     SettingsError,
     TargetExists,
     extract,
     run_load,
 )
 from tableferry.operators.missing import missing_rows
+from tableferry.plans.launch import source_from
 from tableferry.quality.sketches import split_points
 from tests.odd_tables import TEXTS
 from tests.support import RecordingScratch, bag, plan_of
@@ -76,10 +78,56 @@ def test_a_table_is_read_in_parallel_by_its_primary_key(spark, numbers):
 
 def test_a_read_that_cannot_be_split_says_so(spark, database, caplog):
     table = database.qualify("codes")
-    database.execute(spark, f"CREATE TABLE {table} (code VARCHAR(9) PRIMARY KEY)")
+    database.execute(spark, f"CREATE TABLE {table} (code VARCHAR(9))")
     database.execute(spark, f"INSERT INTO {table} VALUES 'a'")
     assert bag(DatabaseSource(database, Selection("codes")).read(spark)) == {"a": 1}
-    assert "partitionColumn" in caplog.text
+    assert bag(DatabaseTarget(database, "codes").read(spark)) == {"a": 1}
+    assert caplog.text.count("partitionColumn") == 2
+
+
+def configured(database, options="", **values):
+    """The source that settings describe."""
+    reader = {"readerFormat": "rdbms", "readerOptions": f"url={database.url},numPartitions=8{options}"}
+    return source_from(Settings({**reader, "sourceSchema": database.schema, **values}))
+
+
+def test_a_text_key_is_read_in_even_ranges(spark, frame, database):
+    codes = [f"{start}{n}" for start in ["O'", "a\\", "{fn ", "é", "Z ", "z"] for n in range(40)]
+    database.execute(spark, f"CREATE TABLE {database.qualify('t')} (code VARCHAR(9) PRIMARY KEY)")
+    DatabaseTarget(database, "t").append(frame("code string", *codes))
+    rows = configured(database, sourceTable="t").read(spark)
+    assert bag(rows) == Counter(codes)
+    assert len(rows_per_task(rows)) >= 6 and max(rows_per_task(rows)) < len(codes) / 3
+
+
+def test_a_sql_file_with_hot_and_null_keys_is_read_evenly(spark, database, tmp_path):
+    rows = spark.range(1600).selectExpr("id", "CASE id % 8 WHEN 0 THEN id * id WHEN 1 THEN -id END k")
+    rows = rows.withColumn("k", F.expr("if(id % 8 > 4, 5, k)"))
+    DatabaseTarget(database, "t").append(rows)
+    (tmp_path / "q.sql").write_text("SELECT * FROM {{ sourceSchema }}.t;")
+    options = ',partitionColumn="k",spreadColumns="id"'
+    read = configured(database, options, sqlFile=tmp_path / "q.sql").read(spark)
+    assert bag(read) == bag(rows)
+    assert len(rows_per_task(read)) >= 8 and max(rows_per_task(read)) < 280
+
+
+@pytest.mark.parametrize(
+    "options, values",
+    [
+        (",splitPoints=9;29", {}),
+        ("", {"readPredicates": "id < 10; id BETWEEN 10 AND 29; id > 29"}),
+    ],
+)
+def test_settings_may_spell_out_the_parts(spark, numbers, options, values):
+    rows = configured(numbers, options, sourceTable="numbers", **values).read(spark)
+    assert rows_per_task(rows) == [10, 20, 70]
+
+
+def test_a_keyless_target_is_split_evenly_despite_a_constant_first_column(spark, database):
+    target = DatabaseTarget(database, "t")
+    target.append(spark.range(2000).selectExpr("7 AS batch", "4 * id AS k"))
+    assert max(rows_per_task(target.read(spark))) < 600
+    assert rows_per_task(target.read_by(spark, ["K"])) == [500] * 4
 
 
 def test_a_target_without_a_key_is_read_in_parallel(spark, frame, database):
@@ -113,7 +161,7 @@ def test_split_points_share_out_a_hot_value(spark, database):
     rows = spark.range(1600).selectExpr("id", "if(id < 800, 5, nullif(id * id, 1000000)) AS k")
     DatabaseTarget(database, "t").append(rows)
     points = [row.upper_bound for row in split_points(rows, "k", 8).collect()]
-    read = DatabaseSource(database, Selection("t"), Ranges('"k"', points, '"id"')).read(spark)
+    read = DatabaseSource(database, Selection("t"), Ranges('"k"', points, ['"id"'])).read(spark)
     assert bag(read) == bag(rows)
     assert len(rows_per_task(read)) == 8 and max(rows_per_task(read)) < 210
 
