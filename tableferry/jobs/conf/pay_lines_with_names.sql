@@ -2,13 +2,14 @@
 --
 -- Pooled accounts hold a large share of the lines, and so may lines without an employee. Such
 -- lines are spread over many tasks by a salt, and each busy employee is repeated once per salt.
-WITH busiest AS (
+-- An employee is busy with one salt's share of the lines, so no more can be than there are salts.
+WITH sampled AS (
     SELECT emp_no, count(*) AS sampled_lines
-    FROM pay_lines TABLESAMPLE (0.1 PERCENT) REPEATABLE (1)
+    FROM pay_lines TABLESAMPLE (1 PERCENT) REPEATABLE (1)
     GROUP BY emp_no
-    HAVING sampled_lines >= 20
-    ORDER BY sampled_lines DESC, emp_no
-    LIMIT 200
+), busiest AS (
+    SELECT emp_no FROM sampled
+    WHERE sampled_lines * {{ salts }} >= (SELECT sum(sampled_lines) FROM sampled)
 ), salted_lines AS (
     SELECT /*+ BROADCAST(b) */ p.*,
            if(p.emp_no <=> b.emp_no, spark_partition_id() % {{ salts }}, 0) AS salt

@@ -32,8 +32,9 @@ SELECT s.* FROM pay_lines s ANTI JOIN dw_pay_lines t
 
 def target_hashes(spark: SparkSession, data_dir: str) -> DataFrame:
     """List what the feed's next delta load will compare with: each key's latest stored hash."""
-    stored = Workspace(spark, data_dir).table("dw_keyed_feed")
-    return comparison.target_hashes(stored, Delta(keys=["keycol"], order_by="load_date desc"))
+    workspace = Workspace(spark, data_dir)
+    feed, stored = workspace.table("keyed_feed"), workspace.table("dw_keyed_feed")
+    return comparison.target_hashes(feed, stored, Delta(keys=["keycol"], order_by="load_date desc"))
 
 
 TARGET_HASHES_SQL = """
@@ -115,6 +116,39 @@ SELECT s.* FROM keyed_feed s ANTI JOIN dw_keyed_feed t
 """
 
 
+def foreign_hash_delta_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take over a table whose hashes another tool computed, and add only unseen records; rerun.
+
+    The table has no record of what its hashes cover, so the load compares the columns.
+    """
+    workspace = Workspace(spark, data_dir)
+    target = workspace.copy_of("dw_keyed_feed")
+    settings = workspace.settings(
+        dataSet="keyed_feed",
+        sourceColumns="src_timestamp string, src_date string, keycol string, valuecol string,"
+        " extract_date date",
+        srcToTgtColMap="extract_date=load_date",
+        writeMode="delta",
+        hashedKeyColumns="src_timestamp,src_date,keycol,valuecol",
+        targetTable="dw_keyed_feed",
+    )
+    run_settings(spark, settings)
+    run_settings(spark, settings)
+    return target.read(spark)
+
+
+FOREIGN_HASH_DELTA_LOAD_SQL = """
+SELECT * FROM dw_keyed_feed
+UNION ALL
+SELECT s.* REPLACE (sha256(array_to_string(
+           [coalesce(length(v) || ':' || v, 'N')
+            FOR v IN [src_timestamp, src_date, keycol, valuecol]], '')) AS row_hash)
+FROM keyed_feed s ANTI JOIN dw_keyed_feed t
+    ON (s.src_timestamp, s.src_date, s.keycol, s.valuecol)
+       IS NOT DISTINCT FROM (t.src_timestamp, t.src_date, t.keycol, t.valuecol)
+"""
+
+
 def delta_load_latest_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load one day of the feed against each key's latest version, so that reverts are kept."""
     workspace = Workspace(spark, data_dir)

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from tableferry.errors import TargetExists
 from tableferry.jobs.workspace import Workspace, conf_file
 from tableferry.operators.columns import flatten
+from tableferry.operators.joins import SALTS_PER_PARTITION
+from tableferry.operators.sizing import shuffle_partitions
 from tableferry.plans.launch import launch, run_settings, source_from
 from tableferry.plans.load import Load, Mode, run_load
 from tableferry.session import side_by_side
@@ -47,6 +49,32 @@ FROM pay_lines WHERE extract_date >= DATE '2024-03-01' AND amount >= 100
 """
 
 
+def settings_template_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bring two differently shaped tables of pay lines into one, through the same settings file."""
+    workspace = Workspace(spark, data_dir)
+    workspace.register("pay_lines", "dw_pay_lines")
+    target = workspace.target("all_pay_lines").create(
+        spark,
+        "line_id bigint, employee_id bigint, pay_code string, work_date date, amount decimal(12,2),"
+        " updated_at timestamp_ntz, extract_date date, run_id string, origin string",
+    )
+    for table, run_column in [("pay_lines", "task_id"), ("dw_pay_lines", "batch_id")]:
+        variables = {"table": table, "run_column": run_column, "warehouse_dir": workspace.folder}
+        launch(spark, conf_file("any_pay_table.properties"), variables)
+    return target.read(spark)
+
+
+SETTINGS_TEMPLATE_LOAD_SQL = """
+SELECT line_id, emp_no AS employee_id, pay_code, work_date::DATE AS work_date, amount, updated_at,
+       extract_date, task_id AS run_id, 'pay_lines' AS origin
+FROM pay_lines
+UNION ALL
+SELECT line_id, emp_no, pay_code, work_date, amount, updated_at, extract_date, batch_id,
+       'dw_pay_lines'
+FROM dw_pay_lines
+"""
+
+
 def sql_query_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract one month's pay per day, division and code through a parameterised SQL file."""
     workspace = Workspace(spark, data_dir)
@@ -103,7 +131,7 @@ def joined_sql_load(spark: SparkSession, data_dir: str) -> DataFrame:
         "run_no=7",
         readerFormat="catalog",
         sqlFile=conf_file("pay_lines_with_names.sql"),
-        salts=4 * spark.sparkContext.defaultParallelism,
+        salts=SALTS_PER_PARTITION * shuffle_partitions(spark),
         srcToTgtColMap="emp_no=employee_id,amount=gross_amount",
         extraDWSColumns="batch_id=wide-#run_no#",
         tgtDataTypeMap="work_date=date",
@@ -132,7 +160,7 @@ def table_function_scan(spark: SparkSession, data_dir: str) -> DataFrame:
         " WHERE extract_date >= first_day AND extract_date <= last_day"
     )
     settings = workspace.settings(
-        "from_date=2024-01-01,to_date=2024-03-31",
+        "from_date=2024-03-05,to_date=2024-03-21",
         readerFormat="catalog",
         sourceTableFunction="pay_lines_between(DATE '#from_date#', DATE '#to_date#')",
     )
@@ -140,7 +168,7 @@ def table_function_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 TABLE_FUNCTION_SCAN_SQL = """
-SELECT * FROM pay_lines WHERE extract_date BETWEEN DATE '2024-01-01' AND DATE '2024-03-31'
+SELECT * FROM pay_lines WHERE extract_date BETWEEN DATE '2024-03-05' AND DATE '2024-03-21'
 """
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType
@@ -9,9 +11,12 @@ from pyspark.sql.types import LongType, StringType
 from tableferry.functions.casting import lenient_cast
 from tableferry.functions.dates import parse_datetime
 from tableferry.jobs.workspace import Workspace, stack
+from tableferry.operators.delta import Delta
 from tableferry.operators.validation import OUTCOME, Constraints
 from tableferry.operators.versions import latest_per_key
-from tableferry.plans.screening import WAVE_FOLDER, load_parents_first, load_valid_rows
+from tableferry.plans.load import Load, Mode, run_load
+from tableferry.plans.screening import load_parents_first, load_valid_rows
+from tableferry.plans.waiting import WaitingRoom
 
 EMPLOYEE_CONSTRAINTS = Constraints(
     keys=["emp_no"],
@@ -86,10 +91,10 @@ def parent_first_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the current profiles in waves, managers before their staff; hold back the rest."""
     workspace = Workspace(spark, data_dir)
     profiles = latest_per_key(workspace.table("employee_profiles"), ["emp_no"], "export_date desc")
-    waves, held = workspace.target("waves", partition_by=[WAVE_FOLDER]), workspace.target("held")
+    waves, held = workspace.target("waves", partition_by=["wave"]), workspace.target("held")
     load_parents_first(profiles, "emp_no", "manager_no", waves, held)
     stored = {
-        "loaded": waves.read(spark).drop(WAVE_FOLDER),
+        "loaded": waves.read(spark),
         "held": held.read(spark).withColumn("wave", F.lit(None).cast("int")),
     }
     return stack("status", stored).select("emp_no", "manager_no", "wave", "status")
@@ -107,3 +112,28 @@ WITH RECURSIVE people AS (
 SELECT emp_no, manager_no, wave, if(wave IS NULL, 'held', 'loaded') AS status
 FROM people LEFT JOIN placed USING (emp_no)
 """
+
+
+def waiting_rows_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hold back the pay lines of unknown staff, and release them once their employee is loaded."""
+    workspace = Workspace(spark, data_dir)
+    lines, staff = workspace.table("pay_lines"), workspace.copy_of("dw_employees")
+    pay = workspace.target("pay").create(spark, f"{lines.schema.toDDL()}, status string")
+    waiting = replace(workspace.target("waiting_pay"), keep_replaced=False)
+    room = WaitingRoom(pay, waiting, parents=staff, keys=["emp_no"])
+    room.load(lines, {"status": "loaded"})
+
+    new_staff = Load(workspace.source("employees"), staff, Mode.DELTA, delta=Delta(["emp_no"]))
+    for _ in range(2):
+        run_load(spark, new_staff)
+        room.release(spark, {"status": "released"})
+    still_waiting = waiting.read(spark).select(*lines.columns, F.lit("waiting").alias("status"))
+    return pay.read(spark).union(still_waiting)
+
+
+WAITING_ROWS_LOAD_SQL = """
+SELECT *, CASE WHEN emp_no IS NULL OR emp_no IN (SELECT emp_no FROM dw_employees) THEN 'loaded'
+               WHEN emp_no IN (SELECT emp_no FROM employees) THEN 'released'
+               ELSE 'waiting' END AS status
+FROM pay_lines
+"""

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tableferry.jobs.workspace import Workspace
 from tableferry.operators.delta import Delta
-from tableferry.plans.launch import run_settings
-from tableferry.plans.load import Load, Mode, run_load
+from tableferry.plans.launch import load_from, run_settings
+from tableferry.plans.load import Load, Mode, extract, run_load
 from tableferry.plans.merges import sync_snapshot
 from tableferry.plans.repairs import (
     backfill_hashes,
@@ -19,6 +19,7 @@ from tableferry.plans.repairs import (
     roll_back,
 )
 from tableferry.plans.slices import extract_dates
+from tableferry.plans.summaries import Summary, refresh_summary
 
 
 def upsert_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,6 +33,7 @@ def upsert_load(spark: SparkSession, data_dir: str) -> DataFrame:
             writeMode="upsert",
             hashedKeyColumns="line_id",
             versionColumns="updated_at,task_id",
+            keepReplacedFiles=False,
         )
         run_settings(spark, settings)
     return workspace.target("pay_lines").read(spark)
@@ -44,6 +46,43 @@ QUALIFY row_number() OVER (PARTITION BY line_id
 """
 
 
+def summary_refresh_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep daily pay totals right through two batches and a replay; show them after each run."""
+    workspace = Workspace(spark, data_dir)
+    totals, ledger, shown = map(workspace.target, ["daily_pay", "daily_pay_ledger", "after_runs"])
+    summary = Summary(
+        keys=["line_id"],
+        version=["updated_at", "task_id"],
+        groups=["work_day", "dept_no", "pay_code"],
+        sums={"total_amount": "amount"},
+        count="line_count",
+    )
+    history, recent = "extract_date <= '2024-03-21'", "extract_date > '2024-03-21'"
+    for run_no, batch in enumerate([history, recent, history], start=1):
+        settings = workspace.settings(
+            dataSet="pay_lines",
+            extractFilter=batch,
+            srcToTgtColMap="work_date=work_day",
+            tgtDataTypeMap="work_day=date",
+        )
+        refresh_summary(extract(spark, load_from(settings)), summary, totals, ledger)
+        shown.append(totals.read(spark).selectExpr(f"{run_no} AS run_no", "*"))
+    return shown.read(spark)
+
+
+SUMMARY_REFRESH_LOAD_SQL = """
+WITH counted AS (
+    SELECT * FROM (SELECT unnest([1, 2, 3]) AS run_no, * FROM pay_lines)
+    WHERE run_no > 1 OR extract_date <= DATE '2024-03-21'
+    QUALIFY row_number() OVER (PARTITION BY run_no, line_id
+                               ORDER BY updated_at DESC NULLS LAST, task_id DESC) = 1
+)
+SELECT run_no, work_date::DATE AS work_day, dept_no, pay_code, count(*) AS line_count,
+       coalesce(sum(amount), 0)::DECIMAL(22, 2) AS total_amount
+FROM counted GROUP BY ALL
+"""
+
+
 def snapshot_sync_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring the drifted staff table in line with the source, marking leavers as deleted."""
     workspace = Workspace(spark, data_dir)
@@ -172,8 +211,8 @@ def small_file_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace = Workspace(spark, data_dir)
     feed, target = workspace.table("keyed_feed"), workspace.copy_of("dw_keyed_feed")
     for day in extract_dates(feed, "extract_date").values():
-        extract = feed.where(feed.extract_date == day)
-        run_load(spark, Load(extract, target, renames={"extract_date": "load_date"}))
+        of_day = feed.where(feed.extract_date == day)
+        run_load(spark, Load(of_day, target, renames={"extract_date": "load_date"}))
     compact(spark, target, order_by=["keycol", "load_date"])
     return target.read(spark)
 

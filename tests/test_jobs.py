@@ -1,14 +1,17 @@
 """Every ready-made job against the SQL that states its result."""
 
 import inspect
+import shutil
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import functions as F
 
 from tableferry.jobs.__main__ import all_jobs, main
 from tableferry.jobs.datasets import fault_isolated_load
+from tableferry.jobs.full_loads import joined_sql_load
 from tests.odd_tables import write_odd_tables
-from tests.support import assert_matches_sql, sql_tables
+from tests.support import assert_matches_sql, bag, sql_tables
 
 JOBS_AT_ONCE = 6
 # On the odd tables, jobs take the plans meant for large data, in a zone with daylight saving.
@@ -71,3 +74,21 @@ def test_the_list_of_jobs_says_what_each_does(capsys):
     listed = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())
     assert set(JOBS) < set(listed)
     assert listed["delta_rows"].startswith("Preview a delta load")
+
+
+def test_the_lines_of_a_pooled_account_are_joined_by_many_tasks(spark, data_dir, conf, tmp_path):
+    for name in "employees", "departments":
+        shutil.copy(data_dir / "sf0.001" / f"{name}.parquet", tmp_path)
+    lines = spark.read.parquet(str(data_dir / "sf0.01" / "pay_lines.parquet"))
+    lines = lines.withColumn("emp_no", F.expr("if(hash(line_id) % 2 = 0, 10001, emp_no)"))
+    lines.repartition(32).write.parquet(str(tmp_path / "pay_lines.parquet"))
+    conf("spark.sql.files.minPartitionNum", "32")
+    conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+    conf("spark.sql.adaptive.enabled", "false")
+
+    loaded = joined_sql_load(spark, str(tmp_path))
+    assert bag(loaded["line_id", "employee_id"]) == bag(lines["line_id", "emp_no"])
+    pooled = loaded.where("employee_id = 10001")
+    per_file = bag(pooled.select(F.input_file_name()))
+    assert max(per_file.values()) < per_file.total() / 3
+    assert pooled.where("last_name IS NULL").isEmpty()
