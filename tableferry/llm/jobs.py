@@ -41,7 +41,7 @@ def load_vocabulary(spark: SparkSession, end_id: int, folder: str | None = None)
 
 
 def _removed_count() -> Column:
-    return F.expr("aggregate(removed, 0L, (sum, span) -> sum + span.stop - span.start) AS n_removed")
+    return F.expr("aggregate(removed, 0L, (n, span) -> n + span.stop - span.start) AS n_removed")
 
 
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -60,8 +60,8 @@ def train_language_model(
     labelled = labelled.select(
         F.col("lang").cast("string").alias("lang"), utf8(), F.xxhash64("text").alias("draw")
     )
+    draws = _first(labelled.select("lang", "draw").distinct(), ["lang"], ["draw"], max_documents)
     with Scratch(docs.sparkSession) as scratch:
-        draws = _first(labelled.select("lang", "draw").distinct(), ["lang"], ["draw"], max_documents)
         limits, languages = scratch.store(draws.groupBy("lang").agg(F.max("draw").alias("limit")))
         per_table = max_features // max(1, languages * (longest_gram + 1))
         if not per_table:
@@ -110,7 +110,7 @@ def _guess(docs: DataFrame, model: LanguageModel) -> Column:
 
 
 def _first(rows: DataFrame, keys: list[str], order: list[Column | str], count: int) -> DataFrame:
-    """The first rows of each key. They are chosen within slices first, as keys are few and large."""
+    """The first rows of each key. Keys are few and large, so slices of them are cut first."""
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     for group in [*keys, F.pmod(F.xxhash64(*rows.columns), F.lit(partitions))], keys:
         number = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
@@ -149,7 +149,9 @@ class _Features(NamedTuple):
     languages: np.ndarray
     gains: np.ndarray
 
-    def add_to(self, totals: np.ndarray, rows: np.ndarray, keys: np.ndarray | pa.Array) -> np.ndarray:
+    def add_to(
+        self, totals: np.ndarray, rows: np.ndarray, keys: np.ndarray | pa.Array
+    ) -> np.ndarray:
         """Add to each row of ``totals`` the mean gains of its known keys; tell which had any."""
         found = positions_in(keys, self.keys)
         rows, found = rows[found >= 0], found[found >= 0]
@@ -192,7 +194,8 @@ class LanguageModel:
         if not self.languages:
             return pa.array([(UNDETERMINED, 0.0)] * len(texts), GUESS)
         size = CHUNK_BYTES * LANGUAGES_PER_CHUNK // len(self.languages) + 1
-        return pa.concat_arrays([self._identify(texts[part]) for part in text_portions(texts, size)])
+        chunks = text_portions(texts, size)
+        return pa.concat_arrays([self._identify(texts[chunk]) for chunk in chunks])
 
     def _identify(self, texts: pa.Array) -> pa.Array:
         words, text = _letter_words(texts)
@@ -205,7 +208,7 @@ class LanguageModel:
 
         totals = np.column_stack([per_text(column) for column in gains.T])
         counts = np.bincount(text, minlength=len(texts))
-        # Words of one text are far from independent, so evidence counts by the root of their number.
+        # A text's words are far from independent, so evidence grows with the root of their number.
         lead = (totals - totals.max(axis=1, keepdims=True)) / np.sqrt(counts.clip(1))[:, None]
         scores = per_text(scored) / counts.clip(1) / (10.0**lead).sum(axis=1)
         best = np.where(counts > 0, totals.argmax(axis=1), len(self.languages))
@@ -235,7 +238,7 @@ def _code_points(text: str) -> np.ndarray:
 
 @cache
 def _alphabet(size: int) -> tuple[np.ndarray, np.ndarray]:
-    """For the first code points: a letter's lower case, a mark, or else a space; who is a letter."""
+    """Per code point: its lower case, or a space unless letter or mark; whether it is a letter."""
     characters = list(map(chr, range(min(size, sys.maxunicode + 1))))
     folded = (c.lower()[0] if unicodedata.category(c)[0] in "LM" else " " for c in characters)
     return _code_points("".join(folded)), np.array([c.isalpha() for c in characters])
@@ -252,4 +255,5 @@ def _letter_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     points[bounds[1:] - 1] = ord("\n")
     lines = str(points, "utf-32-le").encode().split(b"\n")[:-1]
     words = Words(pa.array(lines, pa.binary(), mask=~has_letter))
-    return words.spelled().view(pa.string()), np.repeat(np.arange(len(texts)), np.diff(words.bounds))
+    owners = np.repeat(np.arange(len(texts)), np.diff(words.bounds))
+    return words.spelled().view(pa.string()), owners

@@ -19,6 +19,7 @@ from typing import NamedTuple
 
 import zstandard
 
+Decoder = Callable[[str], str]
 Locator = Callable[[int, int], tuple[int, int]]
 
 PERCENT_ESCAPE = re.compile(r"%[0-9A-Fa-f]{2}")
@@ -85,9 +86,7 @@ def _escaped_character(escape: str) -> str:
     return chr(int(digits, 10 if escape[1] == "#" and escape[2].isdigit() else 16))
 
 
-def _unescape(
-    encoding: str, text: str, escape: re.Pattern, decode: Callable[[str], str]
-) -> Iterator[Unwrapped]:
+def _unescape(encoding: str, text: str, escape: re.Pattern, decode: Decoder) -> Iterator[Unwrapped]:
     """Each line that holds escapes, decoded whole, since a secret may be escaped only in part."""
     stop = 0
     while found := escape.search(text, stop):
@@ -97,7 +96,7 @@ def _unescape(
 
 
 def _rewrite(
-    encoding: str, text: str, start: int, stop: int, escape: re.Pattern, decode: Callable[[str], str]
+    encoding: str, text: str, start: int, stop: int, escape: re.Pattern, decode: Decoder
 ) -> Unwrapped:
     """Replace each escape by one character or none, and note where both texts go on after it."""
     parts, inner, outer = [], [0], [start]

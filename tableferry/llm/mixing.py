@@ -62,7 +62,7 @@ def plan_mix(
     rows, ``seed`` and ``fan_in``, the number of children that a node of the tree has.
 
     Returns a row per input row: ``doc_id``, ``source``, ``size`` and ``source_size`` in words,
-    the source's ``target``, ``copies``, and the ``identity`` by which ``mix_sources`` finds the row.
+    the source's ``target``, ``copies``, and the ``identity`` by which to find the row again.
 
     Null is a source like any other, and one without a positive weight gets nothing. A null or
     empty text has size 0 and is rounded by itself; a long one counts whole. Null ids and repeated

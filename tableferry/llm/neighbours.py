@@ -133,7 +133,8 @@ def _tiles(block: pa.Table, dimension: int, size: int) -> list[Quantised]:
     block = block.filter(pc.equal(pc.list_value_length(block["embedding"]), dimension))
     ids = block["vec_id"].to_numpy()
     vectors = pc.list_flatten(block["embedding"]).to_numpy().astype(float).reshape(-1, dimension)
-    return [Quantised.of(ids[i : i + size], vectors[i : i + size]) for i in range(0, len(ids), size)]
+    tiles = (slice(start, start + size) for start in range(0, len(ids), size))
+    return [Quantised.of(ids[tile], vectors[tile]) for tile in tiles]
 
 
 def _join_blocks(queries: pa.Table, candidates: pa.Table, k: int, exclude_self: bool) -> pa.Table:

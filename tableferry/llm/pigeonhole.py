@@ -90,7 +90,8 @@ class Pigeonholes:
 
         together = sum_arrays(prints, _count_bit_pairs, WIDTH * WIDTH).reshape(WIDTH, WIDTH)
         # The larger the corpus, the fewer and wider the parts, which keeps buckets small.
-        parts = group_bits(together / max(count, 1), min(range(1, distance + 2), key=cost_if_random))
+        number = min(range(1, distance + 2), key=cost_if_random)
+        parts = group_bits(together / max(count, 1), number)
         blocks = [block for part in parts for block in _blocks(part)]
         bounds = bounds_of(np.array([1 << len(block) for block in blocks]))
         counts = sum_arrays(prints, partial(_count_values, blocks=blocks), int(bounds[-1]))
@@ -107,26 +108,27 @@ class Pigeonholes:
             for block in _blocks(part):
                 more = self.shares[block][_extract(prints, block)].T
                 at = [sum(at[d - e] * more[e] for e in range(d + 1)) for d in range(levels)]
-            probing = np.array([[float(self.probe_cost * comb(len(part), d))] for d in range(levels)])
-            cost[1:] = np.cumsum(self.count * np.array(at) + probing, axis=0)
+            probes = np.array([[comb(len(part), d)] for d in range(levels)], float)
+            cost[1:] = np.cumsum(self.count * np.array(at) + self.probe_cost * probes, axis=0)
         return costs
 
     def entries(self, prints: np.ndarray) -> Batches:
         """Enter each fingerprint under every part, and probe as far as its thresholds say."""
         thresholds = allocate(self.costs(prints))
         for number, part in enumerate(self.parts):
-            keys = prints & np.uint64(sum(1 << bit for bit in part))
+            keys = prints & _mask(part)
             yield _entries(number, keys, prints, probe=False)
             for differing in range(thresholds[number].max(initial=-1) + 1):
                 flips = _flips(part, differing)
                 asking = np.flatnonzero(thresholds[number] >= differing)
                 for some in portions(np.full(len(asking), len(flips)), PAIRS_AT_ONCE):
                     near = (keys[asking[some], None] ^ flips).ravel()
-                    yield _entries(number, near, prints[asking[some]].repeat(len(flips)), probe=True)
+                    askers = prints[asking[some]].repeat(len(flips))
+                    yield _entries(number, near, askers, probe=True)
 
 
 def group_bits(together: np.ndarray, number: int) -> list[Bits]:
-    """Split the bits into parts of about equal width, each grown by the bit most correlated with it.
+    """Split the bits into even parts, each grown by the bit that is most correlated with it.
 
     ``together[i, j]`` is the share of fingerprints that have both bits. With the skew gathered in
     a few parts, a fingerprint can leave out those where it is common.
@@ -188,9 +190,9 @@ def _in_tiles(entries: DataFrame, side: int, scratch: Scratch) -> DataFrame:
 
     rows, columns = (F.greatest(name, F.lit(1)) for name in ("rows", "columns"))
     own, other = dealt(by_role(rows, columns), "fingerprint"), F.col("other")
-    tile = F.xxhash64("bucket", by_role(own, other), by_role(other, own))
-    entries = entries.withColumn("other", F.explode(F.sequence(F.lit(0), by_role(columns, rows) - 1)))
-    return entries.select(tile.alias("bucket"), "fingerprint", "probe")
+    tile = F.xxhash64("bucket", by_role(own, other), by_role(other, own)).alias("bucket")
+    every_other = F.explode(F.sequence(F.lit(0), by_role(columns, rows) - 1))
+    return entries.withColumn("other", every_other).select(tile, "fingerprint", "probe")
 
 
 def _verify(cell: pa.Table, distance: int) -> pa.Table:
@@ -216,7 +218,11 @@ def _entries(part: int, keys: np.ndarray, prints: np.ndarray, probe: bool) -> pa
 @cache
 def _flips(bits: Bits, count: int) -> np.ndarray:
     """Every mask of ``count`` of these bits."""
-    return np.array([sum(1 << bit for bit in some) for some in combinations(bits, count)], np.uint64)
+    return np.array(list(map(_mask, combinations(bits, count))))
+
+
+def _mask(bits: Bits) -> np.uint64:
+    return np.uint64(sum(1 << bit for bit in bits))
 
 
 def _blocks(part: Bits) -> Iterator[Bits]:

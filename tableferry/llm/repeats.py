@@ -101,7 +101,7 @@ class Method(Protocol):
 
 
 def remove_repeats(docs: DataFrame, method: Method, sizes: Sizes) -> DataFrame:
-    """Per document: ``doc_id``, its number of ``units``, the ``removed`` spans, what is ``kept``."""
+    """Per document: ``doc_id``, its number of ``units``, ``removed`` spans, what is ``kept``."""
     texts = id_and_text(docs)
     count, size = measure(texts)
     units = size / method.units.usual_bytes
@@ -209,7 +209,8 @@ class _Steps:
         shards, rows, starts = (texts[name].to_numpy() for name in ("shard", "row", "start"))
         places = seeds.places[seeds.indexed]
         text = units.text_at(places)
-        stretch = (places + (starts - units.bounds[:-1])[text]) // (LABEL_REACH * self.method.window)
+        in_document = places + (starts - units.bounds[:-1])[text]
+        stretch = in_document // (LABEL_REACH * self.method.window)
         labels = scramble(scramble(shards << 32 | rows)[text] + stretch.astype(np.uint64))
         labels = (labels >> np.uint64(64 - LABEL_BITS)).astype(np.uint32)
         entries, probes = seeds.prints[seeds.indexed], seeds.prints[~seeds.indexed]

@@ -17,7 +17,8 @@ def terminated(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nda
     Bytes are shifted above these terminators, so no match runs over the end of a passage.
     """
     numbers = np.arange(len(bounds) - 1)
-    return np.insert(data.astype(np.int32) + len(numbers), bounds[1:], numbers), bounds[1:] + numbers
+    text = np.insert(data.astype(np.int32) + len(numbers), bounds[1:], numbers)
+    return text, bounds[1:] + numbers
 
 
 def suffix_array(text: np.ndarray) -> np.ndarray:
@@ -89,12 +90,12 @@ class RunIndex:
         partners %= len(text)
 
         restarts = np.flatnonzero(restarts)
-        match_ends = restarts + _common_lengths(text, restarts, partners[restarts], limit)
+        match_ends = restarts + _match_lengths(text, restarts, partners[restarts], limit)
         lengths = np.repeat(match_ends, np.diff(restarts, prepend=-1)) - np.arange(len(text))
         return partners, np.minimum(lengths, limit)
 
 
-def _common_lengths(text: np.ndarray, left: np.ndarray, right: np.ndarray, limit: int) -> np.ndarray:
+def _match_lengths(text: np.ndarray, left: np.ndarray, right: np.ndarray, limit: int) -> np.ndarray:
     """How many symbols agree from each pair of positions on; none for a position and itself."""
     lengths = np.zeros(len(left), np.int64)
     agreeing = np.flatnonzero(left != right)

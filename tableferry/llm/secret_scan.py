@@ -35,10 +35,8 @@ KIND_ORDER = {kind: number for number, kind in enumerate([*KINDS, OPAQUE])}
 DECODED_CHARACTERS = 16 << 20
 DECODED_PER_CHARACTER = 16
 
-FINDINGS = pa.list_(
-    pa.struct(
-        {"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "layers": pa.list_(pa.string())}
-    )
+FINDING = pa.struct(
+    {"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "layers": pa.list_(pa.string())}
 )
 
 
@@ -66,7 +64,7 @@ def scan_secrets(docs: DataFrame, allowance: int = DECODED_CHARACTERS) -> DataFr
     Other columns are ignored, and no rows give no rows.
     """
     scan = partial(_scan_texts, allowance=allowance)
-    findings = map_texts(F.col("text"), scan, FINDINGS)
+    findings = map_texts(F.col("text"), scan, pa.list_(FINDING))
     return spread(id_and_text(docs)).select("doc_id", findings.alias("findings"))
 
 
@@ -121,4 +119,4 @@ def _matches(text: str) -> Iterator[tuple[str, int, int]]:
 
 def _scan_texts(texts: pa.Array, allowance: int) -> pa.Array:
     decoded = (text.decode(errors="replace") for text in texts.to_pylist())
-    return pa.array([find_secrets(text, allowance) for text in decoded], FINDINGS)
+    return pa.array([find_secrets(text, allowance) for text in decoded], pa.list_(FINDING))

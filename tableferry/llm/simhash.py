@@ -59,9 +59,8 @@ def find_near_duplicates(
     rows = rows.withColumns(
         {"root": F.coalesce("root", "fingerprint"), "doc_id": F.col("identity.doc_id")}
     )
-    return elect(rows, "root", "doc_id").selectExpr(
-        "doc_id", "fingerprint", "least AS component_id", "group_size", "elected AS kept", "identity"
-    )
+    verdict = "least AS component_id", "group_size", "elected AS kept"
+    return elect(rows, "root", "doc_id").selectExpr("doc_id", "fingerprint", *verdict, "identity")
 
 
 def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:

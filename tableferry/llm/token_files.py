@@ -141,7 +141,8 @@ def _read_parts(batches: Batches, folder: _Folder) -> Batches:
                 raise OSError(f"the files of {name} do not have the sizes that the manifest gives")
             offsets = np.frombuffer(offset_file.read_buffer(), "<i8")
             named = pa.array(np.frombuffer(id_file.read(), "<i8"))
-            doc_ids = pa.concat_arrays([named, pa.nulls(part["documents"] - len(named), named.type)])
+            unnamed = pa.nulls(part["documents"] - len(named), named.type)
+            doc_ids = pa.concat_arrays([named, unnamed])
             for some in portions(np.diff(offsets), CHUNK_BYTES // 4):
                 bounds = offsets[some.start : some.stop + 1]
                 data = token_file.read_buffer(width * int(bounds[-1] - bounds[0]))

@@ -29,7 +29,8 @@ def in_id_order(rows):
 
 
 def prose(rng, length, vocabulary=500):
-    return " ".join(f"w{rng.randrange(vocabulary)}" + "x" * rng.choice([0, 9]) for _ in range(length))
+    words = (f"w{rng.randrange(vocabulary)}" + "x" * rng.choice([0, 9]) for _ in range(length))
+    return " ".join(words)
 
 
 def repetitive_corpus(seed, count=120):
@@ -42,7 +43,8 @@ def repetitive_corpus(seed, count=120):
         if kind < 0.3:
             words[rng.randrange(len(words))] = prose(rng, rng.randrange(3))
         elif kind < 0.85:
-            words = [prose(rng, rng.randrange(50)), rng.choice(passages), prose(rng, rng.randrange(50))]
+            opening = prose(rng, rng.randrange(50))
+            words = [opening, rng.choice(passages), prose(rng, rng.randrange(50))]
         texts.append(rng.choice([" ", " ", " \n"]).join(words))
     rng.shuffle(texts)
     return list(enumerate(texts))

@@ -4,6 +4,7 @@ import hashlib
 import re
 import zlib
 from collections import Counter
+from itertools import cycle
 
 import numpy as np
 import pytest
@@ -46,7 +47,8 @@ def test_source_mix(spark, tables, docs):
     rows = jobs.source_mix(spark, tables).collect()
     assert sorted(row.doc_id for row in rows) == list(docs)
     for row in rows:
-        assert (row.source_size, row.target) == (sizes[row.source], pytest.approx(targets[row.source]))
+        assert row.source_size == sizes[row.source]
+        assert row.target == pytest.approx(targets[row.source])
         assert 0 <= row.taken <= 3 * row.size
 
 
@@ -77,7 +79,8 @@ def test_sequence_packing(spark, tables, docs, encode):
 
 def test_secret_report(spark, data_dir):
     patterns = {
-        "assign": r"""(?ai)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""",
+        "assign": r"(?ai)(?:password|passwd|secret|token|api_?key)"
+        r"""["']? *[:=] *["']?([\w+/.=-]+)""",
         "access": "(AKIA[A-Z0-9]+)",
         "hex": "([0-9a-f]+)",
     }
@@ -100,7 +103,8 @@ def test_secret_report(spark, data_dir):
 def test_held_out_languages_are_recognised(spark, data_dir):
     truth = dict(jobs.read_table(spark, data_dir / "sf0.01").select("doc_id", "lang").collect())
     rows = jobs.language_report(spark, data_dir / "sf0.01").collect()
-    assert {r.doc_id: r.held_out for r in rows} == {i: zlib.crc32(b"%d" % i) % 3 == 1 for i in truth}
+    held_out = {doc_id: zlib.crc32(b"%d" % doc_id) % 3 == 1 for doc_id in truth}
+    assert {row.doc_id: row.held_out for row in rows} == held_out
     assert np.mean([row.lang_pred == truth[row.doc_id] for row in rows if row.held_out]) > 0.95
 
 
@@ -115,7 +119,8 @@ def test_simhash_dedup(spark, tables, docs):
 
 def test_each_stage_works_on_what_the_last_one_kept(spark, frame, clashing, as_files, encode):
     texts = repetitive_corpus(7) + ODD_DOCUMENTS + [(990, "12 34"), (991, "THE SMALLEST ID")]
-    rows = [(*row, ["aa", None][n % 9 == 0], [None, "b", "c"][n % 3]) for n, row in enumerate(texts)]
+    langs, sources = cycle([None, *["aa"] * 8]), cycle([None, "b", "c"])
+    rows = [(*row, next(langs), next(sources)) for row in texts]
     tables = [clashing(frame("doc_id long, text string, lang string, source string", *rows))]
     for _, stage in corpus_pipeline.STAGES:
         tables.append(as_files(stage(spark, tables[-1], "")))

@@ -3,6 +3,7 @@
 import math
 import random
 from collections import Counter, defaultdict
+from statistics import fmean
 
 import pyarrow as pa
 import pytest
@@ -41,10 +42,10 @@ def test_scores_follow_words_first_and_then_ever_shorter_grams(frame, clashing,
 
     def gain(word, lang):
         for length in 0, 4, 3, 2, 1:
-            known = [g for g in grams(word, length) if any(g in counts[x, length] for x in SYLLABLES)]
-            if known:
+            seen = sum((counts[other, length] for other in SYLLABLES), Counter())
+            if known := [gram for gram in grams(word, length) if gram in seen]:
                 own = counts[lang, length]
-                return sum(7 + math.log10(own[g] / own.total()) for g in known if g in own) / len(known)
+                return fmean(7 + math.log10(own[g] / own.total()) if g in own else 0 for g in known)
 
     useless = [(None, "aa"), ("123", "cc"), ("unlabelled", None), labelled[0]]
     model = train_language_model(clashing(frame(SCHEMA, *labelled, *useless)))

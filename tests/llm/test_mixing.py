@@ -49,7 +49,8 @@ def test_each_source_comes_within_half_a_document_of_its_target(frame, clashing,
     sizes, targets = targets_of(rows)
     by_source = defaultdict(list)
     for row in plan:
-        assert (row.source_size, row.target) == (sizes[row.source], pytest.approx(targets[row.source]))
+        assert row.source_size == sizes[row.source]
+        assert row.target == pytest.approx(targets[row.source])
         assert abs(row.copies - row.target / max(row.source_size, 1)) < 1 and row.copies <= 3
         by_source[row.source].append(row)
     for source, members in by_source.items():

@@ -53,7 +53,8 @@ def test_a_query_may_find_itself(frame):
 
 def test_an_empty_side(frame):
     some, none = frame(SCHEMA, (1, [1.0])), frame(SCHEMA)
-    assert nearest_neighbours(some, none).collect() == nearest_neighbours(none, some).collect() == []
+    assert nearest_neighbours(some, none).collect() == []
+    assert nearest_neighbours(none, some).collect() == []
 
 
 @pytest.mark.parametrize("dimension", [1, 64, 2000])

@@ -78,7 +78,8 @@ def test_long_texts_and_a_passage_in_a_third_of_the_rows_survive_retries(documen
     rng = random.Random(5)
     long, passage = prose(rng, 30_000, vocabulary=10**6), prose(rng, 50)
     rows = [(0, long), (1, long[150_000:] + " " + passage)]
-    rows += [(i, f"{prose(rng, 9)} {passage * (i % 3 == 0)} {prose(rng, 9)}") for i in range(2, 400)]
+    for doc_id in range(2, 400):
+        rows.append((doc_id, f"{prose(rng, 9)} {passage * (doc_id % 3 == 0)} {prose(rng, 9)}"))
     docs = failing_once(documents(rows).select("doc_id", "text"))
     assert results(remove_repeated_words(docs)) == Counter(without_repeated_words(rows, 35))
     assert results(remove_repeated_bytes(docs)) == Counter(without_repeated_bytes(rows, 100))
