@@ -96,7 +96,8 @@ def ranges_of(
         low, high = (_point(bound, kind) for bound in bounds)
         points = [low + (high - low) * part // parts for part in range(1, parts)]
     else:
-        points = [_point(text, kind) for text in _quantiles(spark, database, relation, column, parts)]
+        quantiles = _quantiles(spark, database, relation, column, parts)
+        points = [_point(text, kind) for text in quantiles]
     return Ranges(column, points, _listed(database, "spreadColumns") or spread_by)
 
 
@@ -109,7 +110,7 @@ def key_column(spark: SparkSession, database: Database, table: str) -> str | Non
 
 
 def remainders(columns: Sequence[str], shares: int) -> list[str]:
-    """Deal rows out by whole-number columns, wherever their values lie. One that varies is enough."""
+    """Deal rows out by whole-number columns, wherever their values lie. Only one need vary."""
     # Different factors keep columns that rise together from cancelling out.
     terms = [
         f"{2**place % 251} * {{fn MOD(COALESCE({column}, 0), 32749)}}"

@@ -95,7 +95,7 @@ def target_hashes(
     stamps: Sequence[str] = (),
     record: HashRecord | None = None,
 ) -> DataFrame:
-    """The distinct keys, with hashes or values, that :func:`delta_rows` compares ``source`` with."""
+    """The distinct keys and hashes, or values, that :func:`delta_rows` holds ``source`` against."""
     found = _Comparison.of(source, stored, delta, stamps, record)
     return known_rows(found.stored, found.keys, found.values, found.latest_by).distinct()
 
@@ -136,7 +136,7 @@ def with_comparable_hashes(
     stamps: Sequence[str] = (),
     record: HashRecord | None = None,
 ) -> DataFrame:
-    """The stored rows, with each hash computed anew that is null or not vouched for by ``record``."""
+    """The stored rows, with each hash computed anew that is null or that ``record`` leaves open."""
     computed = computed_hashes(source, stored, delta, stamps)
     covered = _covered(source, stored, delta, stamps)
     if computed is None or not _has(stored, *covered):
@@ -204,7 +204,7 @@ class _Comparison:
         if self.hashed:
             keys = _without(keys, [key for key in long_keys if find_name(self.hashed, key)])
             digests = [column(values[0])] * 2
-        elif not bucketed and _is_bulky(rows, [*long_keys, *values]) or _is_nested(rows, values):
+        elif (not bucketed and _is_bulky(rows, [*long_keys, *values])) or _is_nested(rows, values):
             keys = _without(keys, long_keys)
             digests = [row_hash(_fields(side, [*long_keys, *values])) for side in (rows, stored)]
         else:
@@ -237,7 +237,8 @@ def _before_widenings(
         earlier = _without(shared, stored.columns[width:])
         if not earlier or earlier == shared:
             continue
-        stored = stored.where(" AND ".join(f"{quoted(n)} IS NULL" for n in _without(shared, earlier)))
+        added = _without(shared, earlier)
+        stored = stored.where(" AND ".join(f"{quoted(name)} IS NULL" for name in added))
         if _has(stored, delta.hash_column):
             is_later = column(delta.hash_column).eqNullSafe(row_hash(_fields(stored, shared)))
             stored = stored.where(~is_later)

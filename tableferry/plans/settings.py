@@ -129,7 +129,9 @@ class Settings(Mapping[str, str]):
             if value != f"#{name}#":
                 self._values[name] = value
 
-    def _pairs(self, name: str, fill: Callable[[str], str], trail: tuple[str, ...]) -> dict[str, str]:
+    def _pairs(
+        self, name: str, fill: Callable[[str], str], trail: tuple[str, ...]
+    ) -> dict[str, str]:
         if name in trail:
             raise SettingsError(f"settings refer to each other in a circle: {', '.join(trail)}")
         if trail and name in self._variables:

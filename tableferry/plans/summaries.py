@@ -44,7 +44,9 @@ class Summary:
     count: str = "row_count"
 
 
-def refresh_summary(batch: DataFrame, summary: Summary, target: FileTarget, ledger: FileTarget) -> int:
+def refresh_summary(
+    batch: DataFrame, summary: Summary, target: FileTarget, ledger: FileTarget
+) -> int:
     """Bring ``target`` up to date with a batch; return the number of ledger entries that took.
 
     A correction withdraws the record's earlier contribution, even from another group, and a group

@@ -61,7 +61,8 @@ class CatalogTarget(Target):
         schema = self.schema(rows.sparkSession)
         if schema is not None:
             rows = fit_rows(rows, schema, fill_missing=True)
-        if (unfit := unfit_for_folders(rows, self.partition_by)) and not rows.where(unfit).isEmpty():
+        unfit = unfit_for_folders(rows, self.partition_by)
+        if unfit and not rows.where(unfit).isEmpty():
             raise LoadError(EMPTY_PARTITION)
         if self.buckets:
             # Otherwise every task writes a file per bucket. An overfull bucket is split again.

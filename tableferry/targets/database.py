@@ -68,7 +68,8 @@ class DatabaseTarget(Target):
         if column and (ranges := ranges_of(spark, database, self._name, column, numbers)):
             return database.read(spark, self._name, ranges.predicates())
         if numbers:
-            return database.read(spark, self._name, remainders(numbers, database.connections(spark)))
+            shares = remainders(numbers, database.connections(spark))
+            return database.read(spark, self._name, shares)
         log.warning("one task reads %s; set the option partitionColumn", self._name)
         return rows
 

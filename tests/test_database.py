@@ -87,7 +87,8 @@ def test_a_read_that_cannot_be_split_says_so(spark, database, caplog):
 
 def configured(database, options="", **values):
     """The source that settings describe."""
-    reader = {"readerFormat": "rdbms", "readerOptions": f"url={database.url},numPartitions=8{options}"}
+    options = f"url={database.url},numPartitions=8{options}"
+    reader = {"readerFormat": "rdbms", "readerOptions": options}
     return source_from(Settings({**reader, "sourceSchema": database.schema, **values}))
 
 
@@ -101,8 +102,8 @@ def test_a_text_key_is_read_in_even_ranges(spark, frame, database):
 
 
 def test_a_sql_file_with_hot_and_null_keys_is_read_evenly(spark, database, tmp_path):
-    rows = spark.range(1600).selectExpr("id", "CASE id % 8 WHEN 0 THEN id * id WHEN 1 THEN -id END k")
-    rows = rows.withColumn("k", F.expr("if(id % 8 > 4, 5, k)"))
+    key = "CASE WHEN id % 8 < 2 THEN id * id WHEN id % 8 > 4 THEN 5 END AS k"
+    rows = spark.range(1600).selectExpr("id", key)
     DatabaseTarget(database, "t").append(rows)
     (tmp_path / "q.sql").write_text("SELECT * FROM {{ sourceSchema }}.t;")
     options = ',partitionColumn="k",spreadColumns="id"'

@@ -124,26 +124,28 @@ def test_a_keyless_load_that_widens_its_target_reloads_no_row(spark, frame, targ
 @pytest.mark.parametrize("width", [8, 9])
 def test_tied_versions_rank_alike_however_wide_the_rows(spark, width):
     values = [f"c{n}" for n in range(width)]
-    stored = spark.range(40).selectExpr("id div 2 AS k", "1 AS day", *(f"id AS {c}" for c in values))
+    content = [f"id AS {name}" for name in values]
+    stored = spark.range(40).selectExpr("id div 2 AS k", "1 AS day", *content)
     new = delta_rows(stored, stored, Delta(["k"], values, order_by="day desc"))
     assert bag(new.select("c0")) == Counter(range(0, 40, 2))
 
 
 def test_versions_that_hold_maps_can_be_ranked(spark):
     stored = spark.range(2).selectExpr("1 AS k", "id AS day", "map('n', id) AS m")
-    assert bag(delta_rows(stored, stored, Delta(["k"], ["m"], order_by="day desc"))[["day"]]) == {0: 1}
+    new = delta_rows(stored, stored, Delta(["k"], ["m"], order_by="day desc"))
+    assert bag(new.select("day")) == {0: 1}
 
 
 def test_long_text_keys_of_the_target_are_not_shuffled(spark, as_files, conf):
     conf("spark.sql.autoBroadcastJoinThreshold", "-1")
-    feed = spark.range(100).selectExpr("hex(id) keycol", "bin(id) valuecol", "md5(hex(id)) row_hash")
+    feed = add_row_hash(spark.range(100).selectExpr("hex(id) AS keycol", "bin(id) AS valuecol"))
     new = delta_rows(feed, as_files(feed.where("keycol <> '7'")), Delta(["keycol", "valuecol"]))
     of_source, of_target = re.findall(r"\) Exchange\nInput.*", plan_of(new))
     assert "valuecol" in of_source and "valuecol" not in of_target
     assert bag(new.select("keycol")) == {"7": 1}
 
 
-@pytest.mark.parametrize("key", ["unix_micros(current_timestamp()) + id", "xxhash64(uuid(), now())"])
+@pytest.mark.parametrize("key", ["unix_micros(now()) + id", "xxhash64(uuid(), now())"])
 @pytest.mark.parametrize("mode", ["delta", "upsert", "backfill"])
 def test_a_source_that_differs_on_each_read_loses_no_row(spark, target, any_size, mode, key):
     target.append(spark.range(500).selectExpr("id AS k", "1 AS day", "'h' AS row_hash"))

@@ -85,7 +85,9 @@ def test_a_new_hot_key_is_spread_over_the_tasks(spark, uncoalesced, by_either_la
 
 
 @pytest.mark.parametrize("hot_key", ["-1", "NULL"])
-def test_a_key_that_is_hot_on_both_sides_is_known(spark, uncoalesced, by_either_large_plan, hot_key):
+def test_a_key_that_is_hot_on_both_sides_is_known(
+    spark, uncoalesced, by_either_large_plan, hot_key
+):
     rows = skewed(spark, hot_key)
     assert bag(by_either_large_plan(rows, rows.where("NOT k <=> 7"), ["k"])) == {7: 1}
 
@@ -95,7 +97,8 @@ def test_a_hot_key_may_have_many_hot_versions(
     spark, uncoalesced, by_either_large_plan, latest_by, new_rows
 ):
     rows = spark.range(0, ROWS, 1, 32).selectExpr("if(id % 3 = 0, -1, id) AS k", "id % 4 AS v")
-    found = by_either_large_plan(rows, rows.where("k >= 0 OR v < 2"), ["k"], ["v"], latest_by=latest_by)
+    stored = rows.where("k >= 0 OR v < 2")
+    found = by_either_large_plan(rows, stored, ["k"], ["v"], latest_by=latest_by)
     assert found.count() == new_rows
     assert largest_share(found) < 0.25
 

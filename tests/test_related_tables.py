@@ -34,7 +34,8 @@ def stopped_after(monkeypatch):
 
 
 def test_a_correction_withdraws_its_earlier_amount(spark, frame, target, other_target, any_size):
-    first = [(1, None, "a", 10), (2, 1, "b", 5), (2, 1, "b", 5), (3, 2, None, None), (None, 1, "b", 1)]
+    first = [(1, None, "a", 10), (2, 1, "b", 5), (2, 1, "b", 5)]
+    first += [(3, 2, None, None), (None, 1, "b", 1)]
     second = [(1, 1, "b", 20), (3, 1, "old", 9), (None, 2, "b", 2)]
     entries = [
         refresh_summary(frame(LINES, *batch), SUMMARY, target, other_target)

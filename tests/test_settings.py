@@ -73,8 +73,8 @@ def test_an_unknown_placeholder_for_a_name_or_a_list_is_an_error(read, text):
 
 
 def test_reader_options_from_a_placeholder_are_a_layer_too():
-    values = {"a": 1, "b": 1, "readerOptions": "#conn#,#name#=3", "conn": "a=2", "dwsVars": "name=b"}
-    assert Settings({**values, "all": "#a##b#"})["all"] == "23"
+    values = {"a": 1, "b": 1, "readerOptions": "#conn#,#name#=3", "dwsVars": "name=b"}
+    assert Settings({**values, "conn": "a=2", "all": "#a##b#"})["all"] == "23"
 
 
 def test_blank_settings_count_as_unset():
