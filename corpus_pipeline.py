@@ -17,7 +17,7 @@ from tableferry.llm import (
     repeating_weights,
     train_language_model,
 )
-from tableferry.llm.jobs import SOURCE_WEIGHTS, packing_report, read_table
+from tableferry.llm.jobs import SOURCE_WEIGHTS, packed_pieces, read_table
 from tableferry.scratch import Scratch
 
 
@@ -56,11 +56,11 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_for_training(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack every row into sequences of 2048 tokens, and return where each piece lies.
+    """Pack every row into sequences of 2048 tokens, and return each piece with its place and ids.
 
     ``copy`` tells the pieces of repeated rows apart. A null text is just its end token.
     """
-    return packing_report(docs)
+    return packed_pieces(docs)
 
 
 STAGES = [
@@ -74,10 +74,11 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the table ``documents`` in a folder, and return the last one's rows."""
-    docs, scratch = read_table(spark, sf_dir), Scratch(spark)
+    docs, previous = read_table(spark, sf_dir), Scratch(spark)
     for _, stage in STAGES:
+        current = Scratch(spark)
         # Leaving the block removes the previous stage's table, which nothing needs any more.
-        with scratch:
-            scratch = Scratch(spark)
-            docs, _ = scratch.store(stage(spark, docs, sf_dir))
+        with previous:
+            docs, _ = current.store(stage(spark, docs, sf_dir))
+        previous = current
     return docs

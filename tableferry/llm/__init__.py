@@ -1,8 +1,8 @@
 """Prepare text corpora for training language models: filter, deduplicate, mix, tokenise, pack.
 
-Operators take a DataFrame with ``doc_id`` and ``text``. Those that need intermediate tables keep
-them in the shared folder; pass a ``Scratch`` to have them removed sooner than at the end of the
-application. Nothing else in the library depends on this package.
+Operators take a DataFrame with ``doc_id`` and ``text``, which must give the same rows each time it
+is read. Those that need intermediate tables keep them in the shared folder; pass a ``Scratch`` to
+have them removed before the application ends. Nothing else in the library depends on this package.
 """
 
 from tableferry.llm.exact_dedup import drop_exact_duplicates, find_exact_duplicates

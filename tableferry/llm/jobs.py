@@ -168,11 +168,11 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack the corpus into sequences of 2048 tokens, and report where each piece lies."""
-    return packing_report(read_table(spark, data_dir))
+    return packed_pieces(read_table(spark, data_dir)).drop("token_ids")
 
 
-def packing_report(docs: DataFrame) -> DataFrame:
-    """The pieces of any documents under the production limits, with a checksum for their ids."""
+def packed_pieces(docs: DataFrame) -> DataFrame:
+    """The pieces of any documents under the production limits, with their ids and a checksum."""
     vocabulary = load_vocabulary(docs.sparkSession, end_id=1)
     return pack_sequences(docs, vocabulary, SEQUENCE_LIMITS).select(
         "doc_id",
@@ -183,6 +183,7 @@ def packing_report(docs: DataFrame) -> DataFrame:
         "sequence_id",
         "offset",
         "copy",
+        "token_ids",
     )
 
 

@@ -89,8 +89,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     knows no language. Null ids and repeated rows pass through, other columns are ignored, and no
     rows give no rows.
     """
-    guess = _guess(docs, model).alias("guess")
-    return spread(id_and_text(docs)).select("doc_id", guess).select("doc_id", "guess.*")
+    guessed = spread(id_and_text(docs)).select("doc_id", _guess(docs, model))
+    return guessed.select("doc_id", "guess.*")
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
@@ -100,13 +100,15 @@ def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.
     """
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    guess = _guess(docs, model)
-    return spread(docs).where((guess["lang_pred"] != UNDETERMINED) & (guess["score"] >= min_score))
+    guessed = spread(docs).select(F.struct("*").alias("row"), _guess(docs, model))
+    identified = (F.col("guess.lang_pred") != UNDETERMINED) & (F.col("guess.score") >= min_score)
+    return guessed.where(identified).select("row.*")
 
 
 def _guess(docs: DataFrame, model: LanguageModel) -> Column:
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    return map_texts(F.col("text"), lambda texts: shared.value.identify(texts), GUESS)
+    guess = map_texts(F.col("text"), lambda texts: shared.value.identify(texts), GUESS)
+    return guess.alias("guess")
 
 
 def _first(rows: DataFrame, keys: list[str], order: list[Column | str], count: int) -> DataFrame:

@@ -34,6 +34,8 @@ KIND_ORDER = {kind: number for number, kind in enumerate([*KINDS, OPAQUE])}
 
 DECODED_CHARACTERS = 16 << 20
 DECODED_PER_CHARACTER = 16
+# What a layer counts as at least, so that the allowance also bounds the number of layers.
+LAYER_CHARACTERS = 128
 
 FINDING = pa.struct(
     {"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "layers": pa.list_(pa.string())}
@@ -93,7 +95,7 @@ def find_secrets(text: str, allowance: int = DECODED_CHARACTERS) -> list[Finding
             if len(step.text) > allowance:
                 report(OPAQUE, inner, 0, len(step.text))
                 continue
-            allowance -= len(step.text)
+            allowance = max(0, allowance - max(len(step.text), LAYER_CHARACTERS))
             seen.add(key)
             worklist.append(inner)
     return [found[key] for key in sorted(found)]

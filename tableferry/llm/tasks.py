@@ -16,12 +16,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
 from tableferry.llm.arrays import text_portions, unpack
+from tableferry.operators.sizing import estimated_bytes
 from tableferry.scratch import new_work_folder
 from tableferry.storage import join_uri
 
 Batches = Iterator[pa.RecordBatch]
 
 PARTIAL_SUMS = 8
+SMALL_BYTES_PER_CORE = 32 << 20
 
 _supplied: WeakSet[SparkContext] = WeakSet()
 
@@ -56,8 +58,9 @@ def groups_for(rows: DataFrame, size: float, group_size: int) -> int:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal rows out to all cores, if they lie in fewer partitions than that."""
-    return rows.repartition(cores(rows)) if rows.rdd.getNumPartitions() < cores(rows) else rows
+    """Deal a small table out to all cores if it lies in fewer files, which may not split."""
+    few = estimated_bytes(rows) < SMALL_BYTES_PER_CORE * cores(rows)
+    return rows.repartition(cores(rows)) if few and len(rows.inputFiles()) < cores(rows) else rows
 
 
 def map_batches(
@@ -98,7 +101,9 @@ def map_texts(text: Column, work: Callable[[pa.Array], pa.Array], kind: pa.DataT
         results = [work(texts[part]) for part in text_portions(texts)]
         return pa.chunked_array(results, kind).combine_chunks()
 
-    return F.arrow_udf(in_chunks, from_arrow_type(kind))(text.cast("binary"))
+    # The mark only keeps the optimizer from repeating the call, or moving it ahead of a shuffle.
+    function = F.arrow_udf(in_chunks, from_arrow_type(kind)).asNondeterministic()
+    return function(text.cast("binary"))
 
 
 def sum_arrays(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -63,16 +64,15 @@ class Units(ABC):
 
     @abstractmethod
     def excerpts(self, starts: np.ndarray, stops: np.ndarray) -> pa.Array:
-        """The bytes of each span of units."""
+        """Each span as a text, the same for the same units however they were spaced."""
 
     @abstractmethod
     def without(self, starts: np.ndarray, stops: np.ndarray) -> pa.Array:
         """Each text without the given spans, which are sorted and disjoint."""
 
-    def _byte_spans(self, starts: np.ndarray, stops: np.ndarray) -> pa.Array:
+    def _byte_spans(self, starts: np.ndarray, stops: np.ndarray) -> Iterator[bytes]:
         view = memoryview(self.data)
-        spans = zip(starts.tolist(), stops.tolist())
-        return pa.array([bytes(view[start:stop]) for start, stop in spans], pa.binary())
+        return (bytes(view[start:stop]) for start, stop in zip(starts.tolist(), stops.tolist()))
 
 
 class Bytes(Units):
@@ -85,7 +85,7 @@ class Bytes(Units):
         return self.data
 
     def excerpts(self, starts: np.ndarray, stops: np.ndarray) -> pa.Array:
-        return self._byte_spans(starts, stops)
+        return pa.array(self._byte_spans(starts, stops), pa.binary())
 
     def without(self, starts: np.ndarray, stops: np.ndarray) -> pa.Array:
         kept, bounds = self.outside(starts, stops)
@@ -129,7 +129,8 @@ class Words(Units):
         return hashes
 
     def excerpts(self, starts: np.ndarray, stops: np.ndarray) -> pa.Array:
-        return self._byte_spans(self.starts[starts], self.stops[stops - 1])
+        spans = self._byte_spans(self.starts[starts], self.stops[stops - 1])
+        return pa.array((b" ".join(span.split()) for span in spans), pa.binary())
 
     def without(self, starts: np.ndarray, stops: np.ndarray) -> pa.Array:
         kept, bounds = self.outside(starts, stops)

@@ -98,6 +98,11 @@ def test_texts_are_shuffled_once(documents, as_files):
     assert final.count("FileScan parquet") == 1
 
 
+def test_passages_that_differ_only_in_spacing_count_as_identical():
+    words = Words(pa.array(["a \t b\nc", " a b c "]))
+    assert words.excerpts(words.bounds[:-1], words.bounds[1:]).to_pylist() == [b"a b c"] * 2
+
+
 def test_a_shard_reports_a_frequent_fingerprint_only_a_few_times():
     same = np.full(10_000, 7, np.uint64)
     questions = Census(buckets=4, crowd=5).ask(0, same, np.zeros(len(same), np.uint32), same)
