@@ -82,9 +82,9 @@ def delta_rows(
         return rows
     comparison = _Comparison.of(source, stored, delta, stamps, record)
     rows = comparison.missing(rows, scratch, bucketed)
-    if delta.on_whole_rows and not comparison.by_source_hash:
-        for earlier in _before_widenings(stored, delta, _covered(rows, stored, delta, stamps)):
-            rows = earlier.missing(scratch.store(rows)[0] if scratch else rows, scratch, bucketed)
+    exceptions = _without_source_hash if comparison.by_source_hash else _before_widenings
+    for other in exceptions(rows, _counted(stored, delta), delta, stamps):
+        rows = other.missing(scratch.store(rows)[0] if scratch else rows, scratch, bucketed)
     return rows
 
 
@@ -224,15 +224,25 @@ class _Comparison:
         ).drop(_DIGEST)
 
 
+def _without_source_hash(
+    source: DataFrame, stored: DataFrame, delta: Delta, stamps: Sequence[str]
+) -> Iterator[_Comparison]:
+    """Rows stored without the source's hash, which cannot be computed, count by their columns."""
+    unhashed = stored.where(column(delta.hash_column).isNull())
+    content = delta.hashed or _without(source.columns, [delta.hash_column, *stamps])
+    values = [name for name in _without(content, delta.keys) if _has(stored, name)]
+    if values and not delta.order_by and unhashed.count():
+        yield _Comparison(unhashed, resolve_names(source.columns, delta.keys), values)
+
+
 def _before_widenings(
-    stored: DataFrame, delta: Delta, covered: Sequence[str]
+    source: DataFrame, stored: DataFrame, delta: Delta, stamps: Sequence[str]
 ) -> Iterator[_Comparison]:
     """Rows from before the target gained some columns are compared on those that it had then.
 
     They are null in the added columns. So may later rows be, which only their hash tells apart.
     """
-    stored = _counted(stored, delta)
-    shared = [name for name in covered if _has(stored, name)]
+    shared = [name for name in _covered(source, stored, delta, stamps) if _has(stored, name)]
     for width in reversed(earlier_widths(stored.schema)):
         earlier = _without(shared, stored.columns[width:])
         if not earlier or earlier == shared:

@@ -61,6 +61,12 @@ def test_a_hash_from_the_source_is_used_as_it_is_together_with_the_key(frame):
     assert bag(new) == {(1, "a", "other"): 1, (2, "a", "h"): 1}
 
 
+def test_a_row_stored_without_the_hash_of_its_source_is_known_by_its_columns(frame):
+    schema = "k int, v string, row_hash string"
+    source, stored = frame(schema, (1, "a", "h"), (1, "b", "i")), frame(schema, (1, "a", None))
+    assert bag(delta_rows(source, stored, Delta(["k"]))) == {(1, "b", "i"): 1}
+
+
 def written(spark, rows, target, **options):
     return run_load(spark, Load(rows, target, "delta", **options)).rows_written
 
