@@ -56,7 +56,10 @@ class WaitingRoom:
         return self._deliver(rows.sparkSession)
 
     def release(self, spark: SparkSession, stamps: Mapping[str, object] | None = None) -> int:
-        """Load the waiting rows whose parent has come. Only files with such rows are rewritten."""
+        """Load the waiting rows whose parent has come. Only files with such rows are rewritten.
+
+        ``stamps`` may give other values to the columns that :meth:`load` stamped.
+        """
         if self.waiting.schema(spark) is None:
             return 0
         resumed = self._deliver(spark)
