@@ -13,7 +13,7 @@ Texts = pa.Array | pa.ChunkedArray
 # The odd number nearest to 2**64 divided by the golden ratio.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 # Text is worked on in chunks of this size, whatever the size of the batches that Spark sends.
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 3 << 19
 
 
 def scramble(values: np.ndarray) -> np.ndarray:
@@ -84,7 +84,7 @@ def text_portions(texts: Texts, limit: int = CHUNK_BYTES) -> Iterator[slice]:
 
 
 def text_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches whose column ``text`` holds a few megabytes."""
+    """The same rows in batches whose column ``text`` holds about ``CHUNK_BYTES``."""
     for batch in batches:
         for part in text_portions(batch["text"]):
             yield batch[part]

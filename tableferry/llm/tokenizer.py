@@ -22,8 +22,8 @@ from tokenizers import Tokenizer
 from tableferry.llm.arrays import Texts, pack, portions, unpack
 from tableferry.storage import read_text
 
-# What a worker remembers at most, which comes to about 150 MB.
-REMEMBERED_PIECES = 1_200_000
+# What a worker remembers at most, which comes to about 60 MB.
+REMEMBERED_PIECES = 450_000
 REMEMBERED_PIECE_BYTES = 32
 # The library holds about a hundred bytes per token until a call's results are dropped.
 BYTES_PER_CALL = 1 << 16
