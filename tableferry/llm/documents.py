@@ -28,7 +28,9 @@ def measure(docs: DataFrame) -> tuple[int, int]:
 
 def identity(*content: str) -> Column:
     """A short key that is never null and tells rows apart even where ids are null or repeat."""
-    return F.struct(doc_id(), F.xxhash64(*content).alias("content")).alias("identity")
+    # In the type that a stored copy has, it joins without a cast that would cost another shuffle.
+    key = F.struct(doc_id(), F.xxhash64(*content)).cast("struct<doc_id: long, content: long>")
+    return key.alias("identity")
 
 
 def take_copies(docs: DataFrame, key: Column, copies: DataFrame) -> DataFrame:
