@@ -1,6 +1,6 @@
 """Connected components of a graph that fits on no single machine.
 
-Rounds alternate two steps that both keep the components as they are (Kiveris et al., 2014): each
+Two steps alternate, both of which keep the components as they are (Kiveris et al., 2014): each
 task replaces the links that it holds by stars, and then every link skips ahead to the least
 neighbour of its lower end. No step needs all the links of a hub in one place.
 """

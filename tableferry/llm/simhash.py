@@ -59,8 +59,8 @@ def find_near_duplicates(
     rows = rows.withColumns(
         {"root": F.coalesce("root", "fingerprint"), "doc_id": F.col("identity.doc_id")}
     )
-    verdict = "least AS component_id", "group_size", "elected AS kept"
-    return elect(rows, "root", "doc_id").selectExpr("doc_id", "fingerprint", *verdict, "identity")
+    outcome = "least AS component_id", "group_size", "elected AS kept"
+    return elect(rows, "root", "doc_id").selectExpr("doc_id", "fingerprint", *outcome, "identity")
 
 
 def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
