@@ -65,7 +65,7 @@ class Census:
 
     def answer(self, questions: DataFrame) -> DataFrame:
         """The repeated fingerprints of each shard that asked."""
-        return map_groups(questions, "bucket", self._answer_bucket, ANSWERS)
+        return map_groups(questions, "bucket", self.buckets, self._answer_bucket, ANSWERS)
 
     def labels(self, prints: np.ndarray, answers: pa.Table) -> np.ndarray:
         """The label of each of a shard's fingerprints, or ``UNIQUE``."""

@@ -78,7 +78,7 @@ def repeat_test(digests: DataFrame, count: int, max_bytes: int) -> Callable[[str
     """The first pass: a test that every repeated ``digest`` passes, and few others."""
     layout = _Layout.of(count, max_bytes)
     entered = map_batches(digests.select(F.xxhash64("digest")), layout.enter, SEGMENTS)
-    segments = map_groups(entered, "segment", layout.merge, SEGMENTS).toArrow()
+    segments = map_groups(entered, "segment", layout.segments, layout.merge, SEGMENTS).toArrow()
     twice = np.zeros((layout.segments, layout.sent_words), np.uint64)
     words, _ = unpack(segments["words"], np.uint64)
     twice[segments["segment"].to_numpy()] = words.reshape(-1, layout.sent_words)

@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tableferry.operators.sizing import shuffle_partitions
 from tableferry.scratch import Scratch
 
 
@@ -16,8 +17,7 @@ def dealt(count: int | Column, *columns: Column | str) -> Column:
 
 
 def _salted(rows: DataFrame, by: Column | str) -> DataFrame:
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.withColumn("salt", dealt(partitions, by))
+    return rows.withColumn("salt", dealt(shuffle_partitions(rows.sparkSession), by))
 
 
 def elect(rows: DataFrame, key: str, rank: str) -> DataFrame:

@@ -77,6 +77,7 @@ def nearest_neighbours(
         queries.select("*", every(blocks)).select(meeting(dealt(query_blocks, "vec_id"), other)),
         candidates.select("*", every(query_blocks)).select(meeting(other, dealt(blocks, "vec_id"))),
         "meeting",
+        query_blocks * blocks,
         partial(_join_blocks, k=k, exclude_self=exclude_self),
         LISTS,
     )

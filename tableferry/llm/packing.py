@@ -85,7 +85,7 @@ def pack_sequences(
     pieces = map_batches(examples, partial(_cut, vocabulary=vocabulary, limits=limits), PIECES)
     pieces = pieces.withColumn("pool", dealt(pools, "content", "start"))
     place = partial(_place_pool, limits=limits, pools=pools)
-    return map_groups(pieces, "pool", place, PLACED).drop("content")
+    return map_groups(pieces, "pool", pools, place, PLACED).drop("content")
 
 
 def fill_bins(demands: np.ndarray, capacity: np.ndarray) -> Iterator[list[int]]:

@@ -64,7 +64,7 @@ def link_close(
     parts = len(holes.parts)
     cells = groups_for(prints, count * (parts + _even_probes(parts, distance)), CELL_ENTRIES)
     entries = entries.withColumn("cell", dealt(cells, "bucket"))
-    return map_groups(entries, "cell", partial(_verify, distance=distance), LINKS)
+    return map_groups(entries, "cell", cells, partial(_verify, distance=distance), LINKS)
 
 
 @dataclass(frozen=True)

@@ -112,12 +112,14 @@ def remove_repeats(docs: DataFrame, method: Method, sizes: Sizes) -> DataFrame:
     steps = _Steps(method, sizes, census(units * method.seeds_per_unit), census(units))
     shard_count = groups_for(texts, size + ROW_BYTES * count, sizes.shard_bytes)
     shards = texts.withColumn("shard", dealt(shard_count, "doc_id", "text"))
+    by_shard = "shard", shard_count
 
-    answers = steps.seed_census.answer(map_groups(shards, "shard", steps.ask_seeds, QUESTIONS))
-    passages = map_cogroups(shards, answers, "shard", steps.find_passages, PASSAGES)
-    questions = map_groups(passages, "shard", steps.ask_crowded_windows, QUESTIONS)
+    questions = map_groups(shards, *by_shard, steps.ask_seeds, QUESTIONS)
+    answers = steps.seed_census.answer(questions)
+    passages = map_cogroups(shards, answers, *by_shard, steps.find_passages, PASSAGES)
+    questions = map_groups(passages, *by_shard, steps.ask_crowded_windows, QUESTIONS)
     answers = steps.window_census.answer(questions)
-    passages = map_cogroups(passages, answers, "shard", steps.thin_crowds, PASSAGES)
+    passages = map_cogroups(passages, answers, *by_shard, steps.thin_crowds, PASSAGES)
 
     in_corpus = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "shard", "row", "start")
     pieces = passages.where("crowded").withColumn("place", in_corpus)
@@ -126,8 +128,8 @@ def remove_repeats(docs: DataFrame, method: Method, sizes: Sizes) -> DataFrame:
     compared = passages.where("NOT crowded").union(pieces.where("elected").select(PASSAGES.names))
     meetings = groups_for(texts, size, 4 * sizes.shard_bytes)
     compared = compared.withColumn("meeting", dealt(meetings, "label"))
-    spans = map_groups(compared, "meeting", steps.compare, SPANS).union(copies.select(SPANS.names))
-    return map_cogroups(shards, spans, "shard", steps.cut, RESULT)
+    spans = map_groups(compared, "meeting", meetings, steps.compare, SPANS).union(copies.select(SPANS.names))
+    return map_cogroups(shards, spans, *by_shard, steps.cut, RESULT)
 
 
 @dataclass(frozen=True)

@@ -11,20 +11,22 @@ from weakref import WeakSet
 import numpy as np
 import pyarrow as pa
 from pyspark import SparkContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
 from tableferry.llm.arrays import text_portions, unpack
-from tableferry.operators.sizing import estimated_bytes
+from tableferry.operators.sizing import estimated_bytes, shuffle_partitions
 from tableferry.scratch import new_work_folder
 from tableferry.storage import join_uri
 
 Batches = Iterator[pa.RecordBatch]
 
+MAX_GROUPS_PER_TASK = 128
 PARTIAL_SUMS = 8
 SMALL_BYTES_PER_CORE = 32 << 20
 
+_GROUP = "_tableferry_group"
 _supplied: WeakSet[SparkContext] = WeakSet()
 
 
@@ -72,25 +74,40 @@ def map_batches(
 
 
 def map_groups(
-    rows: DataFrame, key: str, work: Callable[[pa.Table], pa.Table], schema: pa.Schema
+    rows: DataFrame, key: str, count: int, work: Callable[[pa.Table], pa.Table], schema: pa.Schema
 ) -> DataFrame:
-    """Hand each group to ``work`` as one table. The caller sees to it that groups are bounded."""
-    ship_package(rows.sparkSession)
-    return rows.groupBy(key).applyInArrow(lambda group: work(group), from_arrow_schema(schema))
+    """Hand each group to ``work`` as one table. The caller sees to it that groups are bounded.
+
+    The column ``key`` numbers the groups from 0 to below ``count``.
+    """
+    return _grouped(rows, key, count).applyInArrow(
+        lambda group: work(group.drop_columns(_GROUP)), from_arrow_schema(schema)
+    )
 
 
 def map_cogroups(
     left: DataFrame,
     right: DataFrame,
     key: str,
+    count: int,
     work: Callable[[pa.Table, pa.Table], pa.Table],
     schema: pa.Schema,
 ) -> DataFrame:
     """Like ``map_groups``, with the rows that two tables have for each key."""
-    ship_package(left.sparkSession)
-    # Fresh column identities, as one side is often derived from the other.
-    left, right = (side.toDF(*side.columns).groupBy(key) for side in (left, right))
-    return left.cogroup(right).applyInArrow(lambda a, b: work(a, b), from_arrow_schema(schema))
+    pairs = _grouped(left, key, count).cogroup(_grouped(right, key, count))
+    return pairs.applyInArrow(
+        lambda a, b: work(a.drop_columns(_GROUP), b.drop_columns(_GROUP)), from_arrow_schema(schema)
+    )
+
+
+def _grouped(rows: DataFrame, key: str, count: int) -> GroupedData:
+    """Deal groups to tasks in turn. Hashed, some tasks would get several times their share."""
+    ship_package(rows.sparkSession)
+    tasks = max(shuffle_partitions(rows.sparkSession), count // MAX_GROUPS_PER_TASK)
+    numbered = rows.select("*", F.col(key).cast("int").alias(_GROUP))
+    # Fresh column identities, as one side of a cogroup is often derived from the other.
+    numbered = numbered.toDF(*numbered.columns)
+    return numbered.repartitionById(min(tasks, count), _GROUP).groupBy(_GROUP)
 
 
 def map_texts(text: Column, work: Callable[[pa.Array], pa.Array], kind: pa.DataType) -> Column:
