@@ -1,6 +1,6 @@
 """Exact deduplication in which only the rows that may have a copy are shuffled.
 
-The first pass enters every text's digest in a Bloom filter that also records which bits were set
+The first pass enters a hash of every text in a Bloom filter that also records which bits were set
 twice. The second pass tests each row against those bits: a row that lacks one of them is certainly
 unique and passes straight through. The rest are grouped by their full SHA-256.
 """
@@ -14,16 +14,17 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from tableferry.llm.arrays import pack, run_bounds, scramble, unpack
 from tableferry.llm.documents import doc_id
 from tableferry.llm.groups import elect
-from tableferry.llm.tasks import Batches, map_batches, map_groups
+from tableferry.llm.tasks import Batches, map_batches, map_groups, map_texts
 from tableferry.scratch import Scratch
 
-# All bits of a digest lie in one 64-bit word, so that entering or testing it is one operation.
-BITS_PER_DIGEST = 4
-DIGESTS_PER_WORD = 4
+# All bits of a hash lie in one 64-bit word, so that entering or testing it is one operation.
+BITS_PER_HASH = 4
+HASHES_PER_WORD = 4
 SEGMENT_WORDS = 1 << 18
 MAX_FILTER_BYTES = 64 << 20
 
@@ -55,7 +56,12 @@ def find_exact_duplicates(
     """
     scratch = scratch or Scratch(docs.sparkSession)
     digests, count = scratch.store(docs.select(doc_id(), text_digest()))
-    return _decide(digests, repeat_test(digests, count, max_filter_bytes)).select(
+    key = F.xxhash64("digest")
+    may_repeat = repeat_test(digests.select(key), count, max_filter_bytes)(key)
+    alone = {"least": F.col("doc_id"), "group_size": F.lit(1), "elected": F.lit(True)}
+    unique = digests.where(~may_repeat).withColumns(alone)
+    suspects = elect(digests.where(may_repeat), "digest", "doc_id")
+    return suspects.unionByName(unique).select(
         "doc_id",
         F.col("least").alias("keep_id"),
         "group_size",
@@ -67,37 +73,41 @@ def find_exact_duplicates(
 def drop_exact_duplicates(docs: DataFrame, max_filter_bytes: int = MAX_FILTER_BYTES) -> DataFrame:
     """The rows that ``find_exact_duplicates`` keeps, unchanged and with all their columns.
 
-    ``docs`` is read more than once, and must give the same rows each time.
+    No digests are reported here, so the filter takes a cheaper hash, and only the rows that pass
+    it have their digest computed.
     """
-    rows = docs.select(doc_id(), text_digest(), F.struct("*").alias("row"))
-    may_repeat = repeat_test(rows, docs.count(), max_filter_bytes)
-    return _decide(rows, may_repeat).where("elected").select("row.*")
-
-
-def repeat_test(digests: DataFrame, count: int, max_bytes: int) -> Callable[[str], Column]:
-    """The first pass: a test that every repeated ``digest`` passes, and few others."""
+    key = map_texts(F.col("text"), _hashes_without_spaces, pa.int64()).alias("key")
+    with Scratch(docs.sparkSession) as scratch:
+        may_repeat = repeat_test(*scratch.store(docs.select(key)), max_filter_bytes)
+    rows = docs.select(F.struct("*").alias("row"), may_repeat(key).alias("may_repeat"))
+    suspects = rows.where("may_repeat").select("row", "row.doc_id", "row.text")
+    suspects = elect(suspects.select("row", doc_id(), text_digest()), "digest", "doc_id")
+    unique = rows.where("NOT may_repeat").select("row.*")
+    return unique.union(suspects.where("elected").select("row.*"))
+
+
+def repeat_test(hashes: DataFrame, count: int, max_bytes: int) -> Callable[[Column], Column]:
+    """The first pass: a test that all repeated values of a 64-bit column pass, and few others."""
     layout = _Layout.of(count, max_bytes)
-    entered = map_batches(digests.select(F.xxhash64("digest")), layout.enter, SEGMENTS)
+    entered = map_batches(hashes, layout.enter, SEGMENTS)
     segments = map_groups(entered, "segment", layout.segments, layout.merge, SEGMENTS).toArrow()
     twice = np.zeros((layout.segments, layout.sent_words), np.uint64)
     words, _ = unpack(segments["words"], np.uint64)
     twice[segments["segment"].to_numpy()] = words.reshape(-1, layout.sent_words)
-    shared = digests.sparkSession.sparkContext.broadcast(twice)
+    shared = hashes.sparkSession.sparkContext.broadcast(twice)
 
     @F.arrow_udf("boolean")
-    def has_all_bits(hashes: pa.Array) -> pa.Array:
-        words, bits = layout.locate(hashes.to_numpy())
+    def has_all_bits(values: pa.Array) -> pa.Array:
+        words, bits = layout.locate(values.to_numpy())
         segment, number = np.divmod(words, layout.words)
         return pa.array(shared.value[segment, number % layout.sent_words] & bits == bits)
 
-    return lambda digest: has_all_bits(F.xxhash64(digest))
+    return has_all_bits
 
 
-def _decide(rows: DataFrame, may_repeat: Callable[[str], Column]) -> DataFrame:
-    """The second pass."""
-    alone = {"least": F.col("doc_id"), "group_size": F.lit(1), "elected": F.lit(True)}
-    unique = rows.where(~may_repeat("digest")).withColumns(alone)
-    return elect(rows.where(may_repeat("digest")), "digest", "doc_id").unionByName(unique)
+def _hashes_without_spaces(texts: pa.Array) -> pa.Array:
+    squeezed = ((text or b"").translate(None, b" \t\n\v\f\r") for text in texts.to_pylist())
+    return pa.array(np.fromiter(map(xxh3_64_intdigest, squeezed), np.uint64).view(np.int64))
 
 
 @dataclass(frozen=True)
@@ -114,7 +124,7 @@ class _Layout:
 
     @classmethod
     def of(cls, count: int, max_bytes: int) -> _Layout:
-        total, sent = count // DIGESTS_PER_WORD + 1, max(1, max_bytes // 8)
+        total, sent = count // HASHES_PER_WORD + 1, max(1, max_bytes // 8)
         segments = min(-(-total // SEGMENT_WORDS), sent)
         words = -(-total // segments)
         return cls(segments, words, min(words, sent // segments))
@@ -122,7 +132,7 @@ class _Layout:
     def locate(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The word of the filter that each hash belongs to, and its bits there."""
         choices, bits = scramble(hashes), np.zeros(len(hashes), np.uint64)
-        for _ in range(BITS_PER_DIGEST):
+        for _ in range(BITS_PER_HASH):
             bits |= np.uint64(1) << (choices & np.uint64(63))
             choices >>= np.uint64(6)
         return hashes % (self.segments * self.words), bits

@@ -41,10 +41,9 @@ def test_dropping_keeps_whole_rows(documents):
 
 def test_few_unique_rows_pass_a_filter_of_many_segments(spark, monkeypatch):
     monkeypatch.setattr(exact_dedup, "SEGMENT_WORDS", 512)
-    texts = spark.range(20_000).selectExpr("id", "string(if(id < 2000, id % 1000, id)) AS text")
-    digests = texts.select("id", exact_dedup.text_digest())
-    may_repeat = exact_dedup.repeat_test(digests, 20_000, 1 << 20)
-    passing = bag(digests.where(may_repeat("digest")).select("id"))
+    rows = spark.range(20_000).selectExpr("id", "xxhash64(if(id < 2000, id % 1000, id)) AS key")
+    may_repeat = exact_dedup.repeat_test(rows.select("key"), 20_000, 1 << 20)
+    passing = bag(rows.where(may_repeat(rows.key)).select("id"))
     assert set(range(2000)) <= set(passing) and len(passing) < 2400
 
 
