@@ -93,9 +93,10 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return guessed.select("doc_id", "guess.*")
 
 
-def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
+def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.65) -> DataFrame:
     """The rows, unchanged, whose text is in a known language with at least ``min_score``.
 
+    The default rejects a text that two languages fit about equally, or that is largely unknown.
     A model that knows no language has no grounds to reject any text that has letters.
     """
     if not model.languages:
