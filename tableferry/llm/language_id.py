@@ -29,6 +29,7 @@ from tableferry.llm.arrays import (
     text_portions,
 )
 from tableferry.llm.documents import id_and_text, utf8
+from tableferry.llm.groups import dealt
 from tableferry.llm.tasks import Batches, map_batches, map_texts, spread
 from tableferry.llm.units import Words, rolling_prints
 from tableferry.scratch import Scratch
@@ -38,6 +39,8 @@ UNDETERMINED = "und"
 PENALTY = 7.0
 # With more languages than this, texts are scored in proportionally smaller chunks.
 LANGUAGES_PER_CHUNK = 8
+DRAWS = 2**62
+SPARE_DRAWS = 50
 
 WORD_COUNTS = pa.schema({"lang": pa.string(), "word": pa.string(), "count": pa.int64()})
 GUESS = pa.struct({"lang_pred": pa.string(), "score": pa.float64()})
@@ -52,31 +55,25 @@ def train_language_model(
     """Learn from ``text`` and ``lang``, on a sample of ``max_documents`` texts per language.
 
     The sample is the distinct texts that hash lowest, so repeated rows count once and reruns
-    agree. The model keeps each language's most frequent words and n-grams, ``max_features`` in
-    all, which bounds what is collected and broadcast. Rows with a null label or without letters
-    teach nothing; if there are no others, the model knows no language.
+    agree. The model keeps each language's most frequent words and n-grams, at most
+    ``max_features`` in all, which bounds what is collected and broadcast. Rows with a null label
+    or without letters teach nothing; if there are no others, the model knows no language.
     """
     labelled = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    labelled = labelled.select(
-        F.col("lang").cast("string").alias("lang"), utf8(), F.xxhash64("text").alias("draw")
-    )
-    draws = _first(labelled.select("lang", "draw").distinct(), ["lang"], ["draw"], max_documents)
+    draw = dealt(DRAWS, "text").alias("draw")
+    labelled = labelled.select(F.col("lang").cast("string").alias("lang"), utf8(), draw)
     with Scratch(docs.sparkSession) as scratch:
-        limits, languages = scratch.store(draws.groupBy("lang").agg(F.max("draw").alias("limit")))
+        draws, _ = scratch.store(labelled.select("lang", "draw").distinct())
+        texts, languages = scratch.store(draws.groupBy("lang").count())
         per_table = max_features // max(1, languages * (longest_gram + 1))
         if not per_table:
             raise ValueError(f"max_features is too small for {languages} languages")
+        limits = _lowest_draws(draws.join(F.broadcast(texts), "lang"), max_documents)
         sample = labelled.join(F.broadcast(limits), "lang").where("draw <= limit")
         sample = sample.dropDuplicates(["lang", "draw"]).select("lang", "text")
-
         words = map_batches(sample, _count_words, WORD_COUNTS)
         counts, _ = scratch.store(_count_features(words, longest_gram))
-        table = ["lang", "length"]
-        totals = counts.groupBy(table).agg(F.sum("count").alias("total"))
-        frequent = _first(counts, table, [F.desc("count"), "feature"], per_table)
-        gain = F.greatest(PENALTY + F.log10(F.col("count") / F.col("total")), F.lit(0.0))
-        features = frequent.join(F.broadcast(totals), table)
-        return LanguageModel.of(features.select(*table, "feature", gain.alias("gain")).toArrow())
+        return LanguageModel.of(_most_frequent(counts, per_table).toArrow())
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -112,13 +109,35 @@ def _guess(docs: DataFrame, model: LanguageModel) -> Column:
     return guess.alias("guess")
 
 
-def _first(rows: DataFrame, keys: list[str], order: list[Column | str], count: int) -> DataFrame:
-    """The first rows of each key. Keys are few and large, so slices of them are cut first."""
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    for group in [*keys, F.pmod(F.xxhash64(*rows.columns), F.lit(partitions))], keys:
-        number = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
-        rows = rows.withColumn("number", number).where(F.col("number") <= count).drop("number")
-    return rows
+def _lowest_draws(draws: DataFrame, size: int) -> DataFrame:
+    """The ``limit`` up to which each language has ``size`` of its ``count`` draws."""
+    # Draws are uniform, so only the lowest few need to meet in one task to be ranked.
+    lowest = draws.where(F.col("draw") / DRAWS * F.col("count") <= 2 * size + SPARE_DRAWS)
+    number = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
+    chosen = lowest.withColumn("number", number).where(F.col("number") <= size)
+    return chosen.groupBy("lang").agg(F.max("draw").alias("limit"))
+
+
+def _most_frequent(counts: DataFrame, per_table: int) -> DataFrame:
+    """Up to so many features of each language and length, with their ``gain`` over the penalty.
+
+    The cut-off is found from how many features have each count, so features of equal count stay or
+    go together, and no task has to rank a whole table.
+    """
+    table = ["lang", "length"]
+    whole = Window.partitionBy(table)
+    classes = counts.groupBy(*table, "count").agg(F.count("*").alias("features"))
+    classes = classes.withColumns(
+        {
+            "total": F.sum(F.col("count") * F.col("features")).over(whole),
+            "kept": F.sum("features").over(whole.orderBy(F.desc("count"))),
+        }
+    )
+    cutoffs = classes.where(F.col("kept") <= per_table).groupBy(*table, "total")
+    cutoffs = cutoffs.agg(F.min("count").alias("cutoff"))
+    gain = F.greatest(PENALTY + F.log10(F.col("count") / F.col("total")), F.lit(0.0))
+    frequent = counts.join(F.broadcast(cutoffs), table).where("count >= cutoff")
+    return frequent.select(*table, "feature", gain.alias("gain"))
 
 
 def _count_words(batches: Batches) -> Batches:
@@ -221,7 +240,9 @@ class LanguageModel:
     def _score_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Each word's gain in each language, and whether anything in the word is known."""
         gains = np.zeros((len(words), len(self.languages)))
-        scored = self.tables[0].add_to(gains, np.arange(len(words)), words)
+        scored = np.zeros(len(words), bool)
+        if 0 in self.tables:
+            scored = self.tables[0].add_to(gains, np.arange(len(words)), words)
         unseen = np.flatnonzero(~scored)
         spelled = words.take(unseen)
         points = _code_points("".join(f" {word} " for word in spelled.to_numpy(False)))

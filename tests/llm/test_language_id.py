@@ -78,7 +78,13 @@ def test_the_sample_and_the_model_are_bounded(frame, labelled):
     docs = frame(SCHEMA, *labelled)
     assert len(train_language_model(docs, max_documents=1).tables[0].gains) <= 16
     tables = train_language_model(docs, max_features=30).tables.values()
-    assert sum(len(table.gains) for table in tables) == 30
+    assert 0 < sum(len(table.gains) for table in tables) <= 30
+
+
+def test_features_of_equal_count_stay_or_go_together(frame):
+    docs = frame(SCHEMA, ("a a a b b c c d e f", "aa"))
+    kept = [train_language_model(docs, max_features=5 * n).tables[0].keys for n in (2, 5, 6)]
+    assert ["".join(words.to_pylist()) for words in kept] == ["a", "abc", "abcdef"]
 
 
 def test_nothing_to_learn_from(frame, documents):
