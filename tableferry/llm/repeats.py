@@ -23,15 +23,16 @@ from typing import NamedTuple, Protocol
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tableferry.llm.arrays import changes, portions, run_bounds, scramble, sliding_min
 from tableferry.llm.census import CROWDED, LABEL_BITS, QUESTIONS, UNIQUE, Census
 from tableferry.llm.documents import id_and_text, measure
-from tableferry.llm.groups import dealt, elect
-from tableferry.llm.tasks import groups_for, map_cogroups, map_groups
+from tableferry.llm.groups import dealt
+from tableferry.llm.tasks import Batches, groups_for, map_batches, map_cogroups, map_groups
 from tableferry.llm.units import Units, rolling_prints
+from tableferry.operators.sizing import shuffle_partitions
 
 # A document is addressed by its shard and its row there, which works for null and repeated ids.
 SPANS = pa.schema({name: pa.int64() for name in ("shard", "row", "start", "stop")})
@@ -121,17 +122,36 @@ def remove_repeats(docs: DataFrame, method: Method, sizes: Sizes) -> DataFrame:
     answers = steps.window_census.answer(questions)
     passages = map_cogroups(passages, answers, *by_shard, steps.thin_crowds, PASSAGES)
 
-    in_corpus = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "shard", "row", "start")
-    pieces = passages.where("crowded").withColumn("place", in_corpus)
-    pieces = elect(pieces, "text", "place")
-    copies = pieces.where("NOT elected" if method.keeps_first else "group_size > 1")
-    compared = passages.where("NOT crowded").union(pieces.where("elected").select(PASSAGES.names))
-    meetings = groups_for(texts, size, 4 * sizes.shard_bytes)
-    compared = compared.withColumn("meeting", dealt(meetings, "label"))
-    spans = map_groups(compared, "meeting", meetings, steps.compare, SPANS).union(copies.select(SPANS.names))
+    def compared(some: DataFrame) -> DataFrame:
+        by_label = some.repartition("label").sortWithinPartitions("label")
+        return map_batches(by_label, steps.compare, SPANS)
+
+    passages = passages.withColumn("copied", F.lit(False))
+    pieces = _first_of_identical(passages.where("crowded"), method.keeps_first)
+    spans = compared(passages.where("NOT crowded")).union(compared(pieces))
     return map_cogroups(shards, spans, *by_shard, steps.cut, RESULT)
 
 
+def _first_of_identical(pieces: DataFrame, keeps_first: bool) -> DataFrame:
+    """Flag the pieces that go because they are ``copied``, and leave only the first its text.
+
+    Identical pieces meet within salts first, so that one task sees only a piece per salt. A piece
+    without text has nothing to meet, and gets a label of its own.
+    """
+    place = [F.col("doc_id").asc_nulls_last(), *SPANS.names]
+    for salt in dealt(shuffle_partitions(pieces.sparkSession), *SPANS.names), F.lit(0):
+        identical = Window.partitionBy("label", "text", salt).orderBy(*place)
+        later, followed = (near("row").over(identical).isNotNull() for near in (F.lag, F.lead))
+        pieces = pieces.withColumns(
+            {
+                "copied": F.col("copied") | (later if keeps_first else later | followed),
+                "label": F.when(later, F.xxhash64(*SPANS.names)).otherwise(F.col("label")),
+                "text": F.when(~later, F.col("text")),
+            }
+        )
+    return pieces
+
+
 @dataclass(frozen=True)
 class _Steps:
     """What the tasks do with one shard, or with the passages that meet."""
@@ -178,14 +198,22 @@ class _Steps:
         pieces = self._passages(crowded, units, places, labels, cuts)
         return pa.concat_tables([passages.filter(pc.invert(passages["crowded"])), pieces])
 
-    def compare(self, passages: pa.Table) -> pa.Table:
-        passages = passages.sort_by("label")
-        runs = run_bounds(passages["label"].to_numpy())
-        sizes = np.add.reduceat(pc.binary_length(passages["text"]).to_numpy(), runs[:-1])
-        parts = portions(sizes, self.sizes.compared_bytes)
-        return pa.concat_tables(
-            self._repeated_spans(passages[runs[part.start] : runs[part.stop]]) for part in parts
-        )
+    def compare(self, batches: Batches) -> Batches:
+        """Passages come sorted by label. The last label is held back, as it may have more."""
+        held = []
+        for batch in batches:
+            yield batch.filter(batch["copied"]).select(SPANS.names).cast(SPANS)
+            passages = pa.Table.from_batches([*held, batch.filter(batch["text"].is_valid())])
+            runs = run_bounds(passages["label"].to_numpy())
+            sizes = np.add.reduceat(pc.binary_length(passages["text"]).to_numpy(), runs[:-1])
+            for part in portions(sizes, self.sizes.compared_bytes):
+                together = passages[runs[part.start] : runs[part.stop]]
+                if part.stop < len(sizes):
+                    yield from self._repeated_spans(together).to_batches()
+                else:
+                    held = together.to_batches()
+        if held:
+            yield from self._repeated_spans(pa.Table.from_batches(held)).to_batches()
 
     def cut(self, shard: pa.Table, spans: pa.Table) -> pa.Table:
         shard = _numbered(shard)

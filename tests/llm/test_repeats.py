@@ -61,14 +61,16 @@ def results(rows):
 
 
 @pytest.mark.parametrize("window, sizes", [(35, Sizes()), (35, TINY), (6, TINY), (1, TINY)])
-def test_repeated_words_match_brute_force(documents, window, sizes):
+def test_repeated_words_match_brute_force(documents, conf, window, sizes):
+    conf("spark.sql.execution.arrow.maxRecordsPerBatch", "50")
     rows = repetitive_corpus(window) + ODD_DOCUMENTS
     found = remove_repeated_words(documents(rows), window, sizes)
     assert results(found) == Counter(without_repeated_words(rows, window))
 
 
 @pytest.mark.parametrize("window, sizes", [(100, Sizes()), (100, TINY), (33, TINY), (8, TINY)])
-def test_repeated_bytes_match_brute_force(documents, window, sizes):
+def test_repeated_bytes_match_brute_force(documents, conf, window, sizes):
+    conf("spark.sql.execution.arrow.maxRecordsPerBatch", "50")
     rows = repetitive_corpus(window) + ODD_DOCUMENTS
     found = remove_repeated_bytes(documents(rows), window, sizes)
     assert results(found) == Counter(without_repeated_bytes(rows, window))
