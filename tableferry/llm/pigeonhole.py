@@ -33,7 +33,7 @@ PROBE_COST = 64
 HISTOGRAM_BITS = 16
 TILE_SIDE = 1024
 CELL_ENTRIES = 1 << 18
-PAIRS_AT_ONCE = 1 << 20
+PAIRS_AT_ONCE = 1 << 18
 # Each is three numbers, so this many take a few megabytes.
 BROADCAST_BUCKETS = 200_000
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import io
 import zipfile
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from pathlib import Path
 from weakref import WeakSet
 
@@ -70,7 +71,12 @@ def map_batches(
 ) -> DataFrame:
     """Stream each partition through ``work``."""
     ship_package(rows.sparkSession)
-    return rows.mapInArrow(lambda batches: work(batches), from_arrow_schema(schema))
+
+    def run(batches):
+        with _giving_back_memory():
+            yield from work(batches)
+
+    return rows.mapInArrow(run, from_arrow_schema(schema))
 
 
 def map_groups(
@@ -80,9 +86,12 @@ def map_groups(
 
     The column ``key`` numbers the groups from 0 to below ``count``.
     """
-    return _grouped(rows, key, count).applyInArrow(
-        lambda group: work(group.drop_columns(_GROUP)), from_arrow_schema(schema)
-    )
+
+    def run(group):
+        with _giving_back_memory():
+            return work(group.drop_columns(_GROUP))
+
+    return _grouped(rows, key, count).applyInArrow(run, from_arrow_schema(schema))
 
 
 def map_cogroups(
@@ -94,10 +103,21 @@ def map_cogroups(
     schema: pa.Schema,
 ) -> DataFrame:
     """Like ``map_groups``, with the rows that two tables have for each key."""
+
+    def run(first, second):
+        with _giving_back_memory():
+            return work(first.drop_columns(_GROUP), second.drop_columns(_GROUP))
+
     pairs = _grouped(left, key, count).cogroup(_grouped(right, key, count))
-    return pairs.applyInArrow(
-        lambda a, b: work(a.drop_columns(_GROUP), b.drop_columns(_GROUP)), from_arrow_schema(schema)
-    )
+    return pairs.applyInArrow(run, from_arrow_schema(schema))
+
+
+@contextmanager
+def _giving_back_memory() -> Iterator[None]:
+    """Workers outlive their tasks, and would sit on their peak memory while the JVM needs it."""
+    yield
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def _grouped(rows: DataFrame, key: str, count: int) -> GroupedData:
@@ -115,7 +135,8 @@ def map_texts(text: Column, work: Callable[[pa.Array], pa.Array], kind: pa.DataT
     ship_package(SparkSession.active())
 
     def in_chunks(texts):
-        results = [work(texts[part]) for part in text_portions(texts)]
+        with _giving_back_memory():
+            results = [work(texts[part]) for part in text_portions(texts)]
         return pa.chunked_array(results, kind).combine_chunks()
 
     # The mark only keeps the optimizer from repeating the call, or moving it ahead of a shuffle.
