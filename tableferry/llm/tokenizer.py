@@ -10,21 +10,26 @@ import json
 import os
 import string
 from array import array
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import lru_cache
+from threading import Timer
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from tableferry.llm.arrays import Texts, pack, portions, unpack
+from tableferry.llm.arrays import Texts, pack, text_portions, unpack
+from tableferry.llm.units import span_hashes
 from tableferry.storage import read_text
 
-# What a worker remembers at most, which comes to about 60 MB.
-REMEMBERED_PIECES = 450_000
-REMEMBERED_PIECE_BYTES = 32
+# What a worker remembers at most: room for about a million and a half words.
+REMEMBERED_BYTES = 40 << 20
+REMEMBERED_SLOTS = 1 << 22
+IDLE_SECONDS = 15
 # The library holds about a hundred bytes per token until a call's results are dropped.
 BYTES_PER_CALL = 1 << 16
 
@@ -62,7 +67,7 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._safe_cuts = _safe_cuts(json.loads(definition))
-        self._known: dict[bytes, bytes] = {}
+        self._remembered = Remembered(self._encode_pieces)
         self._end_id = end_id
         largest = max(end_id, *self._tokenizer.get_vocab().values())
         self.dtype = np.dtype("<u2" if largest < 2**16 else "<u4")
@@ -79,8 +84,8 @@ class Encoder:
         cuts[bounds] = True
         cuts = np.flatnonzero(cuts)
         pieces = pack(data, cuts).dictionary_encode()
-        encoded = self._encode_pieces(pieces.dictionary.to_numpy(zero_copy_only=False).tolist())
-        ids, piece_bounds = unpack(pa.array(encoded, pa.binary()).take(pieces.indices), self.dtype)
+        encoded = self._remembered(pieces.dictionary).take(pieces.indices)
+        ids, piece_bounds = unpack(encoded, self.dtype)
         return ids, piece_bounds[np.searchsorted(cuts, bounds)]
 
     def encode_documents(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
@@ -88,23 +93,65 @@ class Encoder:
         ids, bounds = self.encode(texts)
         return np.insert(ids, bounds[1:], self._end_id), bounds + np.arange(len(bounds))
 
-    def _encode_pieces(self, pieces: list[bytes]) -> list[bytes]:
-        encoded = list(map(self._known.get, pieces))
-        new = [number for number, ids in enumerate(encoded) if ids is None]
-        # Pieces that were met early are the frequent ones, so the latest make room.
-        for _ in range(min(len(self._known), len(self._known) + len(new) - REMEMBERED_PIECES)):
-            self._known.popitem()
-        for part in portions(np.array([len(pieces[number]) for number in new]), BYTES_PER_CALL):
-            texts = [pieces[number].decode(errors="replace") for number in new[part]]
+    def _encode_pieces(self, pieces: pa.Array) -> pa.Array:
+        encoded = []
+        for part in text_portions(pieces, BYTES_PER_CALL):
+            texts = [piece.decode(errors="replace") for piece in pieces[part].to_numpy(False)]
             results = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            for number, result in zip(new[part], results):
-                encoded[number] = array(self.dtype.char, result.ids).tobytes()
-                if len(pieces[number]) <= REMEMBERED_PIECE_BYTES:
-                    self._known[pieces[number]] = encoded[number]
-        return encoded
+            encoded += [array(self.dtype.char, result.ids).tobytes() for result in results]
+        return pa.array(encoded, pa.binary())
 
 
-_shared_encoder = lru_cache(maxsize=1)(Encoder)
+class Remembered:
+    """Calls a function on binary columns only for the values that it has no result for yet.
+
+    Values, which must not be empty, and results lie in Arrow columns, a quarter of the size of a
+    dict. A hash tells in which row to look, and the value there is compared.
+    """
+
+    def __init__(self, compute: Callable[[pa.Array], pa.Array], max_bytes: int = REMEMBERED_BYTES):
+        self._compute, self._max_bytes = compute, max_bytes
+        self._values = self._results = pa.array([b""])
+        self._rows = np.zeros(REMEMBERED_SLOTS, np.int32)
+
+    def __call__(self, values: pa.Array) -> pa.Array:
+        data, bounds = unpack(values)
+        slots = span_hashes(data, bounds[:-1], bounds[1:]) % np.uint64(REMEMBERED_SLOTS)
+        rows = self._rows[slots]
+        new = np.flatnonzero(pc.not_equal(self._values.take(rows), values))
+        rows[new] = len(self._values) + np.arange(len(new))
+        self._results = pa.concat_arrays([self._results, self._compute(values.take(new))])
+        self._values = pa.concat_arrays([self._values, values.take(new)])
+        self._rows[slots[new]] = rows[new]
+        results = self._results.take(rows)
+        self._make_room()
+        return results
+
+    def _make_room(self) -> None:
+        """Values that were met early are the frequent ones, so the latest are forgotten."""
+        while self._values[1:].nbytes + self._results[1:].nbytes > self._max_bytes:
+            kept = len(self._values) * 3 // 4
+            self._values, self._results = self._values[:kept], self._results[:kept]
+            self._rows[self._rows >= kept] = 0
+
+
+class _SharedEncoder:
+    """Keeps a worker's encoder from task to task, until none has asked for it for a while."""
+
+    def __init__(self):
+        self._build = lru_cache(maxsize=1)(Encoder)
+        self._expiry: Timer | None = None
+
+    def __call__(self, definition: str, end_id: int) -> Encoder:
+        if self._expiry:
+            self._expiry.cancel()
+        self._expiry = Timer(IDLE_SECONDS, self._build.cache_clear)
+        self._expiry.daemon = True
+        self._expiry.start()
+        return self._build(definition, end_id)
+
+
+_shared_encoder = _SharedEncoder()
 
 
 def _safe_cuts(definition: dict) -> np.ndarray:

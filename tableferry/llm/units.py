@@ -18,6 +18,23 @@ def octets(data: np.ndarray) -> np.ndarray:
     return np.ndarray(len(data), "<u8", padded, strides=(1,))
 
 
+def span_hashes(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of all bytes of each span, taken eight at a time. No span may be empty."""
+    eights = octets(data)
+
+    def hashed(places: np.ndarray, left: np.ndarray) -> np.ndarray:
+        foreign_bits = (64 - 8 * np.minimum(left, 8)).astype(np.uint64)
+        return scramble((eights[places] << foreign_bits) + left.astype(np.uint64) * GOLDEN)
+
+    lengths = stops - starts
+    hashes = hashed(starts, lengths)
+    long = np.flatnonzero(lengths > 8)
+    more = (lengths[long] - 1) // 8
+    spans, skipped = np.repeat(long, more), 8 * ranges(1, more)
+    np.add.at(hashes, spans, hashed(starts[spans] + skipped, lengths[spans] - skipped))
+    return hashes
+
+
 def rolling_prints(symbols: np.ndarray, length: int) -> np.ndarray:
     """A 64-bit fingerprint of every ``length`` consecutive symbols, built by doubling."""
     prints, covered = symbols.astype(np.uint64, copy=False), 1
@@ -114,19 +131,7 @@ class Words(Units):
         return words_and_gaps.take(np.arange(0, len(edges), 2))
 
     def symbols(self) -> np.ndarray:
-        eights = octets(self.data)
-
-        def piece(starts: np.ndarray, left: np.ndarray) -> np.ndarray:
-            foreign_bits = (64 - 8 * np.minimum(left, 8)).astype(np.uint64)
-            return scramble((eights[starts] << foreign_bits) + left.astype(np.uint64) * GOLDEN)
-
-        lengths = self.stops - self.starts
-        hashes = piece(self.starts, lengths)
-        long = np.flatnonzero(lengths > 8)
-        more = (lengths[long] - 1) // 8
-        words, skipped = np.repeat(long, more), 8 * ranges(1, more)
-        np.add.at(hashes, words, piece(self.starts[words] + skipped, lengths[words] - skipped))
-        return hashes
+        return span_hashes(self.data, self.starts, self.stops)
 
     def excerpts(self, starts: np.ndarray, stops: np.ndarray) -> pa.Array:
         spans = self._byte_spans(self.starts[starts], self.stops[stops - 1])
