@@ -63,7 +63,7 @@ class Sizes:
 
     shard_bytes: int = 2 << 20
     bucket_seeds: int = 1 << 20
-    compared_bytes: int = 1 << 20
+    compared_bytes: int = 1 << 19
     crowd: int = 64
 
     def __post_init__(self):

@@ -23,22 +23,12 @@ def terminated(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nda
 
 def suffix_array(text: np.ndarray) -> np.ndarray:
     """The positions of a terminated text in the order of their suffixes, by prefix doubling."""
-    size = len(text)
-    bits = max(size, int(text.max())).bit_length()
-    positions, ranks, depth = np.arange(size), text.astype(np.int32), 1
+    bits = max(len(text), int(text.max())).bit_length()
+    positions, ranks, depth = np.arange(len(text)), text.astype(np.int32), 1
     while True:
         keys = ranks.astype(np.int64) << bits
         keys[:-depth] |= ranks[depth:]
-        if 3 * bits < 64:
-            # Sorting keys that carry their position is several times faster than an argsort.
-            keys <<= bits
-            keys |= positions
-            keys.sort()
-            order = keys & ((1 << bits) - 1)
-            keys >>= bits
-        else:
-            order = np.argsort(keys)
-            keys = keys[order]
+        order, keys = _sorted_by(keys, positions, bits)
         distinct = changes(keys)
         if distinct.all():
             return order
@@ -46,21 +36,38 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
         depth *= 2
 
 
+def _sorted_by(keys: np.ndarray, items: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """Items of so many bits, and their keys, in the order of the keys and then of the items."""
+    if int(keys.max()).bit_length() + bits > 63:
+        order = np.lexsort((items, keys))
+        return items[order], keys[order]
+    # Sorting keys that carry their item is several times faster than an argsort.
+    keys = keys << bits
+    keys |= items
+    keys.sort()
+    items = keys & ((1 << bits) - 1)
+    keys >>= bits
+    return items, keys
+
+
 class RunIndex:
-    """For each run of the transform: its first row, its symbol and the suffix in its last row."""
+    """Each run's symbol and the suffix in its last row, and a bit vector of the runs' top rows."""
 
     def __init__(self, text: np.ndarray):
         suffixes = suffix_array(text)
         transform = text[suffixes - 1]
         bounds = run_bounds(transform)
-        self.first_rows = bounds[:-1].astype(np.int32)
-        self.heads = transform[self.first_rows]
+        self.heads = transform[bounds[:-1]]
         self.samples = suffixes[bounds[1:] - 1]
+        tops = np.pad(changes(transform), (0, -len(text) % 64))
+        self._tops = np.packbits(tops, bitorder="little").view("<i8")
+        self._runs_before = bounds_of(np.bitwise_count(self._tops.view(np.uint64)))
 
         # One step back in the text takes the runs, ordered by symbol, to consecutive rows.
-        by_head = np.argsort(self.heads, kind="stable")
+        runs = np.arange(len(self.heads))
+        by_head, _ = _sorted_by(self.heads.astype(np.int64), runs, len(runs).bit_length())
         self._shift = np.empty(len(by_head), np.int32)
-        self._shift[by_head] = bounds_of(np.diff(bounds)[by_head])[:-1] - self.first_rows[by_head]
+        self._shift[by_head] = bounds_of(np.diff(bounds)[by_head])[:-1] - bounds[by_head]
         self._sample_above = np.empty_like(self.samples)
         self._sample_above[by_head] = np.roll(self.samples[by_head], 1)
 
@@ -78,12 +85,11 @@ class RunIndex:
         restarts = np.ones(len(text), bool)
         sizes = np.diff(ends, prepend=-1) - 1
         passages = np.argsort(-sizes)
-        rows, positions, partner = passages.astype(np.int32), ends[passages], ends[passages - 1]
+        rows, positions, partner = passages, ends[passages], ends[passages - 1]
         partners[positions] = partner
         for unfinished in np.searchsorted(-sizes[passages], -np.arange(sizes.max())).tolist():
             rows, positions = rows[:unfinished], positions[:unfinished] - 1
-            runs = self.first_rows.searchsorted(rows, side="right") - 1
-            at_top = rows == self.first_rows[runs]
+            runs, at_top = self._runs_at(rows)
             partner = np.where(at_top, self._sample_above[runs], partner[:unfinished]) - 1
             rows = rows + self._shift[runs]
             partners[positions], restarts[positions] = partner, at_top
@@ -94,12 +100,21 @@ class RunIndex:
         lengths = np.repeat(match_ends, np.diff(restarts, prepend=-1)) - np.arange(len(text))
         return partners, np.minimum(lengths, limit)
 
+    def _runs_at(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The run that holds each row, and whether the row is its top."""
+        words = rows >> 6
+        up_to_row = self._tops[words] << (~rows & 63)
+        runs = self._runs_before[words] + np.bitwise_count(up_to_row.view(np.uint64)) - 1
+        return runs, up_to_row < 0
+
 
 def _match_lengths(text: np.ndarray, left: np.ndarray, right: np.ndarray, limit: int) -> np.ndarray:
     """How many symbols agree from each pair of positions on; none for a position and itself."""
     lengths = np.zeros(len(left), np.int64)
     agreeing = np.flatnonzero(left != right)
+    left, right = left[agreeing], right[agreeing]
     for depth in range(limit):
-        agreeing = agreeing[text[left[agreeing] + depth] == text[right[agreeing] + depth]]
+        same = np.flatnonzero(text[depth:][left] == text[depth:][right])
+        agreeing, left, right = agreeing[same], left[same], right[same]
         lengths[agreeing] = depth + 1
     return lengths

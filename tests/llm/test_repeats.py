@@ -133,6 +133,10 @@ def test_matching_statistics_agree_with_sorted_suffixes(texts):
         assert lengths[position] == min(7, len(commonprefix([symbols[above:], symbols[position:]])))
 
 
+def test_symbols_too_wide_to_pack_are_sorted_all_the_same():
+    assert suffix_array(np.array([2**30, 5, 2**30, 5, 0])).tolist() == [4, 3, 1, 2, 0]
+
+
 def test_copies_add_few_runs_to_the_index():
     passage = prose(random.Random(1), 100)
     one, many = (RunIndex(terminated(*unpack(pa.array([passage] * n)))[0]) for n in (1, 50))
