@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tableferry.operators.sizing import shuffle_partitions
@@ -47,6 +47,12 @@ def look_up(rows: DataFrame, table: DataFrame, key: str, salt_by: Column | str)
     return salted.join(copies, [key, "salt"], "left").drop("salt")
 
 
+def sum_before(value: Column, window: WindowSpec) -> Column:
+    """The sum of a value over the earlier rows of an ordered window; 0 in its first row."""
+    earlier = window.rowsBetween(Window.unboundedPreceding, -1)
+    return F.coalesce(F.sum(value).over(earlier), F.lit(0))
+
+
 def with_prefix_sums(
     rows: DataFrame, order: Sequence[Column], sums: Mapping[str, Column], scratch: Scratch
 ) -> DataFrame:
@@ -57,16 +63,11 @@ def with_prefix_sums(
     """
     ranged = rows.repartitionByRange(*order).withColumn("range", F.spark_partition_id())
     ranged, _ = scratch.store(ranged)
-
-    def before(value: Column, window) -> Column:
-        earlier = window.rowsBetween(Window.unboundedPreceding, -1)
-        return F.coalesce(F.sum(value).over(earlier), F.lit(0))
-
     totals = ranged.groupBy("range").agg(*(F.sum(v).alias(name) for name, v in sums.items()))
-    bases = [before(F.col(name), Window.orderBy("range")).alias(name) for name in sums]
+    bases = [sum_before(F.col(name), Window.orderBy("range")).alias(name) for name in sums]
     in_range = Window.partitionBy("range").orderBy(*order)
     return (
         ranged.join(F.broadcast(totals.select("range", *bases)), "range")
-        .withColumns({name: F.col(name) + before(v, in_range) for name, v in sums.items()})
+        .withColumns({name: F.col(name) + sum_before(v, in_range) for name, v in sums.items()})
         .drop("range")
     )

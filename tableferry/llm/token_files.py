@@ -23,18 +23,19 @@ import numpy as np
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tableferry.errors import TargetExists
 from tableferry.llm.arrays import CHUNK_BYTES, pack, portions, text_chunks
 from tableferry.llm.documents import id_and_text
-from tableferry.llm.groups import with_prefix_sums
-from tableferry.llm.tasks import Batches, map_batches
+from tableferry.llm.groups import sum_before
+from tableferry.llm.tasks import Batches, groups_for, map_batches
 from tableferry.llm.tokenizer import Vocabulary
-from tableferry.scratch import Scratch
 from tableferry.storage import FileSystem, join_uri, spark_uri
 
+TOKENS_PER_TASK = 1 << 24
+
 PARTS = pa.schema(
     {"part": pa.string(), "id_bytes": pa.int32(), "documents": pa.int64(), "tokens": pa.int64()}
 )
@@ -58,23 +59,26 @@ def write_token_files(docs: DataFrame, uri: str, vocabulary: Vocabulary) -> None
     order = [F.col("doc_id").asc_nulls_last(), F.length("text"), F.xxhash64("text")]
     ordered = id_and_text(docs).repartitionByRange(*order).sortWithinPartitions(*order)
     write = partial(_write_part, folder=_Folder.at(spark, uri), vocabulary=vocabulary)
-    with Scratch(spark) as scratch:
-        parts, _ = scratch.store(map_batches(ordered, write, PARTS))
-        bases = {"first_document": F.col("documents"), "first_token": F.col("tokens")}
-        parts = with_prefix_sums(parts, [F.col("part")], bases, scratch)
-        # As a single file, the manifest appears whole or not at all.
-        parts.repartition(1).sortWithinPartitions("part").write.mode("append").parquet(manifest)
+    # The manifest has one row per task. As a single file, it appears whole or not at all.
+    parts, in_order = map_batches(ordered, write, PARTS).repartition(1), Window.orderBy("part")
+    bases = {
+        "first_document": sum_before(F.col("documents"), in_order),
+        "first_token": sum_before(F.col("tokens"), in_order),
+    }
+    parts.withColumns(bases).write.mode("append").parquet(manifest)
 
 
 def read_token_files(spark: SparkSession, uri: str) -> DataFrame:
-    """Read a corpus back, a task per part. Files on a mount are mapped into memory.
+    """Read a corpus back, small parts several to a task. Files on a mount are mapped into memory.
 
     Returns ``doc_id``, ``start`` (the tokens of all documents before it), ``n_tokens`` and
     ``token_ids``, as little-endian unsigned 32-bit numbers whatever their width in the files.
     """
     parts = spark.read.parquet(join_uri(uri, "manifest"))
     read = partial(_read_parts, folder=_Folder.at(spark, uri))
-    return map_batches(parts.repartition(parts.count() or 1), read, DOCUMENTS)
+    count, tokens = parts.agg(F.count("*"), F.sum("tokens")).first()
+    tasks = min(count, groups_for(parts, tokens, TOKENS_PER_TASK)) if count else 1
+    return map_batches(parts.repartition(tasks), read, DOCUMENTS)
 
 
 @dataclass(frozen=True)
