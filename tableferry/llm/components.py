@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from tableferry.llm.arrays import roots_of
 from tableferry.llm.groups import look_up
-from tableferry.llm.tasks import Batches, map_batches
+from tableferry.llm.tasks import Batches, in_few_files, map_batches
+from tableferry.operators.sizing import estimated_bytes
 from tableferry.scratch import Scratch
 
 LINKS = pa.schema({"high": pa.int64(), "low": pa.int64()})
@@ -33,15 +34,21 @@ def stars(links: np.ndarray) -> np.ndarray:
     return np.vstack((nodes[leaves], nodes[roots[leaves]]))
 
 
-def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
-    """The least node, ``root``, that each other ``node`` reaches by links with ``high > low``."""
+def connected_components(links: DataFrame, scratch: Scratch, size: int | None = None) -> DataFrame:
+    """The least node, ``root``, that each other ``node`` reaches by links with ``high > low``.
+
+    ``size`` is a better guess than Spark's at the bytes of the links. No result depends on it.
+    """
+    size = size or estimated_bytes(links)
     while True:
         together = links.repartition("high").sortWithinPartitions("high", "low")
-        links, _ = scratch.store(map_batches(together, _contract, LINKS))
+        links, _ = scratch.store(in_few_files(map_batches(together, _contract, LINKS), size))
+        size = estimated_bytes(links)
         # In a finished forest of stars, the upper end of each link occurs nowhere else.
         ends = links.selectExpr("stack(2, high, low, low, NULL) AS (node, root)")
         nodes = ends.groupBy("node").agg(F.min("root").alias("root"), F.count("*").alias("links"))
-        parents, unfinished = scratch.store(nodes.where("root IS NOT NULL"), "links > 1")
+        parents = in_few_files(nodes.where("root IS NOT NULL"), size)
+        parents, unfinished = scratch.store(parents, "links > 1")
         if not unfinished:
             return parents.select("node", "root")
         parents = parents.select(F.col("node").alias("low"), "root")

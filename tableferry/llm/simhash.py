@@ -15,7 +15,8 @@ from tableferry.llm.components import connected_components
 from tableferry.llm.documents import identity, take_copies
 from tableferry.llm.groups import elect, look_up
 from tableferry.llm.pigeonhole import WIDTH, link_close
-from tableferry.llm.tasks import map_texts, spread
+from tableferry.llm.tasks import in_few_files, map_texts, spread
+from tableferry.operators.sizing import estimated_bytes
 from tableferry.scratch import Scratch
 
 HASH_SEED = 42
@@ -52,8 +53,9 @@ def find_near_duplicates(
     fingerprint = simhash(F.col("text"), shingle).alias("fingerprint")
     texts = spread(docs.select("doc_id", "text"))
     rows, _ = scratch.store(texts.select(identity("text"), fingerprint))
-    distinct, count = scratch.store(rows.select("fingerprint").distinct())
-    roots = connected_components(link_close(distinct, count, max_distance, scratch), scratch)
+    size = estimated_bytes(rows)
+    distinct, count = scratch.store(in_few_files(rows.select("fingerprint").distinct(), size))
+    roots = connected_components(link_close(distinct, count, max_distance, scratch), scratch, size)
 
     rows = look_up(rows, roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "identity")
     rows = rows.withColumns(

@@ -24,6 +24,7 @@ from tableferry.storage import join_uri
 Batches = Iterator[pa.RecordBatch]
 
 MAX_GROUPS_PER_TASK = 128
+MIN_FILE_BYTES = 2 << 20
 PARTIAL_SUMS = 8
 SMALL_BYTES_PER_CORE = 32 << 20
 
@@ -66,6 +67,15 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores(rows)) if few and len(rows.inputFiles()) < cores(rows) else rows
 
 
+def in_few_files(rows: DataFrame, size: float) -> DataFrame:
+    """Gather shuffled rows of about ``size`` bytes if each task would store only a tiny file.
+
+    The work before keeps all its tasks, and a large table is not shuffled again.
+    """
+    files = groups_for(rows, size, MIN_FILE_BYTES)
+    return rows.repartition(files) if 2 * files < shuffle_partitions(rows.sparkSession) else rows
+
+
 def map_batches(
     rows: DataFrame, work: Callable[[Batches], Batches], schema: pa.Schema
 ) -> DataFrame:

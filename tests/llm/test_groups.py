@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tableferry.llm.documents import identity, take_copies
 from tableferry.llm.groups import elect, look_up, with_prefix_sums
+from tableferry.llm.tasks import cores, in_few_files
 from tests.support import bag, plan_of
 
 ROWS = 60_000
@@ -52,3 +53,11 @@ def test_taking_copies_shuffles_the_texts_once(skewed, as_files):
     taken = take_copies(docs, identity("text"), copies)
     assert taken.count() == ROWS
     assert plan_of(taken).count("hashpartitioning") == 2
+
+
+def test_only_a_small_table_is_gathered_before_it_is_stored(skewed, scratch):
+    counts = skewed.groupBy("k").count().withColumn("task", F.spark_partition_id())
+    stored, _ = scratch.store(in_few_files(counts, 1 << 20))
+    assert bag(stored) == bag(counts)
+    assert len(stored.inputFiles()) == cores(counts) < len(bag(stored.select("task")))
+    assert in_few_files(counts, 1 << 30) is counts
