@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 
 from tableferry.llm.arrays import ranges, run_bounds
 from tableferry.llm.groups import dealt
-from tableferry.llm.tasks import Batches, cores, map_batches, map_cogroups
+from tableferry.llm.tasks import Batches, cores, in_few_files, map_batches, map_cogroups
+from tableferry.operators.sizing import estimated_bytes
 from tableferry.scratch import Scratch
 
 BLOCK_VALUES = 1 << 21
@@ -95,7 +96,8 @@ def _usable(vectors: DataFrame, block_values: int, scratch: Scratch) -> tuple[Da
     nonzero = F.exists("embedding", lambda value: value != 0)
     rows = vectors.where(F.col("vec_id").isNotNull() & finite & nonzero)
     rows = rows.groupBy(F.col("vec_id").cast("long").alias("vec_id"))
-    rows, _ = scratch.store(rows.agg(F.max("embedding").alias("embedding")))
+    rows = rows.agg(F.max("embedding").alias("embedding"))
+    rows, _ = scratch.store(in_few_files(rows, estimated_bytes(vectors)))
     values = rows.agg(F.sum(F.size("embedding"))).first()[0] or 1
     return rows, -(-values // block_values)
 
