@@ -19,11 +19,13 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from tableferry.llm.documents import identity, take_copies
 from tableferry.llm.groups import dealt, look_up, with_prefix_sums
-from tableferry.llm.tasks import Batches, map_batches, map_texts
+from tableferry.llm.tasks import Batches, in_few_files, map_batches, map_texts
 from tableferry.llm.units import Words
 from tableferry.scratch import Scratch
 
 FAN_IN = 1024
+PLAN_ROW_BYTES = 64
+FRACTIONAL = "chance > 0 AND chance < 1"
 
 
 def word_count(text: Column) -> Column:
@@ -127,8 +129,7 @@ def _round_together(
     """Bring ``chance`` to 0 or 1 in all rows of a source but one, a level of the tree at a time."""
     nodes = -(-count // fan_in) or 1
     rows = rows.withColumn("node", dealt(nodes, "identity", F.lit(seed)))
-    fractional = (F.col("chance") > 0) & (F.col("chance") < 1)
-    settled = []
+    fractional, settled = F.expr(FRACTIONAL), []
     while True:
         level = [F.col("identity"), F.lit(seed), F.lit(len(settled))]
         ordered = (
@@ -139,7 +140,7 @@ def _round_together(
         traded = map_batches(ordered, _trade_in_nodes, to_arrow_schema(ordered.schema))
         if nodes == 1:
             return reduce(DataFrame.unionByName, settled, traded)
-        traded, _ = scratch.store(traded)
+        traded, count = scratch.store(in_few_files(traded, count * PLAN_ROW_BYTES), FRACTIONAL)
         settled.append(traded.where(~fractional))
         rows = traded.where(fractional).withColumn("node", F.expr(f"node div {fan_in}"))
         nodes = -(-nodes // fan_in)
