@@ -30,8 +30,9 @@ from tableferry.llm.arrays import (
 )
 from tableferry.llm.documents import id_and_text, utf8
 from tableferry.llm.groups import dealt
-from tableferry.llm.tasks import Batches, map_batches, map_texts, spread
+from tableferry.llm.tasks import Batches, in_few_files, map_batches, map_texts, spread
 from tableferry.llm.units import Words, rolling_prints
+from tableferry.operators.sizing import estimated_bytes
 from tableferry.scratch import Scratch
 
 UNDETERMINED = "und"
@@ -41,6 +42,7 @@ PENALTY = 7.0
 LANGUAGES_PER_CHUNK = 8
 DRAWS = 2**62
 SPARE_DRAWS = 50
+FEATURE_BYTES = 32
 
 WORD_COUNTS = pa.schema({"lang": pa.string(), "word": pa.string(), "count": pa.int64()})
 GUESS = pa.struct({"lang_pred": pa.string(), "score": pa.float64()})
@@ -63,7 +65,8 @@ def train_language_model(
     draw = dealt(DRAWS, "text").alias("draw")
     labelled = labelled.select(F.col("lang").cast("string").alias("lang"), utf8(), draw)
     with Scratch(docs.sparkSession) as scratch:
-        draws, _ = scratch.store(labelled.select("lang", "draw").distinct())
+        draws = labelled.select("lang", "draw").distinct()
+        draws, _ = scratch.store(in_few_files(draws, estimated_bytes(draws)))
         texts, languages = scratch.store(draws.groupBy("lang").count())
         per_table = max_features // max(1, languages * (longest_gram + 1))
         if not per_table:
@@ -71,8 +74,8 @@ def train_language_model(
         limits = _lowest_draws(draws.join(F.broadcast(texts), "lang"), max_documents)
         sample = labelled.join(F.broadcast(limits), "lang").where("draw <= limit")
         sample = sample.dropDuplicates(["lang", "draw"]).select("lang", "text")
-        words = map_batches(sample, _count_words, WORD_COUNTS)
-        counts, _ = scratch.store(_count_features(words, longest_gram))
+        counts = _count_features(map_batches(sample, _count_words, WORD_COUNTS), longest_gram)
+        counts, _ = scratch.store(in_few_files(counts, max_features * FEATURE_BYTES))
         return LanguageModel.of(_most_frequent(counts, per_table).toArrow())
 
 
