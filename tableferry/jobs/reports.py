@@ -108,8 +108,7 @@ GROUP BY extract_date
 def key_uniqueness_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weigh four candidate keys for the pay lines by their repeats and the changes they hide."""
     lines = Workspace(spark, data_dir).table("pay_lines")
-    checks = {name: key_uniqueness(lines, keys, "amount") for name, keys in CANDIDATE_KEYS.items()}
-    return stack("candidate", checks)
+    return key_uniqueness(lines, CANDIDATE_KEYS, "amount")
 
 
 KEY_UNIQUENESS_CHECK_SQL = " UNION ALL ".join(

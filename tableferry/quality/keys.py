@@ -2,36 +2,49 @@
 
 from __future__ import annotations
 
-import operator
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tableferry.functions.names import column, columns
+from tableferry.functions.names import column, columns, resolve_names
+from tableferry.session import small_table
 
 
-def key_uniqueness(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """One row on a candidate key: how often it repeats, and how often it hides another ``value``.
+def key_uniqueness(
+    rows: DataFrame, candidates: Mapping[str, Sequence[str]], value: str
+) -> DataFrame:
+    """A row per named candidate key: how often it repeats, and how often it hides another value.
 
-    Null counts as a value, both in the key and in ``value``.
+    Null counts as a value, both in the keys and in the column ``value``. All candidates are
+    grouped in one pass over the rows.
     """
-    content = column(value)
-    copies = F.count("*")
+    keys = {name: frozenset(resolve_names(rows.columns, key)) for name, key in candidates.items()}
+    names = sorted(frozenset().union(*keys.values()))
+    content, copies = column(value), F.count("*")
     # The extremes tell whether a key has two values without a distinct count's second shuffle.
     conflicting = (F.min(content) != F.max(content)) | F.count(content).between(1, copies - 1)
-    per_key = rows.groupBy(*columns(keys)).agg(
-        copies.alias("_copies"), conflicting.alias("_conflicting")
+    sets = [columns(sorted(key)) for key in dict.fromkeys(keys.values())]
+    per_key = rows.groupingSets(sets, *columns(names)).agg(
+        F.grouping_id().alias("_left_out"),
+        copies.alias("_copies"),
+        conflicting.alias("_conflicting"),
     )
-    has_null = reduce(operator.or_, (key.isNull() for key in columns(keys)))
-    return per_key.agg(
+    # The columns that a candidate leaves out are null as well.
+    has_null = sum(key.isNull().cast("int") for key in columns(names)) > F.bit_count("_left_out")
+    found = per_key.groupBy("_left_out").agg(
         F.count("*").alias("distinct_keys"),
         F.count_if(F.col("_copies") > 1).alias("repeated_keys"),
         F.count_if("_conflicting").alias("conflicting_keys"),
-        F.coalesce(F.max("_copies"), F.lit(0)).alias("max_rows_per_key"),
-        F.coalesce(F.sum(F.when(has_null, F.col("_copies"))), F.lit(0)).alias("null_key_rows"),
+        F.max("_copies").alias("max_rows_per_key"),
+        F.sum(F.when(has_null, F.col("_copies"))).alias("null_key_rows"),
     )
+    labels = [
+        (label, sum(1 << bit for bit, name in enumerate(reversed(names)) if name not in key))
+        for label, key in keys.items()
+    ]
+    labels = small_table(rows.sparkSession, labels, "candidate string, _left_out long")
+    return labels.join(found, "_left_out", "left").drop("_left_out").fillna(0)
 
 
 def orphan_keys(children: DataFrame, reference: str, parents: DataFrame, key: str) -> DataFrame:
