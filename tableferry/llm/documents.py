@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tableferry.llm.groups import first_rows, has_crowds
+
 
 def doc_id() -> Column:
     return F.col("doc_id").cast("long").alias("doc_id")
@@ -38,11 +40,11 @@ def take_copies(docs: DataFrame, key: Column, copies: DataFrame) -> DataFrame:
 
     Rows of one identity are interchangeable, and one of them stands for all.
     """
-    wanted = docs.select(key, F.struct("*").alias("row")).join(copies, "identity")
-    number = F.row_number().over(Window.partitionBy("identity").orderBy("copies"))
-    return (
-        wanted.withColumn("number", number)
-        .where("number = 1")
-        .select("row", F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int"))))
-        .select("row.*")
-    )
+    rows = docs.select(key, F.struct("*").alias("row"))
+    # Thinning ahead of the join costs a further sort of all texts, which only a crowd repays.
+    if has_crowds(docs, doc_id()):
+        wanted = first_rows(rows, "identity", "identity").join(copies, "identity")
+    else:
+        wanted = first_rows(rows.join(copies, "identity"), "identity", "copies")
+    each = F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))
+    return wanted.select("row", each).select("row.*")

@@ -18,7 +18,7 @@ from xxhash import xxh3_64_intdigest
 
 from tableferry.llm.arrays import pack, run_bounds, scramble, unpack
 from tableferry.llm.documents import doc_id
-from tableferry.llm.groups import elect
+from tableferry.llm.groups import elect, first_rows, serial
 from tableferry.llm.tasks import Batches, map_batches, map_groups, map_texts
 from tableferry.scratch import Scratch
 
@@ -55,12 +55,12 @@ def find_exact_duplicates(
     per repeated text; with less, more unique rows are shuffled, and the result is the same.
     """
     scratch = scratch or Scratch(docs.sparkSession)
-    digests, count = scratch.store(docs.select(doc_id(), text_digest()))
+    digests, count = scratch.store(docs.select(doc_id(), text_digest(), serial()))
     key = F.xxhash64("digest")
     may_repeat = repeat_test(digests.select(key), count, max_filter_bytes)(key)
     alone = {"least": F.col("doc_id"), "group_size": F.lit(1), "elected": F.lit(True)}
     unique = digests.where(~may_repeat).withColumns(alone)
-    suspects = elect(digests.where(may_repeat), "digest", "doc_id")
+    suspects = elect(digests.where(may_repeat), "digest", "doc_id", "serial")
     return suspects.unionByName(unique).select(
         "doc_id",
         F.col("least").alias("keep_id"),
@@ -81,9 +81,9 @@ def drop_exact_duplicates(docs: DataFrame, max_filter_bytes: int = MAX_FILTER_BY
         may_repeat = repeat_test(*scratch.store(docs.select(key)), max_filter_bytes)
     rows = docs.select(F.struct("*").alias("row"), may_repeat(key).alias("may_repeat"))
     suspects = rows.where("may_repeat").select("row", "row.doc_id", "row.text")
-    suspects = elect(suspects.select("row", doc_id(), text_digest()), "digest", "doc_id")
-    unique = rows.where("NOT may_repeat").select("row.*")
-    return unique.union(suspects.where("elected").select("row.*"))
+    suspects = suspects.select("row", doc_id(), text_digest(), F.xxhash64("text").alias("spacing"))
+    kept = first_rows(suspects, "digest", F.asc_nulls_last("doc_id"), "spacing")
+    return rows.where("NOT may_repeat").select("row.*").union(kept.select("row.*"))
 
 
 def repeat_test(hashes: DataFrame, count: int, max_bytes: int) -> Callable[[Column], Column]:

@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from tableferry.operators.sizing import shuffle_partitions
 from tableferry.scratch import Scratch
 
+# So many equal rows may travel together.
+LOT = 4
+
 
 def dealt(count: int | Column, *columns: Column | str) -> Column:
     """A number below ``count`` that depends only on the columns, so a retry deals alike."""
@@ -20,23 +23,66 @@ def _salted(rows: DataFrame, by: Column | str) -> DataFrame:
     return rows.withColumn("salt", dealt(shuffle_partitions(rows.sparkSession), by))
 
 
-def elect(rows: DataFrame, key: str, rank: str) -> DataFrame:
+def serial() -> Column:
+    """A number that tells even equal rows apart. It is stable only once the rows are stored."""
+    return F.monotonically_increasing_id().alias("serial")
+
+
+def has_crowds(rows: DataFrame, key: Column | str) -> bool:
+    """Whether more than ``LOT`` rows share a value of the key, null included."""
+    sizes = rows.groupBy(key).agg(F.count("*").alias("rows"))
+    return (sizes.agg(F.max("rows")).first()[0] or 0) > LOT
+
+
+def in_lots(rows: DataFrame, key: str) -> DataFrame:
+    """Split equal rows into lots, and add how many of them come before the lot's ``first_copy``.
+
+    No hash deals equal rows apart, and their positions change when a task is retried. So they are
+    counted ahead of a shuffle and made anew behind it. ``key`` is a narrow column that is looked at
+    first: if none of its values fills more than a lot, no row does, and nothing has to move.
+    """
+    if not has_crowds(rows, key):
+        return rows.withColumn("first_copy", F.lit(0).cast("long"))
+    copies, run, copy = F.col("copies"), F.col("run"), F.col("copy")
+    # Copies are made in runs of about the root of their number, so that no task makes them all.
+    stride = F.ceil(F.sqrt(copies))
+    return (
+        rows.groupBy(rows.columns)
+        .agg(F.count("*").alias("copies"))
+        .withColumn("run", F.explode(F.sequence(F.lit(0), copies - 1, stride)))
+        .repartition(shuffle_partitions(rows.sparkSession), *rows.columns, "run")
+        .withColumn("copy", F.explode(F.sequence(run, F.least(run + stride, copies) - 1)))
+        .select(*rows.columns, (copy - copy % LOT).alias("first_copy"))
+    )
+
+
+def first_rows(rows: DataFrame, key: str, *order: Column | str) -> DataFrame:
+    """The first row of each key. Ahead of a shuffle, every task keeps only its own first."""
+    number = F.row_number().over(Window.partitionBy(key).orderBy(*order))
+    return rows.withColumn("number", number).where("number = 1").drop("number")
+
+
+def elect(rows: DataFrame, key: str, rank: str, salt_by: str) -> DataFrame:
     """Add to each row the ``least`` rank of its key, the ``group_size``, and if it is ``elected``.
 
     Exactly one row of each key is elected, even if ranks tie; null ranks come last. Keys must not
-    be null. A key's rows are salted by rank, so that one task meets only a row per salt.
+    be null. ``salt_by`` tells a key's rows apart, so that one task meets only a row per salt.
     """
-    salted = _salted(rows, rank)
-    parts = salted.groupBy(key, "salt").agg(F.min(rank).alias("least"), F.count("*").alias("rows"))
+
+    def first(window: WindowSpec, ranked: str, tie: str) -> Column:
+        return F.row_number().over(window.orderBy(F.asc_nulls_last(ranked), tie)) == 1
+
+    salted = _salted(rows, salt_by)
+    parts = salted.groupBy(key, "salt").agg(F.min(rank).alias("best"), F.count("*").alias("rows"))
     group = Window.partitionBy(key)
     totals = parts.select(
         key,
         "salt",
-        F.min("least").over(group).alias("least"),
+        first(group, "best", "salt").alias("elected"),
+        F.min("best").over(group).alias("least"),
         F.sum("rows").over(group).alias("group_size"),
     )
-    in_salt = Window.partitionBy(key, "salt").orderBy(F.col(rank).asc_nulls_last())
-    elected = F.col(rank).eqNullSafe(F.col("least")) & (F.row_number().over(in_salt) == 1)
+    elected = F.col("elected") & first(Window.partitionBy(key, "salt"), rank, salt_by)
     return salted.join(totals, [key, "salt"]).withColumn("elected", elected).drop("salt")
 
 

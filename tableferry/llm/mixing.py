@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tableferry.llm.documents import identity, take_copies
-from tableferry.llm.groups import dealt, look_up, with_prefix_sums
+from tableferry.llm.groups import dealt, in_lots, look_up, with_prefix_sums
 from tableferry.llm.tasks import Batches, in_few_files, map_batches, map_texts
 from tableferry.llm.units import Words
 from tableferry.scratch import Scratch
@@ -86,7 +86,9 @@ def plan_mix(
 
     copies = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
     copies = F.least(copies, F.lit(float(max_copies)))
-    rows = look_up(sizes, sources.select("source", "source_size", target), "source", "identity")
+    lots = in_lots(sizes, "identity").withColumn("lot", F.xxhash64("identity", "first_copy"))
+    targets = sources.select("source", "source_size", target)
+    rows = look_up(lots.drop("first_copy"), targets, "source", "lot")
     rows = rows.withColumns(
         {"source": F.col("source.name"), "whole": F.floor(copies), "chance": copies % 1}
     )
@@ -128,10 +130,10 @@ def _round_together(
 ) -> DataFrame:
     """Bring ``chance`` to 0 or 1 in all rows of a source but one, a level of the tree at a time."""
     nodes = -(-count // fan_in) or 1
-    rows = rows.withColumn("node", dealt(nodes, "identity", F.lit(seed)))
+    rows = rows.withColumn("node", dealt(nodes, "lot", F.lit(seed)))
     fractional, settled = F.expr(FRACTIONAL), []
     while True:
-        level = [F.col("identity"), F.lit(seed), F.lit(len(settled))]
+        level = [F.col("lot"), F.lit(seed), F.lit(len(settled))]
         ordered = (
             rows.withColumn("luck", dealt(2**53, *level, F.lit("luck")) / 2**53)
             .repartition("source", "node")

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tableferry.llm.arrays import pack, ranges, run_bounds, text_chunks, unpack
 from tableferry.llm.documents import doc_id, measure, utf8
-from tableferry.llm.groups import dealt
+from tableferry.llm.groups import dealt, in_lots
 from tableferry.llm.tasks import Batches, map_batches, map_groups, spread
 from tableferry.llm.tokenizer import Vocabulary
 
@@ -29,6 +29,7 @@ PIECES = pa.schema(
     {
         "doc_id": pa.int64(),
         "content": pa.int64(),
+        "first_copy": pa.int64(),
         "start": pa.int64(),
         "length": pa.int64(),
         "loss_tokens": pa.int64(),
@@ -81,11 +82,12 @@ def pack_sequences(
     most_pieces = count + size // min(limits.tokens, limits.loss_tokens)
     pools = max(most_pieces // pool_pieces, size // POOL_BYTES) + 1
 
-    examples = spread(examples).withColumn("content", F.xxhash64("doc_id", "prompt", "text"))
+    examples = spread(in_lots(examples, "doc_id"))
+    examples = examples.withColumn("content", F.xxhash64(*examples.columns))
     pieces = map_batches(examples, partial(_cut, vocabulary=vocabulary, limits=limits), PIECES)
     pieces = pieces.withColumn("pool", dealt(pools, "content", "start"))
     place = partial(_place_pool, limits=limits, pools=pools)
-    return map_groups(pieces, "pool", pools, place, PLACED).drop("content")
+    return map_groups(pieces, "pool", pools, place, PLACED).drop("content", "first_copy")
 
 
 def fill_bins(demands: np.ndarray, capacity: np.ndarray) -> Iterator[list[int]]:
@@ -120,7 +122,7 @@ def _cut(batches: Batches, vocabulary: Vocabulary, limits: Limits) -> Batches:
         encoder = vocabulary.encoder()
         encoded = encoder.encode(chunk["prompt"]), encoder.encode_documents(chunk["text"])
         prompts, texts = (np.split(ids, bounds[1:-1]) for ids, bounds in encoded)
-        keys = zip(chunk["doc_id"].to_pylist(), chunk["content"].to_pylist())
+        keys = zip(*(chunk[name].to_pylist() for name in ("doc_id", "content", "first_copy")))
         pieces = []
         for key, prompt, text in zip(keys, prompts, texts):
             ids, start = np.concatenate((prompt, text)), 0
@@ -152,7 +154,7 @@ def _place_pool(pool: pa.Table, limits: Limits, pools: int) -> pa.Table:
     columns = {
         **{name: pool[name] for name in PIECES.names},
         "token_ids": pack(data.view(f"<u{width}").astype("<u4"), bounds // width),
-        "copy": ranges(0, np.diff(run_bounds(content, starts))),
+        "copy": pool["first_copy"].to_numpy() + ranges(0, np.diff(run_bounds(content, starts))),
         "sequence_id": sequences * pools + pool["pool"][0].as_py(),
         "offset": offsets,
     }

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from tableferry.llm.arrays import changes, portions, run_bounds, scramble, sliding_min
 from tableferry.llm.census import CROWDED, LABEL_BITS, QUESTIONS, UNIQUE, Census
 from tableferry.llm.documents import id_and_text, measure
-from tableferry.llm.groups import dealt
+from tableferry.llm.groups import dealt, in_lots
 from tableferry.llm.tasks import Batches, groups_for, map_batches, map_cogroups, map_groups
 from tableferry.llm.units import Units, rolling_prints
 from tableferry.operators.sizing import shuffle_partitions
@@ -112,7 +112,8 @@ def remove_repeats(docs: DataFrame, method: Method, sizes: Sizes) -> DataFrame:
 
     steps = _Steps(method, sizes, census(units * method.seeds_per_unit), census(units))
     shard_count = groups_for(texts, size + ROW_BYTES * count, sizes.shard_bytes)
-    shards = texts.withColumn("shard", dealt(shard_count, "doc_id", "text"))
+    shard = dealt(shard_count, "doc_id", "text", "first_copy").alias("shard")
+    shards = in_lots(texts, "doc_id").select("doc_id", "text", shard)
     by_shard = "shard", shard_count
 
     questions = map_groups(shards, *by_shard, steps.ask_seeds, QUESTIONS)

@@ -13,7 +13,7 @@ from xxhash import xxh64_intdigest
 
 from tableferry.llm.components import connected_components
 from tableferry.llm.documents import identity, take_copies
-from tableferry.llm.groups import elect, look_up
+from tableferry.llm.groups import elect, look_up, serial
 from tableferry.llm.pigeonhole import WIDTH, link_close
 from tableferry.llm.tasks import in_few_files, map_texts, spread
 from tableferry.operators.sizing import estimated_bytes
@@ -52,17 +52,18 @@ def find_near_duplicates(
     scratch = scratch or Scratch(docs.sparkSession)
     fingerprint = simhash(F.col("text"), shingle).alias("fingerprint")
     texts = spread(docs.select("doc_id", "text"))
-    rows, _ = scratch.store(texts.select(identity("text"), fingerprint))
+    rows, _ = scratch.store(texts.select(identity("text"), fingerprint, serial()))
     size = estimated_bytes(rows)
     distinct, count = scratch.store(in_few_files(rows.select("fingerprint").distinct(), size))
     roots = connected_components(link_close(distinct, count, max_distance, scratch), scratch, size)
 
-    rows = look_up(rows, roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "identity")
+    rows = look_up(rows, roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "serial")
     rows = rows.withColumns(
         {"root": F.coalesce("root", "fingerprint"), "doc_id": F.col("identity.doc_id")}
     )
     outcome = "least AS component_id", "group_size", "elected AS kept"
-    return elect(rows, "root", "doc_id").selectExpr("doc_id", "fingerprint", *outcome, "identity")
+    rows = elect(rows, "root", "doc_id", "serial")
+    return rows.selectExpr("doc_id", "fingerprint", *outcome, "identity")
 
 
 def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from tableferry.errors import TargetExists
 from tableferry.llm.arrays import CHUNK_BYTES, pack, portions, text_chunks
 from tableferry.llm.documents import id_and_text
-from tableferry.llm.groups import sum_before
+from tableferry.llm.groups import in_lots, sum_before
 from tableferry.llm.tasks import Batches, groups_for, map_batches
 from tableferry.llm.tokenizer import Vocabulary
 from tableferry.storage import FileSystem, join_uri, spark_uri
@@ -57,7 +57,8 @@ def write_token_files(docs: DataFrame, uri: str, vocabulary: Vocabulary) -> None
     if FileSystem(spark, manifest).visible_names(manifest):
         raise TargetExists(f"{uri} holds token files already")
     order = [F.col("doc_id").asc_nulls_last(), F.length("text"), F.xxhash64("text")]
-    ordered = id_and_text(docs).repartitionByRange(*order).sortWithinPartitions(*order)
+    ranged = in_lots(id_and_text(docs), "doc_id").repartitionByRange(*order, "first_copy")
+    ordered = ranged.drop("first_copy").sortWithinPartitions(*order)
     write = partial(_write_part, folder=_Folder.at(spark, uri), vocabulary=vocabulary)
     # The manifest has one row per task. As a single file, it appears whole or not at all.
     parts, in_order = map_batches(ordered, write, PARTS).repartition(1), Window.orderBy("part")

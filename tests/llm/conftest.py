@@ -12,7 +12,7 @@ from tableferry.llm.jobs import TOKENIZER_FILE
 # Names that the operators use for their own columns, and one that needs quoting.
 CLASHING = (
     "salt row identity digest shard copies size number least elected fingerprint content prompt "
-    "start weight draw limit guess a.b"
+    "start weight draw limit guess serial first_copy lot rows run spacing a.b"
 ).split()
 
 

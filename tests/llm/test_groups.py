@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tableferry.llm.documents import identity, take_copies
-from tableferry.llm.groups import elect, look_up, with_prefix_sums
+from tableferry.llm.groups import LOT, elect, in_lots, look_up, with_prefix_sums
 from tableferry.llm.tasks import cores, in_few_files
 from tests.support import bag, plan_of
 
@@ -29,12 +29,32 @@ def largest_share(rows, needed):
 
 
 def test_one_row_of_a_hot_key_is_elected_by_many_tasks(skewed):
-    elected = elect(skewed, "k", "id")
+    elected = elect(skewed, "k", "id", "id")
     hot = elected.where("k = -1").select("least", "group_size", "elected")
     assert bag(hot) == {(0, ROWS // 3, True): 1, (0, ROWS // 3, False): ROWS // 3 - 1}
     assert largest_share(elected, "elected") < 0.1
 
 
+def test_one_row_is_elected_when_all_ranks_of_a_hot_key_are_null(skewed):
+    elected = elect(skewed.withColumn("rank", F.nullif("k", F.lit(-1))), "k", "rank", "id")
+    hot = elected.where("k = -1").select("least", "elected")
+    assert bag(hot) == {(None, True): 1, (None, False): ROWS // 3 - 1}
+    assert largest_share(elected, "elected") < 0.1
+
+
+def test_equal_rows_are_split_into_lots_by_many_tasks(skewed):
+    lots = in_lots(skewed.select("k"), "k")
+    assert bag(lots.select("k")) == bag(skewed.select("k"))
+    assert bag(lots.where("k = -1").drop("k")) == dict.fromkeys(range(0, ROWS // 3, LOT), LOT)
+    assert bag(lots.where("k != -1").drop("k")) == {0: 2 * ROWS // 3}
+    assert largest_share(lots, "first_copy") < 0.1
+
+
+def test_rows_that_fit_one_lot_stay_where_they_are(skewed):
+    lots = in_lots(skewed.selectExpr(f"id div {LOT} AS k"), "k")
+    assert "Exchange" not in plan_of(lots)
+
+
 def test_a_hot_key_is_looked_up_by_many_tasks(skewed, frame):
     found = look_up(skewed, frame("k long, v int", (-1, 7), (1, 8), (3, 9)), "k", "id")
     assert bag(found.select("v")) == {7: ROWS // 3, 8: 1, None: 2 * ROWS // 3 - 1}
