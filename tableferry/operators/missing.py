@@ -1,6 +1,7 @@
 """The anti join at the heart of every delta load, in the plan that suits the sizes of its sides.
 
-- If the stored keys are small, Spark broadcasts them.
+- If the stored keys are small, Spark broadcasts them. They are counted first, since millions of
+  them fit in small compressed files.
 - If the batch's keys are few, they pick their matches out of the table where it is read.
 - If the batch's other columns weigh most, as in a full extract, keys are compared first. Then the
   rows of the new keys are fetched, which takes no shuffle if those keys are few. This plan needs
@@ -19,7 +20,13 @@ from tableferry.functions.hashing import row_hash
 from tableferry.functions.names import columns, quoted, resolve_names
 from tableferry.operators.joins import candidates, key_columns, key_join, lookup_join, salted_join
 from tableferry.operators.rereading import rereadable
-from tableferry.operators.sizing import estimated_bytes, hot_key_test, is_external, is_small
+from tableferry.operators.sizing import (
+    broadcast_room,
+    estimated_bytes,
+    hot_key_test,
+    is_external,
+    is_small,
+)
 from tableferry.operators.versions import latest_per_key
 from tableferry.scratch import Scratch
 
@@ -53,7 +60,7 @@ def missing_rows(
     join = _AntiJoin(rows, stored, keys, values, latest_by, tie_break)
     if join.found.few_keys:
         return join.found.checked(join.for_few_keys())
-    if is_small(join.known):
+    if is_small(join.known) and broadcast_room(join.known, join.found.rows.count()) >= 0:
         return join.found.checked(join.plain())
     if scratch and not bucketed and (is_external(join.known) or join.is_mostly_payload()):
         return join.keys_first(scratch)
@@ -140,6 +147,9 @@ class _AntiJoin:
         if is_hot is not None and not self.once_per_key:
             # Other repeats do no harm, and removing them all would cost a shuffle of its own.
             known = known.where(~is_hot).union(known.where(is_hot).distinct())
+        if is_small(self.known):
+            # They were counted to be too many for the broadcast that Spark would choose.
+            known = known.hint("merge")
         rows = self._pinned_rows()
         return salted_join(rows, known, self.compared, "left_anti", is_hot, self.never_null)
 

@@ -66,13 +66,18 @@ def is_external(rows: DataFrame) -> bool:
     return estimated_bytes(rows) >= UNKNOWN_BYTES
 
 
+def broadcast_room(values: DataFrame, row_count: int) -> int:
+    """The bytes that the broadcast limit leaves for the text of so many rows of ``values``."""
+    fixed = row_count * (ROW_BYTES + VALUE_BYTES * len(values.columns))
+    return broadcast_limit(values.sparkSession) - fixed
+
+
 def fits_broadcast(values: DataFrame, row_count: int) -> bool:
     """Whether ``values``, of which there are ``row_count`` rows, are within the broadcast limit.
 
     Their text is measured, unless the count alone settles the question.
     """
-    room = broadcast_limit(values.sparkSession)
-    room -= row_count * (ROW_BYTES + VALUE_BYTES * len(values.columns))
+    room = broadcast_room(values, row_count)
     widths = [
         f"coalesce(sum(octet_length(try_cast({quoted(field.name)} AS string))), 0)"
         for field in values.schema

@@ -68,7 +68,7 @@ def refresh_summary(
         winners = winning_rows(batch, counted, summary.keys, summary.version, [earlier])
         signed = record.withField(SIGN, F.lit(1)), F.col("_earlier").withField(SIGN, F.lit(-1))
         entries = winners.select(F.inline(F.array(*signed))).where(F.col(SIGN).isNotNull())
-        count = ledger.append(entries.withColumn(REFRESH_NO, F.lit(last + 1)))
+        count = ledger.write_partitions({last + 1: entries})
     _post_last_entries(spark, summary, target, ledger)
     return count
 

@@ -1,9 +1,12 @@
 """Keep rows waiting until the target of their foreign key has their parent.
 
-The waiting table has a partition column ``release_id``, which is null while a row waits. One write
+The waiting table has a partition column ``release_id``, which is null while a row waits. One commit
 gives all the rows that may go the same id; they are then appended to their target under that id as
 a label, and their partition is dropped. The decision is thus stored before it is carried out, and
 a run that stopped at any point is completed by the next, even if more parents have come since.
+
+Keys are compared with the parents first. Whole rows then meet only the keys that lack a parent, and
+are not shuffled if those are few.
 """
 
 from __future__ import annotations
@@ -17,13 +20,15 @@ from pyspark.sql import functions as F
 
 from tableferry.errors import SettingsError
 from tableferry.functions.names import quoted
-from tableferry.operators.joins import candidates, key_columns, lookup_join
+from tableferry.operators.joins import candidates, key_columns, key_join, lookup_join
 from tableferry.operators.rereading import rereadable
+from tableferry.operators.sizing import is_small
 from tableferry.plans.merges import files_holding, rows_of_files
 from tableferry.scratch import Scratch
 from tableferry.targets import FileTarget, Target
 
 RELEASE_ID = "release_id"
+_MATCHED = "_tableferry_matched"
 
 
 @dataclass(frozen=True)
@@ -51,8 +56,12 @@ class WaitingRoom:
         ``stamps`` are constant columns for the rows that go now. With a ``label``, the same rows
         are taken in only once.
         """
+        if label and self.waiting.has_loaded(rows.sparkSession, label):
+            return self._deliver(rows.sparkSession)
         with Scratch(rows.sparkSession) as scratch:
-            self.waiting.append(self._marked(rereadable(rows, scratch), stamps), label)
+            rows = rereadable(rows, scratch)
+            parts = self._split(rows, self._orphan_keys(rows, scratch), stamps, scratch)
+            self.waiting.write_partitions(parts, label=label)
         return self._deliver(rows.sparkSession)
 
     def release(self, spark: SparkSession, stamps: Mapping[str, object] | None = None) -> int:
@@ -63,20 +72,46 @@ class WaitingRoom:
         if self.waiting.schema(spark) is None:
             return 0
         resumed = self._deliver(spark)
-        marked = self._marked(self.waiting.read_with_files(spark).drop(RELEASE_ID), stamps)
-        if files := files_holding(marked.where(F.col(RELEASE_ID).isNotNull())):
-            self.waiting.replace_files(rows_of_files(marked, files), files)
+        stored = self.waiting.read_with_files(spark).drop(RELEASE_ID)
+        with Scratch(spark) as scratch:
+            orphans = self._orphan_keys(stored, scratch)
+            if files := files_holding(lookup_join(stored, orphans, self.keys, "left_anti")):
+                parts = self._split(rows_of_files(stored, files), orphans, stamps, scratch)
+                self.waiting.write_partitions(parts, files)
         return resumed + self._deliver(spark)
 
-    def _marked(self, rows: DataFrame, stamps: Mapping[str, object] | None) -> DataFrame:
+    def _orphan_keys(self, rows: DataFrame, scratch: Scratch) -> DataFrame:
+        """The keys of ``rows`` that need a parent and have none, each once."""
+        complete = " AND ".join(f"{quoted(key)} IS NOT NULL" for key in self.keys)
+        needed = key_columns(rows, self.keys).where(complete).distinct()
         parents = self.parents.read_if_exists(rows.sparkSession)
         parents = key_columns(rows.limit(0) if parents is None else parents, self.keys)
         present = candidates(parents, rows, self.keys).rows.distinct()
-        paired = lookup_join(rows, present.withColumn("_present", F.lit(True)), self.keys, "left")
-        may_go = F.expr(" OR ".join(["_present", *(f"{quoted(k)} IS NULL" for k in self.keys)]))
-        marks = {**(stamps or {}), RELEASE_ID: f"release-{uuid.uuid4().hex}"}
-        marks = {name: F.when(may_go, F.lit(value)) for name, value in marks.items()}
-        return paired.withColumns(marks).drop("_present")
+        # Going by the size of their compressed files, Spark would broadcast millions of parents.
+        present = present.withColumn(_MATCHED, F.lit(True)).hint("merge")
+        paired = key_join(needed, present, self.keys, "left", never_null=self.keys)
+        return scratch.store(paired.where(F.col(_MATCHED).isNull()).drop(_MATCHED))[0]
+
+    def _split(
+        self,
+        rows: DataFrame,
+        orphans: DataFrame,
+        stamps: Mapping[str, object] | None,
+        scratch: Scratch,
+    ) -> dict[str | None, DataFrame]:
+        """The rows that may go, stamped, under a new release id; under None those that wait."""
+        lookup = orphans.withColumn(_MATCHED, F.lit(True))
+        paired = lookup_join(rows, lookup, self.keys, "left")
+        if not is_small(lookup):
+            # Otherwise all rows would be shuffled once for each of the two parts.
+            paired, _ = scratch.store(paired)
+        may_go = F.col(_MATCHED).isNull()
+        marks = {name: F.when(may_go, F.lit(value)) for name, value in (stamps or {}).items()}
+        marked = paired.withColumns(marks)
+        return {
+            f"release-{uuid.uuid4().hex}": marked.where(may_go).drop(_MATCHED),
+            None: marked.where(~may_go).drop(_MATCHED),
+        }
 
     def _deliver(self, spark: SparkSession) -> int:
         delivered = 0

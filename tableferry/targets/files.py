@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, field, replace
 from urllib.parse import unquote, urlsplit
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -125,10 +126,36 @@ class FileTarget(Target):
             return 0
         fitted, schema = self._fit(rows, folder)
         stage, count = self._stage(fitted, folder, self._partitioning(folder))
-        root = folder.files.absolute_path(folder.uri) + "/"
-        replaces = [unquote(urlsplit(uri).path).removeprefix(root) for uri in files]
         hashes = self._hashes_after_adding(rows, count, folder)
-        self._commit(folder, stage, schema, hashes, count, replaces, label)
+        self._commit(folder, stage, schema, hashes, count, _entries(folder, files), label)
+        return count
+
+    def write_partitions(
+        self,
+        parts: Mapping[str | int | None, DataFrame],
+        files: Collection[str] = (),
+        label: str | None = None,
+    ) -> int:
+        """Add rows that are already split by partition, in one commit and in place of ``files``.
+
+        ``parts`` gives the rows for each value of the table's one partition column, all with the
+        same other columns. They stream into their folders. To split rows itself, Spark would
+        hold and sort all that a task writes.
+        """
+        first = next(iter(parts.values()))
+        folder = self.open(first.sparkSession)
+        if label and folder.has_loaded(label):
+            return 0
+        (name,), count = self._partitioning(folder), 0
+        kind = first.select(F.coalesce(*map(F.lit, parts))).schema[0].dataType
+        with _staging(folder) as stage:
+            for value, rows in parts.items():
+                fitted, schema = self._fit(rows.withColumn(name, F.lit(value).cast(kind)), folder)
+                # Spark skips its sort only for a constant that is set last and is not null.
+                constant = F.lit(NULL_FOLDER if value is None else value)
+                count += self._save(fitted, stage, [name], {name: constant})
+        hashes = self._hashes_after_adding(first, count, folder)
+        self._commit(folder, stage, schema, hashes, count, _entries(folder, files), label)
         return count
 
     def overwrite(self, rows: DataFrame, label: str | None = None) -> int:
@@ -192,22 +219,28 @@ class FileTarget(Target):
     def _stage(
         self, rows: DataFrame, folder: TableFolder, partition_by: Sequence[str]
     ) -> tuple[OwnFolder, int]:
+        with _staging(folder) as stage:
+            return stage, self._save(rows, stage, partition_by)
+
+    def _save(
+        self,
+        rows: DataFrame,
+        stage: OwnFolder,
+        partition_by: Sequence[str],
+        constants: dict[str, Column] | None = None,
+    ) -> int:
         if self.gather:
             # Unlike a repartition, this splits a large folder among several tasks.
             rows = rows.hint("rebalance", *columns(partition_by))
         unfit = unfit_for_folders(rows, partition_by)
         misfits = RowCounter(rows, unfit) if unfit else None
         counter = RowCounter(misfits.rows if misfits else rows)
-        writer = counter.rows.write.options(**{**exact_write_options(self.format), **self.options})
-        stage = folder.new_stage()
-        try:
-            writer.save(stage.uri, self.format, partitionBy=list(partition_by))
-            if misfits and misfits.count:
-                raise LoadError(EMPTY_PARTITION)
-        except BaseException:
-            stage.remove()
-            raise
-        return stage, counter.count
+        rows = counter.rows.withColumns(constants) if constants else counter.rows
+        writer = rows.write.options(**{**exact_write_options(self.format), **self.options})
+        writer.save(stage.uri, self.format, "append", list(partition_by))
+        if misfits and misfits.count:
+            raise LoadError(EMPTY_PARTITION)
+        return counter.count
 
     def _hashes_after_adding(
         self, rows: DataFrame, count: int, folder: TableFolder
@@ -260,3 +293,20 @@ class FileTarget(Target):
         if schema is None:
             raise TargetMissing(f"there is no table at {self.path}")
         return schema
+
+
+@contextmanager
+def _staging(folder: TableFolder) -> Iterator[OwnFolder]:
+    """A new stage, which is removed if the block fails."""
+    stage = folder.new_stage()
+    try:
+        yield stage
+    except BaseException:
+        stage.remove()
+        raise
+
+
+def _entries(folder: TableFolder, files: Collection[str]) -> list[str]:
+    """The paths of a table's files, relative to its folder."""
+    root = folder.files.absolute_path(folder.uri) + "/"
+    return [unquote(urlsplit(uri).path).removeprefix(root) for uri in files]

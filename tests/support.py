@@ -2,6 +2,7 @@
 
 import contextlib
 import io
+import uuid
 from collections import Counter
 from pathlib import Path
 
@@ -23,6 +24,25 @@ def plan_of(rows):
     return text.getvalue()
 
 
+def task_memory(spark, work):
+    """Run ``work``; return the most bytes that one of its tasks held for sorts and hash tables."""
+    context, tag = spark.sparkContext, uuid.uuid4().hex
+    context.addJobTag(tag)
+    try:
+        work()
+    finally:
+        context.removeJobTag(tag)
+    engine = context._jsc.sc()
+    engine.listenerBus().waitUntilEmpty()
+    peaks = []
+    for job in engine.statusTracker().getJobIdsForTag(tag):
+        for stage in context.statusTracker().getJobInfo(job).stageIds:
+            tasks = engine.statusStore().taskList(stage, 0, 2**31 - 1)
+            metrics = (tasks.apply(index).taskMetrics() for index in range(tasks.size()))
+            peaks += [found.get().peakExecutionMemory() for found in metrics if found.isDefined()]
+    return max(peaks)
+
+
 class RecordingScratch(Scratch):
     """Keeps the ``plans`` of the intermediate tables that it stores."""
 

@@ -207,6 +207,20 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, two_partitions, write)
     assert bag(two_partitions.read(spark)) == {(1, 1): 1, (2, 2): 1}
 
 
+def test_rows_that_come_split_by_partition_are_added_together_or_not_at_all(
+    spark, frame, two_partitions
+):
+    failing = spark.range(2).selectExpr("int(if(id = 1, raise_error('bad'), id)) k")
+    with pytest.raises(SPARK_ERRORS):
+        two_partitions.write_partitions({1: frame("k int", 3), 2: failing})
+    assert two_partitions.leftovers(spark) == {}
+
+    parts = {None: frame("k int", 4, 4), 2: frame("k int", 5), 3: frame("k int")}
+    assert [two_partitions.write_partitions(parts, label="a") for _ in range(2)] == [3, 0]
+    assert bag(two_partitions.read(spark)) == {(1, 1): 1, (2, 2): 1, (4, None): 2, (5, 2): 1}
+    assert two_partitions.partition_values(spark) == ["1", "2"]
+
+
 @pytest.mark.parametrize("write", WRITES)
 def test_a_stop_before_any_move_leaves_the_old_rows_or_all_the_new(
     spark, frame, two_partitions, tmp_path, monkeypatch, write

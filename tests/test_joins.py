@@ -14,7 +14,13 @@ from tableferry.operators import missing
 from tableferry.operators.columns import add_row_hash
 from tableferry.operators.joins import candidates, lookup_join
 from tableferry.operators.missing import missing_rows
-from tableferry.operators.sizing import Extent, broadcast_limit, fits_broadcast, hot_key_test
+from tableferry.operators.sizing import (
+    Extent,
+    broadcast_limit,
+    fits_broadcast,
+    hot_key_test,
+    is_small,
+)
 from tests.support import RecordingScratch, bag, failing_once, plan_of
 
 LIMIT = "spark.sql.autoBroadcastJoinThreshold"
@@ -189,6 +195,18 @@ def test_keys_are_broadcast_only_within_their_measured_size(spark, as_files, con
     assert not fits_broadcast(spark.range(1000), 1000)
 
 
+def test_many_stored_keys_are_not_broadcast_although_their_files_are_small(
+    spark, as_files, conf, by_either_large_plan
+):
+    conf(LIMIT, "200k")
+    stored = as_files(spark.range(0, 20_000, 1, 1).toDF("k"))
+    assert is_small(stored)
+    with RecordingScratch(spark) as scratch:
+        found = by_either_large_plan(spark.range(20_002).toDF("k"), stored, ["k"], scratch=scratch)
+        assert "BroadcastHashJoin LeftAnti" not in scratch.plans + plan_of(found)
+        assert bag(found) == {20_000: 1, 20_001: 1}
+
+
 def test_long_text_is_measured_although_it_compresses_to_a_small_file(spark, as_files, conf):
     conf(LIMIT, "100k")
     copies = as_files(spark.range(0, 1000, 1, 1).selectExpr("repeat('x', 5000) AS k"))

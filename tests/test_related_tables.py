@@ -9,7 +9,7 @@ from tableferry import CatalogTarget, FileTarget, SettingsError
 from tableferry.plans.summaries import Summary, refresh_summary
 from tableferry.plans.waiting import WaitingRoom
 from tableferry.targets.commits import TableFolder
-from tests.support import bag, data_files
+from tests.support import bag, data_files, task_memory
 
 LINES = "k int, n int, g string, amount int"
 SUMMARY = Summary(["k"], ["n"], ["g"], {"total": "amount"})
@@ -78,6 +78,36 @@ def test_each_waiting_row_is_released_once_wherever_a_run_stops(
     assert bag(other_target.read(spark)) == {(3, None): 1} and data_files(other_target) == untouched
 
 
+def test_a_task_does_not_hold_the_rows_that_it_takes_in(spark, frame, tmp_path):
+    parents = FileTarget(str(tmp_path / "parents"))
+    parents.append(frame("k bigint", 0))
+
+    def memory_for(count):
+        rows = spark.range(0, count, 1, 1).selectExpr("id % 2 AS k", "repeat('x', 2000) AS note")
+        target, waiting = (FileTarget(str(tmp_path / f"{name}-{count}")) for name in "tw")
+        peak = task_memory(spark, lambda: WaitingRoom(target, waiting, parents, ["k"]).load(rows))
+        assert target.read(spark).count() == waiting.read(spark).count() == count // 2
+        return peak
+
+    assert memory_for(100_000) < 1.5 * memory_for(100)
+
+
+def test_rows_wait_for_a_parent_that_has_their_whole_key(
+    spark, frame, as_files, target, other_target, tmp_path, any_size
+):
+    keys = [(a, b) for a in [None, *range(10)] for b in [None, "", "x", "y"]]
+    parents = FileTarget(str(tmp_path / "parents"))
+    room = WaitingRoom(target, other_target, parents, ["A", "b"])
+    parents.append(frame("a bigint, b string", *keys[::3] * 2))
+    room.load(as_files(frame("a int, b string", *keys * 3)), {"run": 1})
+    parents.append(frame("a bigint, b string", *keys[1::3]))
+    room.release(spark, {"run": 2})
+
+    runs = {key: 1 if None in key else [1, 2, None][n % 3] for n, key in enumerate(keys)}
+    assert bag(target.read(spark)) == {(*key, run): 3 for key, run in runs.items() if run}
+    assert bag(other_target.read(spark)) == {(*key, None, None): 3 for key in keys if not runs[key]}
+
+
 def test_waiting_rows_need_a_target_that_keeps_labels(target):
     with pytest.raises(SettingsError):
         WaitingRoom(CatalogTarget("t"), target, target, ["k"])
