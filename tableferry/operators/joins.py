@@ -6,7 +6,7 @@ Spark jobs when they are called.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -73,12 +73,14 @@ class Candidates:
         never_null: Key columns in which none of these rows is null.
         few_keys: They are exactly those, and the batch's keys were measured to fit a broadcast.
         within: The SQL predicate that the batch's keys were measured to meet, if they were.
+        hot_keys: The fingerprints of the batch's hot keys, if they were sought.
     """
 
     rows: DataFrame
     never_null: Sequence[str] = ()
     few_keys: bool = False
     within: str | None = None
+    hot_keys: Collection[int] | None = None
 
     def checked(self, unmatched: DataFrame) -> DataFrame:
         """Fail on a row of the batch that lies outside its measured range, as it may be known."""
@@ -90,21 +92,25 @@ class Candidates:
         return unmatched.where(f"CASE WHEN {self.within} THEN true ELSE {complaint} END")
 
 
-def candidates(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> Candidates:
+def candidates(
+    stored: DataFrame, batch: DataFrame, keys: Sequence[str], seek_hot_keys: bool = False
+) -> Candidates:
     """Cut a large table down before it meets a batch, so that the cost follows the batch.
 
     The range of the batch's keys goes into the table's scan. If the keys are few, they also
     filter what is left where it is read, and the table is not shuffled. A batch that might differ
     when it is read again tells nothing, and meets the whole table.
+
+    With ``seek_hot_keys``, the pass that measures the batch's keys also samples them.
     """
     if is_small(stored) or not is_rereadable(batch):
         return Candidates(stored)
     offered = key_columns(batch, keys)
-    extent = Extent.of(offered)
+    extent = Extent.of(offered, key_columns(stored, keys) if seek_hot_keys else None)
     rows, few_keys = stored.where(extent.condition), fits_broadcast(offered, extent.row_count)
     if few_keys:
         rows = key_join(rows, F.broadcast(offered), keys, "left_semi", extent.never_null)
-    return Candidates(rows, extent.never_null, few_keys, extent.condition)
+    return Candidates(rows, extent.never_null, few_keys, extent.condition, extent.hot_keys)
 
 
 def salted_join(

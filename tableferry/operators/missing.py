@@ -11,7 +11,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -103,7 +103,7 @@ class _AntiJoin:
         self.once_per_key = ranked = bool(latest_by and values)
 
         needed = stored if ranked else key_columns(stored, self.compared)
-        self.rows, self.found = rows, candidates(needed, rows, self.keys)
+        self.rows, self.found = rows, candidates(needed, rows, self.keys, seek_hot_keys=True)
         self.known = known_rows(self.found.rows, keys, values, latest_by, tie_break)
         self.never_null = self.found.never_null
 
@@ -140,7 +140,7 @@ class _AntiJoin:
         return lookup_join(fetched.rows, new, self.compared, "inner")
 
     def shuffled(self) -> DataFrame:
-        known, is_hot = self.known, self._hot_key_test(self.keys)
+        known, is_hot = self.known, self._hot_key_test(self.keys, self.found.hot_keys)
         if is_hot is not None and self.keys != self.compared:
             # Values are costly to read, and can only be hot where their key is.
             is_hot = self._hot_key_test(self.compared)
@@ -153,9 +153,12 @@ class _AntiJoin:
         rows = self._pinned_rows()
         return salted_join(rows, known, self.compared, "left_anti", is_hot, self.never_null)
 
-    def _hot_key_test(self, names: Sequence[str]) -> Column | None:
-        sides = [self.rows] if self.once_per_key else [self.rows, self.known]
-        return hot_key_test(*(key_columns(side, names) for side in sides))
+    def _hot_key_test(
+        self, names: Sequence[str], hot_in_rows: Collection[int] | None = None
+    ) -> Column | None:
+        rows, known = key_columns(self.rows, names), key_columns(self.known, names)
+        sides = [rows] if self.once_per_key else [rows, known]
+        return hot_key_test(*sides, joined_to=known, hot_in_first=hot_in_rows)
 
     def _pinned_rows(self) -> DataFrame:
         """The rows, with their compared columns passed through a generator.

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BooleanType,
@@ -36,6 +37,7 @@ SAMPLE_BYTES_PER_PARTITION = 64 * 1024
 MIN_SAMPLE_FRACTION, MAX_SAMPLE_FRACTION = 0.0001, 0.01
 # Sampled less often than this, a key is too rare to matter.
 MIN_SAMPLED_ROWS = 20
+_SAMPLED_KEY = "_tableferry_sampled_key"
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -96,14 +98,17 @@ class Extent:
         never_null: The columns in which no row is null.
         condition: An SQL predicate that all the rows meet, plain enough for any source to use in
             skipping partitions, row groups or index pages.
+        hot_keys: The fingerprints of its hot keys for :func:`hot_key_test`, if they were sought.
     """
 
     row_count: int
     never_null: tuple[str, ...]
     condition: str
+    hot_keys: Collection[int] | None = None
 
     @classmethod
-    def of(cls, values: DataFrame) -> Extent:
+    def of(cls, values: DataFrame, joined_to: DataFrame | None = None) -> Extent:
+        """Given the key columns that the batch is ``joined_to``, the pass also seeks hot keys."""
         measures = ["count(*)"]
         for field in values.schema:
             name = quoted(field.name)
@@ -111,7 +116,13 @@ class Extent:
             measures.append(
                 f"struct(count_if({name} IS NULL), string(min({bounded})), string(max({bounded})))"
             )
-        row_count, *findings = values.selectExpr(*measures).first()
+        if joined_to is None:
+            totals, hot_keys = values.selectExpr(*measures).first(), None
+        else:
+            totals, hot_keys = _totals_and_hot_keys(values, measures, joined_to)
+        row_count, *findings = totals or [0]
+        if not row_count:
+            return cls(0, tuple(values.columns), "false", hot_keys)
 
         never_null, conditions = [], []
         for field, (nulls, least, greatest) in zip(values.schema, findings):
@@ -122,34 +133,72 @@ class Extent:
             if least is not None:
                 within = f"{name} BETWEEN '{least}'::{kind} AND '{greatest}'::{kind}"
                 conditions.append(f"({within} OR {name} IS NULL)" if nulls else within)
-        condition = " AND ".join(conditions or ["true"]) if row_count else "false"
-        return cls(row_count, tuple(never_null), condition)
+        condition = " AND ".join(conditions or ["true"])
+        return cls(row_count, tuple(never_null), condition, hot_keys)
 
 
-def hot_key_test(*sides: DataFrame, joined_to: DataFrame | None = None) -> Column | None:
+def hot_key_test(
+    *sides: DataFrame,
+    joined_to: DataFrame | None = None,
+    hot_in_first: Collection[int] | None = None,
+) -> Column | None:
     """A test for the keys that fill half a shuffle partition of any side; None if there are none.
 
     Each side consists of the same key columns. It cannot have more such keys than twice the
     partitions, whatever its number of rows. Keys are tested in the type that they have in common
     with each other and with ``joined_to``, so equal keys of different types fare alike.
+
+    The first side is not read if its :class:`Extent` has told the keys that are ``hot_in_first``.
     """
     partitions = shuffle_partitions(sides[0].sparkSession)
-    common = reduce(DataFrame.union, sides if joined_to is None else [*sides, joined_to]).schema
-    fingerprint = key_fingerprint(column(key.name).try_cast(key.dataType) for key in common)
-    tops = [_commonest(side, fingerprint, partitions) for side in sides]
-    counts = reduce(DataFrame.union, (top.selectExpr(str(n), "*") for n, top in enumerate(tops)))
-    counts = counts.collect()
-    sampled = {side: count for side, key, count in counts if key is None}
-    hot = {key for side, key, count in counts if 2 * partitions * count >= sampled[side]} - {None}
+    fingerprint = _common_fingerprint(sides if joined_to is None else [*sides, joined_to])
+    hot = set(hot_in_first or ())
+    if unread := sides if hot_in_first is None else sides[1:]:
+        # Unlike sample(), a filter runs before the keys are worked out, which for hashes is costly.
+        samples = [side.where(_is_sampled(side, partitions)) for side in unread]
+        tops = [_commonest(sample, fingerprint, partitions) for sample in samples]
+        numbered = (top.selectExpr(str(n), "key", "count") for n, top in enumerate(tops))
+        counts = reduce(DataFrame.union, numbered).collect()
+        for n in range(len(tops)):
+            hot |= _hot_among({key: count for side, key, count in counts if side == n}, partitions)
     return fingerprint.isin(sorted(hot)) if hot else None
 
 
-def _commonest(values: DataFrame, fingerprint: Column, partitions: int) -> DataFrame:
-    """The fingerprints that a sample shows most often, and under null the size of the sample."""
+def _totals_and_hot_keys(
+    values: DataFrame, measures: Sequence[str], joined_to: DataFrame
+) -> tuple[Row | None, set[int]]:
+    """The SQL ``measures`` of all rows, or None without rows, and the hot keys, in one scan."""
+    partitions = shuffle_partitions(values.sparkSession)
+    key = F.when(_is_sampled(values, partitions), _common_fingerprint([values, joined_to]))
+    counts = _commonest(values, key, partitions, measures).collect()
+    totals = next((row["measures"] for row in counts if row["key"] is None), None)
+    return totals, _hot_among({row["key"]: row["count"] for row in counts}, partitions)
+
+
+def _common_fingerprint(sides: Sequence[DataFrame]) -> Column:
+    common = reduce(DataFrame.union, sides).schema
+    return key_fingerprint(column(key.name).try_cast(key.dataType) for key in common)
+
+
+def _is_sampled(values: DataFrame, partitions: int) -> Column:
     enough = partitions * SAMPLE_BYTES_PER_PARTITION / max(estimated_bytes(values), 1)
-    fraction = min(max(enough, MIN_SAMPLE_FRACTION), MAX_SAMPLE_FRACTION)
-    # Unlike sample(), a filter runs before the keys are worked out, which for hashes is costly.
-    sample = values.where(f"rand(1) < {fraction}")
-    counts = sample.select(fingerprint.alias("key")).rollup("key").count()
-    frequent = counts.where(f"count >= {MIN_SAMPLED_ROWS}")
+    return F.rand(1) < min(max(enough, MIN_SAMPLE_FRACTION), MAX_SAMPLE_FRACTION)
+
+
+def _commonest(
+    values: DataFrame, fingerprint: Column, partitions: int, measures: Sequence[str] = ()
+) -> DataFrame:
+    """The fingerprints that occur most often, and under null how many rows have one.
+
+    The SQL ``measures`` under null are those of all rows, with or without a fingerprint.
+    """
+    groups = values.withColumn(_SAMPLED_KEY, fingerprint).rollup(_SAMPLED_KEY)
+    counts = groups.agg(
+        F.count(_SAMPLED_KEY), F.grouping(_SAMPLED_KEY) == 1, F.struct(*map(F.expr, measures))
+    ).toDF("key", "count", "is_total", "measures")
+    frequent = counts.where(f"is_total OR count >= {MIN_SAMPLED_ROWS}")
     return frequent.orderBy(F.desc("count")).limit(2 * partitions + 1)
+
+
+def _hot_among(counts: Mapping[int | None, int], partitions: int) -> set[int]:
+    return {key for key, count in counts.items() if 2 * partitions * count >= counts[None]} - {None}

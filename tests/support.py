@@ -26,6 +26,15 @@ def plan_of(rows):
 
 def task_memory(spark, work):
     """Run ``work``; return the most bytes that one of its tasks held for sorts and hash tables."""
+    return max(task.peakExecutionMemory() for task in _task_metrics(spark, work))
+
+
+def rows_read(spark, work):
+    """Run ``work``; return how many rows its scans gave in all."""
+    return sum(task.inputMetrics().recordsRead() for task in _task_metrics(spark, work))
+
+
+def _task_metrics(spark, work):
     context, tag = spark.sparkContext, uuid.uuid4().hex
     context.addJobTag(tag)
     try:
@@ -34,13 +43,11 @@ def task_memory(spark, work):
         context.removeJobTag(tag)
     engine = context._jsc.sc()
     engine.listenerBus().waitUntilEmpty()
-    peaks = []
     for job in engine.statusTracker().getJobIdsForTag(tag):
         for stage in context.statusTracker().getJobInfo(job).stageIds:
             tasks = engine.statusStore().taskList(stage, 0, 2**31 - 1)
             metrics = (tasks.apply(index).taskMetrics() for index in range(tasks.size()))
-            peaks += [found.get().peakExecutionMemory() for found in metrics if found.isDefined()]
-    return max(peaks)
+            yield from (found.get() for found in metrics if found.isDefined())
 
 
 class RecordingScratch(Scratch):

@@ -21,7 +21,7 @@ from tableferry.operators.sizing import (
     hot_key_test,
     is_small,
 )
-from tests.support import RecordingScratch, bag, failing_once, plan_of
+from tests.support import RecordingScratch, bag, failing_once, plan_of, rows_read
 
 LIMIT = "spark.sql.autoBroadcastJoinThreshold"
 ROWS = 240_000
@@ -164,6 +164,40 @@ def test_large_sides_are_shuffled_once_and_rows_hashed_once(spark, as_files, con
     assert "ReadSchema: struct<k:bigint,row_hash:string>" in plan
 
 
+def test_a_large_batch_is_read_only_once_before_its_join(spark, as_files, conf):
+    conf(LIMIT, "-1")
+    rows, stored = as_files(spark.range(10_000)), as_files(spark.range(100))
+    assert rows_read(spark, lambda: missing_rows(rows, stored, ["id"])) <= 10_000 + 100
+
+
+@pytest.mark.parametrize("hot_key", [-1, None])
+def test_the_pass_that_measures_a_batch_finds_its_hot_keys(spark, hot_key):
+    rows, stored = skewed(spark, hot_key or "NULL").selectExpr("int(k)"), spark.range(9).toDF("k")
+    extent = Extent.of(rows, joined_to=stored)
+    is_hot = partial(hot_key_test, rows, joined_to=stored, hot_in_first=extent.hot_keys)
+    assert extent.row_count == ROWS
+    assert rows_read(spark, is_hot) == 0
+    assert bag(rows.where(is_hot())) == {hot_key: ROWS // 3}
+
+
+@pytest.mark.parametrize(
+    "rows, never_null, matched",
+    [
+        ([], ("key", "count"), []),
+        ([(None, None)], (), [None, 1, 2, 3, 4]),
+        ([(2, ""), (2, ""), (3, None)], ("key",), [2, 3]),
+        ([(None, "a"), (4, "a")], ("count",), [None, 4]),
+    ],
+    ids=["empty", "all null", "repeats", "null key"],
+)
+def test_seeking_hot_keys_does_not_change_the_extent(frame, rows, never_null, matched):
+    schema = "key int, count string"
+    batch, stored = frame(schema, *rows), frame(schema, *((k, "") for k in [None, 1, 2, 3, 4]))
+    for extent in Extent.of(batch), Extent.of(batch, joined_to=stored):
+        assert (extent.row_count, extent.never_null) == (len(rows), never_null)
+        assert bag(stored.where(extent.condition).select("key")) == Counter(matched)
+
+
 def test_a_full_extract_with_few_new_rows_shuffles_only_keys(spark, as_files, conf):
     conf(LIMIT, "10k")
     payload = [f"md5(string(id * {n})) AS payload_{n}" for n in range(1, 5)]
