Keep file paths out of an upsert's sorts

Symptom: upsert_load spilled to disk while it compared a batch with the stored versions.
Evidence: Every stored key carried a set of full file paths through three sorts. On 20.1 million pay lines (0.37 GB, 450 MB a task), the event log put 1,904 of 2,178 MB of spill in those stages.
Fix: Keys carry the least and greatest number of their files, so the aggregation and the join share one sort. File names are looked up afterwards, by a join only for keys that several files repeat.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 808 -> 584 s, shuffle 3.42 -> 2.82 GB, spill 0.56 -> 0.00 GB, read 2.34 -> 2.70 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 503 -> 369 MB; at 6 GB of input CPU 3349 -> 2169 s, shuffle 24.45 -> 20.74 GB, spill 4.89 -> 0.00 GB, read 12.51 -> 14.70 GB, longest task 20 -> 12 s, peak JVM execution memory of a task 721 -> 570 MB; with hot keys, at 1 GB of input CPU 723 -> 756 s, shuffle 3.40 -> 2.80 GB, spill 0.56 -> 0.00 GB, read 2.31 -> 2.67 GB, longest task 7 -> 11 s, peak JVM execution memory of a task 503 -> 369 MB.

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tableferry.functions.names import column, columns, find_name
 from tableferry.operators.columns import cast_like
-from tableferry.operators.joins import key_columns, key_join, lookup_join
+from tableferry.operators.joins import candidates, key_columns, key_join, lookup_join
 from tableferry.operators.merge import newest_rows, sync_with_snapshot, winning_rows
 from tableferry.operators.rereading import rereadable
 from tableferry.operators.sizing import fits_broadcast
@@ -18,6 +18,11 @@ from tableferry.scratch import Scratch
 from tableferry.targets.base import fit_rows
 from tableferry.targets.files import FILE_COLUMN, FileTarget
 
+# Stands in for a file's path, which would outweigh the key and version of each row in a sort.
+# Should two files share a number, one is rewritten needlessly and keeps its rows.
+_FILE_NUMBER = f"xxhash64({FILE_COLUMN})"
+_LEAST_FILE, _GREATEST_FILE = "_tableferry_least_file", "_tableferry_greatest_file"
+
 
 def files_holding(rows: DataFrame) -> dict[str, int]:
     """How many of ``rows`` each file holds. There are no more files than Spark has listed."""
@@ -52,21 +57,42 @@ def upsert(
     with Scratch(spark) as scratch:
         batch = rereadable(fit_rows(batch, schema, fill_missing=True), scratch)
         ranks = key_columns(stored, [*keys, *version, FILE_COLUMN])
-        in_files = F.collect_set(FILE_COLUMN).alias(FILE_COLUMN)
-        winners, count = scratch.store(winning_rows(batch, ranks, keys, version, [in_files]))
+        ranks = ranks.withColumn(FILE_COLUMN, F.expr(_FILE_NUMBER))
+        # Unlike a set of files, these leave the keys sorted, so the join needs no second sort.
+        in_files = [F.min(FILE_COLUMN).alias(_LEAST_FILE), F.max(FILE_COLUMN).alias(_GREATEST_FILE)]
+        winners, count = scratch.store(winning_rows(batch, ranks, keys, version, in_files))
         if not count:
             return 0
-        files = files_holding(winners.select(F.explode(FILE_COLUMN).alias(FILE_COLUMN)))
-        touched = rows_of_files(stored, files)
-        outranked = winners.where(F.col(FILE_COLUMN).isNotNull()).select(*columns(keys))
-        if fits_broadcast(outranked, sum(files.values())):
+        replacing = winners.where(F.col(_LEAST_FILE).isNotNull())
+        files, outranked_count = _outranked_files(stored, replacing, keys)
+        touched, outranked = rows_of_files(stored, files), key_columns(replacing, keys)
+        if fits_broadcast(outranked, outranked_count):
             kept = key_join(touched, F.broadcast(outranked), keys, "left_anti")
         else:
             kept = lookup_join(touched, outranked, keys, "left_anti")
-        target.replace_files(kept.unionByName(winners.drop(FILE_COLUMN)).orderBy(*order), files)
+        merged = kept.unionByName(winners.drop(_LEAST_FILE, _GREATEST_FILE))
+        target.replace_files(merged.orderBy(*order), files)
     return count
 
 
+def _outranked_files(
+    stored: DataFrame, replacing: DataFrame, keys: Sequence[str]
+) -> tuple[Collection[str], int]:
+    """The files that hold the keys of the ``replacing`` rows, and how many keys those are.
+
+    A key in one file names it by number. Only keys that several files repeat are looked up.
+    """
+    only_file = F.when(F.col(_LEAST_FILE) == F.col(_GREATEST_FILE), F.col(_LEAST_FILE))
+    counts = dict(replacing.groupBy(only_file).count().collect())
+    numbers = ", ".join(f"{number}L" for number in counts if number is not None)
+    holding = stored.where(f"{_FILE_NUMBER} IN ({numbers})" if numbers else "false")
+    if None in counts:
+        repeated = key_columns(replacing.where(only_file.isNull()), keys)
+        nearby = candidates(stored, repeated, keys).rows
+        holding = holding.unionByName(lookup_join(nearby, repeated, keys, "left_semi"))
+    return files_holding(holding), sum(counts.values())
+
+
 def add_to_totals(
     target: FileTarget, increments: DataFrame, keys: Sequence[str], label: str, keep: str = "true"
 ) -> int:
