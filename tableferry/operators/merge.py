Rank a large upsert batch after its shuffle

Symptom: upsert_load still spilled in the tasks that read a large batch.
Evidence: Each of them sorted its whole input split to rank versions before the shuffle. On 20.1 million pay lines (450 MB a task), the event log showed up to 587 MB held there, and all 411 MB of the remaining spill.
Fix: Only hot keys are ranked before the shuffle; other rows stream into it. A first load shuffles straight into key ranges, so one sort both ranks and orders it. Summary refreshes rank the same way.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 808 -> 584 s, shuffle 3.42 -> 2.82 GB, spill 0.56 -> 0.00 GB, read 2.34 -> 2.70 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 503 -> 369 MB; at 6 GB of input CPU 3349 -> 2169 s, shuffle 24.45 -> 20.74 GB, spill 4.89 -> 0.00 GB, read 12.51 -> 14.70 GB, longest task 20 -> 12 s, peak JVM execution memory of a task 721 -> 570 MB; with hot keys, at 1 GB of input CPU 723 -> 756 s, shuffle 3.40 -> 2.80 GB, spill 0.56 -> 0.00 GB, read 2.31 -> 2.67 GB, longest task 7 -> 11 s, peak JVM execution memory of a task 503 -> 369 MB.

@@ -8,7 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tableferry.functions.names import column, columns, find_name, resolve_names
-from tableferry.operators.joins import candidates, key_join, lookup_join
+from tableferry.operators.joins import Candidates, candidates, key_columns, key_join, lookup_join
+from tableferry.operators.rereading import is_rereadable
+from tableferry.operators.sizing import hot_key_test, is_small
 from tableferry.operators.versions import descending, latest_per_key
 
 
@@ -23,9 +25,29 @@ def first_copies(rows: DataFrame, batch: str) -> DataFrame:
     return firsts.select(*columns(rows.columns))
 
 
-def newest_rows(batch: DataFrame, keys: Sequence[str], version: Sequence[str]) -> DataFrame:
-    """Each key's row with the greatest ``version`` columns, null lowest."""
-    return latest_per_key(batch, keys, descending(version))
+def newest_rows(
+    batch: DataFrame,
+    keys: Sequence[str],
+    version: Sequence[str],
+    found: Candidates | None = None,
+    by_range: bool = False,
+) -> DataFrame:
+    """Each key's row with the greatest ``version`` columns, null lowest.
+
+    To rank rows before their shuffle, a task must hold all that it reads. So if a batch is large
+    and can be sampled, only its hot keys are ranked there. The candidates ``found`` for the batch
+    may already name those. ``by_range`` spares a later ordering by the keys its own shuffle.
+    """
+    ranking = descending(version)
+    if is_small(batch) or not is_rereadable(batch):
+        return latest_per_key(batch, keys, ranking)
+    found = found or Candidates(batch)
+    offered, known = key_columns(batch, keys), key_columns(found.rows, keys)
+    is_hot = hot_key_test(offered, joined_to=known, hot_in_first=found.hot_keys)
+    if is_hot is not None:
+        batch = batch.where(~is_hot).union(latest_per_key(batch.where(is_hot), keys, ranking))
+    shuffle = batch.repartitionByRange if by_range else batch.repartition
+    return latest_per_key(shuffle(*columns(keys)), keys, ranking)
 
 
 def winning_rows(
@@ -38,13 +60,14 @@ def winning_rows(
     """The newest batch row of each key, if the key is new or the row outranks the stored one.
 
     A key that ``stored`` repeats counts with its greatest version. ``carry`` are aggregates over
-    the stored rows of a key to pass along, and are null for a new key. Both sides are reduced to
-    one row per key before they are shuffled, so their join cannot be skewed.
+    the stored rows of a key to pass along, and are null for a new key. Hot keys of either side are
+    reduced before they are shuffled, so the join cannot be skewed.
     """
     rank = F.struct(*(column(name).alias(f"rank_{n}") for n, name in enumerate(version)))
-    found = candidates(stored, batch, keys)
+    found = candidates(stored, batch, keys, seek_hot_keys=True)
+    newest = newest_rows(batch, keys, version, found)
     held = found.rows.groupBy(*columns(keys)).agg(F.max(rank).alias("_held"), *carry)
-    paired = key_join(newest_rows(batch, keys, version), held, keys, "left", found.never_null)
+    paired = key_join(newest, held, keys, "left", found.never_null)
     outranks = F.col("_held").isNull() | (rank > F.col("_held"))
     return found.checked(paired.where(outranks).drop("_held"))
 

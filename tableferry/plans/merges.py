@@ -13,7 +13,7 @@ from tableferry.operators.columns import cast_like
 from tableferry.operators.joins import candidates, key_columns, key_join, lookup_join
 from tableferry.operators.merge import newest_rows, sync_with_snapshot, winning_rows
 from tableferry.operators.rereading import rereadable
-from tableferry.operators.sizing import fits_broadcast
+from tableferry.operators.sizing import fits_broadcast, hot_key_test
 from tableferry.scratch import Scratch
 from tableferry.targets.base import fit_rows
 from tableferry.targets.files import FILE_COLUMN, FileTarget
@@ -49,10 +49,12 @@ def upsert(
     """
     spark = batch.sparkSession
     schema = target.schema(spark)
-    order = columns([*target.partition_columns(spark), *keys])
+    partition_by = target.partition_columns(spark)
+    order = columns([*partition_by, *keys])
     target = replace(target, gather=False)
     if schema is None:
-        return target.append(newest_rows(batch, keys, version).orderBy(*order))
+        newest = newest_rows(batch, keys, version, by_range=not partition_by)
+        return target.append(newest.orderBy(*order))
     stored = target.read_with_files(spark)
     with Scratch(spark) as scratch:
         batch = rereadable(fit_rows(batch, schema, fill_missing=True), scratch)
