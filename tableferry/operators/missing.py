@@ -27,7 +27,7 @@ from tableferry.operators.sizing import (
     is_external,
     is_small,
 )
-from tableferry.operators.versions import latest_per_key
+from tableferry.operators.versions import descending, latest_per_key
 from tableferry.scratch import Scratch
 
 # Comparing keys first pays for its second pass only if rows are this many times their width.
@@ -45,6 +45,7 @@ def missing_rows(
     latest_by: str | None = None,
     tie_break: Sequence[str] = (),
     bucketed: bool = False,
+    by_stored_hash: bool = False,
     scratch: Scratch | None = None,
 ) -> DataFrame:
     """The ``rows``, repeats included, that no stored row equals in ``keys`` and ``values``.
@@ -52,6 +53,8 @@ def missing_rows(
     Null equals null. With the SQL ordering ``latest_by``, only each key's first stored row
     counts; ties go to the greatest ``tie_break`` columns, by default the values. ``bucketed`` says
     that ``stored`` lies in buckets of the compared columns, so the rows are best brought to it.
+    ``by_stored_hash`` says that only a stored hash is compared. Hashes hardly compress, so a file
+    holds few enough to sort, while a sample for hot keys would read most of its bytes again.
 
     The result may rest on tables in ``scratch``, and is valid as long as that. Without one,
     nothing is written.
@@ -64,7 +67,7 @@ def missing_rows(
         return join.found.checked(join.plain())
     if scratch and not bucketed and (is_external(join.known) or join.is_mostly_payload()):
         return join.keys_first(scratch)
-    return join.found.checked(join.shuffled())
+    return join.found.checked(join.shuffled(merge_copies=by_stored_hash))
 
 
 def known_rows(
@@ -139,12 +142,17 @@ class _AntiJoin:
             return fetched.rows
         return lookup_join(fetched.rows, new, self.compared, "inner")
 
-    def shuffled(self) -> DataFrame:
-        known, is_hot = self.known, self._hot_key_test(self.keys, self.found.hot_keys)
+    def shuffled(self, merge_copies: bool) -> DataFrame:
+        """With ``merge_copies``, no known key can be hot, so the table is read only to join it."""
+        known, once_per_key = self.known, self.once_per_key or merge_copies
+        if merge_copies:
+            # Unlike distinct(), this shares the join's sort and adds no hash table to its tasks.
+            known = latest_per_key(known, self.compared, descending(self.compared))
+        is_hot = self._hot_key_test(self.keys, once_per_key, self.found.hot_keys)
         if is_hot is not None and self.keys != self.compared:
             # Values are costly to read, and can only be hot where their key is.
-            is_hot = self._hot_key_test(self.compared)
-        if is_hot is not None and not self.once_per_key:
+            is_hot = self._hot_key_test(self.compared, once_per_key)
+        if is_hot is not None and not once_per_key:
             # Other repeats do no harm, and removing them all would cost a shuffle of its own.
             known = known.where(~is_hot).union(known.where(is_hot).distinct())
         if is_small(self.known):
@@ -154,10 +162,10 @@ class _AntiJoin:
         return salted_join(rows, known, self.compared, "left_anti", is_hot, self.never_null)
 
     def _hot_key_test(
-        self, names: Sequence[str], hot_in_rows: Collection[int] | None = None
+        self, names: Sequence[str], once_per_key: bool, hot_in_rows: Collection[int] | None = None
     ) -> Column | None:
         rows, known = key_columns(self.rows, names), key_columns(self.known, names)
-        sides = [rows] if self.once_per_key else [rows, known]
+        sides = [rows] if once_per_key else [rows, known]
         return hot_key_test(*sides, joined_to=known, hot_in_first=hot_in_rows)
 
     def _pinned_rows(self) -> DataFrame:

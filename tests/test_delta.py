@@ -21,7 +21,7 @@ from tableferry.operators.columns import add_row_hash
 from tableferry.operators.delta import computed_hashes, delta_rows, target_hashes
 from tableferry.plans.backfill import catch_up
 from tableferry.plans.repairs import backfill_hashes, compact
-from tests.support import bag, plan_of
+from tests.support import bag, plan_of, rows_read
 
 RECORDS = "k string, v string, day int"
 STORED = [("same", "a", 1), ("changed", "a", 1), ("back", "a", 1), ("back", "b", 2)]
@@ -89,6 +89,45 @@ def test_recorded_hashes_are_read_and_only_their_start_is_shuffled(spark, target
     assert len(shuffled) == 2 and "row_hash" not in shuffled[1]
 
 
+def test_a_target_that_is_compared_by_its_hash_alone_is_read_once(spark, as_files, target, conf):
+    conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+    target.append(spark.range(10_000))
+    backfill_hashes(spark, target, ["id"])
+    source = as_files(spark.range(9950, 10_050))
+    assert rows_read(spark, lambda: written(spark, source, target)) == 10_000 + 2 * 100
+    assert bag(target.read(spark).select("id")) == Counter(range(10_050))
+
+
+@pytest.mark.parametrize(
+    "source_key, new_rows", [("id", 20_000), ("if(id % 2 = 0, 1, id)", 40_000)], ids=["even", "hot"]
+)
+def test_copies_of_a_stored_hash_are_merged_before_the_shuffle(
+    spark, target, conf, source_key, new_rows
+):
+    conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+    target.append(spark.range(40_000).selectExpr("if(id % 2 = 0, id, NULL) AS k"))
+    backfill_hashes(spark, target, ["k"])
+    source = spark.range(40_000).selectExpr(f"{source_key} AS k")
+    new = delta_rows(source, target.read(spark), Delta(), record=target.hash_record(spark))
+    plan = plan_of(new)
+    assert re.search(r"row_number\(\), 1, Partial\s+\(\d+\) Exchange", plan)
+    assert plan.count("ReadSchema") == 1
+    assert ("salt" in plan) == (source_key != "id")
+    assert new.count() == new_rows
+
+
+def test_nulls_repeats_and_empty_text_are_compared_by_their_hash(spark, frame, target, any_size):
+    schema = "k int, v string"
+    stored = [(None, None), (None, None), (1, ""), (1, ""), *((n, "a") for n in range(100))]
+    new = [(None, ""), (1, None), (1, None), (1, "A")]
+    target.append(frame(schema, *stored))
+    backfill_hashes(spark, target, ["k", "v"])
+    target.append(frame(schema, (2, None)))
+    assert written(spark, frame(schema), target) == 0
+    assert written(spark, frame(schema, *stored, *new, (2, None)), target) == len(new)
+    assert bag(target.read(spark).drop("row_hash")) == Counter([*stored, *new, (2, None)])
+
+
 def test_the_record_lasts_until_other_hashes_are_written(spark, frame, target):
     written(spark, frame("k int, v int", (1, 1)), target)
     record = target.hash_record(spark)
