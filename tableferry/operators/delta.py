@@ -220,7 +220,6 @@ class _Comparison:
             latest_by=self.latest_by if ranked else None,
             tie_break=self.values,
             bucketed=bucketed,
-            by_stored_hash=bool(self.hashed) and not keys,
             scratch=scratch,
         ).drop(_DIGEST)
 
